@@ -1,5 +1,7 @@
 """Exact decimal arithmetic."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,15 @@ def two_places(value: Column | str) -> Column:
     return F.round(value, 2).cast("decimal(18,2)")
 
 
+def thousandths(quantity: Column) -> Column:
+    """A quantity as a whole number of thousandths; null counts 0."""
+    return (or_zero(quantity).cast("decimal(19,3)") * 1000).cast("bigint")
+
+
+def from_thousandths(column: str) -> Column:
+    return (F.col(column).cast("decimal(19,0)") * Decimal("0.001")).cast(QUANTITY_SUM)
+
+
 def line_value() -> Column:
     """``quantity`` times ``unit_price``, rounded to four places; a null in either gives 0."""
     return or_zero(F.round(F.col("quantity") * F.col("unit_price"), 4))

@@ -26,7 +26,7 @@ def with_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str
 
 
 def with_earliest(
-    rows: DataFrame, keys: Sequence[str], position: str, among: Column, name: str
+    rows: DataFrame, keys: Sequence[str], position: Column | str, among: Column, name: str
 ) -> DataFrame:
     """Add the least ``position`` of the key's rows that meet ``among``; null if none does."""
     earliest = per_key(rows.where(among), keys, **{name: F.min(position)})

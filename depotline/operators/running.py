@@ -1,6 +1,12 @@
-"""Running sums and gap-free numbers over groups of any size."""
+"""Running aggregates and gap-free numbers over groups of any size.
 
-from collections.abc import Sequence
+A plain window sorts a whole group in one task. Here large input is cut into even slices instead.
+Each slice runs over its own rows, and a key that spans slices is then corrected by what its
+earlier slices add up to. ``order`` must be unique within a key.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,35 +16,30 @@ from depotline.operators.slices import SLICE, in_slices, slice_count
 from depotline.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+Terms = dict[str, Column]
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """An aggregate, how to merge a carried value into it, and the last row that it covers."""
+
+    aggregate: Callable[[Column | str], Column]
+    merge: Callable[[Column, Column], Column]
+    last_row: int
+
+
+_SUM_SO_FAR = _Scan(F.sum, lambda own, carried: own + or_zero(carried), last_row=0)
+_MAX_BEFORE = _Scan(F.max, F.greatest, last_row=-1)
 
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column) -> DataFrame:
-    """Add, under each term's name, its sum over the key's rows up to and including this one.
+    """Add each non-null term's sum over the key's rows up to and including this one."""
+    return _scan(rows, keys, order, terms, _SUM_SO_FAR)
 
-    ``order`` must be unique within a key, and terms must not be null. A plain window would sort
-    a whole group in one task, so large input is cut into even slices. Each slice sums its own
-    rows, and a key that spans slices gets the totals of its earlier slices added.
-    """
-    count = slice_count(rows)
-    if count == 1 and keys:
-        return _window_sums(rows, keys, order, terms)
-    sliced = in_slices(rows, [*keys, *order], count)
-    if count == 1:
-        return _window_sums(sliced, [SLICE], order, terms).drop(SLICE)
 
-    sliced = materialize(sliced)
-    # Only the first key of a slice can have begun earlier: at most one row per slice.
-    carried = F.broadcast(_carried_over(sliced, keys, terms))
-    continues = F.col("_carried_key") == F.struct(SLICE, *keys)
-    totals = {
-        name: F.col(name) + or_zero(F.when(continues, F.col("_carried")[name])) for name in terms
-    }
-    return (
-        _window_sums(sliced, [SLICE, *keys], order, terms)
-        .join(carried, SLICE, "left")
-        .withColumns(totals)
-        .drop(SLICE, "_carried_key", "_carried")
-    )
+def preceding_max(rows: DataFrame, keys: Sequence[str], order: Order, **terms: Column) -> DataFrame:
+    """Add each term's greatest value among the key's earlier rows; null if there is none."""
+    return _scan(rows, keys, order, terms, _MAX_BEFORE)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -46,33 +47,57 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> D
     return running_sums(rows, keys, order, **{name: F.lit(1)})
 
 
+def highest_id(table: DataFrame) -> Column:
+    """The greatest value in the table's first column, or 0, as a scalar subquery."""
+    return table.agg(or_zero(F.max(table.columns[0]))).scalar()
+
+
 def with_new_ids(
-    rows: DataFrame, order: Order, name: str, used: DataFrame, where: Column | None = None
+    rows: DataFrame, order: Order, name: str, table: DataFrame, where: Column | None = None
 ) -> DataFrame:
-    """Give rows consecutive ids in ``order``, above all those in the first column of ``used``.
+    """Give rows consecutive ids in ``order``, above all the ids of ``table``.
 
     Rows that do not meet ``where`` get null and use no id up.
     """
     wanted = F.lit(True) if where is None else where
-    highest = used.agg(or_zero(F.max(used.columns[0]))).scalar()
     counted = running_sums(rows, [], order, **{name: F.when(wanted, 1).otherwise(0)})
-    return counted.withColumn(name, F.when(wanted, F.col(name) + highest))
+    return counted.withColumn(name, F.when(wanted, F.col(name) + highest_id(table)))
 
 
-def _window_sums(
-    rows: DataFrame, keys: Sequence[str], order: Order, terms: dict[str, Column]
+def _scan(
+    rows: DataFrame, keys: Sequence[str], order: Order, terms: Terms, scan: _Scan
 ) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+    def within(groups: Sequence[str]) -> Terms:
+        frame = Window.partitionBy(*groups).orderBy(*order)
+        frame = frame.rowsBetween(Window.unboundedPreceding, scan.last_row)
+        return {name: scan.aggregate(term).over(frame) for name, term in terms.items()}
+
+    count = slice_count(rows)
+    if count == 1 and keys:
+        return rows.withColumns(within(keys))
+    sliced = in_slices(rows, [*keys, *order], count)
+    if count == 1:
+        return sliced.withColumns(within([SLICE])).drop(SLICE)
+
+    sliced = materialize(sliced)
+    # Only the first key of a slice can have begun earlier: at most one row per slice.
+    carried = F.broadcast(_carried_over(sliced, keys, terms, scan))
+    own_carry = F.when(F.col("_carried_key") == F.struct(SLICE, *keys), F.col("_carried"))
+    return (
+        sliced.withColumns(within([SLICE, *keys]))
+        .join(carried, SLICE, "left")
+        .withColumns({name: scan.merge(F.col(name), own_carry[name]) for name in terms})
+        .drop(SLICE, "_carried_key", "_carried")
+    )
 
 
-def _carried_over(sliced: DataFrame, keys: Sequence[str], terms: dict[str, Column]) -> DataFrame:
-    """For each slice that continues a key, that key's totals over the slices before."""
+def _carried_over(sliced: DataFrame, keys: Sequence[str], terms: Terms, scan: _Scan) -> DataFrame:
+    """For each slice that continues a key, that key's aggregates over the slices before."""
     totals = sliced.groupBy(SLICE, *keys).agg(
-        *(F.sum(term).alias(name) for name, term in terms.items())
+        *(scan.aggregate(term).alias(name) for name, term in terms.items())
     )
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(F.sum(name).over(before).alias(name) for name in terms))
+    carried = F.struct(*(scan.aggregate(name).over(before).alias(name) for name in terms))
     return totals.select(
         SLICE,
         F.struct(SLICE, *keys).alias("_carried_key"),

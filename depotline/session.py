@@ -14,8 +14,13 @@ Result = TypeVar("Result")
 # skewed join alone when splitting it would cost the next operator a shuffle.
 RUNTIME_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-# Recording the Python call site of every column expression doubles the time to build a plan.
-STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# These shorten the many small steps of a job: no Python call site is recorded per expression,
+# generated code is kept for reuse, and compiling it does not search per-session class paths.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -260,8 +260,8 @@ SCHEMAS = {
 }
 
 
-def as_table(rows: DataFrame, table: str, **values: Column | str) -> DataFrame:
-    """Shape ``rows`` like ``table``.
+def as_table(rows: DataFrame, table: str, *keep: Column, **values: Column | str) -> DataFrame:
+    """Shape ``rows`` like ``table``, followed by the columns to ``keep``.
 
     Each declared column is taken from ``values`` (an expression or a column name), else from the
     column of that name in ``rows``, and is null otherwise.
@@ -271,4 +271,4 @@ def as_table(rows: DataFrame, table: str, **values: Column | str) -> DataFrame:
     for name, kind in SCHEMAS[table].columns.items():
         value = given.get(name, F.lit(None))
         columns.append((F.col(value) if isinstance(value, str) else value).cast(kind).alias(name))
-    return rows.select(*columns)
+    return rows.select(*columns, *keep)

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from depotline.operators.slices import SLICE_BYTES_SETTING
 from depotline.session import build_session
 from tests.rough_data import rough_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,16 @@ def empty(tmp_path_factory) -> str:
 def target(tmp_path) -> str:
     """A place for a new store."""
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make small input take the paths of large input: many slices and no automatic broadcast."""
+    settings = {
+        SLICE_BYTES_SETTING: 1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 2,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with session_settings(spark, settings):
+        yield

@@ -46,6 +46,12 @@ ARROW_TYPES = {
 FILLERS = {"string": "x", "boolean": True, schemas.TIMESTAMP: datetime(2024, 6, 1)}
 
 
+def month_start(first_year: int, month: int) -> datetime:
+    """The beginning of the ``month``-th month since that year began."""
+    years, months = divmod(month - 1, 12)
+    return datetime(first_year + years, months + 1, 1)
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write a Parquet file; keys default to the row's position, other columns to a filler."""
     schema = SCHEMAS[table]
