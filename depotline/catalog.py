@@ -76,6 +76,7 @@ ANALYSES = (
     recipes.bom_explosion,
     recipes.production_material_variance,
     recipes.material_shortages,
+    documents.next_document_numbers,
     audits.integrity_audit,
     audits.fulfilment_reconciliation,
     load_checks.table_row_counts,

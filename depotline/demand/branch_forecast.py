@@ -6,6 +6,9 @@ went last year for the branch and for the category. The interval is not assumed
 months that the regression has not seen.
 """
 
+from functools import reduce
+from operator import add
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +21,15 @@ from depotline.demand.dataset import (
     for_months,
     monthly_demand,
     months_earlier,
+    spread_out,
 )
 from depotline.demand.features import rolling_mean
 from depotline.functions.numbers import or_zero
-from depotline.sources.scratch import materialize
+from depotline.sources.scratch import materialize, materialize_all
 from depotline.sources.tables import Tables
 
 SERIES = ["product_id", "branch_code"]
+SURROUNDINGS = {"product_id": "product", "category_name": "category", "branch_code": "branch"}
 PREDICTORS = (
     "lag_1", "lag_12", "mean_3", "mean_6", "mean_12",
     "by_branch_season", "by_category_season", "by_product_level", "branch_season",
@@ -52,69 +57,74 @@ def branch_demand_next_month(
 def forecast_month(demand: DataFrame, month: int, coverage: float, first_year: int) -> DataFrame:
     """Forecast the ``month``-th month since ``first_year`` began, from the months before it."""
     demand = materialize(demand.select(*SERIES, "category_name", "year", "month", "quantity"))
-    rows = materialize(_predictors(demand, month, first_year))
+    series = materialize(_with_surroundings(demand, first_year))
+    rows = materialize(_predictors(for_months(spread_out(series), 13, month)))
     trend, first_held_back = F.col("trend"), month - CALIBRATION_MONTHS
     held_back = rows.where(trend.between(first_held_back, month - 1))
     errors = _error_quantiles(_predict(rows.where(trend < first_held_back), held_back), coverage)
 
-    forecast = F.col("forecast")
+    forecast, past = F.col("forecast"), F.slice("history", 1, month - 1)
     lower = or_zero(forecast + F.col("low_error") * _spread())
     upper = F.coalesce(forecast + F.col("high_error") * _spread(), 2 * forecast)
     return (
         _predict(rows.where(trend < month), rows.where(trend == month))
         .join(errors, "recently_active", "left")
+        .join(series, SERIES)
         .select(
-            *SERIES, "last_quantity", "months_with_demand", "forecast",
+            *SERIES,
+            F.element_at("exact", month - 1).alias("last_quantity"),
+            F.size(F.filter(past, lambda sold: sold > 0)).alias("months_with_demand"),
+            "forecast",
             F.greatest(F.least(lower, forecast), F.lit(0.0)).alias("lower_bound"),
             F.greatest(upper, forecast).alias("upper_bound"),
         )
     )
 
 
-def _predictors(demand: DataFrame, last_month: int, first_year: int) -> DataFrame:
-    """One row per series and month that has a year of history, with predictors and ``quantity``."""
-
-    def monthly(keys: list[str], **figures: Column) -> DataFrame:
-        series = demand_series(demand, keys, first_year).withColumnRenamed("history", "exact")
-        series = series.withColumn("history", F.col("exact").cast("array<double>"))
-        return for_months(series, 13, last_month).withColumns(figures).drop("exact", "history")
-
-    level = rolling_mean(12)
-    season = F.coalesce(F.try_divide(months_earlier(12), level), F.lit(1.0))
-    own = monthly(
-        [*SERIES, "category_name"],
-        quantity=months_earlier(0),
-        last_quantity=F.element_at("exact", F.col("trend") - 1),
-        months_with_demand=_months_with_demand(F.col("trend") - 1),
-        recently_active=_months_with_demand(F.lit(12)),
-        lag_1=months_earlier(1),
-        lag_12=months_earlier(12),
-        mean_3=rolling_mean(3),
-        mean_6=rolling_mean(6),
-        mean_12=level,
+def _with_surroundings(demand: DataFrame, first_year: int) -> DataFrame:
+    """Each series with the histories of its product, its category, its branch and the company."""
+    demand = demand.withColumn("everything", F.lit(True))
+    series = demand_series(demand, [*SERIES, "category_name"], first_year)
+    as_doubles = F.col("history").cast("array<double>")
+    *surroundings, company = materialize_all(
+        *(
+            demand_series(demand, [key], first_year).select(key, as_doubles.alias(name))
+            for key, name in (*SURROUNDINGS.items(), ("everything", "company"))
+        )
+    )
+    for key, wider in zip(SURROUNDINGS, surroundings):
+        series = series.join(wider, key)
+    own = {"exact": F.col("history"), "history": as_doubles}
+    return series.withColumns(own | {"company": company.select("company").scalar()})
+
+
+def _predictors(months: DataFrame) -> DataFrame:
+    """The predictors and the ``quantity`` of months that have a year of history before them."""
+    histories = ("history", "company", *SURROUNDINGS.values())
+    months = months.withColumns({f"{name}_level": rolling_mean(12, name) for name in histories})
+    branch_season, category_season = (
+        F.coalesce(F.try_divide(months_earlier(12, name), f"{name}_level"), F.lit(1.0))
+        for name in ("branch", "category")
     )
-    branches = monthly(["branch_code"], branch_level=level, branch_season=season)
-    company = branches.groupBy("trend").agg(F.sum("branch_level").alias("company_level"))
     branch_share = or_zero(F.try_divide("branch_level", "company_level"))
-    return (
-        own.join(monthly(["product_id"], product_level=level), ["product_id", "trend"])
-        .join(monthly(["category_name"], category_season=season), ["category_name", "trend"])
-        .join(branches.join(company, "trend"), ["branch_code", "trend"])
-        .withColumns(
-            {
-                "by_branch_season": F.col("mean_12") * F.col("branch_season"),
-                "by_category_season": F.col("mean_12") * F.col("category_season"),
-                "by_product_level": F.col("product_level") * branch_share * F.col("branch_season"),
-            }
-        )
+    level = F.col("history_level")
+    had_demand = ((months_earlier(count) > 0).cast("int") for count in range(1, 13))
+    return months.select(
+        *SERIES, "trend",
+        months_earlier(0).alias("quantity"),
+        reduce(add, had_demand).alias("recently_active"),
+        months_earlier(1).alias("lag_1"),
+        months_earlier(12).alias("lag_12"),
+        rolling_mean(3).alias("mean_3"),
+        rolling_mean(6).alias("mean_6"),
+        level.alias("mean_12"),
+        (level * branch_season).alias("by_branch_season"),
+        (level * category_season).alias("by_category_season"),
+        (F.col("product_level") * branch_share * branch_season).alias("by_product_level"),
+        branch_season.alias("branch_season"),
     )
 
 
-def _months_with_demand(span: Column) -> Column:
-    """How many of the ``span`` months before ``trend`` had demand."""
-    return F.size(F.filter(F.slice("history", F.col("trend") - span, span), lambda sold: sold > 0))
-
-
 def _predict(known: DataFrame, rows: DataFrame) -> DataFrame:
     """Fit on ``known``, in one pass, and add ``forecast`` to ``rows``."""
     if known.isEmpty():

@@ -3,20 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotline.functions.document_numbers import SERIES, document_number
 from depotline.functions.numbers import or_zero
 from depotline.operators.running import Order, numbered
 from depotline.sources.tables import Tables
 
-# Each series of numbers has one counter.
-SERIES = ["doc_type", "branch_code", "year"]
 COUNTER_SCHEMA = "doc_type string, branch_code string, year int, last_sequence_no bigint"
 
 
-def document_number() -> Column:
-    """The number for a series and ``sequence_no``, padded to five digits and never cut."""
-    return F.concat_ws("-", *SERIES, F.format_string("%05d", "sequence_no"))
-
-
 def stored_counters(tables: Tables, table: str) -> DataFrame:
     return tables.get(table, COUNTER_SCHEMA)
 
@@ -32,7 +26,7 @@ def issue_numbers(
             .withColumn("sequence_no", F.col("sequence_no") + or_zero("last_sequence_no"))
             .drop("last_sequence_no")
         )
-    return issued.withColumn("new_number", document_number())
+    return issued.withColumn("new_number", document_number("sequence_no"))
 
 
 def counters_after(issued: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.dates import REPORTING_DAY, timestamp
-from depotline.numbering.counters import SERIES, counters_after, issue_numbers, stored_counters
+from depotline.functions.document_numbers import SERIES, document_number
+from depotline.numbering.counters import counters_after, issue_numbers, stored_counters
 from depotline.operators.grouping import stack
 from depotline.plans import dimensions, facts
 from depotline.plans.run_reports import log_report
@@ -75,8 +76,7 @@ def number_new_orders(
     documents = _in_series(store, _orders(store, unstarted=F.col("created_at"))).drop("dated_at")
     is_new = F.col("created_at") >= timestamp(since)
     if COUNTERS not in store:
-        earlier = documents.where(~is_new).groupBy(*SERIES)
-        store.commit(Replace(COUNTERS, earlier.agg(F.count("*").alias("last_sequence_no"))))
+        store.commit(Replace(COUNTERS, _counted(documents.where(~is_new))))
     waiting = documents.where(is_new)
     if NUMBERS in store:
         waiting = waiting.join(store[NUMBERS], ["doc_type", "doc_id"], "left_anti")
@@ -94,6 +94,23 @@ def number_new_orders(
     return issued.select(*NUMBER_COLUMNS).drop("old_number")
 
 
+def next_document_numbers(spark: SparkSession, source: str) -> DataFrame:
+    """Each counter of orders and production orders, with the number that it would issue next.
+
+    Where no counters are stored yet, they stand at the number of documents in their series.
+    """
+    tables = Tables(spark, source)
+    if COUNTERS in tables:
+        counters = tables[COUNTERS]
+    else:
+        counters = _counted(_in_series(tables, _orders(tables, unstarted=F.col("created_at"))))
+    return counters.withColumn("next_number", document_number(F.col("last_sequence_no") + 1))
+
+
+def _counted(documents: DataFrame) -> DataFrame:
+    return documents.groupBy(*SERIES).agg(F.count("*").alias("last_sequence_no"))
+
+
 def _orders(tables: Tables, unstarted: Column) -> DataFrame:
     """Orders and production orders as documents; ``unstarted`` stands in for a missing start."""
     columns = ["doc_type", "doc_id", "old_number", "branch_id", "dated_at", "created_at"]

@@ -25,6 +25,11 @@ def with_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str
     return rows.join(present, list(keys), "left").withColumn(name, F.col(name).isNotNull())
 
 
+def named_by(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``; while those keys are few, nothing is shuffled."""
+    return rows.join(per_key(others, keys), list(keys), "left_semi").select(*rows.columns)
+
+
 def with_earliest(
     rows: DataFrame, keys: Sequence[str], position: Column | str, among: Column, name: str
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotline.functions.numbers import or_zero
-from depotline.operators.slices import SLICE, in_slices, slice_count
+from depotline.operators.slices import SLICE, in_slices, one_task_per_slice, slice_count
 from depotline.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -84,7 +84,8 @@ def _scan(
     carried = F.broadcast(_carried_over(sliced, keys, terms, scan))
     own_carry = F.when(F.col("_carried_key") == F.struct(SLICE, *keys), F.col("_carried"))
     return (
-        sliced.withColumns(within([SLICE, *keys]))
+        one_task_per_slice(sliced, count)
+        .withColumns(within([SLICE, *keys]))
         .join(carried, SLICE, "left")
         .withColumns({name: scan.merge(F.col(name), own_carry[name]) for name in terms})
         .drop(SLICE, "_carried_key", "_carried")

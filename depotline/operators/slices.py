@@ -1,5 +1,6 @@
 """Cutting ordered data into slices of even size, whatever the sizes of its groups."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,22 +11,16 @@ from depotline.sources.sizes import input_bytes
 SLICE = "_slice"
 
 # Input of up to this many stored bytes is not worth cutting.
-SLICE_BYTES_SETTING = "spark.depotline.sliceBytes"
-DEFAULT_SLICE_BYTES = 4 * 1024 * 1024
-
-# Several slices per shuffle partition even out the load when slices are hashed to tasks.
-SLICES_PER_PARTITION = 4
+SMALL_INPUT_SETTING = "spark.depotline.smallInputBytes"
+SMALL_INPUT_BYTES = 4 * 1024 * 1024
 
 
 def slice_count(rows: DataFrame) -> int:
-    """How many slices suit the input behind ``rows`` and the session's shuffle partitions."""
+    """One slice for small input; else slices of half that size, up to one per shuffle partition."""
     settings = rows.sparkSession.conf
-    slice_bytes = int(settings.get(SLICE_BYTES_SETTING, str(DEFAULT_SLICE_BYTES)))
+    size = input_bytes(rows) / int(settings.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    by_size = -(-input_bytes(rows) // slice_bytes)
-    if by_size <= 1:
-        return 1
-    return min(SLICES_PER_PARTITION * by_size, SLICES_PER_PARTITION * partitions)
+    return 1 if size <= 1 else min(math.ceil(2 * size), partitions)
 
 
 def in_slices(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
@@ -34,3 +29,7 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str], count: int) -> Dat
     The bounds come from a sample, so the result must be written down before it is used twice.
     """
     return rows.repartitionByRange(count, *order).withColumn(SLICE, F.spark_partition_id())
+
+
+def one_task_per_slice(sliced: DataFrame, count: int) -> DataFrame:
+    return sliced.repartitionById(count, SLICE)

@@ -1,4 +1,7 @@
-SELECT o.order_id, o.order_type, o.order_number, c.partner_name, o.order_date,
+SELECT o.order_id, o.order_type, o.order_number,
+       CASE WHEN contains(o.order_number[4:], '-')
+            THEN o.order_number[:3] || split_part(o.order_number[4:], '-', 1) END AS number_prefix,
+       o.order_number[4:6] AS branch_short, c.partner_name, o.order_date,
        o.expected_delivery_date, o.status, o.total_amount, w.code AS reserved_warehouse_code
 FROM order_headers o
 JOIN partners c ON c.partner_id = o.partner_id

@@ -1,4 +1,7 @@
 SELECT o.production_order_id, o.order_number,
+       CASE WHEN contains(o.order_number[5:], '-')
+            THEN o.order_number[:4] || split_part(o.order_number[5:], '-', 1) END AS number_prefix,
+       o.order_number[5:7] AS branch_short,
        o.start_date::DATE AS start_day, o.end_date::DATE AS end_day, o.status,
        CASE o.status WHEN 'DRAFT' THEN 'Taslak' WHEN 'RELEASED' THEN 'Yayınlandı'
             WHEN 'IN_PROGRESS' THEN 'Üretimde' WHEN 'COMPLETED' THEN 'Tamamlandı'

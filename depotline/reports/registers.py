@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from depotline.functions.conditions import holds
 from depotline.functions.dates import day_of, month_name
+from depotline.functions.document_numbers import number_parts
 from depotline.functions.labels import MOVEMENT_TYPE, PRODUCTION_STATUS, SHIPMENT_STATUS, label
 from depotline.functions.numbers import or_zero, progress_pct, quantity_sum
 from depotline.operators.grouping import per_key, top
@@ -18,12 +19,14 @@ from depotline.plans.views import sql_view
 from depotline.sources.schemas import QUANTITY_SUM
 from depotline.sources.tables import Tables
 
+MOVEMENT_DETAILS = [*PAIR, "movement_type", "movement_date", "qty_in", "qty_out", "ref_type"]
+
 
 @sql_view
 def order_register(spark: SparkSession, source: str) -> DataFrame:
     """Sales and purchase orders with their partner and the warehouse holding the reservation."""
     return _described_orders(Tables(spark, source)).select(
-        "order_id", "order_type", "order_number", "partner_name", "order_date",
+        "order_id", "order_type", "order_number", *number_parts(), "partner_name", "order_date",
         "expected_delivery_date", "status", "total_amount", "reserved_warehouse_code",
     )
 
@@ -93,7 +96,7 @@ def production_order_register(spark: SparkSession, source: str) -> DataFrame:
         .join(dimensions.warehouse_codes(tables, "source"), "source_warehouse_id")
         .join(dimensions.warehouse_codes(tables, "target"), "target_warehouse_id")
         .select(
-            "production_order_id", "order_number",
+            "production_order_id", "order_number", *number_parts(type_length=3),
             day_of("start_date").alias("start_day"),
             day_of("end_date").alias("end_day"),
             "status",
@@ -197,7 +200,9 @@ def warehouse_stock_totals(spark: SparkSession, source: str) -> DataFrame:
 @sql_view
 def movement_register(spark: SparkSession, source: str) -> DataFrame:
     """The stock ledger of all warehouses, each movement once, with its net quantity."""
-    return _described_movements(Tables(spark, source), "ref_id").select(
+    tables = Tables(spark, source)
+    movements = facts.unique_movements(tables["stock_movements"], *MOVEMENT_DETAILS, "ref_id")
+    return _with_names(movements, tables).select(
         "movement_id",
         day_of("movement_date").alias("movement_day"),
         F.year("movement_date").alias("year"),
@@ -213,8 +218,18 @@ def movement_register(spark: SparkSession, source: str) -> DataFrame:
 
 @sql_view
 def latest_stock_movements(spark: SparkSession, source: str, *, count: int = 50) -> DataFrame:
-    """The ``count`` most recent movements of the stock ledger, newest first."""
-    movements = _described_movements(Tables(spark, source), "note")
+    """The ``count`` most recent movements of the stock ledger, newest first.
+
+    The ledger is not shuffled to find them. The latest movements of the ``count`` most recently
+    used balances are that many already, so nothing older than those needs to be looked at.
+    """
+    tables = Tables(spark, source)
+    ledger, latest = tables["stock_movements"], F.max("movement_date").alias("latest")
+    recently_used = _with_names(ledger.groupBy(*PAIR).agg(latest), tables)
+    recently_used = recently_used.orderBy(F.desc("latest")).limit(count)
+    cutoff = recently_used.agg(F.when(F.count("*") == count, F.min("latest"))).scalar()
+    recent = ledger.where(~holds(F.col("movement_date") < cutoff))
+    movements = _with_names(facts.unique_movements(recent, *MOVEMENT_DETAILS, "note"), tables)
     newest_first = [F.desc("movement_date"), F.desc("movement_id")]
     return top(movements, count, newest_first, "recency_rank").select(
         "movement_id", "recency_rank", "movement_date", "warehouse_code", "product_name",
@@ -249,10 +264,7 @@ def _described_deliveries(tables: Tables) -> DataFrame:
     )
 
 
-def _described_movements(tables: Tables, *extra: str) -> DataFrame:
-    details = ["movement_type", "movement_date", "qty_in", "qty_out", "ref_type", *extra]
-    return (
-        facts.unique_movements(tables["stock_movements"], *PAIR, *details)
-        .join(dimensions.warehouses(tables), "warehouse_id")
-        .join(tables["products"], "product_id")
-    )
+def _with_names(stock: DataFrame, tables: Tables) -> DataFrame:
+    """Keep the rows of known warehouses and products, and describe these."""
+    located = stock.join(dimensions.warehouses(tables), "warehouse_id")
+    return located.join(tables["products"], "product_id")

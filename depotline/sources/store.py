@@ -20,11 +20,14 @@ from depotline.sources.folders import Folder
 from depotline.sources.schemas import SCHEMAS
 from depotline.sources.scratch import new_scratch_path
 from depotline.sources.sizes import input_bytes
-from depotline.sources.tables import TableFiles, Tables, commit_name, overlay
+from depotline.sources.tables import SOURCE_LABEL, TableFiles, Tables, commit_name, overlay
 
 # Changed rows are kept beside a table until they reach this share of its size.
 MAX_CHANGED_SHARE = 0.25
 
+# Keeps a table that a stream appends to quick to open.
+MAX_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -42,15 +45,26 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to a table, which is created if it is absent."""
+    """Add ``rows`` to a table, which is created if it is absent.
+
+    Once a table lies in too many folders, the smaller half of them is written along.
+    """
 
     table: str
     rows: DataFrame
 
     def write(self, current: TableFiles | None, folder: str) -> TableFiles:
+        if current is None:
+            return Replace(self.table, self.rows).write(None, folder)
         _check_columns(self.table, self.rows, current)
-        added = Replace(self.table, self.rows).write(None, folder)
-        return replace(current, folders=current.folders | added.folders) if current else added
+        spark, rows, kept = self.rows.sparkSession, self.rows, dict(current.folders)
+        if len(kept) >= MAX_FOLDERS:
+            own = [label for label in kept if label != SOURCE_LABEL]
+            own.sort(key=lambda label: input_bytes(current.scan(spark, [kept[label]])))
+            small = current.scan(spark, [kept.pop(label) for label in own[: MAX_FOLDERS // 2]])
+            rows = rows.union(small).hint("rebalance")
+        added = Replace(self.table, rows).write(None, folder)
+        return replace(current, folders=kept | added.folders)
 
 
 @dataclass(frozen=True)
@@ -137,10 +151,6 @@ class Store(Tables):
         self.commits.publish_text(commit_name(version), text)
         self.version, self.files, self.marks = version, files, all_marks
 
-    def compact(self, *tables: str) -> None:
-        """Rewrite unpartitioned tables that many appends have left in many small folders."""
-        self.commit(*(Replace(table, self[table].hint("rebalance")) for table in tables))
-
     def unused_folders(self) -> list[str]:
         """Data folders that the newest commit no longer needs, for a retention job to expire."""
         paths = {path for files in self.files.values() for path in files.folders.values()}
@@ -159,6 +169,6 @@ def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
-def _check_columns(table: str, rows: DataFrame, current: TableFiles | None) -> None:
-    if current is not None and _ddl(rows) != current.schema:
+def _check_columns(table: str, rows: DataFrame, current: TableFiles) -> None:
+    if _ddl(rows) != current.schema:
         raise ValueError(f"{table} holds ({current.schema}), but the new rows are ({_ddl(rows)})")

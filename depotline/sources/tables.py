@@ -17,6 +17,9 @@ from depotline.sources.files import read_files
 from depotline.sources.folders import Folder
 from depotline.sources.schemas import SCHEMAS
 
+# The label of a table's files in the source folder, which a store only points to.
+SOURCE_LABEL = "source"
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -67,7 +70,7 @@ class Tables:
             self.marks = commit["marks"]
         else:
             self.files = {
-                name: TableFiles(schema.ddl, {"source": f"{self.location}/{name}.parquet"})
+                name: TableFiles(schema.ddl, {SOURCE_LABEL: f"{self.location}/{name}.parquet"})
                 for name, schema in SCHEMAS.items()
             }
             self.marks = {}

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.dates import year_month
+from depotline.functions.document_numbers import SERIES
 from depotline.functions.numbers import money_sum, quantity_sum, two_places
-from depotline.numbering.counters import SERIES, counters_after, issue_numbers, stored_counters
-from depotline.operators.grouping import stack, with_flag
+from depotline.numbering.counters import counters_after, issue_numbers, stored_counters
+from depotline.operators.grouping import named_by, stack, with_flag
 from depotline.plans import dimensions, facts
 from depotline.sources.scratch import materialize, materialize_measured
 from depotline.sources.store import Append, Change, ReplacePartitions, Store, Upsert
@@ -75,7 +76,7 @@ def stream_snapshot_refresh(
         )
         counted = store.get(COUNTED, "order_id bigint, product_id bigint")
         counted = counted.where(F.col("order_id").between(span["least"], span["greatest"]))
-        sales = with_flag(sales, counted, COUNTED_KEY, "is_counted")
+        sales = with_flag(sales, named_by(counted, sales, COUNTED_KEY), COUNTED_KEY, "is_counted")
         parts = [sales.withColumn("order_count", (~F.col("is_counted")).cast("bigint"))]
         if SNAPSHOT in store:
             parts.append(store.partitions(SNAPSHOT, span["periods"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotline.functions.labels import stock_band
 from depotline.functions.numbers import or_zero, quantity_sum
 from depotline.operators.first_fit import first_fit
-from depotline.operators.grouping import stack
+from depotline.operators.grouping import named_by, stack
 from depotline.operators.running import running_sums
 from depotline.plans.facts import PAIR, net_quantity
 from depotline.sources.schemas import QUANTITY_SUM, SCHEMAS
@@ -58,7 +58,7 @@ def stream_stock_balances(
             F.col("movement_date").alias("last_movement_date"),
         )
         totals = _accumulated(
-            store.get(TOTALS, TOTALS_SCHEMA),
+            named_by(store.get(TOTALS, TOTALS_SCHEMA), movements, PAIR),
             steps,
             total_in=quantity_sum,
             total_out=quantity_sum,
@@ -84,7 +84,7 @@ def stream_negative_stock_guard(
     columns = list(SCHEMAS["stock_movements"].columns)
 
     def guard(movements: DataFrame) -> list[Change]:
-        balances, fits = store.get(GUARDED, GUARDED_SCHEMA), F.col("fits")
+        balances = named_by(store.get(GUARDED, GUARDED_SCHEMA), movements, PAIR)
         decided = materialize(
             first_fit(
                 movements.join(balances.select(*PAIR, "on_hand_qty"), PAIR, "left"),
@@ -94,6 +94,7 @@ def stream_negative_stock_guard(
                 take=-net_quantity(),
             )
         )
+        fits = F.col("fits")
         steps = decided.select(
             *PAIR,
             F.when(fits, net_quantity()).otherwise(0).alias("on_hand_qty"),
@@ -131,7 +132,7 @@ def stream_critical_stock_alerts(
     minimums = Tables(spark, source)["products"].select("product_id", "min_stock_level")
 
     def watch(movements: DataFrame) -> list[Change]:
-        balances = store.get(WATCHED, WATCHED_SCHEMA)
+        balances = named_by(store.get(WATCHED, WATCHED_SCHEMA), movements, PAIR)
         tracked = running_sums(movements, PAIR, ["movement_id"], moved=net_quantity())
         tracked = tracked.join(minimums, "product_id").join(balances, PAIR, "left")
         stock = (or_zero("on_hand_qty") + F.col("moved")).cast(QUANTITY_SUM)
@@ -159,13 +160,9 @@ def _severity(stock: Column) -> Column:
 def _accumulated(
     stored: DataFrame, steps: DataFrame, **merges: Callable[[str], Column]
 ) -> DataFrame:
-    """The rows of the pairs that ``steps`` touch, merged with those steps column by column."""
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*PAIR).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-
-    totals = merged(steps)
-    return merged(stack([stored.join(totals, PAIR, "left_semi"), totals]))
+    """The stored row of each pair merged with its ``steps``, column by column."""
+    merged = (merge(name).alias(name) for name, merge in merges.items())
+    return stack([stored, steps]).groupBy(*PAIR).agg(*merged)
 
 
 def _stream_movements(
@@ -191,7 +188,8 @@ def _stream_movements(
         )
         if seen in store:
             nearby = store[seen].where(F.col("movement_id").between(ids["least"], ids["greatest"]))
-            movements = materialize(movements.join(nearby, "movement_id", "left_anti"))
+            copies = named_by(nearby, movements, ["movement_id"])
+            movements = materialize(movements.join(copies, "movement_id", "left_anti"))
         return [Append(seen, movements.select("movement_id")), *changes_for(movements)]
 
     run_stream(store, name, source, "stock_movements", feed, without_copies)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from depotline.operators.slices import SLICE_BYTES_SETTING
+from depotline.operators.slices import SMALL_INPUT_SETTING
 from depotline.session import build_session
 from tests.rough_data import rough_tables
 from tests.support import session_settings, write_tables
@@ -53,9 +53,8 @@ def target(tmp_path) -> str:
 def as_if_large(spark):
     """Make small input take the paths of large input: many slices and no automatic broadcast."""
     settings = {
-        SLICE_BYTES_SETTING: 1,
+        SMALL_INPUT_SETTING: 1,
         "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 2,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
     }
     with session_settings(spark, settings):

@@ -74,7 +74,7 @@ class SerialPosting:
         self.last_ids["order_headers"] = max(mentions, default=0)
         queue = [row for _, row in sorted(self.tables["posting_requests"].items())]
         queue = [row for row in queue if row["request_type"] in request_types and wanted(row)]
-        return [self._take(request) for request in queue]
+        return [self.take(request) for request in queue]
 
     def rows(self, table: str) -> Rows:
         return list(self.tables[table].values())
@@ -84,7 +84,7 @@ class SerialPosting:
         key = tuple(row[name] for name in SCHEMAS[table].key)
         return key if len(key) > 1 else key[0]
 
-    def _take(self, request: dict) -> dict:
+    def take(self, request: dict) -> dict:
         kind = request["request_type"]
         result = defaultdict(lambda: None, request_id=request["request_id"], request_type=kind)
         if kind in CREATED_IN:
