@@ -9,7 +9,8 @@ WITH sold AS (
     WHERE o.order_type = 'SO' AND o.status <> 'CANCELLED' AND trend BETWEEN 1 AND 36
     GROUP BY ALL
 ), scored AS (
-    SELECT months, now.total::DOUBLE AS actual, (now.total - coalesce(past.total, 0))::DOUBLE AS miss
+    SELECT months, now.total::DOUBLE AS actual,
+           (now.total - coalesce(past.total, 0))::DOUBLE AS miss
     FROM (SELECT *, unnest([1, 12]) AS months FROM sold WHERE trend > 24 AND total > 0) now
     LEFT JOIN sold past ON past.product_id = now.product_id AND past.trend = now.trend - months
 )

@@ -18,10 +18,6 @@ def is_blank(column: str) -> Column:
     return ~holds(F.trim(column) != "")
 
 
-def is_positive(column: str) -> Column:
-    return holds(F.col(column) > 0)
-
-
 def first_that_applies(rules: Rules, otherwise: Column | str | None = None) -> Column:
     """The name of the first rule whose condition is true, else ``otherwise``."""
     (name, condition), *others = rules.items()

@@ -44,12 +44,13 @@ def line_value() -> Column:
 def ratio_sql(numerator: str, denominator: str, places: int) -> str:
     """SQL for a quotient rounded half away from zero, null where the denominator is 0.
 
-    Decimal division rounds by itself, at as few as six places, and rounding that again can land
-    on the wrong side of a tie. So the quotient is cut off one digit further and rounded once.
+    Spark itself rounds a quotient of wide decimals at the sixth place, and rounding that again
+    could land on the wrong side of a tie. So the quotient is shifted until the sixth place is the
+    last one wanted, which makes Spark's rounding the only one.
     """
-    shifted = f"CAST({numerator} AS DECIMAL(38,6)) * {10 ** (places + 1)}"
-    digits = f"CAST(({shifted}) DIV nullif({denominator}, 0) AS DECIMAL(19,0))"
-    return f"CAST(round({digits} * 0.{'0' * places}1BD, {places}) AS DECIMAL(38,{places}))"
+    wide, shift = "DECIMAL(38,6)", 10 ** (6 - places)
+    shifted = f"try_divide(CAST({numerator} AS {wide}), CAST({denominator} AS {wide}) * {shift})"
+    return f"CAST({shifted} * {shift} AS DECIMAL(38,{places}))"
 
 
 def ratio(numerator: str, denominator: str, places: int) -> Column:
@@ -67,5 +68,12 @@ def exact_mean(value: str, places: int) -> Column:
 
 
 def progress_pct(done: str, planned: str) -> Column:
-    """How much of a plan is done, in percent; 0 where nothing is planned."""
-    return F.when(F.col(planned) > 0, percent(done, planned)).otherwise(0)
+    """How much of a plan is done, in percent; 0 where nothing is planned.
+
+    Most plans are untouched or complete, and those are spared the slow decimal division.
+    """
+    return (
+        F.when((or_zero(planned) <= 0) | (F.col(done) == 0), 0)
+        .when(F.col(done) == F.col(planned), 100)
+        .otherwise(percent(done, planned))
+    )

@@ -2,7 +2,8 @@ WITH by_lines AS (
     SELECT order_id, product_id, sum(fulfilled_quantity) AS fulfilled FROM order_lines GROUP BY ALL
 ), by_deliveries AS (
     SELECT l.order_id, l.product_id, sum(entry.quantity) AS delivered
-    FROM (SELECT order_id, unnest(delivery_lines) AS entry FROM deliveries WHERE status = 'POSTED') d
+    FROM (SELECT order_id, unnest(delivery_lines) AS entry
+          FROM deliveries WHERE status = 'POSTED') d
     JOIN order_lines l ON l.order_id = d.order_id AND l.line_no = entry.order_line_no
     GROUP BY ALL
 ), by_ledger AS (

@@ -54,26 +54,17 @@ def repair_data_gaps(
     addressed = _with_placeholder_addresses(store)
     balances = missing_balances(store)
     unsold = ordered_products(store, sales_year).where("unsold")
-    is_undated = F.col("start_date").isNull()
     additions = {
         "calendar_days": days,
-        "production_dated": store["production_orders"].where(is_undated),
+        "production_dated": store["production_orders"].where(F.isnull("start_date")),
         "addresses_added": addressed.select(F.explode("addresses")),
         "balances_added": balances,
         "products_unsold": unsold,
     }
     before = {step: records(store, table) for step, table in DELETION_STEPS.items()}
 
-    kept = without_years(store, trial_years)
-    kept["deliveries"] = kept["deliveries"].where(~in_years("delivery_date", trial_years))
-    kept["production_orders"] = kept["production_orders"].withColumns(
-        {
-            name: F.when(is_undated, timestamp(day)).otherwise(F.col(name))
-            for name, day in DEFAULT_PRODUCTION_DATES.items()
-        }
-    )
     store.commit(
-        *(Replace(name, rows) for name, rows in kept.items()),
+        *(Replace(name, rows) for name, rows in _repaired_documents(store, trial_years).items()),
         Append(CALENDAR, days),
         Upsert("partners", addressed),
         Append(BALANCES, balances),
@@ -87,6 +78,19 @@ def repair_data_gaps(
     return count_each(additions, "step").union(deletions)
 
 
+def _repaired_documents(tables: Tables, trial_years: Sequence[int]) -> dict[str, DataFrame]:
+    """The document tables without the trial data, and with all production orders dated."""
+    kept = without_years(tables, trial_years)
+    dates = {
+        name: F.when(F.isnull("start_date"), timestamp(day)).otherwise(F.col(name))
+        for name, day in DEFAULT_PRODUCTION_DATES.items()
+    }
+    return kept | {
+        "deliveries": kept["deliveries"].where(~in_years("delivery_date", trial_years)),
+        "production_orders": kept["production_orders"].withColumns(dates),
+    }
+
+
 def _with_placeholder_addresses(tables: Tables) -> DataFrame:
     """Partners that have roles but no address, with one primary placeholder per role."""
     roles = F.array_distinct(F.array_compact("partner_roles.role_type"))

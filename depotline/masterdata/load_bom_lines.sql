@@ -12,7 +12,8 @@ WITH resolved AS (
                    WHEN product_id IS NULL THEN 'UNKNOWN_PRODUCT'
                    WHEN bom_id IS NULL THEN 'NO_RECIPE'
                    WHEN component_product_id IS NULL THEN 'UNKNOWN_COMPONENT'
-                   WHEN EXISTS (FROM bom_lines l WHERE l.bom_id = r.bom_id AND l.line_no = r.line_no)
+                   WHEN EXISTS (FROM bom_lines l
+                                WHERE l.bom_id = r.bom_id AND l.line_no = r.line_no)
                    THEN 'EXISTS' END AS obstacle
     FROM resolved r
 )

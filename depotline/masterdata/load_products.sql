@@ -7,7 +7,8 @@ WITH checked AS (
     FROM master_feed f LEFT JOIN lookups u ON u.code = f.unit_code AND u.kind = 'UNIT'
     WHERE entity = 'PRODUCT'
 ), decided AS (
-    SELECT *, obstacle IS NULL AND feed_id = min(feed_id) OVER (PARTITION BY sku, obstacle) AS is_new
+    SELECT *,
+           obstacle IS NULL AND feed_id = min(feed_id) OVER (PARTITION BY sku, obstacle) AS is_new
     FROM checked
 )
 SELECT feed_id, sku, coalesce(obstacle, if(is_new, 'INSERTED', 'REPEAT')) AS outcome,

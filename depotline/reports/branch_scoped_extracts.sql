@@ -14,4 +14,5 @@ WITH warehouses AS (
             WHERE branch_id = lookup_id) AS inventory_balances
     FROM lookups WHERE kind = 'BRANCH'
 )
-SELECT * FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE branch_code) INTO NAME table_name VALUE row_count)
+SELECT *
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE branch_code) INTO NAME table_name VALUE row_count)

@@ -29,6 +29,22 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def local_session(app_name: str, cores: str = "*") -> SparkSession:
+    """A session on this machine, tuned for small data: few partitions and small memory pages."""
+    settings = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "2m",
+        "spark.broadcast.blockSize": "256k",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(app_name, settings)
+
+
 def apply_runtime_settings(spark: SparkSession) -> None:
     """Turn on the settings the jobs count on, except those that the user has chosen already."""
     for name, value in RUNTIME_SETTINGS.items():

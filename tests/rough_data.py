@@ -86,7 +86,8 @@ class Dice(random.Random):
         return day + timedelta(microseconds=self.one_of(0, 0, -1, self.randrange(10**11)))
 
     def number(self, prefix: str) -> str:
-        shape = self.one_of("{}-TEST-{}", " {}-TEST-{}", "{}-2024-é1-{}", "{}{}", *["{}-VEL-{}"] * 6)
+        rare_shapes = ("{}-TEST-{}", " {}-TEST-{}", "{}-2024-é1-{}", "{}{}")
+        shape = self.one_of(*rare_shapes, *["{}-VEL-{}"] * 6)
         return shape.format(self.one_of(prefix, prefix, prefix, "SO"), self.randint(1, 120))
 
     def some(self, entry: Callable[[], dict], most: int = 3) -> list | None:

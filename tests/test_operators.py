@@ -137,7 +137,7 @@ def test_ancestors_visit_each_node_of_a_loop_once(spark):
 
 
 def test_ratios_are_rounded_once_and_away_from_zero(spark):
-    pairs = [(1, 20_000), (-1, 20_000), (1, -20_000), (499_999, 10**10), (2, 3), (10**17 + 7, 10**5)]
+    pairs = [(1, 20_000), (-1, 20_000), (1, -20_000), (499_999, 10**10), (2, 3), (10**20 + 1, 3)]
     rows = [(turn, Decimal(top), Decimal(bottom)) for turn, (top, bottom) in enumerate(pairs)]
     expected = [(turn, (a / b).quantize(Decimal("0.0001"), ROUND_HALF_UP)) for turn, a, b in rows]
     schema = "turn int, a decimal(38,4), b decimal(38,4)"

@@ -6,11 +6,14 @@ from depotline.catalog import QUERIES
 from depotline.plans.plain_sql import plain_sql
 from tests.support import assert_matches_sql
 
-STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
+STATED = [query for query in QUERIES.values() if plain_sql(query)]
 
 
 @pytest.mark.parametrize("data", ["rough", "sample"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_plain_sql(spark, request, name, data):
-    query, source = QUERIES[name], request.getfixturevalue(data)
-    assert_matches_sql(query(spark, source), source, plain_sql(query))
+def test_queries_equal_their_plain_sql(spark, request, check_each, data):
+    source = request.getfixturevalue(data)
+
+    def check(query, _target):
+        assert_matches_sql(query(spark, source), source, plain_sql(query))
+
+    check_each(STATED, check)

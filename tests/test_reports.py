@@ -18,7 +18,7 @@ OTHER_ARGUMENTS = [
     (
         parametric.sales_report,
         {"first_day": None, "last_day": date(2024, 6, 30), "branch": None, "category": "Twin"},
-        {"2024-01-01": "1900-01-01", "2024-12-31": "2024-06-30", "b.code = 'VEL-001": "k.name = 'Twin"},
+        {"2024-01-01": "1900-01-01", "12-31": "06-30", "b.code = 'VEL-001'": "k.name = 'Twin'"},
     ),
     (
         parametric.period_comparison,
@@ -90,7 +90,8 @@ def test_sql_readers_get_views_and_table_functions(spark, rough):
 def test_a_date_range_reaches_the_file_scan(spark, sample):
     plan = parametric.sales_report(spark, sample)._jdf.queryExecution().sparkPlan()
     leaves = plan.collectLeaves()
-    pushed = " ".join(leaves.apply(n).metadata().apply("PushedFilters") for n in range(leaves.size()))
+    scans = [leaves.apply(position) for position in range(leaves.size())]
+    pushed = " ".join(scan.metadata().apply("PushedFilters") for scan in scans)
     assert "GreaterThanOrEqual(order_date" in pushed and "LessThan(order_date" in pushed
 
 
@@ -111,10 +112,8 @@ def test_reach_estimates_are_close_to_the_true_counts(spark, request, data):
         """,
     )
     estimated = approx_customer_reach(spark, source)
-    pairs = zip(
-        pick(estimated, *estimated.columns), pick(exact.to_pylist(), *exact.column_names), strict=True
-    )
-    for got, true in pairs:
+    true_counts = pick(exact.to_pylist(), *exact.column_names)
+    for got, true in zip(pick(estimated, *estimated.columns), true_counts, strict=True):
         assert got[:3] == true[:3]
         assert got[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 

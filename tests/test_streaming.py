@@ -55,7 +55,8 @@ def arrivals(source: str, table: str) -> list[Rows]:
     return [first[::-1], second, third + first[::3]]
 
 
-def run_with_a_stop(spark, monkeypatch, job, source, target, feed):
+@pytest.fixture
+def run_with_a_stop(spark, monkeypatch):
     """Fail after the second commit, which Spark has not noted yet and so replays, then resume."""
     commit = Store.commit
 
@@ -64,26 +65,30 @@ def run_with_a_stop(spark, monkeypatch, job, source, target, feed):
         if store.version == 2:
             raise ConnectionError("stopped for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Store, "commit", commit_and_stop)
-        job(spark, source, target, feed=feed)
-    return job(spark, source, target, feed=feed)
+    def run(job, source: str, target: str, table: str):
+        feed = arrive(Path(f"{target}-feed"), table, *arrivals(source, table))
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            job(spark, source, target, feed=feed)
+        return job(spark, source, target, feed=feed)
 
+    monkeypatch.setattr(Store, "commit", commit_and_stop)
+    return run
 
-@pytest.mark.parametrize(
-    "job, table",
-    [
-        (stream_stock_balances, "stock_movements"),
-        (stream_critical_stock_alerts, "stock_movements"),
-        (stream_document_numbers, "order_headers"),
-        (stream_snapshot_refresh, "order_lines"),
-    ],
-)
-def test_batches_and_a_stop_change_nothing(spark, monkeypatch, rough, tmp_path, target, job, table):
-    feed = arrive(tmp_path / "feed", table, *arrivals(rough, table))
-    result = run_with_a_stop(spark, monkeypatch, job, rough, target, feed)
-    assert_matches_sql(result, rough, plain_sql(job))
-    assert Tables(spark, target).version == 3
+
+def test_batches_and_a_stop_change_nothing(spark, rough, check_each, run_with_a_stop):
+    streamed_tables = {
+        stream_stock_balances: "stock_movements",
+        stream_critical_stock_alerts: "stock_movements",
+        stream_document_numbers: "order_headers",
+        stream_snapshot_refresh: "order_lines",
+    }
+
+    def check(job, target):
+        result = run_with_a_stop(job, rough, target, streamed_tables[job])
+        assert_matches_sql(result, rough, plain_sql(job))
+        assert Tables(spark, target).version == 3
+
+    check_each(streamed_tables, check)
 
 
 def assert_guarded_one_by_one(spark, result, source: str, target: str) -> None:
@@ -112,10 +117,9 @@ def test_the_guard_takes_a_backlog_one_by_one(spark, sample, target):
 
 
 def test_the_guard_never_retries_a_copy_of_a_refused_movement(
-    spark, monkeypatch, rough, tmp_path, target, as_if_large
+    spark, rough, target, as_if_large, run_with_a_stop
 ):
-    feed = arrive(tmp_path / "feed", "stock_movements", *arrivals(rough, "stock_movements"))
-    result = run_with_a_stop(spark, monkeypatch, stream_negative_stock_guard, rough, target, feed)
+    result = run_with_a_stop(stream_negative_stock_guard, rough, target, "stock_movements")
     assert_guarded_one_by_one(spark, result, rough, target)
 
 
