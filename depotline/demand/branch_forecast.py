@@ -7,16 +7,17 @@ months that the regression has not seen.
 """
 
 from functools import reduce
+from itertools import combinations_with_replacement
 from operator import add
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotline.demand.dataset import (
     FIRST_YEAR,
     HISTORY_MONTHS,
+    as_doubles,
     demand_series,
     for_months,
     monthly_demand,
@@ -29,18 +30,16 @@ from depotline.sources.scratch import materialize, materialize_all
 from depotline.sources.tables import Tables
 
 SERIES = ["product_id", "branch_code"]
-SURROUNDINGS = {"product_id": "product", "category_name": "category", "branch_code": "branch"}
+
 PREDICTORS = (
     "lag_1", "lag_12", "mean_3", "mean_6", "mean_12",
     "by_branch_season", "by_category_season", "by_product_level", "branch_season",
 )
 
-# The last months of the history are held back to measure the errors.
+# The first month that has a year before it, and how many months are held back to measure errors.
+FIRST_TRAINING_MONTH = 13
 CALIBRATION_MONTHS = 6
 
-# A little ridge keeps the fit stable although the predictors overlap.
-RIDGE = 1e-3
-
 
 def branch_demand_next_month(
     spark: SparkSession, source: str, *, coverage: float = 0.8, first_year: int = FIRST_YEAR
@@ -57,19 +56,28 @@ def branch_demand_next_month(
 def forecast_month(demand: DataFrame, month: int, coverage: float, first_year: int) -> DataFrame:
     """Forecast the ``month``-th month since ``first_year`` began, from the months before it."""
     demand = materialize(demand.select(*SERIES, "category_name", "year", "month", "quantity"))
-    series = materialize(_with_surroundings(demand, first_year))
-    rows = materialize(_predictors(for_months(spread_out(series), 13, month)))
-    trend, first_held_back = F.col("trend"), month - CALIBRATION_MONTHS
-    held_back = rows.where(trend.between(first_held_back, month - 1))
-    errors = _error_quantiles(_predict(rows.where(trend < first_held_back), held_back), coverage)
+    series, branches, categories = materialize_all(
+        _series_with_product_totals(demand, first_year),
+        _seasons(demand, "branch_code", "branch", month, first_year),
+        _seasons(demand, "category_name", "category", month, first_year),
+    )
+
+    def months(first: int, last: int) -> DataFrame:
+        rows = for_months(spread_out(series), first, last).join(branches, ["branch_code", "trend"])
+        return _with_predictors(rows.join(categories, ["category_name", "trend"]))
+
+    first_held_back = month - CALIBRATION_MONTHS
+    moments = _moments_by_month(months(FIRST_TRAINING_MONTH, month - 1))
+    trial = _regression([matrix for trend, matrix in moments.items() if trend < first_held_back])
+    held_back = months(first_held_back, month - 1).withColumn("forecast", trial)
 
     forecast, past = F.col("forecast"), F.slice("history", 1, month - 1)
     lower = or_zero(forecast + F.col("low_error") * _spread())
     upper = F.coalesce(forecast + F.col("high_error") * _spread(), 2 * forecast)
     return (
-        _predict(rows.where(trend < month), rows.where(trend == month))
-        .join(errors, "recently_active", "left")
-        .join(series, SERIES)
+        months(month, month)
+        .withColumn("forecast", _regression(list(moments.values())))
+        .join(_error_quantiles(held_back, coverage), "recently_active", "left")
         .select(
             *SERIES,
             F.element_at("exact", month - 1).alias("last_quantity"),
@@ -81,60 +89,69 @@ def forecast_month(demand: DataFrame, month: int, coverage: float, first_year: i
     )
 
 
-def _with_surroundings(demand: DataFrame, first_year: int) -> DataFrame:
-    """Each series with the histories of its product, its category, its branch and the company."""
-    demand = demand.withColumn("everything", F.lit(True))
-    series = demand_series(demand, [*SERIES, "category_name"], first_year)
-    as_doubles = F.col("history").cast("array<double>")
-    *surroundings, company = materialize_all(
-        *(
-            demand_series(demand, [key], first_year).select(key, as_doubles.alias(name))
-            for key, name in (*SURROUNDINGS.items(), ("everything", "company"))
-        )
-    )
-    for key, wider in zip(SURROUNDINGS, surroundings):
-        series = series.join(wider, key)
-    own = {"exact": F.col("history"), "history": as_doubles}
-    return series.withColumns(own | {"company": company.select("company").scalar()})
-
-
-def _predictors(months: DataFrame) -> DataFrame:
-    """The predictors and the ``quantity`` of months that have a year of history before them."""
-    histories = ("history", "company", *SURROUNDINGS.values())
-    months = months.withColumns({f"{name}_level": rolling_mean(12, name) for name in histories})
-    branch_season, category_season = (
-        F.coalesce(F.try_divide(months_earlier(12, name), f"{name}_level"), F.lit(1.0))
-        for name in ("branch", "category")
+def _series_with_product_totals(demand: DataFrame, first_year: int) -> DataFrame:
+    """Each series with its product's history over all branches, as ``everywhere``."""
+    series = as_doubles(demand_series(demand, [*SERIES, "category_name"], first_year))
+    totals = as_doubles(demand_series(demand, ["product_id"], first_year)).drop("exact")
+    return series.join(totals.withColumnRenamed("history", "everywhere"), "product_id")
+
+
+def _seasons(demand: DataFrame, key: str, name: str, last_month: int, first_year: int) -> DataFrame:
+    """Per branch or category and month, ``<name>_season`` and ``<name>_share``.
+
+    The season compares the same month a year before with the last twelve. The share is that of
+    all demand in those twelve.
+    """
+    series = as_doubles(demand_series(demand, [key], first_year))
+    months = for_months(series, FIRST_TRAINING_MONTH, last_month)
+    season = F.coalesce(F.try_divide(months_earlier(12), "level"), F.lit(1.0))
+    share = or_zero(F.try_divide("level", F.sum("level").over(Window.partitionBy("trend"))))
+    return months.withColumn("level", rolling_mean(12)).select(
+        key, "trend", season.alias(f"{name}_season"), share.alias(f"{name}_share")
     )
-    branch_share = or_zero(F.try_divide("branch_level", "company_level"))
-    level = F.col("history_level")
+
+
+def _with_predictors(months: DataFrame) -> DataFrame:
+    """Add the predictors, the month's ``quantity``, and in how many of the last 12 it had any."""
+    level, branch_season = F.col("mean_12"), F.col("branch_season")
+    share_of_product = rolling_mean(12, "everywhere") * F.col("branch_share")
     had_demand = ((months_earlier(count) > 0).cast("int") for count in range(1, 13))
-    return months.select(
-        *SERIES, "trend",
-        months_earlier(0).alias("quantity"),
-        reduce(add, had_demand).alias("recently_active"),
-        months_earlier(1).alias("lag_1"),
-        months_earlier(12).alias("lag_12"),
-        rolling_mean(3).alias("mean_3"),
-        rolling_mean(6).alias("mean_6"),
-        level.alias("mean_12"),
-        (level * branch_season).alias("by_branch_season"),
-        (level * category_season).alias("by_category_season"),
-        (F.col("product_level") * branch_share * branch_season).alias("by_product_level"),
-        branch_season.alias("branch_season"),
+    return months.withColumn("mean_12", rolling_mean(12)).withColumns(
+        {
+            "quantity": months_earlier(0),
+            "recently_active": reduce(add, had_demand),
+            "lag_1": months_earlier(1),
+            "lag_12": months_earlier(12),
+            "mean_3": rolling_mean(3),
+            "mean_6": rolling_mean(6),
+            "by_branch_season": level * branch_season,
+            "by_category_season": level * F.col("category_season"),
+            "by_product_level": share_of_product * branch_season,
+        }
     )
 
 
-def _predict(known: DataFrame, rows: DataFrame) -> DataFrame:
-    """Fit on ``known``, in one pass, and add ``forecast`` to ``rows``."""
-    if known.isEmpty():
-        return rows.withColumn("forecast", F.lit(0.0))
-    assembler = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
-    regression = LinearRegression(
-        labelCol="quantity", solver="normal", regParam=RIDGE, fitIntercept=False
-    )
-    scored = regression.fit(assembler.transform(known)).transform(assembler.transform(rows))
-    return scored.withColumn("forecast", F.greatest("prediction", F.lit(0.0)))
+def _moments_by_month(rows: DataFrame) -> dict[int, np.ndarray]:
+    """Per month, the summed products of any two of the predictors and the quantity.
+
+    These small matrices are all that least squares needs, so one pass serves both fits.
+    """
+    names = [*PREDICTORS, "quantity"]
+    sums = [F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(names, 2)]
+    moments = {}
+    for trend, *values in sorted(rows.groupBy("trend").agg(*sums).collect()):
+        upper = np.zeros((len(names), len(names)))
+        upper[np.triu_indices(len(names))] = values
+        moments[trend] = upper + np.triu(upper, 1).T
+    return moments
+
+
+def _regression(monthly_moments: list[np.ndarray]) -> Column:
+    """The least-squares forecast that those months give, floored at 0."""
+    moments = sum(monthly_moments, np.zeros((len(PREDICTORS) + 1,) * 2))
+    weights, *_ = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-12)
+    terms = (F.col(name) * weight for name, weight in zip(PREDICTORS, weights.tolist()))
+    return F.greatest(reduce(add, terms), F.lit(0.0))
 
 
 def _spread() -> Column:

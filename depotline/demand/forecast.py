@@ -6,19 +6,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotline.demand import evaluation
 from depotline.demand.boosting import DEFAULT_BOOSTING, Boosting, DemandModel
 from depotline.demand.dataset import (
     FIRST_YEAR,
     HISTORY_MONTHS,
     HISTORY_YEARS,
+    as_doubles,
     calendar_month,
     for_months,
     months_earlier,
     read_demand_files,
     write_demand_files,
 )
-from depotline.demand.evaluation import fit_on_training_years
 from depotline.demand.features import feature_columns, featured_history, product_series
+from depotline.demand.metrics import error_measures
 from depotline.plans.run_reports import log_report
 from depotline.sources.scratch import materialize
 from depotline.sources.store import Replace, Store
@@ -45,16 +47,22 @@ def demand_forecast(
     """Forecast twelve months for every product with one model, and split them over the branches.
 
     The job reads the exported CSV data set at ``demand_files``, or first exports it from
-    ``source``. It publishes the CSV table ``demand_forecast`` along with three summaries: the ten
-    leading products, the branches' shares and the monthly totals.
+    ``source``. It publishes the CSV table ``demand_forecast`` along with its summaries (the ten
+    leading products, the branches' shares, the monthly totals) and the model's errors on the
+    held-out year and leading features.
     """
     store = Store(spark, source, target)
     demand_files = demand_files or write_demand_files(Tables(spark, source), store, first_year)
     series = materialize(product_series(read_demand_files(spark, demand_files), first_year))
-    model = fit_on_training_years(featured_history(series, first_year), settings)
+    history = featured_history(series, first_year)
+    model = evaluation.fit_on_training_years(history, settings)
     totals = _next_year(series, model, first_year)
     forecast = _split_over_branches(totals, branch_weights)
-    summaries = _summaries(totals, forecast)
+    held_out = evaluation.held_out_predictions(model, history)
+    summaries = _summaries(totals, forecast) | {
+        evaluation.HOLDOUT_METRICS: held_out.agg(*error_measures().values()),
+        "forecast_features": evaluation.leading_features(spark, model, evaluation.LEADING_FEATURES),
+    }
     store.commit(
         Replace(FORECAST, forecast, "csv"),
         *(Replace(name, rows) for name, rows in summaries.items()),
@@ -67,7 +75,7 @@ def demand_forecast(
 def _next_year(series: DataFrame, model: DemandModel, first_year: int) -> DataFrame:
     """Predict month by month for all products at once; each prediction extends the history."""
     first, last = HISTORY_MONTHS + 1, HISTORY_MONTHS + 12
-    series = series.withColumn("history", F.col("history").cast("array<double>"))
+    series = as_doubles(series).drop("exact")
     features = feature_columns(first_year)
     extended = F.array_append("history", F.bround("predicted", 1))
     for trend in range(first, last + 1):

@@ -12,15 +12,15 @@ SLICE = "_slice"
 
 # Input of up to this many stored bytes is not worth cutting.
 SMALL_INPUT_SETTING = "spark.depotline.smallInputBytes"
-SMALL_INPUT_BYTES = 4 * 1024 * 1024
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 
 def slice_count(rows: DataFrame) -> int:
-    """One slice for small input; else slices of half that size, up to one per shuffle partition."""
+    """One slice for small input; else a quarter of that size each, up to one per partition."""
     settings = rows.sparkSession.conf
     size = input_bytes(rows) / int(settings.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    return 1 if size <= 1 else min(math.ceil(2 * size), partitions)
+    return 1 if size <= 1 else min(math.ceil(4 * size), partitions)
 
 
 def in_slices(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -101,6 +101,9 @@ def test_an_overdrawn_warehouse_is_refused_whole_and_nothing_applies_twice(spark
         refused = stored(spark, target, "refused_movement_batches")
         assert pick(refused, "movement_id") == [(4,), (5,)]
 
+    singly = apply_stock_movements(spark, source, target, per_product=True)
+    assert pick(singly, *BALANCE, "applied") == [(2, 1, 5, 1, False), (2, 2, 8, 0, True)]
+
 
 def test_empty_balances_are_added_once_and_hide_no_pending_movement(spark, tmp_path, target):
     source = write_tables(
