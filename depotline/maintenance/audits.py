@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotline.functions.conditions import Rules
 from depotline.functions.numbers import or_zero, quantity_sum
-from depotline.operators.grouping import per_key, stack, with_flag
+from depotline.operators.grouping import per_key, stack, with_known
 from depotline.plans import dimensions, facts
 from depotline.sources.tables import Tables
 
@@ -83,8 +83,8 @@ def _order_findings(tables: Tables) -> DataFrame:
 
 
 def _line_findings(tables: Tables) -> DataFrame:
-    lines = with_flag(tables["order_lines"], tables["order_headers"], ["order_id"], "has_order")
-    lines = with_flag(lines, tables["products"], ["product_id"], "has_product")
+    lines = with_known(tables["order_lines"], tables["order_headers"], ["order_id"], "has_order")
+    lines = with_known(lines, tables["products"], ["product_id"], "has_product")
     is_orphan = ~(F.col("has_order") & F.col("has_product"))
     return _findings(lines, "order_line_id", {"ORPHAN_LINE": is_orphan})
 

@@ -21,8 +21,13 @@ def per_key(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataF
 
 def with_flag(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a column that says whether the row's key occurs in ``others``, however often."""
-    present = per_key(others, keys).withColumn(name, F.lit(True))
-    return rows.join(present, list(keys), "left").withColumn(name, F.col(name).isNotNull())
+    return with_known(rows, per_key(others, keys), keys, name)
+
+
+def with_known(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Like :func:`with_flag`, but a shuffle cheaper, for a ``table`` in which the key is unique."""
+    present = table.select(*keys, F.lit(True).alias(name))
+    return rows.join(present, list(keys), "left").withColumn(name, F.isnotnull(name))
 
 
 def named_by(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
