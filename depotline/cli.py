@@ -1,6 +1,7 @@
 """The command line: run any query or job by name, as a scheduler would.
 
-Options are the query's own keyword parameters. The exit code is 0 on success and 1 on failure.
+Options are the query's own keyword parameters. Give dates in ISO form, lists and settings as JSON,
+and null for no filter. The exit code is 0 on success and 1 on failure.
 """
 
 import argparse

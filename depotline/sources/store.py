@@ -151,6 +151,11 @@ class Store(Tables):
         self.commits.publish_text(commit_name(version), text)
         self.version, self.files, self.marks = version, files, all_marks
 
+    def compact(self) -> None:
+        """Fold all changed rows into their tables now, which spares every later reader a join."""
+        changed = [name for name, files in self.files.items() if files.changes is not None]
+        self.commit(*(Replace(name, self[name]) for name in changed))
+
     def unused_folders(self) -> list[str]:
         """Data folders that the newest commit no longer needs, for a retention job to expire."""
         paths = {path for files in self.files.values() for path in files.folders.values()}

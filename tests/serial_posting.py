@@ -2,8 +2,8 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from copy import deepcopy
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
 from depotline.sources.schemas import SCHEMAS
 from tests.support import Rows
@@ -49,10 +49,14 @@ def dated(request: dict):
     return request["effective_date"] or request["requested_at"]
 
 
+def key_of(table: str, row: dict):
+    return itemgetter(*SCHEMAS[table].key)(row)
+
+
 class SerialPosting:
     def __init__(self, tables: dict[str, Rows]):
         self.tables = {
-            name: {self._key(name, row): row for row in deepcopy(rows)}
+            name: {key_of(name, row): dict(row) for row in rows}
             for name, rows in tables.items()
         }
         self.orders = self.tables["order_headers"]
@@ -79,11 +83,6 @@ class SerialPosting:
     def rows(self, table: str) -> Rows:
         return list(self.tables[table].values())
 
-    @staticmethod
-    def _key(table: str, row: dict):
-        key = tuple(row[name] for name in SCHEMAS[table].key)
-        return key if len(key) > 1 else key[0]
-
     def take(self, request: dict) -> dict:
         kind = request["request_type"]
         result = defaultdict(lambda: None, request_id=request["request_id"], request_type=kind)

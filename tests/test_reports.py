@@ -1,5 +1,6 @@
 """Parameters, SQL access, orderings, estimates and branch isolation."""
 
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -87,6 +88,14 @@ def test_sql_readers_get_views_and_table_functions(spark, rough):
     assert_matches_sql(call, rough, plain_sql(parametric.period_comparison))
 
 
+def test_views_use_only_equality_joins_and_stay_in_the_jvm(spark, sample, check_each, as_if_large):
+    def check(view, _target):
+        plan = view(spark, sample)._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Arrow", plan)
+
+    check_each(VIEWS, check)
+
+
 def test_a_date_range_reaches_the_file_scan(spark, sample):
     plan = parametric.sales_report(spark, sample)._jdf.queryExecution().sparkPlan()
     leaves = plan.collectLeaves()
