@@ -4,13 +4,13 @@ Beside most queries lies a ``.sql`` file of the same name that computes the same
 in the most direct way and without regard to scale. The tests compare the two.
 """
 
-from importlib import resources
+import inspect
+from pathlib import Path
 
 from depotline.plans.views import Query
 
 
 def plain_sql(query: Query) -> str | None:
     """The DuckDB statement for ``query`` with its default parameters, if it has one."""
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(inspect.getmodule(query))).with_name(f"{query.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -10,9 +10,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# One product, customer or order may hold a large share of a table. By default Spark leaves a
-# skewed join alone when splitting it would cost the next operator a shuffle.
-RUNTIME_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+RUNTIME_SETTINGS = {
+    # One product, customer or order may hold a large share of a table. By default Spark leaves a
+    # skewed join alone when splitting it would cost the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A Python worker needs a multiple of its batch in memory, and rows may be long.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024),
+}
 
 # These shorten the many small steps of a job: no Python call site is recorded per expression,
 # generated code is kept for reuse, and compiling it does not search per-session class paths.
