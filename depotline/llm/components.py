@@ -1,0 +1,52 @@
+"""Connected components of a graph of any size, by large-star and small-star steps.
+
+Both steps move edges towards smaller nodes without changing what is connected, until every
+component is a star around its smallest node (Kiveris et al., 2014). That takes a logarithmic number
+of passes even on long chains. A node's edges are never gathered: each step is a minimum per node,
+which is aggregated before the shuffle, and a join that Spark splits where a node is hot.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from depotline.operators.grouping import per_key
+from depotline.sources.scratch import materialize, materialize_measured
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node that it reaches through the two-column edges.
+
+    The smallest nodes themselves get no row. Loops, and edges with a null end, are ignored.
+    """
+    ends = [F.col(name) for name in edges.columns]
+    edges = edges.where(ends[0] != ends[1])
+    edges = materialize(edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
+    while True:
+        stepped = _small_star(_large_star(edges))
+        edges, measured = materialize_measured(stepped, moved=F.count_if("moved"))
+        edges = edges.drop("moved")
+        if not measured["moved"]:
+            return edges.toDF("node", "component")
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return per_key(edges, ["high"], least=F.min("low"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours on to its least one."""
+    below = _least_neighbours(edges).withColumnRenamed("high", "low")
+    return edges.join(below, "low", "left").select(
+        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's smaller neighbours on to its least one."""
+    stays = F.col("low") == F.col("least")
+    handed_on = edges.join(_least_neighbours(edges), "high").select(
+        F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
+        F.col("least").alias("low"),
+        (F.col("moved") | ~stays).alias("moved"),
+    )
+    return handed_on.groupBy("high", "low").agg(F.max("moved").alias("moved"))
