@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotline.llm.batches import with_batch_columns
-from depotline.llm.components import connected_components
 from depotline.llm.min_max_hash import Similarity
+from depotline.operators.components import connected_components
 from depotline.operators.grouping import per_key, stack
 from depotline.sources.scratch import materialize, materialize_measured
 

@@ -105,14 +105,15 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     """The share of positives among the unlabelled, by best-bin estimation (Garg et al., 2021).
 
     Above any threshold, the share of the unlabelled over that of the positives bounds the prior,
-    and equals it where only positives remain. The threshold with the safest bound is taken.
+    and equals it where only positives remain. The threshold with the safest bound is taken; the
+    margin is wide, because the scores come from the examples that the model has seen.
     """
     thresholds = np.unique(positive_scores)
     above_positive, above_unlabelled = (
         1 - np.searchsorted(np.sort(scores), thresholds) / len(scores)
         for scores in (positive_scores, unlabelled_scores)
     )
-    margin = sum(np.sqrt(2 / len(scores)) for scores in (positive_scores, unlabelled_scores))
+    margin = sum(3 / np.sqrt(len(scores)) for scores in (positive_scores, unlabelled_scores))
     best = np.argmin((above_unlabelled + margin) / above_positive)
     return float(min(above_unlabelled[best] / above_positive[best], 1))
 
