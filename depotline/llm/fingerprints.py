@@ -16,9 +16,9 @@ from depotline.sources.scratch import materialize
 
 SAMPLES = 64
 
-# The least rank is exponential, with the text's total weight as its rate. So it lies above this
-# many times its mean once in e^24 samples, and words known to rank higher need no logarithms.
-_RANK_HORIZON = 24.0
+# The least rank is exponential, with the text's total weight as its rate. It lies above this many
+# times its mean less often than two samples agree by accident, so higher ranks are passed over.
+_RANK_HORIZON = 13.0
 
 
 def fingerprint(
@@ -44,13 +44,18 @@ def fingerprint(
             "phase": _uniform(second, 48, 16),
         }
     )
-    rank_at_least = (1 - F.col("exp_minus_c")) * F.col("exp_minus_r") / F.col("weight")
-    contenders = draws.where(rank_at_least * F.col("total_weight") <= _RANK_HORIZON)
+    # The rank is at least c e^-r / weight, and c = -ln v is at least 2 (1 - v) / (1 + v). That
+    # spares most words the logarithms.
+    u, v, phase = F.col("exp_minus_r"), F.col("exp_minus_c"), F.col("phase")
+    total = F.col("total_weight")
+    contenders = draws.where(2 * (1 - v) * u * total <= (1 + v) * F.col("weight") * _RANK_HORIZON)
 
-    r, c, phase = -F.log("exp_minus_r"), -F.log("exp_minus_c"), F.col("phase")
+    r, c = -F.log(u), -F.log(v)
     level = F.floor(F.col("log_weight") / r + phase)
-    rank = c * F.exp(-r * (level - phase + 1))
-    winners = contenders.groupBy(*names, "sample").agg(F.min(rank).alias("rank"))
+    # Coming out of a generator, the rank is computed once instead of again for the filter.
+    ranked = contenders.withColumn("rank", F.explode(F.array(c * F.exp(-r * (level - phase + 1)))))
+    ranked = ranked.where(F.col("rank") * total <= _RANK_HORIZON)
+    winners = ranked.groupBy(*names, "sample").agg(F.min("rank").alias("rank"))
 
     # A rank is a function of the word and its level, so its hash identifies the two.
     mark = F.shiftright(F.xxhash64("rank"), 48).cast("short")
@@ -115,21 +120,21 @@ def edit_sensitivity(documents: DataFrame, samples: int = SAMPLES) -> DataFrame:
 
 def _weighted_terms(texts: DataFrame) -> DataFrame:
     """A row per distinct word of each text. Words are counted inside the row, without a shuffle."""
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
-    texts = texts.withColumn("words", F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
-    words = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit(0).cast("long")))
+    plain = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[\t-\r]", " ")
+    hashes = F.transform(F.split(plain, " "), lambda word: F.xxhash64(word))
+    no_word = F.xxhash64(F.lit(""))
+    texts = texts.withColumn("words", F.sort_array(F.array_remove(hashes, no_word))).drop("text")
+    words = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(no_word))
     texts = texts.withColumn("words", words)
 
-    def ends_run(end: Column) -> Column:
-        return ~F.get("words", end - 1).eqNullSafe(F.get("words", end))
+    def end_of_run(word: Column, position: Column) -> Column:
+        return F.when(word == F.get("words", position + 1), 0).otherwise(position + 1)
 
-    def run(end: Column, number: Column) -> Column:
-        weight = end - F.coalesce(F.get("ends", number - 1), F.lit(0))
-        return F.struct(F.get("words", end - 1).alias("term"), weight.alias("weight"))
-
-    texts = texts.withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("words")), ends_run))
-    texts = texts.withColumns({"total_weight": F.size("words"), "runs": F.transform("ends", run)})
-    terms = texts.select("*", F.inline_outer("runs")).drop("text", "words", "ends", "runs")
+    texts = texts.withColumn("ends", F.array_remove(F.transform("words", end_of_run), 0))
+    runs = F.arrays_zip(F.array_distinct("words"), F.array_prepend("ends", 0), "ends")
+    terms = texts.withColumn("total_weight", F.size("words"))
+    terms = terms.select("*", F.inline(runs).alias("term", "start", "end")).drop("words", "ends")
+    terms = terms.where(F.isnotnull("term")).withColumn("weight", F.col("end") - F.col("start"))
     return terms.withColumn("log_weight", F.log("weight"))
 
 
