@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotline.functions.numbers import or_zero
-from depotline.operators.folds import fold_requests
+from depotline.operators.contention import SERIAL_CLAIMS, fits_in_turn, with_groups
+from depotline.operators.first_fit import fold_input
 from depotline.operators.grouping import per_key, stack
 from depotline.operators.running import running_sums
 from depotline.sources.schemas import QUANTITY_SUM
 from depotline.sources.scratch import materialize, materialize_measured
 
-# At most this many contested claims are decided one after another in each pass.
-SERIAL_CLAIMS = 200_000
-
 
 def claims_on(
     rows: DataFrame, kind: str, ids: list[str], amount: Column, available: Column
@@ -35,8 +33,9 @@ def granted_requests(claims: DataFrame, serial_claims: int = SERIAL_CLAIMS) -> D
     per request. A refused request takes nothing, so later ones may still get its share.
 
     Each pass first settles, in parallel, every request whose verdict does not depend on the open
-    ones before it. Of the contested rest, the earliest are then decided in turn, which keeps long
-    chains of dependent requests from costing a pass per link. The others go into the next pass.
+    ones before it. The contested rest falls into independent groups, which are decided in turn,
+    side by side. That keeps long chains of dependent requests from costing a pass per link. What
+    a group has beyond ``serial_claims`` claims goes into the next pass.
     """
     decided = []
     while True:
@@ -49,12 +48,13 @@ def granted_requests(claims: DataFrame, serial_claims: int = SERIAL_CLAIMS) -> D
         if not measured["contested"]:
             break
         claims = _remaining(claims, verdicts)
+        contested = claims.withColumns(fold_input(F.col("available"), 0, F.col("amount"), 0, True))
         if measured["contested"] <= serial_claims:
-            decided.append(_verdicts_in_turn(claims))
+            decided.append(_verdicts_in_turn(contested.withColumn("group", F.lit(0))))
             break
-        claims = materialize(claims)
-        decided.append(_verdicts_in_turn(_earliest(claims, verdicts, serial_claims)))
-        claims = _remaining(claims, decided[-1])
+        grouped = materialize(with_groups(materialize(contested)))
+        decided.append(_verdicts_in_turn(_earliest(grouped, serial_claims)))
+        claims = _remaining(grouped.select(*claims.columns), decided[-1])
     return stack(decided).where("granted").select("request_id")
 
 
@@ -69,16 +69,16 @@ def _certain_verdicts(claims: DataFrame) -> DataFrame:
     )
 
 
-def _earliest(claims: DataFrame, verdicts: DataFrame, limit: int) -> DataFrame:
-    """The claims of as many of the first open requests as stay within ``limit`` claims."""
-    contested = verdicts.where(F.isnull("granted"))
-    counted = running_sums(contested, [], ["request_id"], so_far=F.col("claim_count"))
-    return claims.join(counted.where(F.col("so_far") <= limit), "request_id", "left_semi")
+def _earliest(grouped: DataFrame, limit: int) -> DataFrame:
+    """The claims of as many of each group's first requests as stay within ``limit`` claims."""
+    requests = grouped.groupBy("group", "request_id").count()
+    counted = running_sums(requests, ["group"], ["request_id"], so_far=F.col("count"))
+    return grouped.join(counted.where(F.col("so_far") <= limit), "request_id", "left_semi")
 
 
-def _verdicts_in_turn(bounded_claims: DataFrame) -> DataFrame:
-    in_turn = bounded_claims.repartition(1).sortWithinPartitions("request_id")
-    return materialize(in_turn.mapInArrow(fold_requests, "request_id bigint, granted boolean"))
+def _verdicts_in_turn(grouped: DataFrame) -> DataFrame:
+    decided = fits_in_turn(grouped.drop("amount", "available"))
+    return materialize(decided.groupBy("request_id").agg(F.every("fits").alias("granted")))
 
 
 def _remaining(claims: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,18 @@ def named_by(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(per_key(others, keys), list(keys), "left_semi").select(*rows.columns)
 
 
+def near_ids(rows: DataFrame, column: str) -> Column:
+    """A filter that reaches a file scan, and lets at least the ids in ``column`` of ``rows`` pass.
+
+    The ids are covered by one range for each power of two of their distance from the newest. So a
+    few old stragglers do not widen the range of the others, and there are at most 66 ranges.
+    """
+    distance = rows.agg(F.max(column)).scalar().cast("double") - F.col(column)
+    aged = rows.select(F.ceil(F.log2(distance + 1)).alias("age"), column)
+    spans = aged.groupBy("age").agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(*span[1:]) for span in spans), F.lit(False))
+
+
 def with_earliest(
     rows: DataFrame, keys: Sequence[str], position: Column | str, among: Column, name: str
 ) -> DataFrame:
@@ -48,6 +61,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def overlay(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` with ``changes`` replacing those of the same key, and added where there are none."""
+    return rows.join(changes, key, "left_anti").select(*rows.columns).unionByName(changes)
+
+
 def count_each(frames: Mapping[str, DataFrame], label: str, count: str = "row_count") -> DataFrame:
     """One row per frame, with its name and its number of rows, from a single aggregation."""
     spark = next(iter(frames.values())).sparkSession

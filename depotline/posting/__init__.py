@@ -6,5 +6,6 @@ seeing what the accepted ones before it changed. The work is nevertheless done s
 ``rules`` says when a request is refused, ``context`` looks up the facts that the rules read, and
 ``effects`` says what an accepted request changes. The jobs in ``orders``, ``reservations``,
 ``deliveries`` and ``production`` each take their own request types; ``cycles`` takes all the
-requests of a business process together. ``queue`` keeps any request from being applied twice.
+requests of a business process together, and ``settlement`` decides them. ``queue`` keeps any
+request from being applied twice, and ``identities`` gives new rows their ids.
 """

@@ -5,7 +5,7 @@ The requests' own columns are never changed. What a request acts on is added und
 ``stock_product_id`` for the balance.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from depotline.functions.conditions import holds
 from depotline.functions.numbers import or_zero
 from depotline.operators.grouping import with_earliest
-from depotline.operators.running import highest_id, numbered
 from depotline.plans import dimensions
-from depotline.posting.flows import Flow
-from depotline.posting.rules import decide, is_accepted, is_type
+from depotline.posting.flows import by_flow
+from depotline.posting.rules import decide, is_accepted
 from depotline.sources.tables import Tables
 
 STOCK_KEY = ["stock_warehouse_id", "stock_product_id"]
@@ -26,14 +25,8 @@ def business_date() -> Column:
     return F.coalesce("effective_date", "requested_at")
 
 
-def with_drawn_ids(requests: DataFrame, tables_by_type: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``new_id`` to the requests of each type that creates rows, from that type's table.
-
-    As with a database sequence, every such request draws an id and a refused one leaves a gap.
-    """
-    firsts = [F.when(is_type(kind), highest_id(table)) for kind, table in tables_by_type.items()]
-    counted = numbered(requests, ["request_type"], ["request_id"], "new_id")
-    return counted.withColumn("new_id", F.col("new_id") + F.coalesce(*firsts))
+def requested_delivery_type() -> Column:
+    return by_flow(lambda flow: flow.delivery_type)
 
 
 def with_milestone(requests: DataFrame, keys: Sequence[str], among: Column, name: str) -> DataFrame:
@@ -99,18 +92,19 @@ def with_order(requests: DataFrame, orders: DataFrame) -> DataFrame:
     return _join_existing(requests, described, "order_key")
 
 
-def with_delivery(requests: DataFrame, deliveries: DataFrame, flow: Flow) -> DataFrame:
-    """Add the facts of the request's delivery, if it is of the flow's kind."""
-    described = deliveries.where(F.col("delivery_type") == flow.delivery_type).select(
+def with_delivery(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add the facts of the request's delivery, if it is of the kind that the request is for."""
+    described = deliveries.select(
         F.col("delivery_id").alias("delivery_key"),
+        "delivery_type",
         F.col("status").alias("delivery_status"),
         F.col("order_id").alias("order_key"),
         F.col("warehouse_id").alias("stock_warehouse_id"),
         or_zero(F.array_max("delivery_lines.line_no")).alias("last_entry_no"),
         *_created_by(deliveries),
     )
-    requests = requests.withColumn("delivery_key", F.col("delivery_id"))
-    return _join_existing(requests, described, "delivery_key")
+    named = {"delivery_key": F.col("delivery_id"), "delivery_type": requested_delivery_type()}
+    return _join_existing(requests.withColumns(named), described, *named)
 
 
 def with_run(requests: DataFrame, production_orders: DataFrame) -> DataFrame:
@@ -148,10 +142,10 @@ def _created_by(documents: DataFrame) -> list[str]:
     return [name for name in documents.columns if name == "created_by"]
 
 
-def _join_existing(requests: DataFrame, documents: DataFrame, key: str) -> DataFrame:
-    joined = requests.join(documents, key, "left")
+def _join_existing(requests: DataFrame, documents: DataFrame, *keys: str) -> DataFrame:
+    joined = requests.join(documents, list(keys), "left")
     if not _created_by(documents):
         return joined
-    exists, facts = exists_yet(), documents.drop(key, "created_by").columns
+    exists, facts = exists_yet(), documents.drop(*keys, "created_by").columns
     visible = {name: F.when(exists, F.col(name)) for name in facts}
     return joined.withColumns(visible).drop("created_by")

@@ -3,27 +3,41 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotline.functions.dates import timestamp
 from depotline.functions.numbers import or_zero
+from depotline.inventory.balances import BALANCES, NEVER_UPDATED, POSTED_KEY, POSTED_MOVEMENTS
+from depotline.operators.first_fit import first_fit
+from depotline.operators.grouping import overlay
 from depotline.operators.running import with_new_ids
 from depotline.plans.facts import PAIR, net_quantity
-from depotline.posting.context import STOCK_KEY, business_date
-from depotline.posting.flows import PURCHASING, SALES, Flow
+from depotline.posting.context import (
+    STOCK_KEY,
+    business_date,
+    requested_delivery_type,
+    with_balance,
+)
+from depotline.posting.flows import PURCHASING, SALES, by_flow
 from depotline.posting.rules import is_type
 from depotline.sources.schemas import as_table
+from depotline.sources.scratch import materialize, materialize_all
 from depotline.sources.store import Append, Change, Upsert
 from depotline.sources.tables import Tables
 
+# More than any balance can hold.
+AMPLE_STOCK = 9 * 10**15
 
-def new_orders(requests: DataFrame, flow: Flow, *keep: Column) -> DataFrame:
+
+def new_orders(requests: DataFrame, *keep: Column) -> DataFrame:
+    is_purchase = is_type(PURCHASING.create_order)
     return as_table(
         requests,
         "order_headers",
         *keep,
         order_id="new_id",
-        order_type=F.lit(flow.order_type),
+        order_type=by_flow(lambda flow: flow.order_type),
         order_number="doc_number",
         order_date=business_date(),
-        expected_delivery_date="expected_delivery_date" if flow is PURCHASING else F.lit(None),
+        expected_delivery_date=F.when(is_purchase, F.col("expected_delivery_date")),
         status=F.lit("DRAFT"),
         total_amount=F.lit(0),
         created_at="requested_at",
@@ -41,11 +55,6 @@ def new_order_lines(requests: DataFrame, *keep: Column) -> DataFrame:
     )
 
 
-def requested_delivery_type() -> Column:
-    is_shipment = is_type(SALES.create_delivery)
-    return F.when(is_shipment, SALES.delivery_type).otherwise(PURCHASING.delivery_type)
-
-
 def shipment_customer() -> Column:
     return F.when(is_type(SALES.create_delivery), F.col("order_partner_id"))
 
@@ -151,22 +160,43 @@ def new_movements(tables: Tables, moves: DataFrame) -> DataFrame:
 
 
 def with_moves(balances: DataFrame, moves: DataFrame) -> DataFrame:
-    """The balances that the moves change or create."""
-    totals = moves.groupBy(*PAIR).agg(
-        F.sum(net_quantity()).alias("delta"), F.max("created_at").alias("booked_at")
-    )
+    """The balances that the moves change or create; older pending movements stay pending."""
+    totals = moves.groupBy(*PAIR).agg(F.sum(net_quantity()).alias("delta"))
     return as_table(
         totals.join(balances, PAIR, "left"),
-        "inventory_balances",
+        BALANCES,
         on_hand_qty=or_zero("on_hand_qty") + F.col("delta"),
         reserved_qty=F.when(F.isnull("updated_at"), 0).otherwise(F.col("reserved_qty")),
-        updated_at=F.greatest("updated_at", "booked_at"),
+        updated_at=F.coalesce("updated_at", timestamp(NEVER_UPDATED)),
     )
 
 
-def bookings(tables: Tables, moves: DataFrame) -> list[Change]:
-    """Add the moves to the ledger and to the balances."""
+def bookings(tables: Tables, moves: DataFrame, holds: DataFrame | None = None) -> list[Change]:
+    """Add the moves to the ledger and to the balances, and note that they are included there.
+
+    ``holds`` has the ``held_qty`` of accepted requests to reserve or, negated, to release.
+    """
+    movements = materialize(new_movements(tables, moves))
+    changed = with_moves(tables[BALANCES], movements)
+    if holds is not None:
+        changed, replayed = materialize_all(changed, _replay(holds, tables[BALANCES]))
+        reserved = with_reservations(overlay(tables[BALANCES], changed, PAIR), replayed)
+        changed = overlay(changed, reserved, PAIR)
     return [
-        Append("stock_movements", new_movements(tables, moves)),
-        Upsert("inventory_balances", with_moves(tables["inventory_balances"], moves)),
+        Append("stock_movements", movements),
+        Append(POSTED_MOVEMENTS, movements.select(*POSTED_KEY)),
+        Upsert(BALANCES, changed),
     ]
+
+
+def _replay(holds: DataFrame, balances: DataFrame) -> DataFrame:
+    """Add ``reserved_after``, which depends on the order because it never falls below 0."""
+    return first_fit(
+        with_balance(holds, balances),
+        STOCK_KEY,
+        "request_id",
+        on_hand=F.lit(AMPLE_STOCK),
+        reserved=F.col("reserved_qty"),
+        take=F.lit(0),
+        hold=F.col("held_qty"),
+    )

@@ -3,23 +3,35 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from depotline.operators.grouping import stack
 from depotline.posting.rules import is_accepted, is_type
-from depotline.sources.schemas import SCHEMAS
+from depotline.sources.schemas import as_table
 from depotline.sources.store import Append, Change, Store
 from depotline.sources.tables import Tables
 
 DECIDED = "decided_requests"
+DECIDED_SCHEMA = "request_id bigint, request_type string, outcome string, new_id bigint"
 REFUSED = "refused_requests"
-REQUEST_COLUMNS = list(SCHEMAS["posting_requests"].columns)
+
+
+def decided_requests(tables: Tables) -> DataFrame:
+    """What became of each request so far, and the ``new_id`` that it drew, if any."""
+    return tables.get(DECIDED, DECIDED_SCHEMA)
 
 
 def waiting_requests(tables: Tables, *request_types: str) -> DataFrame:
-    """The requests of these types that no job has decided yet, retries taken once."""
-    requests = tables["posting_requests"].where(is_type(*request_types)).distinct()
-    if DECIDED not in tables:
-        return requests
-    return requests.join(tables[DECIDED].where(is_type(*request_types)), "request_id", "left_anti")
+    """The ``posting_requests`` of these types that no job has decided yet, retries taken once."""
+    return _waiting(tables["posting_requests"], tables, request_types)
+
+
+def waiting_queue(tables: Tables, *request_types: str) -> DataFrame:
+    """Like :func:`waiting_requests`, along with any ``linked_requests`` that have other ids."""
+    queue = as_table(tables["posting_requests"], "linked_requests")
+    if tables.has_files("linked_requests"):
+        queue = stack([queue, tables["linked_requests"].join(queue, "request_id", "left_anti")])
+    return _waiting(queue, tables, request_types)
 
 
 def record(
@@ -31,10 +43,20 @@ def record(
     whole in ``refused_requests``.
     """
     outcomes = f"{job}_outcomes"
+    drawn = F.col("new_id") if "new_id" in decided.columns else F.lit(None)
+    decided = decided.withColumn("new_id", drawn.cast("bigint"))
+    refused = decided.where(~is_accepted())
     store.commit(
-        Append(DECIDED, decided.select("request_id", "request_type", "outcome")),
-        Append(REFUSED, decided.where(~is_accepted()).select(*REQUEST_COLUMNS, "outcome")),
+        Append(DECIDED, decided.select("request_id", "request_type", "outcome", "new_id")),
+        Append(REFUSED, as_table(refused, "linked_requests", F.col("outcome"))),
         Append(outcomes, decided.select("request_id", *report)),
         *changes,
     )
     return store[outcomes]
+
+
+def _waiting(queue: DataFrame, tables: Tables, request_types: Sequence[str]) -> DataFrame:
+    requests = queue.where(is_type(*request_types)).distinct()
+    if DECIDED not in tables:
+        return requests
+    return requests.join(tables[DECIDED], "request_id", "left_anti")

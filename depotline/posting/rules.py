@@ -15,6 +15,8 @@ _NUMBER = {"BLANK_NUMBER": "coalesce(trim(doc_number), '') = ''", "NUMBER_USED":
 _QUANTITY = {"BAD_QUANTITY": "coalesce(quantity, 0) <= 0"}
 _PARTNER = {"BAD_PARTNER": "partner_active IS NOT TRUE", "NO_ROLE": "has_role IS NOT TRUE"}
 _SALES_ORDER = {"NOT_FOUND": "order_type IS DISTINCT FROM 'SO'"}
+_PURCHASE_ORDER = {"NOT_FOUND": "order_type IS DISTINCT FROM 'PO'"}
+_NEW_LINE = {"NOT_DRAFT": "order_status != 'DRAFT'", "BAD_PRODUCT": "product_active IS NULL"}
 _WAREHOUSE = {"BAD_WAREHOUSE": "NOT warehouse_known"}
 _DRAFT_DELIVERY = {
     "NOT_FOUND": "delivery_status IS NULL",
@@ -29,12 +31,8 @@ _RUNNING = {**_QUANTITY, **_RUN, "NOT_IN_PROGRESS": "run_status != 'IN_PROGRESS'
 REFUSALS = {
     "CREATE_SO": {**_NUMBER, **_PARTNER},
     "CREATE_PO": {**_NUMBER, **_PARTNER},
-    "ADD_SO_LINE": {
-        **_QUANTITY,
-        **_SALES_ORDER,
-        "NOT_DRAFT": "order_status != 'DRAFT'",
-        "BAD_PRODUCT": "product_active IS NULL",
-    },
+    "ADD_SO_LINE": {**_QUANTITY, **_SALES_ORDER, **_NEW_LINE},
+    "ADD_PO_LINE": {**_QUANTITY, **_PURCHASE_ORDER, **_NEW_LINE},
     "APPROVE": {"NOT_FOUND": "order_status IS NULL", "NOT_DRAFT": "order_status != 'DRAFT'"},
     "RESERVE": {
         **_SALES_ORDER,
@@ -56,7 +54,7 @@ REFUSALS = {
     },
     "CREATE_RECEIPT": {
         **_NUMBER,
-        "NOT_FOUND": "order_type IS DISTINCT FROM 'PO'",
+        **_PURCHASE_ORDER,
         "BAD_STATUS": "order_status NOT IN ('APPROVED', 'PARTIALLY_RECEIVED')",
         **_WAREHOUSE,
     },

@@ -1,6 +1,6 @@
 """Declared columns, keys and mandatory fields of the operational tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -259,6 +259,16 @@ SCHEMAS = {
     ),
 }
 
+# A caller cannot know a new row's id beforehand, so a link names the request that creates the row.
+LINKS = ("order_request_id", "line_request_id", "delivery_request_id", "production_request_id")
+SCHEMAS["linked_requests"] = replace(
+    SCHEMAS["posting_requests"],
+    columns=SCHEMAS["posting_requests"].columns | dict.fromkeys(LINKS, ID),
+)
+
+# Work that is waiting to be applied, as opposed to the state of the business.
+INBOX_TABLES = ("posting_requests", "linked_requests", "master_feed")
+
 
 def as_table(rows: DataFrame, table: str, *keep: Column, **values: Column | str) -> DataFrame:
     """Shape ``rows`` like ``table``, followed by the columns to ``keep``.

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 
 from depotline.session import map_concurrently
 
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -29,7 +34,24 @@ def shared_folder(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, in this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/depotline-{application}/{label}-{uuid.uuid4().hex}"
+    parent = _STEP_FOLDER.get() or f"{shared_folder(spark)}/depotline-{application}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give one step of a long-running job a new scratch folder, which goes when the step ends.
+
+    Nothing that is materialized within the step can be read after it.
+    """
+    folder = new_scratch_path(spark, "step")
+    outer = _STEP_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _STEP_FOLDER.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,19 +11,23 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotline.operators.grouping import overlay
 from depotline.session import map_concurrently
 from depotline.sources.files import write_files
 from depotline.sources.folders import Folder
-from depotline.sources.schemas import SCHEMAS
-from depotline.sources.scratch import new_scratch_path
+from depotline.sources.schemas import INBOX_TABLES, SCHEMAS
+from depotline.sources.scratch import materialize_measured, new_scratch_path
 from depotline.sources.sizes import input_bytes
-from depotline.sources.tables import SOURCE_LABEL, TableFiles, Tables, commit_name, overlay
+from depotline.sources.tables import SOURCE_LABEL, TableFiles, Tables, commit_name
 
-# Changed rows are kept beside a table until they reach this share of its size.
-MAX_CHANGED_SHARE = 0.25
+# A table that is updated by key is partitioned into ranges of so many ids. Ranges that lie a whole
+# turn apart share a partition, so scattered ids cannot make more partitions than that.
+IDS_PER_RANGE = 1_000_000
+RANGES_PER_TURN = 4096
+RANGE_LABEL = "ids-"
 
 # Keeps a table that a stream appends to quick to open.
 MAX_FOLDERS = 64
@@ -71,8 +75,8 @@ class Append:
 class Upsert:
     """Replace the rows that have the keys of ``rows``, and add the others.
 
-    Only changed rows are written; the table is rewritten once they have piled up. ``key``
-    defaults to the table's declared key.
+    Only the id ranges that hold such keys are rewritten, along with any rows that are not in a
+    range yet. ``key`` defaults to the table's declared key; its last column is the id.
     """
 
     table: str
@@ -80,19 +84,19 @@ class Upsert:
     key: Sequence[str] = ()
 
     def write(self, current: TableFiles | None, folder: str) -> TableFiles:
-        if current is None:
-            return Replace(self.table, self.rows).write(None, folder)
-        _check_columns(self.table, self.rows, current)
-        spark, changes = self.rows.sparkSession, self.rows
-        key = list(self.key or SCHEMAS[self.table].key)
-        if current.changes is not None:
-            earlier = current.scan(spark, [current.changes])
-            settled = current.scan(spark, current.folders.values())
-            changes = overlay(earlier, changes, key)
-            if input_bytes(earlier) > MAX_CHANGED_SHARE * input_bytes(settled):
-                return Replace(self.table, overlay(settled, changes, key)).write(None, folder)
-        changes.write.parquet(folder)
-        return replace(current, changes=folder, key=key)
+        key, rows = list(self.key or SCHEMAS[self.table].key), self.rows
+        kept, part = {}, id_range(key[-1])
+        if current is not None:
+            _check_columns(self.table, rows, current)
+            changes, touched = materialize_measured(rows, ranges=F.collect_set(part))
+            if not touched["ranges"]:
+                return current
+            ranges = {label for label in current.folders if label.startswith(RANGE_LABEL)}
+            kept = {label: current.folders[label] for label in ranges - set(touched["ranges"])}
+            stale = [path for label, path in current.folders.items() if label not in kept]
+            rows = overlay(current.scan(rows.sparkSession, stale), changes, key)
+        written = _write_parts(rows.withColumn("part", part).hint("rebalance", "part"), folder)
+        return TableFiles(_ddl(self.rows), kept | written)
 
 
 @dataclass(frozen=True)
@@ -105,13 +109,7 @@ class ReplacePartitions:
     keep_others: bool = True
 
     def write(self, current: TableFiles | None, folder: str) -> TableFiles:
-        labelled = self.rows.withColumn("part", F.col(self.column))
-        labelled.write.partitionBy("part").parquet(folder)
-        written = {
-            unquote(name.removeprefix("part=")): f"{folder}/{name}"
-            for name in Folder(self.rows.sparkSession, folder).names()
-            if name.startswith("part=")
-        }
+        written = _write_parts(self.rows.withColumn("part", F.col(self.column)), folder)
         kept = current.folders if current and self.keep_others else {}
         return TableFiles(_ddl(self.rows), kept | written)
 
@@ -123,14 +121,19 @@ class Store(Tables):
     """Tables that one job at a time may change.
 
     A new store starts out as the tables at ``source``, whose files it points to and never
-    touches. An existing store carries on from its own last commit. Without a ``target`` the store
+    touches. An existing store carries on from its own last commit, and takes from ``source`` just
+    the request queues and the master-data feed that lie there now. Without a ``target`` the store
     is a new one in the shared scratch folder, which makes the job a dry run.
     """
 
     def __init__(self, spark: SparkSession, source: str, target: str | None = None):
         super().__init__(spark, target or new_scratch_path(spark, "store"))
-        if not self.version:
-            self.files = Tables(spark, source).files
+        origin = Tables(spark, source)
+        if self.version:
+            arrived = filter(origin.has_files, INBOX_TABLES)
+            self.files |= {name: origin.files[name] for name in arrived}
+        else:
+            self.files = origin.files
 
     def commit(self, *changes: Change, marks: Mapping[str, int] | None = None) -> None:
         """Publish the changes, one per table, together with ``marks`` that record progress."""
@@ -151,16 +154,10 @@ class Store(Tables):
         self.commits.publish_text(commit_name(version), text)
         self.version, self.files, self.marks = version, files, all_marks
 
-    def compact(self) -> None:
-        """Fold all changed rows into their tables now, which spares every later reader a join."""
-        changed = [name for name, files in self.files.items() if files.changes is not None]
-        self.commit(*(Replace(name, self[name]) for name in changed))
-
     def unused_folders(self) -> list[str]:
         """Data folders that the newest commit no longer needs, for a retention job to expire."""
         paths = {path for files in self.files.values() for path in files.folders.values()}
         paths |= {path.rpartition("/")[0] for path in paths}
-        paths |= {files.changes for files in self.files.values()}
         root = f"{self.location}/tables"
         folders = [
             f"{root}/{table}/{label}"
@@ -170,6 +167,22 @@ class Store(Tables):
         return [folder for folder in folders if folder not in paths]
 
 
+def id_range(column: str) -> Column:
+    """The label of the partition into which :class:`Upsert` puts a row with this id."""
+    number = F.pmod(F.expr(f"{column} div {IDS_PER_RANGE}"), F.lit(RANGES_PER_TURN))
+    return F.concat_ws("", F.lit(RANGE_LABEL), number)
+
+
+def _write_parts(rows: DataFrame, folder: str) -> dict[str, str]:
+    """Write a subfolder per value of ``part``, and return them by those values."""
+    rows.write.partitionBy("part").parquet(folder)
+    return {
+        unquote(name.removeprefix("part=")): f"{folder}/{name}"
+        for name in Folder(rows.sparkSession, folder).names()
+        if name.startswith("part=")
+    }
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 

@@ -8,7 +8,7 @@ never see half of a job's changes. :mod:`depotline.sources.store` is the writing
 import json
 from bisect import bisect_left
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,32 +23,18 @@ SOURCE_LABEL = "source"
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where the rows of one table lie.
-
-    ``folders`` are labelled by partition value, or else by the commit that added them. The rows
-    in the ``changes`` folder take the place of those with the same ``key``.
-    """
+    """A table's ``folders``, labelled by partition or else by the commit that added them."""
 
     schema: str
     folders: dict[str, str]
     format: str = "parquet"
-    changes: str | None = None
-    key: list[str] = field(default_factory=list)
 
     def scan(self, spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         """The rows in some of this table's folders."""
         return read_files(spark, paths, self.schema, self.format)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = self.scan(spark, self.folders.values())
-        if self.changes is None:
-            return rows
-        return overlay(rows, self.scan(spark, [self.changes]), self.key)
-
-
-def overlay(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """``rows`` with ``changes`` replacing those of the same key, and added where there are none."""
-    return rows.join(changes, key, "left_anti").select(*rows.columns).unionByName(changes)
+        return self.scan(spark, self.folders.values())
 
 
 def commit_name(version: int) -> str:
@@ -56,14 +42,14 @@ def commit_name(version: int) -> str:
 
 
 class Tables:
-    """The tables at a location, as they were when it was opened."""
+    """The tables at a location, as they were when it was opened or at an earlier ``version``."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         apply_runtime_settings(spark)
         self.spark = spark
         self.commits = Folder(spark, f"{location}/commits")
         self.location = self.commits.path.removesuffix("/commits")
-        self.version = self._newest_version()
+        self.version = version or self._newest_version()
         if self.version:
             commit = json.loads(self.commits.read_text(commit_name(self.version)))
             self.files = {name: TableFiles(**entry) for name, entry in commit["tables"].items()}
@@ -83,6 +69,13 @@ class Tables:
             raise KeyError(f"{self.location} has no table {table!r}")
         return self.files[table].read(self.spark)
 
+    def has_files(self, table: str) -> bool:
+        """Whether the table exists; a plain folder need not hold all the declared ones."""
+        if table not in self.files:
+            return False
+        parent, _, name = self.files[table].folders.get(SOURCE_LABEL, "").rpartition("/")
+        return not name or Folder(self.spark, parent).holds(name)
+
     def get(self, table: str, schema: str) -> DataFrame:
         """The table, or no rows of that schema if it has not been written yet."""
         return self.files.get(table, TableFiles(schema, {})).read(self.spark)

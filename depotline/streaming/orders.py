@@ -7,10 +7,10 @@ from depotline.functions.dates import year_month
 from depotline.functions.document_numbers import SERIES
 from depotline.functions.numbers import money_sum, quantity_sum, two_places
 from depotline.numbering.counters import counters_after, issue_numbers, stored_counters
-from depotline.operators.grouping import named_by, stack, with_flag
+from depotline.operators.grouping import named_by, near_ids, stack, with_flag
 from depotline.plans import dimensions, facts
 from depotline.sources.scratch import materialize, materialize_measured
-from depotline.sources.store import Append, Change, ReplacePartitions, Store, Upsert
+from depotline.sources.store import Append, Change, ReplacePartitions, Store, Upsert, id_range
 from depotline.sources.tables import Tables
 from depotline.streaming.runner import BACKLOG, Feed, run_stream
 
@@ -25,7 +25,7 @@ SNAPSHOT_SCHEMA = (
     "quantity decimal(18,2), revenue decimal(18,2), order_count bigint"
 )
 COUNTED = "counted_order_products"
-COUNTED_KEY = ["order_id", "product_id"]
+COUNTED_KEY = ["product_id", "order_id"]
 
 
 def stream_document_numbers(
@@ -53,7 +53,8 @@ def stream_document_numbers(
             Upsert(COUNTERS, counters_after(issued), SERIES),
         ]
 
-    run_stream(store, "document_numbers", source, "order_headers", feed, number)
+    columns = ["order_id", "order_type", "branch_id", "order_date", "created_at"]
+    run_stream(store, "document_numbers", source, "order_headers", feed, number, columns)
     return store.get(NUMBERED, NUMBERED_SCHEMA)
 
 
@@ -65,17 +66,15 @@ def stream_snapshot_refresh(
     Each batch replaces only the months that it touches, and reads no earlier lines: the snapshot
     keeps its unrounded sums, and a side table remembers which orders each product has counted.
     """
-    store, tables = Store(spark, source, target), Tables(spark, source)
+    store = Store(spark, source, target)
 
     def refresh(lines: DataFrame) -> list[Change]:
         sales, span = materialize_measured(
-            _sales_per_order_and_product(tables, lines),
+            _sales_per_order_and_product(Tables(spark, source), lines),
             periods=F.collect_set("period"),
-            least=F.min("order_id"),
-            greatest=F.max("order_id"),
+            ranges=F.collect_set(id_range("order_id")),
         )
-        counted = store.get(COUNTED, "order_id bigint, product_id bigint")
-        counted = counted.where(F.col("order_id").between(span["least"], span["greatest"]))
+        counted = store.partitions(COUNTED, span["ranges"]) if COUNTED in store else lines.limit(0)
         sales = with_flag(sales, named_by(counted, sales, COUNTED_KEY), COUNTED_KEY, "is_counted")
         parts = [sales.withColumn("order_count", (~F.col("is_counted")).cast("bigint"))]
         if SNAPSHOT in store:
@@ -89,15 +88,17 @@ def stream_snapshot_refresh(
         )
         return [
             ReplacePartitions(SNAPSHOT, months.hint("rebalance", "period"), "period"),
-            Append(COUNTED, sales.where(~F.col("is_counted")).select(*COUNTED_KEY)),
+            Upsert(COUNTED, sales.where(~F.col("is_counted")).select(*COUNTED_KEY), COUNTED_KEY),
         ]
 
-    run_stream(store, "snapshot_refresh", source, "order_lines", feed, refresh)
+    columns = ["order_line_id", *COUNTED_KEY, "quantity", "total_price"]
+    run_stream(store, "snapshot_refresh", source, "order_lines", feed, refresh, columns)
     return store.get(SNAPSHOT, SNAPSHOT_SCHEMA).drop("period", "exact_quantity", "exact_revenue")
 
 
 def _sales_per_order_and_product(tables: Tables, lines: DataFrame) -> DataFrame:
-    orders = facts.live_sales_orders(tables).join(dimensions.branches(tables), "branch_id")
+    orders = facts.live_sales_orders(tables).where(near_ids(lines, "order_id"))
+    orders = named_by(orders, lines, ["order_id"]).join(dimensions.branches(tables), "branch_id")
     return (
         lines.groupBy(*COUNTED_KEY)
         .agg(F.sum("quantity").alias("exact_quantity"), F.sum("total_price").alias("exact_revenue"))

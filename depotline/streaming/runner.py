@@ -3,24 +3,32 @@
 The jobs keep their state in stored tables and update it with batch operators, which split hot
 keys; a state store would pin each key to one task. A batch's changes are committed together with
 its batch id, so a batch that Spark replays after a stop is recognised and skipped.
+
+A row may come again at any later time, as a resent copy or because its file was rewritten, so no
+watermark can limit the memory of ids. They are kept in a table that is partitioned by id range, of
+which a batch opens just the ranges that its own ids lie in.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from depotline.operators.grouping import named_by
 from depotline.sources.schemas import SCHEMAS
-from depotline.sources.store import Change, Store
+from depotline.sources.scratch import materialize, materialize_measured, own_scratch
+from depotline.sources.store import Change, Store, Upsert, id_range
+from depotline.sources.tables import Tables
 
 
 @dataclass(frozen=True)
 class Feed:
     """Where rows arrive, and how they are taken.
 
-    ``folder`` receives Parquet files and defaults to the table's own place in the source. Without
-    an ``interval``, such as ``"1 minute"``, a job works off what has arrived and returns; with one
-    it runs until it is stopped.
+    ``folder`` receives Parquet files. By default the rows are those of the table in the source; if
+    that is a store, they arrive with its commits. Without an ``interval``, such as ``"1 minute"``,
+    a job works off what has arrived and returns; with one it runs until it is stopped.
     """
 
     folder: str | None = None
@@ -38,21 +46,42 @@ def run_stream(
     table: str,
     feed: Feed,
     changes_for: Callable[[DataFrame], Sequence[Change]],
+    columns: Sequence[str],
 ) -> None:
-    """Stream ``table`` and commit what ``changes_for`` makes of each batch."""
+    """Stream these ``columns`` of ``table``, and commit what ``changes_for`` makes of new rows."""
+    spark, origin = store.spark, Tables(store.spark, source)
+    (key,), seen = SCHEMAS[table].key, f"{name}_seen_ids"
+    if feed.folder is None and not origin.has_files(table):
+        raise FileNotFoundError(f"{source} has no table {table!r}")
+
+    def commit(batch: DataFrame, marks: dict[str, int]) -> None:
+        with own_scratch(spark):
+            rows = _unseen(store, seen, batch.select(*columns), key)
+            store.commit(Upsert(seen, rows.select(key), [key]), *changes_for(rows), marks=marks)
 
-    def commit_once(batch: DataFrame, batch_id: int) -> None:
+    def take_files(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.marks.get(name, -1):
-            store.commit(*changes_for(batch), marks={name: batch_id})
+            commit(batch, {name: batch_id})
+
+    def take_commits(_commit_files: DataFrame, _batch_id: int) -> None:
+        mark, newest = f"{name} of {origin.location}", Tables(spark, source)
+        folders = set(newest.files[table].folders.values())
+        if mark in store.marks:
+            folders -= set(Tables(spark, source, store.marks[mark]).files[table].folders.values())
+        if folders:
+            commit(newest.files[table].scan(spark, sorted(folders)), {mark: newest.version})
 
-    reader = store.spark.readStream.schema(SCHEMAS[table].ddl)
-    if feed.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
-    # As a pattern, the path may name a single file as well as a folder.
-    rows = reader.parquet(feed.folder or f"{source}/{{{table}}}.parquet")
+    if feed.folder is None and origin.version:
+        arrivals, take = spark.readStream.text(origin.commits.path, wholetext=True), take_commits
+    else:
+        reader = spark.readStream.schema(SCHEMAS[table].ddl)
+        if feed.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
+        # As a pattern, the path may name a single file as well as a folder.
+        arrivals, take = reader.parquet(feed.folder or f"{source}/{{{table}}}.parquet"), take_files
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     query = (
-        rows.writeStream.foreachBatch(commit_once)
+        arrivals.writeStream.foreachBatch(take)
         .option("checkpointLocation", f"{store.location}/streams/{name}")
         .trigger(**trigger)
         .start()
@@ -61,3 +90,12 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _unseen(store: Store, seen: str, batch: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of a batch whose id is not in the table ``seen``."""
+    rows, touched = materialize_measured(batch.distinct(), ranges=F.collect_set(id_range(key)))
+    if seen not in store:
+        return rows
+    copies = named_by(store.partitions(seen, touched["ranges"]), rows, [key])
+    return materialize(rows.join(copies, key, "left_anti"))

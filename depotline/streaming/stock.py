@@ -12,11 +12,13 @@ from depotline.operators.grouping import named_by, stack
 from depotline.operators.running import running_sums
 from depotline.plans.facts import PAIR, net_quantity
 from depotline.sources.schemas import QUANTITY_SUM, SCHEMAS
-from depotline.sources.scratch import materialize, materialize_measured
+from depotline.sources.scratch import materialize
 from depotline.sources.store import Append, Change, Store, Upsert
 from depotline.sources.tables import Tables
 from depotline.streaming.runner import BACKLOG, Feed, run_stream
 
+LEDGER = "stock_movements"
+
 _PAIR_SCHEMA = "warehouse_id bigint, product_id bigint"
 _NARROW = ["movement_id", *PAIR, "movement_date", "qty_in", "qty_out"]
 
@@ -68,7 +70,7 @@ def stream_stock_balances(
         )
         return [Upsert(TOTALS, totals, PAIR)]
 
-    _stream_movements(store, "stock_balances", source, feed, _NARROW, add_up)
+    run_stream(store, "stock_balances", source, LEDGER, feed, add_up, _NARROW)
     return store.get(TOTALS, TOTALS_SCHEMA)
 
 
@@ -81,7 +83,7 @@ def stream_negative_stock_guard(
     tried again. Returns ``guarded_balances``.
     """
     store = Store(spark, source, target)
-    columns = list(SCHEMAS["stock_movements"].columns)
+    columns = list(SCHEMAS[LEDGER].columns)
 
     def guard(movements: DataFrame) -> list[Change]:
         balances = named_by(store.get(GUARDED, GUARDED_SCHEMA), movements, PAIR)
@@ -116,7 +118,7 @@ def stream_negative_stock_guard(
             Upsert(GUARDED, balances, PAIR),
         ]
 
-    _stream_movements(store, "negative_stock_guard", source, feed, columns, guard)
+    run_stream(store, "negative_stock_guard", source, LEDGER, feed, guard, columns)
     return store.get(GUARDED, GUARDED_SCHEMA)
 
 
@@ -149,7 +151,7 @@ def stream_critical_stock_alerts(
             Upsert(WATCHED, _accumulated(balances, steps, on_hand_qty=quantity_sum), PAIR),
         ]
 
-    _stream_movements(store, "critical_stock_alerts", source, feed, _NARROW, watch)
+    run_stream(store, "critical_stock_alerts", source, LEDGER, feed, watch, _NARROW)
     return store.get(ALERTS, ALERTS_SCHEMA)
 
 
@@ -163,33 +165,3 @@ def _accumulated(
     """The stored row of each pair merged with its ``steps``, column by column."""
     merged = (merge(name).alias(name) for name, merge in merges.items())
     return stack([stored, steps]).groupBy(*PAIR).agg(*merged)
-
-
-def _stream_movements(
-    store: Store,
-    name: str,
-    source: str,
-    feed: Feed,
-    columns: list[str],
-    changes_for: Callable[[DataFrame], list[Change]],
-) -> None:
-    """Stream the ledger, passing on only the movements that this job has never seen.
-
-    A copy may come any time later, so no watermark can limit the memory of ids. They are kept in a
-    table instead, of which a batch reads just the range that its own ids span.
-    """
-    seen = f"{name}_seen_movements"
-
-    def without_copies(batch: DataFrame) -> list[Change]:
-        movements, ids = materialize_measured(
-            batch.select(*columns).distinct(),
-            least=F.min("movement_id"),
-            greatest=F.max("movement_id"),
-        )
-        if seen in store:
-            nearby = store[seen].where(F.col("movement_id").between(ids["least"], ids["greatest"]))
-            copies = named_by(nearby, movements, ["movement_id"])
-            movements = materialize(movements.join(copies, "movement_id", "left_anti"))
-        return [Append(seen, movements.select("movement_id")), *changes_for(movements)]
-
-    run_stream(store, name, source, "stock_movements", feed, without_copies)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from operator import itemgetter
 
@@ -16,10 +17,17 @@ CREATED_IN = {
     "CREATE_SO": "order_headers",
     "CREATE_PO": "order_headers",
     "ADD_SO_LINE": "order_lines",
+    "ADD_PO_LINE": "order_lines",
     "CREATE_SHIPMENT": "deliveries",
     "CREATE_RECEIPT": "deliveries",
     "CREATE_PRODUCTION": "production_orders",
 }
+LINKED_TABLES = {
+    "order_request_id": "order_headers",
+    "line_request_id": "order_lines",
+    "delivery_request_id": "deliveries",
+    "production_request_id": "production_orders",
+}
 SHIPPABLE = ("APPROVED", "RESERVED", "PARTIALLY_SHIPPED")
 
 
@@ -69,14 +77,15 @@ class SerialPosting:
         self.lines_of = defaultdict(list)
         for line in self.tables["order_lines"].values():
             self.lines_of[line["order_id"]].append(line)
-        self.last_ids = {}
-
-    def run(self, request_types: Iterable[str], wanted=lambda request: True) -> Rows:
-        """Take the requests of these types in turn, and return all that is known of each."""
         self.last_ids = {name: max(self.tables[name], default=0) for name in CHANGED_TABLES[:5]}
         mentions = (row["order_id"] for name in CHANGED_TABLES[:3] for row in self.rows(name))
         self.last_ids["order_headers"] = max(mentions, default=0)
-        queue = [row for _, row in sorted(self.tables["posting_requests"].items())]
+        self.queue = self.tables["linked_requests"] | self.tables["posting_requests"]
+        self.created_ids = {}
+
+    def run(self, request_types: Iterable[str], wanted=lambda request: True) -> Rows:
+        """Take the requests of these types in turn, and return all that is known of each."""
+        queue = [row for _, row in sorted(self.queue.items())]
         queue = [row for row in queue if row["request_type"] in request_types and wanted(row)]
         return [self.take(request) for request in queue]
 
@@ -88,10 +97,16 @@ class SerialPosting:
         result = defaultdict(lambda: None, request_id=request["request_id"], request_type=kind)
         if kind in CREATED_IN:
             self.last_ids[CREATED_IN[kind]] += 1
+        linked = {
+            SCHEMAS[table].key[0]: self.created_ids.get((table, request[link]))
+            for link, table in LINKED_TABLES.items()
+            if request.get(link) is not None
+        }
         try:
-            getattr(self, kind.lower())(request, result)
+            getattr(self, kind.lower())(request | linked, result)
             result["outcome"] = "ACCEPTED"
             result["new_id"] = self.last_ids.get(CREATED_IN.get(kind))
+            self.created_ids[CREATED_IN.get(kind), request["request_id"]] = result["new_id"]
         except Refused as refusal:
             result["outcome"] = refusal.args[0]
         return result
@@ -116,10 +131,9 @@ class SerialPosting:
             qty_in=max(change, 0), qty_out=max(-change, 0), movement_date=dated(request),
             ref_type=ref_type, ref_id=ref_id, created_at=now,
         )
-        fresh = pair | {"on_hand_qty": 0, "reserved_qty": 0, "updated_at": now}
+        fresh = pair | {"on_hand_qty": 0, "reserved_qty": 0, "updated_at": datetime(1970, 1, 1)}
         balance = self.balances.setdefault((warehouse, product), fresh)
         balance["on_hand_qty"] = num(balance["on_hand_qty"]) + change
-        balance["updated_at"] = max(balance["updated_at"], now)
 
     @staticmethod
     def _check_number(request: dict, used: Iterable[str]) -> None:
@@ -160,9 +174,9 @@ class SerialPosting:
         order = self.create_so(request, result, "PO", "SUPPLIER")
         order["expected_delivery_date"] = request["expected_delivery_date"]
 
-    def add_so_line(self, request, result):
+    def add_so_line(self, request, result, order_type="SO"):
         require(num(request["quantity"]) > 0, "BAD_QUANTITY")
-        order = self._order(request)
+        order = self._order(request, order_type)
         require(order["status"] == "DRAFT", "NOT_DRAFT")
         require(request["product_id"] in self.tables["products"], "BAD_PRODUCT")
         lines = self.lines_of[order["order_id"]]
@@ -175,6 +189,9 @@ class SerialPosting:
         order.update(total_amount=sum(map(line_value, lines)), updated_at=request["requested_at"])
         result.update(line_no=line_no, order_total=order["total_amount"])
 
+    def add_po_line(self, request, result):
+        self.add_so_line(request, result, "PO")
+
     def approve(self, request, result):
         order = self.orders.get(request["order_id"])
         result.update(order_id=request["order_id"], status_after=order and order["status"])

@@ -1,5 +1,6 @@
 """The general operators against plain loops, both on small input and cut into slices."""
 
+import logging
 import random
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 
 from depotline.functions.numbers import ratio
 from depotline.operators.all_or_nothing import claims_on, granted_requests
-from depotline.operators.first_fit import first_fit
+from depotline.operators.components import connected_components
+from depotline.operators.contention import fits_in_turn, joint_fit, with_groups
+from depotline.operators.first_fit import ESTIMATING_PASSES, first_fit, fold_input
 from depotline.operators.graphs import ancestors, heights
 from depotline.operators.grouping import per_key
 from depotline.operators.running import numbered, preceding_max, running_sums
 from depotline.operators.slices import SLICE, in_slices, slice_count
 from depotline.sources.scratch import materialize
-from tests.support import pick, session_settings
+from tests.support import pick, session_settings, smallest_reachable
 
 
 @pytest.fixture(params=["small", "sliced"])
@@ -79,6 +82,52 @@ def test_first_fit_equals_a_loop(spark, either_size, opening, takes, holds):
     assert pick(decided, "turn", "fits", "on_hand_after", "reserved_after") == expected
 
 
+def test_a_balance_that_never_settles_is_refolded_a_linear_number_of_times(
+    spark, caplog, as_if_large
+):
+    dice, slices = random.Random(4), 12
+    rows = [(1, turn, dice.randint(-9000, 9000)) for turn in range(1200)]
+    claims = frame(spark, rows, "key long, turn long, take long")
+    with (
+        session_settings(spark, {"spark.sql.shuffle.partitions": slices}),
+        caplog.at_level(logging.DEBUG, "depotline.operators.first_fit"),
+    ):
+        decided = first_fit(claims, ["key"], "turn", on_hand=F.lit(0), take=F.col("take"))
+    on_hand, expected = 0, []
+    for _, turn, take in rows:
+        on_hand -= take if take <= on_hand else 0
+        expected.append((turn, on_hand))
+    assert pick(decided, "turn", "on_hand_after") == expected
+    folds = [record.args[0] for record in caplog.records if record.name.endswith("first_fit")]
+    assert set(folds[ESTIMATING_PASSES:]) == {1} and sum(folds) <= (ESTIMATING_PASSES + 1) * slices
+
+
+def test_independent_groups_are_decided_in_separate_tasks(spark):
+    rivals = spark.range(200).selectExpr("id AS request_id", "id div 2 AS product", "1 AS stock")
+    plentiful = rivals.withColumns({"product": F.lit(-1), "stock": F.lit(200)})
+    terms = fold_input(F.col("stock"), 0, F.lit(1), 0, True) | {"resource": F.struct("product")}
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        decided = fits_in_turn(with_groups(rivals.union(plentiful).withColumns(terms)))
+        refused = decided.withColumn("task", F.spark_partition_id()).where("NOT fits")
+        assert pick(refused, "group", "request_id") == [(n, n + 1) for n in range(0, 200, 2)]
+        assert len(set(pick(refused, "task"))) == 8
+
+
+@pytest.mark.parametrize("serial_claims, refused", [(100, [2, 12]), (3, [2, 12, 13])])
+def test_only_a_group_too_large_for_a_task_relies_on_presumptions(
+    spark, monkeypatch, serial_claims, refused
+):
+    monkeypatch.setattr("depotline.operators.contention.SERIAL_CLAIMS", serial_claims)
+    rows = [(1, 1), (2, 1), (3, 2), (11, 5), (12, 5), (12, 6), (13, 6)]
+    one, zero, yes = F.lit(1), F.lit(0), F.lit(True)
+    decided = joint_fit(
+        frame(spark, rows, "request_id long, product long"), ["product"],
+        on_hand=one, reserved=zero, take=one, hold=zero, binding=yes, presumed=yes,
+    )
+    assert decided.count() == len(rows)
+    assert pick(decided.where("NOT fits"), "request_id") == list(zip(refused))
+
+
 def grant(spark, needs: dict[int, dict[int, int]], stock: int, **options) -> list[int]:
     rows = [(request, *claim) for request, claims in needs.items() for claim in claims.items()]
     claims = frame(spark, rows, "request_id long, product long, amount long")
@@ -120,6 +169,16 @@ def test_joining_a_per_key_summary_lets_spark_split_the_hot_key(spark):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_components_of_chains_stars_and_random_graphs(spark):
+    dice = random.Random(1)
+    chain = dice.sample(range(200), 200)
+    edges = [*zip(chain, chain[1:]), *((500, n) for n in range(300, 700)), (7, 7)]
+    edges += [(dice.randrange(1000, 1400), dice.randrange(1000, 1400)) for _ in range(300)]
+    found = connected_components(frame(spark, [*edges, (None, 1)], "a long, b long"))
+    expected = smallest_reachable(range(1400), edges).items()
+    assert pick(found, "node", "component") == [(n, root) for n, root in expected if n != root]
+
+
 def test_heights_mark_everything_that_reaches_a_loop(spark):
     edges = [(1, 2), (1, 3), (2, 3), (2, 3), (3, 4), (5, 6), (6, 5), (6, 4), (7, 5), (8, 8)]
     levels, greatest = heights(frame(spark, edges, "parent long, child long"), "parent", "child")

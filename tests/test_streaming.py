@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from depotline.plans.plain_sql import plain_sql
-from depotline.sources.store import Store
+from depotline.sources.scratch import shared_folder
+from depotline.sources.store import Append, Store, Upsert
 from depotline.sources.tables import Tables
 from depotline.streaming.orders import SNAPSHOT, stream_document_numbers, stream_snapshot_refresh
 from depotline.streaming.runner import Feed
@@ -21,13 +22,22 @@ from depotline.streaming.stock import (
 from tests.support import (
     Rows,
     as_dicts,
+    assert_declared_types,
     assert_matches_sql,
     assert_same_rows,
     read_tables,
     stored,
     write_rows,
+    write_tables,
 )
 
+STREAMED_TABLES = {
+    stream_stock_balances: "stock_movements",
+    stream_critical_stock_alerts: "stock_movements",
+    stream_document_numbers: "order_headers",
+    stream_snapshot_refresh: "order_lines",
+}
+
 
 def arrive(folder: Path, table: str, *files: Rows) -> Feed:
     """Add files to a feed folder, each looking newer than the one before."""
@@ -76,19 +86,12 @@ def run_with_a_stop(spark, monkeypatch):
 
 
 def test_batches_and_a_stop_change_nothing(spark, rough, check_each, run_with_a_stop):
-    streamed_tables = {
-        stream_stock_balances: "stock_movements",
-        stream_critical_stock_alerts: "stock_movements",
-        stream_document_numbers: "order_headers",
-        stream_snapshot_refresh: "order_lines",
-    }
-
     def check(job, target):
-        result = run_with_a_stop(job, rough, target, streamed_tables[job])
+        result = run_with_a_stop(job, rough, target, STREAMED_TABLES[job])
         assert_matches_sql(result, rough, plain_sql(job))
         assert Tables(spark, target).version == 3
 
-    check_each(streamed_tables, check)
+    check_each(STREAMED_TABLES, check)
 
 
 def assert_guarded_one_by_one(spark, result, source: str, target: str) -> None:
@@ -106,6 +109,7 @@ def assert_guarded_one_by_one(spark, result, source: str, target: str) -> None:
             pair["refused_count"] += 1
             pair["first_refused_id"] = pair["first_refused_id"] or key
             refused.append(movement)
+    assert_declared_types(stream_negative_stock_guard, result)
     assert_same_rows(as_dicts(result), list(pairs.values()))
     assert_same_rows(stored(spark, target, "guarded_ledger"), accepted)
     assert_same_rows(stored(spark, target, "refused_movements"), refused)
@@ -139,3 +143,37 @@ def test_a_late_line_rewrites_only_its_own_month(spark, sample, tmp_path, target
         folders.append(Tables(spark, target).files[SNAPSHOT].folders)
     assert [month for month in folders[1] if folders[1][month] != folders[0][month]] == ["2022-03"]
     assert_matches_sql(result, sample, plain_sql(stream_snapshot_refresh))
+
+
+def test_streams_follow_a_store_that_grows_and_is_rewritten(spark, rough, check_each):
+    def check(job, target):
+        table = STREAMED_TABLES.get(job, "stock_movements")
+        first, second, third = arrivals(rough, table)
+        begun = write_tables(Path(f"{target}-begun"), **read_tables(rough) | {table: first})
+        origin = Store(spark, begun, f"{target}-origin")
+        for change, rows in [(Append, second), (Upsert, third)]:
+            arrived = write_tables(Path(f"{target}-{change.__name__}"), **{table: rows})
+            origin.commit(change(table, Tables(spark, arrived)[table]))
+            result = job(spark, origin.location, target)
+        if job is stream_negative_stock_guard:
+            assert_guarded_one_by_one(spark, result, rough, target)
+        else:
+            assert_matches_sql(result, rough, plain_sql(job))
+
+    check_each([*STREAMED_TABLES, stream_negative_stock_guard], check)
+
+
+@pytest.mark.parametrize("job", [stream_stock_balances, stream_snapshot_refresh])
+def test_an_absent_source_is_an_error(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="has no table"):
+        job(spark, str(tmp_path / "nowhere"))
+
+
+def test_batches_leave_no_intermediate_results_behind(spark, tmp_path, target):
+    files = [[{"movement_id": number, "qty_in": 1}, {"qty_in": 1}] for number in range(1, 7)]
+    feed = arrive(tmp_path / "feed", "stock_movements", *files)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("**/depotline-*/*"))
+    result = stream_stock_balances(spark, str(tmp_path), target, feed=feed)
+    assert as_dicts(result)[0]["on_hand_qty"] == len(files)
+    assert set(shared.glob("**/depotline-*/*")) == before
