@@ -43,19 +43,20 @@ def demand_forecast(
     first_year: int = FIRST_YEAR,
     branch_weights: Mapping[str, float] = BRANCH_WEIGHTS,
     settings: Boosting = DEFAULT_BOOSTING,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Forecast twelve months for every product with one model, and split them over the branches.
 
     The job reads the exported CSV data set at ``demand_files``, or first exports it from
     ``source``. It publishes the CSV table ``demand_forecast`` along with its summaries (the ten
     leading products, the branches' shares, the monthly totals) and the model's errors on the
-    held-out year and leading features.
+    held-out year and leading features. A ``model_folder`` keeps the fitted model, or supplies it.
     """
     store = Store(spark, source, target)
     demand_files = demand_files or write_demand_files(Tables(spark, source), store, first_year)
     series = materialize(product_series(read_demand_files(spark, demand_files), first_year))
-    history = featured_history(series, first_year)
-    model = evaluation.fit_on_training_years(history, settings)
+    history = materialize(featured_history(series, first_year))
+    model = evaluation.fit_on_training_years(history, settings, model_folder)
     totals = _next_year(series, model, first_year)
     forecast = _split_over_branches(totals, branch_weights)
     held_out = evaluation.held_out_predictions(model, history)
