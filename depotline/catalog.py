@@ -8,6 +8,7 @@ from depotline.maintenance import (
     audits,
     date_dimension,
     imports,
+    ledger_history,
     load_checks,
     order_history,
     order_totals,
@@ -19,7 +20,14 @@ from depotline.masterdata import addresses, full_load, partners, products
 from depotline.numbering import documents
 from depotline.posting import cycles, deliveries, orders, reservations
 from depotline.posting import production as production_posting
-from depotline.reports import branch_extracts, dashboards, estimates, parametric, registers
+from depotline.reports import (
+    branch_extracts,
+    dashboards,
+    estimates,
+    parametric,
+    publishing,
+    registers,
+)
 from depotline.snapshots import refresh
 from depotline.sources.tables import Tables
 from depotline.streaming import orders as order_streams
@@ -73,7 +81,6 @@ ANALYSES = (
     ledger.ledger_balance_reconciliation,
     recipes.bom_listing,
     recipes.recipe_levels,
-    recipes.bom_explosion,
     recipes.production_material_variance,
     recipes.material_shortages,
     documents.next_document_numbers,
@@ -99,6 +106,8 @@ JOBS = (
     refresh.snapshot_monthly_production,
     refresh.snapshot_product_performance,
     branch_extracts.branch_scoped_extracts,
+    publishing.publish_reporting_catalog,
+    recipes.bom_explosion,
     balances.apply_stock_movements,
     balances.complete_inventory_grid,
     documents.backfill_document_numbers,
@@ -122,6 +131,7 @@ JOBS = (
     cycles.sales_cycle,
     cycles.purchase_cycle,
     cycles.production_cycle,
+    cycles.post_all_requests,
     full_load.load_master_data,
     partners.load_partners,
     partners.load_partner_roles,
@@ -136,6 +146,7 @@ JOBS = (
     purges.purge_order_years,
     purges.purge_test_documents,
     repair.repair_data_gaps,
+    ledger_history.rebuild_ledger_history,
     dataset.export_demand_dataset,
     forecast.demand_forecast,
     evaluation.demand_holdout_evaluation,
@@ -151,10 +162,15 @@ QUERIES = {query.__name__: query for query in (*VIEWS, *ANALYSES, *JOBS)}
 
 
 def register_sql(spark: SparkSession, source: str) -> list[str]:
-    """Define all views and report functions over ``source`` in the session; return their names."""
+    """Define all views and report functions over ``source`` in the session.
+
+    Returns the names of the session's views and of those functions, as its catalog lists them.
+    """
     for view in VIEWS:
         view(spark, source)
     tables = Tables(spark, source)
     for report in parametric.REPORTS:
         report.register(tables)
-    return [view.__name__ for view in VIEWS] + [report.name for report in parametric.REPORTS]
+    views = [entry.name for entry in spark.catalog.listTables() if entry.isTemporary]
+    reports = [report.name for report in parametric.REPORTS]
+    return sorted(views + list(filter(spark.catalog.functionExists, reports)))

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.sources.schemas import TIMESTAMP
@@ -13,10 +13,20 @@ from depotline.sources.schemas import TIMESTAMP
 # The business day that reports count back from unless they are given another.
 REPORTING_DAY = date(2025, 1, 1)
 
-MONTH_NAMES = (
-    "January", "February", "March", "April", "May", "June",
-    "July", "August", "September", "October", "November", "December",
-)
+# The months from January on, by language code.
+MONTH_NAMES = {
+    "en": (
+        "January", "February", "March", "April", "May", "June",
+        "July", "August", "September", "October", "November", "December",
+    ),
+    "tr": (
+        "Ocak", "Şubat", "Mart", "Nisan", "Mayıs", "Haziran",
+        "Temmuz", "Ağustos", "Eylül", "Ekim", "Kasım", "Aralık",
+    ),
+}
+
+# The session setting that chooses the language of month names in all views and reports.
+LANGUAGE_SETTING = "spark.depotline.language"
 
 
 def timestamp(moment: date | datetime) -> Column:
@@ -38,8 +48,12 @@ def nth_name(names: Sequence[str], number: Column | str) -> Column:
     return F.element_at(F.lit(list(names)), position)
 
 
-def month_name(month: Column | str = "month") -> Column:
-    return nth_name(MONTH_NAMES, month).alias("month_name")
+def month_name(spark: SparkSession, month: Column | str = "month") -> Column:
+    """The name of a month in the session's language, which is English unless it is set."""
+    language = spark.conf.get(LANGUAGE_SETTING, "en")
+    if language not in MONTH_NAMES:
+        raise ValueError(f"{LANGUAGE_SETTING} must be one of {list(MONTH_NAMES)}, not {language!r}")
+    return nth_name(MONTH_NAMES[language], month).alias("month_name")
 
 
 def year_month(column: str) -> list[Column]:

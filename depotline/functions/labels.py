@@ -39,6 +39,17 @@ MOVEMENT_TYPE = {
     "ADJUSTMENT_OUT": "Düzeltme Azalış",
 }
 
+# The registers word some statuses as the people who handle the documents do.
+SALES_REGISTER_STATUS = SALES_STATUS | {"RESERVED": "Rezerveli"}
+PURCHASE_REGISTER_STATUS = PURCHASE_STATUS | {
+    "PARTIALLY_RECEIVED": "Kısmi Teslim",
+    "RECEIVED": "Teslim Alındı",
+}
+PRODUCTION_REGISTER_STATUS = PRODUCTION_STATUS | {
+    "RELEASED": "Serbest Bırakıldı",
+    "IN_PROGRESS": "Devam Ediyor",
+}
+
 # Stock bands, from worst to best.
 OUT_OF_STOCK, CRITICAL, LOW, NORMAL = "Stok Yok", "Kritik", "Düşük", "Normal"
 

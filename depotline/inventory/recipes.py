@@ -14,11 +14,13 @@ from depotline.plans.facts import PAIR
 from depotline.plans.run_reports import log_report
 from depotline.sources.schemas import QUANTITY_SUM
 from depotline.sources.scratch import materialize
+from depotline.sources.store import Replace, Store
 from depotline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 COMPONENT = "component_product_id"
+LOOPS = "recipe_loops"
 
 
 def current_recipe_ids(tables: Tables) -> DataFrame:
@@ -59,17 +61,19 @@ def recipe_levels(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def bom_explosion(spark: SparkSession, source: str) -> DataFrame:
+def bom_explosion(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """How much of every component, at any depth, goes into one unit of each product.
 
     Paths are merged at every depth, so the work grows with the pairs and not with the paths
-    between them. Products whose recipes run into a loop give no rows; they are logged, offered as
-    the view ``recipe_loops``, and marked by :func:`recipe_levels`.
+    between them. Products whose recipes run into a loop give no rows; all of them are stored in
+    ``recipe_loops``, which is also offered as a view and summed up in the log.
     """
     edges = _current_edges(Tables(spark, source))
     levels, deepest = heights(edges, "product_id", COMPONENT)
-    loops = levels.where(F.col("height").isNull()).select("product_id")
-    loops.createOrReplaceTempView("recipe_loops")
+    store = Store(spark, source, target)
+    store.commit(Replace(LOOPS, levels.where(F.col("height").isNull()).select("product_id")))
+    loops = store[LOOPS]
+    loops.createOrReplaceTempView(LOOPS)
     log_report(log, "Products left out because their recipes run into a loop", loops)
 
     steps = materialize(
@@ -105,7 +109,8 @@ def production_material_variance(spark: SparkSession, source: str) -> DataFrame:
     required = (
         orders.where(F.col("produced_quantity") > 0)
         .join(tables["bom_lines"], "bom_id")
-        .select("production_order_id", COMPONENT, _need("produced_quantity").alias("required"))
+        .withColumn("required", recipe_need("produced_quantity"))
+        .select("production_order_id", COMPONENT, "required")
     )
     ledger = facts.production_movements(tables)
     ledger = ledger.where(F.col("movement_type") == "PRODUCTION_CONSUMPTION")
@@ -133,7 +138,7 @@ def material_shortages(spark: SparkSession, source: str) -> DataFrame:
 
     def component_needs(to_make: DataFrame) -> DataFrame:
         totals = to_make.groupBy("warehouse_id", F.col(COMPONENT).alias("product_id"))
-        totals = totals.agg(quantity_sum(_need("shortage_qty")).alias("need"))
+        totals = totals.agg(quantity_sum(recipe_need("shortage_qty")).alias("need"))
         return materialize(totals.join(levels, "product_id", "left"))
 
     unmade = or_zero("planned_quantity") - or_zero("produced_quantity")
@@ -151,6 +156,15 @@ def material_shortages(spark: SparkSession, source: str) -> DataFrame:
     return _against_stock(tables, stack(needs))
 
 
+def recipe_need(units: str) -> Column:
+    """``units`` times a recipe line's ``quantity_per``, rounded half to even to two places.
+
+    The product keeps all nine decimals, and so rounds exactly, while ``units`` has 19 digits.
+    """
+    exact = F.col(units).try_cast("decimal(19,3)") * F.col("quantity_per")
+    return F.coalesce(F.bround(exact, 2), F.bround(F.col(units) * F.col("quantity_per"), 2))
+
+
 def _current_edges(tables: Tables) -> DataFrame:
     current = recipe_lines(tables).where("is_current")
     return materialize(current.select("product_id", COMPONENT, "quantity_per"))
@@ -166,15 +180,6 @@ def _one_level_deeper(paths: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _need(units: str) -> Column:
-    """``units`` times a recipe line's ``quantity_per``, rounded half to even to two places.
-
-    The product keeps all nine decimals, and so rounds exactly, while ``units`` has 19 digits.
-    """
-    exact = F.col(units).try_cast("decimal(19,3)") * F.col("quantity_per")
-    return F.coalesce(F.bround(exact, 2), F.bround(F.col(units) * F.col("quantity_per"), 2))
-
-
 def _against_stock(tables: Tables, needs: DataFrame) -> DataFrame:
     available = F.greatest(facts.available_quantity(), F.lit(0))
     shortage = F.greatest(F.col("required_qty") - available, F.lit(0))

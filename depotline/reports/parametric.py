@@ -39,16 +39,23 @@ class Report:
     def register(self, tables: Tables) -> None:
         """Define the table function ``name`` over ``tables`` for the rest of the session."""
         self.rows(tables).createOrReplaceTempView(f"{self.name}_rows")
-        tables.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {self.name}({self.parameters}) "
-            f"RETURNS TABLE RETURN {self.statement}"
-        )
+        shown = f"* EXCEPT ({', '.join(self.sort_only)})" if self.sort_only else "*"
+        self._define(tables.spark, self.name, f"SELECT {shown} FROM ({self.statement})")
 
     def run(self, tables: Tables, *arguments: object, ordered: bool) -> DataFrame:
         self.register(tables)
-        call = f"SELECT * FROM {self.name}({', '.join('?' for _ in arguments)})"
-        statement = f"{call} ORDER BY {self.order}" if ordered else call
-        return tables.spark.sql(statement, args=list(arguments)).drop(*self.sort_only)
+        marks = ", ".join("?" for _ in arguments)
+        call = f"SELECT * FROM {self.name}({marks})"
+        if ordered:
+            self._define(tables.spark, f"_sortable_{self.name}", self.statement)
+            call = f"SELECT * FROM _sortable_{self.name}({marks}) ORDER BY {self.order}"
+        return tables.spark.sql(call, args=list(arguments)).drop(*self.sort_only)
+
+    def _define(self, spark: SparkSession, name: str, statement: str) -> None:
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({self.parameters}) "
+            f"RETURNS TABLE RETURN {statement}"
+        )
 
 
 def _in_year(year: str) -> str:
@@ -119,7 +126,7 @@ def sales_report(
 def _branch_sales(tables: Tables) -> DataFrame:
     orders = facts.live_sales_orders(tables).join(dimensions.branches(tables), "branch_id")
     return orders.select(
-        "order_date", *year_month("order_date"), month_name(F.month("order_date")),
+        "order_date", *year_month("order_date"), month_name(tables.spark, F.month("order_date")),
         "branch_code", "total_amount",
     )
 

@@ -3,8 +3,8 @@ SELECT o.production_order_id, o.order_number,
             THEN o.order_number[:4] || split_part(o.order_number[5:], '-', 1) END AS number_prefix,
        o.order_number[5:7] AS branch_short,
        o.start_date::DATE AS start_day, o.end_date::DATE AS end_day, o.status,
-       CASE o.status WHEN 'DRAFT' THEN 'Taslak' WHEN 'RELEASED' THEN 'Yayınlandı'
-            WHEN 'IN_PROGRESS' THEN 'Üretimde' WHEN 'COMPLETED' THEN 'Tamamlandı'
+       CASE o.status WHEN 'DRAFT' THEN 'Taslak' WHEN 'RELEASED' THEN 'Serbest Bırakıldı'
+            WHEN 'IN_PROGRESS' THEN 'Devam Ediyor' WHEN 'COMPLETED' THEN 'Tamamlandı'
             WHEN 'CANCELLED' THEN 'İptal' ELSE o.status END AS status_label,
        p.sku, p.product_name, o.planned_quantity, o.produced_quantity,
        o.planned_quantity - o.produced_quantity AS remaining_quantity,

@@ -4,13 +4,22 @@ Unlike the reporting views, they ask for neither a branch nor a product category
 lack one still show up.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.conditions import holds
-from depotline.functions.dates import day_of, month_name
+from depotline.functions.dates import day_of, month_name, timestamp
 from depotline.functions.document_numbers import number_parts
-from depotline.functions.labels import MOVEMENT_TYPE, PRODUCTION_STATUS, SHIPMENT_STATUS, label
+from depotline.functions.labels import (
+    MOVEMENT_TYPE,
+    PRODUCTION_REGISTER_STATUS,
+    PURCHASE_REGISTER_STATUS,
+    SALES_REGISTER_STATUS,
+    SHIPMENT_STATUS,
+    label,
+)
 from depotline.functions.numbers import or_zero, progress_pct, quantity_sum
 from depotline.operators.grouping import per_key, top
 from depotline.plans import dimensions, facts
@@ -25,9 +34,12 @@ MOVEMENT_DETAILS = [*PAIR, "movement_type", "movement_date", "qty_in", "qty_out"
 @sql_view
 def order_register(spark: SparkSession, source: str) -> DataFrame:
     """Sales and purchase orders with their partner and the warehouse holding the reservation."""
+    status_label = F.when(F.col("order_type") == "SO", label("status", SALES_REGISTER_STATUS))
+    status_label = status_label.otherwise(label("status", PURCHASE_REGISTER_STATUS))
     return _described_orders(Tables(spark, source)).select(
         "order_id", "order_type", "order_number", *number_parts(), "partner_name", "order_date",
-        "expected_delivery_date", "status", "total_amount", "reserved_warehouse_code",
+        "expected_delivery_date", "status", status_label.alias("status_label"),
+        "total_amount", "reserved_warehouse_code",
     )
 
 
@@ -100,7 +112,7 @@ def production_order_register(spark: SparkSession, source: str) -> DataFrame:
             day_of("start_date").alias("start_day"),
             day_of("end_date").alias("end_day"),
             "status",
-            label("status", PRODUCTION_STATUS).alias("status_label"),
+            label("status", PRODUCTION_REGISTER_STATUS).alias("status_label"),
             "sku", "product_name", "planned_quantity", "produced_quantity",
             remaining.cast(QUANTITY_SUM).alias("remaining_quantity"),
             progress_pct("produced_quantity", "planned_quantity").alias("completion_pct"),
@@ -206,7 +218,7 @@ def movement_register(spark: SparkSession, source: str) -> DataFrame:
         "movement_id",
         day_of("movement_date").alias("movement_day"),
         F.year("movement_date").alias("year"),
-        month_name(F.month("movement_date")),
+        month_name(spark, F.month("movement_date")),
         "movement_type",
         label("movement_type", MOVEMENT_TYPE).alias("type_label"),
         "warehouse_code", "warehouse_name", "sku", "product_name", "product_type",
@@ -227,8 +239,8 @@ def latest_stock_movements(spark: SparkSession, source: str, *, count: int = 50)
     ledger, latest = tables["stock_movements"], F.max("movement_date").alias("latest")
     recently_used = _with_names(ledger.groupBy(*PAIR).agg(latest), tables)
     recently_used = recently_used.orderBy(F.desc("latest")).limit(count)
-    cutoff = recently_used.agg(F.when(F.count("*") == count, F.min("latest"))).scalar()
-    recent = ledger.where(~holds(F.col("movement_date") < cutoff))
+    cutoff = F.when(F.count("*") == count, F.min("latest")).otherwise(timestamp(date.min))
+    recent = ledger.where(F.col("movement_date") >= recently_used.agg(cutoff).scalar())
     movements = _with_names(facts.unique_movements(recent, *MOVEMENT_DETAILS, "note"), tables)
     newest_first = [F.desc("movement_date"), F.desc("movement_id")]
     return top(movements, count, newest_first, "recency_rank").select(

@@ -1,5 +1,6 @@
 """Balances and recipes: what the jobs store, and shortages against a plain recursion."""
 
+import logging
 from collections import defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_EVEN, Decimal
@@ -7,10 +8,15 @@ from functools import cache
 
 import pytest
 
-from depotline.inventory.balances import apply_stock_movements, complete_inventory_grid
+from depotline.inventory.balances import (
+    apply_stock_movements,
+    complete_inventory_grid,
+    pending_movements,
+)
 from depotline.inventory.recipes import bom_explosion, material_shortages
+from depotline.sources.tables import Tables
 from tests.serial_posting import num
-from tests.support import pick, read_tables, stored, write_tables
+from tests.support import pick, plan_of, read_tables, stored, write_tables
 
 BALANCE = ("warehouse_id", "product_id", "on_hand_qty", "reserved_qty")
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 12, 1)
@@ -84,6 +90,18 @@ def test_the_explosion_names_the_products_that_it_leaves_out(spark, tmp_path):
     assert pick(spark.table("recipe_loops"), "product_id") == [(1,), (2,), (3,)]
 
 
+def test_a_long_list_of_looping_products_is_stored_whole(spark, caplog, tmp_path, target):
+    lines = [{"product_id": n, "component_product_id": n} for n in range(150)]
+    with caplog.at_level(logging.INFO, "depotline"):
+        bom_explosion(spark, write_tables(tmp_path, bom_lines=lines), target)
+    assert pick(stored(spark, target, "recipe_loops"), "product_id") == list(zip(range(150)))
+    assert "of 150 rows" in caplog.text
+
+
+def test_finding_pending_movements_reads_no_notes(spark, sample):
+    assert "note" not in plan_of(pending_movements(Tables(spark, sample)))
+
+
 def test_an_overdrawn_warehouse_is_refused_whole_and_nothing_applies_twice(spark, tmp_path, target):
     balances = [dict(zip(BALANCE, row)) for row in [(1, 1, 5, None), (1, 2, 7, 2), (2, 1, 5, 1)]]
     fields = ("warehouse_id", "product_id", "qty_in", "qty_out", "created_at")

@@ -1,5 +1,6 @@
 """What the maintenance jobs leave in the store, and that running them again changes nothing."""
 
+from collections import Counter
 from datetime import datetime
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from depotline.maintenance.date_dimension import build_date_dimension
 from depotline.maintenance.imports import OPERATIONAL_TABLES, SourceTableError, import_source_tables
+from depotline.maintenance.ledger_history import COUNTS, rebuild_ledger_history
 from depotline.maintenance.order_history import load_order_history
 from depotline.maintenance.order_totals import recalculate_order_totals
 from depotline.maintenance.purges import purge_order_years, purge_test_documents
@@ -137,3 +139,22 @@ def test_placeholder_addresses_follow_the_roles(spark, tmp_path, target):
     assert pick(partner["addresses"], "address_type", "is_primary") == [
         ("HQ", True), ("SHIPPING", True),
     ]
+
+
+def test_rebuilding_a_year_twice_doubles_nothing_and_leaves_the_others(spark, rough, target):
+    before = read_tables(rough)["stock_movements"]
+    for _ in range(2):
+        implied = rebuild_ledger_history(spark, rough, target, years=[2024])
+    after = stored(spark, target, "stock_movements")
+    rebuilt = [row for row in after if row["movement_date"].year == 2024]
+    others = [row for row in before if row["movement_date"].year != 2024]
+    assert_same_rows([row for row in after if row not in rebuilt], others)
+
+    columns = implied.drop("item_no").columns
+    assert rebuilt and pick(rebuilt, *columns) == pick(implied, *columns)
+    ids = set(pick(rebuilt, "movement_id"))
+    assert len(ids) == len(rebuilt) and ids.isdisjoint(pick(before, "movement_id"))
+    assert all(row["created_at"] == row["movement_date"] and row["ref_type"] for row in rebuilt)
+    kinds = {row["movement_id"]: (row["movement_date"].year, row["movement_type"]) for row in after}
+    counts = pick(stored(spark, target, COUNTS), "year", "movement_type", "movement_count")
+    assert counts == [(*kind, count) for kind, count in sorted(Counter(kinds.values()).items())]

@@ -7,12 +7,23 @@ from datetime import date
 import pytest
 
 from depotline.catalog import VIEWS, register_sql
+from depotline.functions.dates import LANGUAGE_SETTING
 from depotline.marts.sales import customer_analysis
 from depotline.plans.plain_sql import plain_sql
 from depotline.reports import parametric
 from depotline.reports.branch_extracts import branch_scoped_extracts, read_branch_extract
 from depotline.reports.estimates import QUANTILES, approx_customer_reach, approx_lead_time_quantiles
-from tests.support import as_dicts, assert_matches_sql, assert_same_rows, pick, read_tables, run_sql
+from depotline.reports.registers import latest_stock_movements
+from tests.support import (
+    as_dicts,
+    assert_matches_sql,
+    assert_same_rows,
+    pick,
+    plan_of,
+    read_tables,
+    run_sql,
+    session_settings,
+)
 
 # Per case: a report, its arguments, and the edits that make its plain SQL ask the same.
 OTHER_ARGUMENTS = [
@@ -81,11 +92,27 @@ def test_reports_can_come_in_presentation_order(spark, sample, report, column, d
 
 
 def test_sql_readers_get_views_and_table_functions(spark, rough):
-    assert "sales_report" in register_sql(spark, rough)
+    spark.range(1).createOrReplaceTempView("own_view")
+    assert {"sales_report", "stock_status", "own_view"} <= set(register_sql(spark, rough))
     assert all(spark.catalog.tableExists(view.__name__) for view in VIEWS)
     assert_matches_sql(spark.table("customer_analysis"), rough, plain_sql(customer_analysis))
     call = spark.sql("SELECT * FROM period_comparison(2023, second_year => 2024)")
     assert_matches_sql(call, rough, plain_sql(parametric.period_comparison))
+    call = spark.sql("SELECT * FROM sales_report(DATE'2024-01-01', DATE'2024-12-31', 'VEL-001')")
+    assert_matches_sql(call, rough, plain_sql(parametric.sales_report))
+
+
+def test_month_names_follow_the_language_of_the_session(spark, sample):
+    with session_settings(spark, {LANGUAGE_SETTING: "tr"}):
+        names = dict(pick(parametric.period_comparison(spark, sample), "month", "month_name"))
+    assert (names[2], names[12]) == ("Şubat", "Aralık")
+    with session_settings(spark, {LANGUAGE_SETTING: "xx"}), pytest.raises(ValueError, match="xx"):
+        parametric.period_comparison(spark, sample)
+
+
+def test_the_cutoff_of_the_latest_movements_reaches_the_file_scan(spark, sample):
+    plan = plan_of(latest_stock_movements(spark, sample))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(movement_date", plan)
 
 
 def test_views_use_only_equality_joins_and_stay_in_the_jvm(spark, sample, check_each, as_if_large):
