@@ -4,9 +4,10 @@ import pytest
 
 from depotline.catalog import QUERIES
 from depotline.plans.plain_sql import plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_declared_types, assert_matches_sql
 
 STATED = [query for query in QUERIES.values() if plain_sql(query)]
+SLICED = ["backfill_document_numbers", "number_new_orders", "stock_card", "revenue_ranking"]
 
 
 @pytest.mark.parametrize("data", ["rough", "sample"])
@@ -14,6 +15,15 @@ def test_queries_equal_their_plain_sql(spark, request, check_each, data):
     source = request.getfixturevalue(data)
 
     def check(query, _target):
-        assert_matches_sql(query(spark, source), source, plain_sql(query))
+        result = query(spark, source)
+        assert_declared_types(query, result)
+        assert_matches_sql(result, source, plain_sql(query))
 
     check_each(STATED, check)
+
+
+def test_running_totals_and_numbers_are_the_same_in_slices(spark, rough, check_each, as_if_large):
+    def check(query, _target):
+        assert_matches_sql(query(spark, rough), rough, plain_sql(query))
+
+    check_each(map(QUERIES.get, SLICED), check)
