@@ -48,8 +48,8 @@ _FRAME_NAMES = frozenset(
     "newsletter notice pager pagination popup promo rail share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# A name with one of these parts describes the page, as in "has-sidebar" or "tag-social".
-_MODIFIERS = frozenset("category has no tag with without".split())
+# A name with one of these parts describes the page, as in "has-sidebar" or "comments-open".
+_MODIFIERS = frozenset("category closed has layout no open tag with without".split())
 
 ASIDE, FRAME, BODY, MAIN, ARTICLE = range(-2, 3)
 
