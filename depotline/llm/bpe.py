@@ -45,6 +45,15 @@ class Vocabulary:
     definition: str
     token_bytes: pa.Array
 
+    def bytes_of(self, id_lists: pa.Array) -> pa.Array:
+        """The joined bytes of each list; a null or unknown id gives those of U+FFFD."""
+        replacement = pa.array(["\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary())
+        table, unknown = pa.concat_arrays([self.token_bytes, replacement]), len(self.token_bytes)
+        values, bounds = flattened(id_lists)
+        ids = values.fill_null(unknown).to_numpy()
+        data, id_bounds = utf8_bytes(table.take(np.where(ids < 0, unknown, ids.clip(max=unknown))))
+        return texts_from(data, id_bounds[bounds]).view(pa.large_binary())
+
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """Read a ``.json`` tokenizer or a ``.tiktoken`` rank file, by default in ``$TOKENIZER_DIR``.
@@ -90,22 +99,29 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
     comes back whole. Where the list begins or ends inside a character, the bytes keep the part and
     the text shows U+FFFD. A null or unknown id decodes as U+FFFD, and a null list as empty.
     """
-    unknown = len(vocabulary.token_bytes)
-    replacement = pa.array(["\N{REPLACEMENT CHARACTER}".encode()], pa.large_binary())
-    table = pa.concat_arrays([vocabulary.token_bytes, replacement])
-
-    def join_bytes(lists: pa.Array) -> list[pa.Array]:
-        values, bounds = flattened(lists)
-        tokens = values.fill_null(unknown).to_numpy()
-        tokens = np.where((tokens >= 0) & (tokens < unknown), tokens, unknown)
-        data, token_bounds = utf8_bytes(table.take(tokens))
-        return [texts_from(data, token_bounds[bounds]).view(pa.large_binary())]
-
-    decoded = with_batch_columns(rows, ids, join_bytes, "decoded_bytes binary")
+    decoded = with_batch_columns(
+        rows, ids, lambda lists: [vocabulary.bytes_of(lists)], "decoded_bytes binary"
+    )
     as_text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
     return decoded.withColumn("decoded_text", as_text)
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Encode and decode in one Python worker, which needs half the memory of the two steps.
+
+    Adds ``starts`` and ``ends`` like :func:`encode`, ``decoded_bytes`` like :func:`decode`, and
+    the ids as ``packed_ids``: little-endian unsigned 32-bit integers.
+    """
+    encoder = _Encoder(vocabulary, match_special_tokens=False)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids, starts, ends = encoder.ids_and_offsets(texts)
+        return [_packed(ids), starts, ends, vocabulary.bytes_of(ids)]
+
+    schema = "packed_ids binary, starts array<int>, ends array<int>, decoded_bytes binary"
+    return with_batch_columns(documents, text, there_and_back, schema)
+
+
 def ids_digest(digest: Callable[[bytes], object], result_type: str, ids: str = "ids") -> Column:
     """A digest of each list of ids, taken over them as little-endian unsigned 32-bit integers."""
 
@@ -118,6 +134,11 @@ def ids_digest(digest: Callable[[bytes], object], result_type: str, ids: str = "
     return digests(ids)
 
 
+def _packed(id_lists: pa.Array) -> pa.Array:
+    ids, bounds = flattened(id_lists)
+    return texts_from(ids.to_numpy().astype("<u4"), 4 * bounds).view(pa.large_binary())
+
+
 def _from_ranks(path: Path) -> Tokenizer:
     """A tokenizer that merges any two neighbours whose joined bytes have a rank, lowest first."""
     ranks = {

@@ -5,7 +5,6 @@
 from the rows that are marked ``held_out``, so their accuracy can be read off those.
 """
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +32,12 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, with digests that show that nothing is lost."""
     vocabulary = bpe.load_vocabulary(tokenizer, tokenizer_folder)
-    encoded = bpe.encode(read_table(spark, source, "documents"), vocabulary)
-    summed = encoded.select(
-        "doc_id", "ids", F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_chars")
-    )
-    ids_sha256 = bpe.ids_digest(lambda data: hashlib.sha256(data).hexdigest(), "string")
-    return bpe.decode(summed, vocabulary).select(
+    return bpe.round_trip(read_table(spark, source, "documents"), vocabulary).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256.alias("ids_sha256"),
+        F.size("starts").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        F.col("n_chars").cast("long"),
+        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_chars"),
     )
 
 
