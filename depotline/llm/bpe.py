@@ -7,15 +7,14 @@ every token in its text. A task encodes each distinct word only once.
 
 import base64
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise, repeat
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -75,10 +74,9 @@ def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
     text: str = "text",
-    offsets: bool = True,
     match_special_tokens: bool = False,
 ) -> DataFrame:
-    """Add the ``ids`` of each whole text, and with ``offsets`` their ``starts`` and ``ends``.
+    """Add the ``ids`` of each whole text, and their ``starts`` and ``ends`` in it.
 
     Offsets count code points, the end being exclusive; a token that holds part of a character
     spans all of it. The spelling of a special token is ordinary text unless
@@ -86,10 +84,24 @@ def encode(
     or not, with its other columns; those named like the new ones are replaced.
     """
     encoder = _Encoder(vocabulary, match_special_tokens)
-    if offsets:
-        schema = "ids array<int>, starts array<int>, ends array<int>"
-        return with_batch_columns(documents, text, encoder.ids_and_offsets, schema)
-    return with_batch_columns(documents, text, lambda batch: [encoder.ids(batch)], "ids array<int>")
+    schema = "ids array<int>, starts array<int>, ends array<int>"
+    return with_batch_columns(documents, text, encoder.ids_and_offsets, schema)
+
+
+def encode_packed(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    text: str = "text",
+    match_special_tokens: bool = False,
+) -> DataFrame:
+    """Like :func:`encode`, but add just ``packed_ids``: little-endian unsigned 32-bit integers.
+
+    That is how training jobs read ids, and Spark can cut and hash it without touching each one.
+    """
+    encoder = _Encoder(vocabulary, match_special_tokens)
+    return with_batch_columns(
+        documents, text, lambda texts: [_packed(encoder.ids(texts))], "packed_ids binary"
+    )
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
@@ -109,8 +121,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
 def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Encode and decode in one Python worker, which needs half the memory of the two steps.
 
-    Adds ``starts`` and ``ends`` like :func:`encode`, ``decoded_bytes`` like :func:`decode`, and
-    the ids as ``packed_ids``: little-endian unsigned 32-bit integers.
+    Adds ``packed_ids``, ``starts``, ``ends`` and ``decoded_bytes``, as the single steps do.
     """
     encoder = _Encoder(vocabulary, match_special_tokens=False)
 
@@ -122,18 +133,6 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text")
     return with_batch_columns(documents, text, there_and_back, schema)
 
 
-def ids_digest(digest: Callable[[bytes], object], result_type: str, ids: str = "ids") -> Column:
-    """A digest of each list of ids, taken over them as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digests(lists: pa.Array) -> pa.Array:
-        values, bounds = flattened(lists)
-        data = values.to_numpy().astype("<u4").tobytes()
-        return pa.array([digest(data[first:end]) for first, end in pairwise((4 * bounds).tolist())])
-
-    return digests(ids)
-
-
 def _packed(id_lists: pa.Array) -> pa.Array:
     ids, bounds = flattened(id_lists)
     return texts_from(ids.to_numpy().astype("<u4"), 4 * bounds).view(pa.large_binary())

@@ -17,6 +17,9 @@ from depotline.sources.scratch import materialize
 
 CAPACITY = 1024
 
+# Ids are packed as little-endian unsigned integers of this size.
+ID_BYTES = 4
+
 _PLACES = (
     "length long, first_rank long, ranks long, per_sequence long, first_sequence long, offset long"
 )
@@ -31,17 +34,17 @@ class Pattern:
 
 
 def cut_pieces(
-    documents: DataFrame, end_id: int, capacity: int = CAPACITY, ids: str = "ids"
+    documents: DataFrame, end_id: int, capacity: int = CAPACITY, ids: str = "packed_ids"
 ) -> DataFrame:
-    """End each document's ids with ``end_id``, and cut those that exceed ``capacity``.
+    """End each document's packed ids with ``end_id``, and cut those that exceed ``capacity``.
 
-    There is one row per ``piece`` (from 0), with its own ``ids``, their ``length`` and their
-    ``start`` in the document; the other columns repeat. Only the first piece may be shorter than
-    ``capacity``. A null or empty list gives one piece that holds just ``end_id``.
+    There is one row per ``piece`` (from 0), with its own ids, their ``length`` and their ``start``
+    in the document; the other columns repeat. Only the first piece may be shorter than
+    ``capacity``. Null or empty ids give one piece that holds just ``end_id``.
     """
-    end = F.array(F.lit(end_id))
+    end = F.lit(end_id.to_bytes(ID_BYTES, "little"))
     ended = documents.withColumn(ids, F.coalesce(F.concat(ids, end), end))
-    first_length = (F.size(ids) - 1) % capacity + 1
+    count = (F.length(ids) / ID_BYTES).cast("int")
 
     def piece(stop: Column, number: Column) -> Column:
         length = F.least(stop, F.lit(capacity))
@@ -49,10 +52,10 @@ def cut_pieces(
             number.alias("piece"),
             (stop - length).cast("long").alias("start"),
             length.cast("long").alias("length"),
-            F.slice(ids, stop - length + 1, length).alias(ids),
+            F.substring(ids, ID_BYTES * (stop - length) + 1, ID_BYTES * length).alias(ids),
         )
 
-    pieces = F.transform(F.sequence(first_length, F.size(ids), F.lit(capacity)), piece)
+    pieces = F.transform(F.sequence((count - 1) % capacity + 1, count, F.lit(capacity)), piece)
     others = documents.drop(ids, "piece", "start", "length")
     return ended.select(*(f"`{name}`" for name in others.columns), F.inline(pieces))
 
@@ -83,11 +86,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def assemble_sequences(packed: DataFrame, ids: str = "ids") -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``offsets`` at which its pieces begin."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", ids)))
+def assemble_sequences(packed: DataFrame, ids: str = "packed_ids") -> DataFrame:
+    """One row per ``sequence_id``: its ids, and the ``offsets`` at which its pieces begin."""
     return packed.groupBy("sequence_id").agg(
-        F.flatten(in_order[ids]).alias("ids"), in_order["offset"].alias("offsets")
+        F.expr(f"listagg(`{ids}`) WITHIN GROUP (ORDER BY `offset`)").alias(ids),
+        F.sort_array(F.collect_list("offset")).alias("offsets"),
     )
 
 

@@ -6,7 +6,6 @@ and an empty table passes through as empty.
 """
 
 from collections.abc import Callable, Sequence
-from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +81,9 @@ def pack_documents(
     id, are packed like any other.
     """
     vocabulary = bpe.load_vocabulary(tokenizer, tokenizer_folder)
-    encoded = bpe.encode(documents, vocabulary, offsets=False, match_special_tokens=True)
-    pieces = packing.cut_pieces(encoded.select("doc_id", "ids"), END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", bpe.ids_digest(crc32, "long")).drop("ids"))
+    encoded = bpe.encode_packed(documents, vocabulary, match_special_tokens=True)
+    pieces = packing.cut_pieces(encoded.select("doc_id", "packed_ids"), END_OF_DOCUMENT)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"))
 
 
 def quality_model(spark: SparkSession, documents: DataFrame, source: str) -> QualityModel:

@@ -18,6 +18,10 @@ from tests.llm.support import by_id, frame, read_rows
 histograms = st.dictionaries(st.integers(1, 30), st.integers(0, 4), max_size=5)
 
 
+def as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def assert_gapless(rows: list, capacity: int) -> int:
     """Check all sequences, and count them."""
     filled = defaultdict(int)
@@ -56,18 +60,20 @@ def test_minimum_slack_beats_taking_the_longest_that_fits():
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark):
-    lists = [None, [], *(list(range(100 * n, 100 * n + n)) for n in range(1, 40))]
-    rows = frame(spark, "doc_id long, ids array<int>", enumerate(lists))
+    lists = [None, *(as_bytes(list(range(100 * n, 100 * n + n))) for n in range(40))]
+    rows = frame(spark, "doc_id long, packed_ids binary", enumerate(lists))
     rows = rows.selectExpr("*", "'mine' AS length", "'mine' AS `rank`", "'mine' AS `a.b`")
     packed = packing.pack(packing.cut_pieces(rows, end_id=2, capacity=8), capacity=8)
     sequences, pieces = by_id(packing.assemble_sequences(packed)), packed.collect()
     assert_gapless(pieces, 8)
-    restored = defaultdict(list)
+    restored = defaultdict(bytes)
     for row in sorted(pieces, key=lambda row: row.piece):
-        assert row.start == len(restored[row.doc_id]) and (row.length == 8 or row.piece == 0)
+        assert 4 * row.start == len(restored[row.doc_id]) and (row.length == 8 or row.piece == 0)
         assert row["rank"] == row["a.b"] == "mine"
-        restored[row.doc_id] += sequences[row.sequence_id].ids[row.offset :][: row.length]
-    assert restored == {n: [*(ids or []), 2] for n, ids in enumerate(lists)}
+        sequence = sequences[row.sequence_id]
+        assert row.offset in sequence.offsets
+        restored[row.doc_id] += sequence.packed_ids[4 * row.offset :][: 4 * row.length]
+    assert restored == {n: (ids or b"") + as_bytes([2]) for n, ids in enumerate(lists)}
 
 
 def test_repeated_rows_and_impossible_lengths(spark):
@@ -88,6 +94,6 @@ def test_the_sample_is_cut_and_packed_almost_without_waste(spark, sample):
     rows, tokens = packed_sequences(spark, sample).collect(), sum(map(len, ids.values()))
     for row in rows:
         piece = ids[row.doc_id][row.start :][: row.length]
-        assert row.ids_crc32 == zlib.crc32(struct.pack(f"<{row.length}I", *piece))
+        assert row.ids_crc32 == zlib.crc32(as_bytes(piece))
     assert sum(row.length for row in rows) == tokens
     assert assert_gapless(rows, 1024) <= 1.01 * tokens / 1024

@@ -53,7 +53,7 @@ def test_the_run_packs_exactly_the_clean_documents(spark, corpus):
 
 def test_every_stage_takes_odd_rows_without_any_label(spark, tmp_path):
     source = write_corpus(tmp_path, labels=LABELS.empty_table())
-    odd = odd_documents(spark, "ids", "length", "piece").selectExpr("*", "string(NULL) AS lang")
+    odd = odd_documents(spark, "packed_ids", "length").selectExpr("*", "string(NULL) AS lang")
     ids = {row.doc_id for row in odd.collect()}
     removed = [{0, 1, 2, 3, 5, 6}, {0, 1, 2}, {None}, set()]
     for (_, stage), gone in zip(corpus_pipeline.STAGES, removed, strict=True):
