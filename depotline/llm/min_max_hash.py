@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from depotline.llm.batches import bounds_of, matrix_as_lists, owners_of
-from depotline.llm.words import mix, odd_multipliers, shingle_hashes, split_words
+from depotline.llm.batches import as_lists, bounds_of, matrix_as_lists, owners_of
+from depotline.llm.words import mix, odd_multipliers, positions_in, shingle_hashes, split_words
 
 SHINGLES_PER_PRODUCT = 4096
 
@@ -74,6 +74,26 @@ class Similarity:
                 return firsts
             firsts = reached[reached]
 
+    def prefixes(self, texts: pa.Array, is_pivot: np.ndarray) -> list:
+        """Each text's number of shingles, its reach, and its prefix (Bayardo et al., 2007).
+
+        The prefix is the least of the shingles that no pivot text has, one more than a partner may
+        lack. Two alike texts have one of those in common, or else share only shingles of the pivot.
+        Then neither has more shingles than the other's reach, which is 0 if that cannot happen.
+        """
+        sets = self.shingle_sets(texts)
+        sizes, shingles = np.array(list(map(len, sets))), np.concatenate(sets)
+        owners = owners_of(bounds_of(sizes))
+        is_own = positions_in(np.unique(shingles[is_pivot[owners]]), shingles) < 0
+        shingles, owners = shingles[is_own], owners[is_own]
+        own = np.bincount(owners, minlength=len(sets))
+
+        may_lack = sizes * (100 - self.percent) // 100
+        is_early = np.arange(len(owners)) - bounds_of(own)[owners] <= may_lack[owners]
+        bounds = bounds_of(np.minimum(own, may_lack + 1))
+        reach = np.where(own <= may_lack, 100 * (sizes - own) // self.percent - own, 0)
+        return [sizes, reach, as_lists(shingles[is_early].view(np.int64), bounds)]
+
 
 def signatures(sets: list[np.ndarray], permutations: int) -> np.ndarray:
     """Per set, the least and the greatest value under each permutation; zeros if it is empty."""

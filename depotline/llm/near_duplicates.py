@@ -5,22 +5,30 @@
    A leader's buckets together are its circle, so a pair that shares many bands is compared once.
 3. A circle is cut into cells of bounded size, each with the leader in it. A task compares one
    cell's texts exactly, and emits one link per text instead of pairs.
-4. Those that did not reach their leader, the strays, meet the circle's other cells as well.
+4. A circle of several cells may still hold strays, which are not connected with its leader. It is
+   regrouped by the shingles that the leader lacks, in a way that parts no two alike texts.
+5. In each new circle, those outside its largest component meet all members, cell by cell.
 
-So no candidate is dropped. A large group of near copies costs time in proportion to its size, and
-only its strays cost their number times that.
+So no link between candidates is lost. A large group of near copies costs time in proportion to its
+size, and so do documents that only share a passage.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depotline.llm.batches import with_batch_columns
 from depotline.llm.min_max_hash import Similarity
 from depotline.operators.components import connected_components
-from depotline.operators.grouping import per_key, stack
-from depotline.sources.scratch import materialize, materialize_measured
+from depotline.operators.grouping import named_by, per_key, stack
+from depotline.sources.scratch import (
+    materialize,
+    materialize_all,
+    materialize_counted,
+    materialize_measured,
+)
 
 CELL_DOCUMENTS = 256
 
@@ -50,7 +58,9 @@ def near_duplicates(
     originals = representatives.select("digest", F.col("doc_id").alias("root"))
     copy_links = worded.join(originals, "digest")
 
-    links = [copy_links, *_confirmed_links(_circles(representatives), texts, similarity, cell_size)]
+    entries = representatives.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    circles = _circles(entries, is_open=F.count("*") > 1)
+    links = [copy_links, *_confirmed_links(circles, texts, similarity, cell_size)]
     components = connected_components(stack(frame.select("doc_id", "root") for frame in links))
 
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -74,10 +84,10 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return rows.select(row.alias("row"), place.alias("place")).where("place = 1").select("row.*")
 
 
-def _circles(representatives: DataFrame) -> DataFrame:
-    """``leader`` and member ``doc_id``, such that every shared bucket lies within one circle."""
-    entries = representatives.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    crowded = per_key(entries, ["bucket"], mates=F.count("*") - 1).where(F.col("mates") > 0)
+def _circles(entries: DataFrame, is_open: Column) -> DataFrame:
+    """``leader`` and member ``doc_id``, such that each bucket that ``is_open`` is in one circle."""
+    mates = F.when(is_open, F.count("*") - 1)
+    crowded = per_key(entries, ["bucket"], mates=mates).where(F.col("mates") > 0)
     entries = materialize(entries.join(crowded.hint("shuffle_hash"), "bucket"))
 
     # The member with the most mates in all bands is the closest to what the others were made from.
@@ -96,18 +106,70 @@ def _confirmed_links(
     texts = materialize(texts.join(candidates, "doc_id", "left_semi").distinct())
 
     members = materialize(_in_parts(circles, cell_size))
-    own_cells = F.when(F.col("doc_id") == F.col("leader"), _below("parts"))
-    cell = F.explode(own_cells.otherwise(F.array("part"))).alias("cell")
-    placed = members.select("leader", "parts", cell, "doc_id")
     is_stray = (F.col("parts") > 1) & (F.col("root") != F.col("leader"))
     links, measured = materialize_measured(
-        _compare_within_cells(placed, texts, similarity), strays=F.count_if(is_stray)
+        _compare_within_cells(_in_cells(members), texts, similarity), strays=F.count_if(is_stray)
     )
     if not measured["strays"]:
         return [links]
 
-    strays = circles.join(links.where(is_stray), ["leader", "doc_id"], "left_semi")
-    strays = materialize(_in_parts(strays, cell_size))
+    components = connected_components(links.select("doc_id", "root"))
+    large = _with_component(members.where(F.col("parts") > 1), components, "doc_id", "component")
+    large = _with_component(large, components, "leader", "main")
+    unsettled, count = materialize_counted(named_by(large, large.where(_is_stray()), ["leader"]))
+    if not count:
+        return [links]
+
+    is_divided = F.min("component") < F.max("component")
+    narrowed = _circles(_prefix_entries(unsettled, texts, similarity), is_open=is_divided)
+    meetings = _meetings(_with_component(narrowed, components, "doc_id", "component"), cell_size)
+    return [links, _compare_within_cells(meetings, texts, similarity)]
+
+
+def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
+    joined = rows.join(components.toDF(node, name), node, "left")
+    return joined.withColumn(name, F.coalesce(name, node))
+
+
+def _is_stray() -> Column:
+    return F.col("component") != F.col("main")
+
+
+def _prefix_entries(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Finer buckets within each circle, of which a stray shares one with every text like it.
+
+    These are the shingles of :meth:`Similarity.prefixes`, with the leader as the pivot. One more
+    bucket holds those that could be alike through the leader's shingles alone.
+    """
+
+    def describe(cell: pa.Table) -> pa.Table:
+        is_leader = cell["doc_id"].to_numpy() == cell["leader"].to_numpy()
+        found = similarity.prefixes(cell["text"].combine_chunks(), is_leader)
+        return pa.table([*cell.select(known.names).columns, *found], schema.names)
+
+    known = members.select("leader", "doc_id", "component", "main").schema.toNullable()
+    added = StructType.fromDDL("n_shingles long, reach long, prefix array<long>")
+    schema = StructType([*known, *added])
+    cells = _in_cells(members, "component", "main").join(texts, "doc_id").groupBy("leader", "cell")
+    described = materialize(cells.applyInArrow(describe, schema))
+
+    size, reach = F.col("n_shingles"), F.col("reach")
+    within = described.where(reach > 0)
+    farthest = F.max(F.when(_is_stray(), reach))
+    limits = per_key(within, ["leader"], least=F.min(size), most=farthest)
+    may_link = (_is_stray() & (reach >= F.col("least"))) | (size <= F.col("most"))
+    by_leader = within.join(limits, "leader").where(may_link)
+    by_shingle = described.withColumn("shingle", F.explode("prefix"))
+    bucket = F.xxhash64("leader", "shingle").alias("bucket")
+    return stack([by_shingle, by_leader]).select("doc_id", "n_shingles", "component", bucket)
+
+
+def _meetings(circles: DataFrame, cell_size: int) -> DataFrame:
+    """Cells in which all members of a circle meet those outside its largest component."""
+    sizes = circles.groupBy("leader", "component").count()
+    mains = per_key(sizes, ["leader"], main=F.max_by("component", F.struct("count", "component")))
+    strays = circles.join(mains, "leader").where(_is_stray())
+    members, strays = materialize_all(_in_parts(circles, cell_size), _in_parts(strays, cell_size))
 
     def facing(side: DataFrame, others: DataFrame, order: list[str]) -> DataFrame:
         """Each row of ``side`` once for every part that ``others`` has in its circle."""
@@ -116,8 +178,7 @@ def _confirmed_links(
         return rows.select("leader", *order, "doc_id").toDF("leader", "row", "column", "doc_id")
 
     meetings = facing(strays, members, ["part", "other"])
-    meetings = meetings.union(facing(members, strays, ["other", "part"]))
-    return [links, _compare_within_cells(meetings, texts, similarity)]
+    return meetings.union(facing(members, strays, ["other", "part"]))
 
 
 def _in_parts(members: DataFrame, cell_size: int) -> DataFrame:
@@ -128,6 +189,13 @@ def _in_parts(members: DataFrame, cell_size: int) -> DataFrame:
     return sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
 
 
+def _in_cells(members: DataFrame, *carried: str) -> DataFrame:
+    """Each member in the ``cell`` of its part, and the leader in all cells of its circle."""
+    own_cells = F.when(F.col("doc_id") == F.col("leader"), _below("parts"))
+    cell = F.explode(own_cells.otherwise(F.array("part"))).alias("cell")
+    return members.select("leader", "parts", cell, "doc_id", *carried)
+
+
 def _below(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
