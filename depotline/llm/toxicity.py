@@ -20,10 +20,13 @@ from depotline.llm.words import hash_strings, positions_in, split_words, without
 from depotline.sources.scratch import materialize_measured
 
 # A word's beginning also stands for its inflections and compounds.
-STEM_LENGTH = 5
+STEM_LENGTHS = (4, 5, 6)
 
-# The least G statistic of a cue; chance alone reaches it for one term in 20,000.
-MIN_EVIDENCE = 15.0
+# A text has a vote for each of its distinct words with a term, up to this many.
+MAX_VOTES = 3
+
+# The least G statistic of a cue; chance alone reaches it for one word in 250,000.
+MIN_EVIDENCE = 20.0
 
 # A cue has the n-th grade if toxic texts hold it at least so many times as often as all texts.
 GRADE_LIFTS = (2, 3, 4, 5, 6, 8, 12, 24)
@@ -41,9 +44,10 @@ class Cues:
 
     def densities(self, texts: pa.Array) -> np.ndarray:
         """Per text and grade, how dense and how many the words of at least that grade are."""
-        terms, codes, bounds = _terms(texts)
+        words = split_words(without_punctuation(texts))
+        terms, codes = _terms(words.distinct)
         term_grades = np.append(self.grades, 0)[positions_in(self.terms, terms)]
-        word_grades = np.maximum(*(term_grades[kind] for kind in codes))
+        word_grades, bounds = term_grades[codes].max(axis=0)[words.codes], words.bounds
         width = len(GRADE_LIFTS) + 1
         counts = np.bincount(owners_of(bounds) * width + word_grades, minlength=len(texts) * width)
         at_least = counts.reshape(-1, width)[:, :0:-1].cumsum(axis=1)
@@ -95,32 +99,42 @@ def score_toxicity(
     return with_batch_columns(documents, text, model.predict, f"{score} double")
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Distinct term hashes, the codes of each word and of its stem among them, and text bounds."""
+def _terms(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct term hashes, and codes into them: a row for the words, then one per stem length."""
+    stems = [pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS]
+    terms = pa.concat_arrays([words, *stems]).dictionary_encode()
+    codes = terms.indices.to_numpy().reshape(len(stems) + 1, len(words))
+    return hash_strings(terms.dictionary).view(np.int64), codes
+
+
+def _votes(texts: pa.Array, *roles: pa.Array) -> list[np.ndarray]:
+    """Each term of a batch, and the votes that it gets from the texts of each role."""
     words = split_words(without_punctuation(texts))
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, STEM_LENGTH)
-    terms = pa.concat_arrays([words.distinct, stems]).dictionary_encode()
-    stem_codes = terms.indices.to_numpy()[len(stems) :][words.codes]
-    return hash_strings(terms.dictionary).view(np.int64), [words.codes, stem_codes], words.bounds
-
-
-def _document_counts(texts: pa.Array, *roles: pa.Array) -> list[np.ndarray]:
-    """Each term of a batch, and how many texts of each role hold it."""
-    terms, codes, bounds = _terms(texts)
-    owners = owners_of(bounds)
-    entries = np.sort(np.concatenate([owners * len(terms) + kind for kind in codes]))
-    rows, columns = np.divmod(entries[np.diff(entries, prepend=-1) > 0], max(len(terms), 1))
+    terms, codes = _terms(words.distinct)
+    owners, used, _ = _distinct_pairs(owners_of(words.bounds), words.codes)
+
+    # A short word is its own stem, and counts once.
+    is_new = codes != codes[0]
+    is_new[0] = True
+    kinds, places = np.nonzero(is_new[:, used])
+    rows, columns, forms = _distinct_pairs(owners[places], codes[kinds, used[places]])
+
+    votes = np.minimum(forms, MAX_VOTES)
     in_role = [role.to_numpy(zero_copy_only=False)[rows] for role in roles]
-    return [terms, *(np.bincount(columns[mask], minlength=len(terms)) for mask in in_role)]
+    totals = [np.bincount(columns, votes * mask, len(terms)) for mask in in_role]
+    return [terms, *(total.astype(np.int64) for total in totals)]
+
+
+def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of 32-bit numbers, and how often each occurs."""
+    pairs, counts = np.unique(rows << 32 | columns, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _find_cues(examples: DataFrame, positives: int, unlabelled: int, limit: int) -> Cues:
     """The terms with the strongest evidence of being more common in toxic texts."""
-    counts = map_batches(
-        examples.select("text", "positive", "unlabelled"),
-        _document_counts,
-        "term long, toxic long, any long",
-    )
+    texts = examples.select("text", "positive", "unlabelled")
+    counts = map_batches(texts, _votes, "term long, toxic long, any long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("any").alias("any"))
     pooled_rate = (F.col("toxic") + F.col("any")) / (positives + unlabelled)
 

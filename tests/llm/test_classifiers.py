@@ -65,6 +65,18 @@ def test_unseen_abuse_is_found_and_clean_text_left_alone(spark, toxicity_model):
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in rows)
 
 
+def test_new_forms_of_a_short_abusive_stem_are_found(spark):
+    def inflected(seed: int) -> str:
+        """Prose with three forms of a made-up insult that no other text has."""
+        return " ".join([prose(seed), *(f"gruz{chr(0x4E00 + 3 * seed + n)}" for n in range(3))])
+
+    corpus = documents(spark, [inflected(n) if n % 8 == 0 else prose(n) for n in range(400)])
+    model = fit_toxicity_model(corpus, corpus.where("doc_id % 8 = 0 AND doc_id < 80"), 1 / 8)
+    texts = [inflected(n) if n % 2 else prose(n) for n in range(1000, 1040)]
+    rows = score_toxicity(documents(spark, texts), model).collect()
+    assert all((row.score >= 0.5) == row.doc_id % 2 for row in rows)
+
+
 def test_unseen_junk_is_found_and_clean_text_left_alone(spark, quality_model):
     assert quality_model.classifier.prior == pytest.approx(3 / 4, abs=0.02)
     texts = [prose(n) if n % 2 else junk(n) for n in range(1000, 1100)]
