@@ -66,6 +66,11 @@ def overlay(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(changes, key, "left_anti").select(*rows.columns).unionByName(changes)
 
 
+def sorted_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows in order of ``keys``, by one shuffle, as equal rows share a range."""
+    return rows.repartitionByRange(*keys).distinct().sortWithinPartitions(*keys)
+
+
 def count_each(frames: Mapping[str, DataFrame], label: str, count: str = "row_count") -> DataFrame:
     """One row per frame, with its name and its number of rows, from a single aggregation."""
     spark = next(iter(frames.values())).sparkSession

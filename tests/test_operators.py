@@ -14,11 +14,11 @@ from depotline.operators.components import connected_components
 from depotline.operators.contention import fits_in_turn, joint_fit, with_groups
 from depotline.operators.first_fit import ESTIMATING_PASSES, first_fit, fold_input
 from depotline.operators.graphs import ancestors, heights
-from depotline.operators.grouping import per_key
+from depotline.operators.grouping import per_key, sorted_distinct
 from depotline.operators.running import numbered, preceding_max, running_sums
 from depotline.operators.slices import SLICE, in_slices, slice_count
 from depotline.sources.scratch import materialize
-from tests.support import pick, session_settings, smallest_reachable
+from tests.support import pick, plan_of, session_settings, smallest_reachable
 
 
 @pytest.fixture(params=["small", "sliced"])
@@ -203,3 +203,12 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark):
     quotients = spark.createDataFrame([*rows, (99, Decimal(1), Decimal(0))], schema)
     result = quotients.withColumn("ratio", ratio("a", "b", 4))
     assert pick(result, "turn", "ratio") == [*expected, (99, None)]
+
+
+def test_rows_are_deduplicated_and_sorted_by_one_shuffle(spark):
+    rows = [(n * 7 % 50, n % 3 or None) for n in range(400)]
+    result = sorted_distinct(spark.createDataFrame(rows, "id long, value long"), ["id"])
+    assert plan_of(result).count(") Exchange") == 1
+    found = result.collect()
+    assert Counter(map(tuple, found)) == Counter(set(rows))
+    assert [row.id for row in found] == sorted(row.id for row in found)
