@@ -55,8 +55,7 @@ def near_duplicates(
     worded = sketches.where(F.col("n_shingles") > 0)
     firsts = {name: F.first(name) for name in ("n_shingles", "buckets")}
     representatives = materialize(per_key(worded, ["digest"], doc_id=F.min("doc_id"), **firsts))
-    originals = representatives.select("digest", F.col("doc_id").alias("root"))
-    copy_links = worded.join(originals, "digest")
+    copy_links = _copy_links(worded)
 
     entries = representatives.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     circles = _circles(entries, is_open=F.count("*") > 1)
@@ -84,6 +83,15 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return rows.select(row.alias("row"), place.alias("place")).where("place = 1").select("row.*")
 
 
+def _copy_links(sketches: DataFrame) -> DataFrame:
+    """Link each ``doc_id`` to the smallest with its set; many copies are salted over all tasks."""
+    salts = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
+    salted = sketches.select("doc_id", "digest", salt)
+    root = F.min(F.min("doc_id")).over(Window.partitionBy("digest")).alias("root")
+    return salted.join(salted.groupBy("digest", "salt").agg(root), ["digest", "salt"])
+
+
 def _circles(entries: DataFrame, is_open: Column) -> DataFrame:
     """``leader`` and member ``doc_id``, such that each bucket that ``is_open`` is in one circle."""
     mates = F.when(is_open, F.count("*") - 1)
