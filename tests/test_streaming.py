@@ -173,7 +173,8 @@ def test_batches_leave_no_intermediate_results_behind(spark, tmp_path, target):
     files = [[{"movement_id": number, "qty_in": 1}, {"qty_in": 1}] for number in range(1, 7)]
     feed = arrive(tmp_path / "feed", "stock_movements", *files)
     shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(shared.glob("**/depotline-*/*"))
+    own_results = f"**/depotline-{spark.sparkContext.applicationId}/*"
+    before = set(shared.glob(own_results))
     result = stream_stock_balances(spark, str(tmp_path), target, feed=feed)
     assert as_dicts(result)[0]["on_hand_qty"] == len(files)
-    assert set(shared.glob("**/depotline-*/*")) == before
+    assert set(shared.glob(own_results)) == before
