@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +17,7 @@ BatchFunction = Callable[..., Sequence]
 
 
 def with_batch_columns(
-    rows: DataFrame, column: str, function: BatchFunction, schema: str
+    rows: DataFrame, column: Column | str, function: BatchFunction, schema: str
 ) -> DataFrame:
     """Add the columns that ``function`` computes from ``column``, replacing any of those names.
 
@@ -59,6 +59,20 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of these lengths, each element's run and its number within it, from 0."""
+    bounds = bounds_of(counts)
+    owners = owners_of(bounds)
+    return owners, np.arange(len(owners)) - bounds[owners]
+
+
+def slabs(bounds: np.ndarray, size: int) -> list[slice]:
+    """At least one slice of whole runs; all but its last run hold fewer than ``size`` elements."""
+    firsts = np.flatnonzero(np.diff(bounds[:-1] // size)) + 1
+    cuts = [0, *firsts.tolist(), len(bounds) - 1]
+    return list(map(slice, cuts, cuts[1:]))
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
