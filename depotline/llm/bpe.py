@@ -7,6 +7,7 @@ every token in its text. A task encodes each distinct word only once.
 
 import base64
 import os
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from itertools import repeat
 from pathlib import Path
@@ -39,9 +40,9 @@ _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer in its JSON form, and the bytes of each of its ids."""
+    """A tokenizer as its library stores it, and the bytes of each of its ids."""
 
-    definition: str
+    definition: str | bytes
     token_bytes: pa.Array
 
     def bytes_of(self, id_lists: pa.Array) -> pa.Array:
@@ -83,7 +84,7 @@ def encode(
     ``match_special_tokens`` is set. Null and empty texts get empty lists. Every row stays, repeated
     or not, with its other columns; those named like the new ones are replaced.
     """
-    encoder = _Encoder(vocabulary, match_special_tokens)
+    encoder = ByteEncoder(vocabulary, match_special_tokens)
     schema = "ids array<int>, starts array<int>, ends array<int>"
     return with_batch_columns(documents, text, encoder.ids_and_offsets, schema)
 
@@ -98,7 +99,7 @@ def encode_packed(
 
     That is how training jobs read ids, and Spark can cut and hash it without touching each one.
     """
-    encoder = _Encoder(vocabulary, match_special_tokens)
+    encoder = ByteEncoder(vocabulary, match_special_tokens)
     return with_batch_columns(
         documents, text, lambda texts: [_packed(encoder.ids(texts))], "packed_ids binary"
     )
@@ -123,7 +124,7 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text")
 
     Adds ``packed_ids``, ``starts``, ``ends`` and ``decoded_bytes``, as the single steps do.
     """
-    encoder = _Encoder(vocabulary, match_special_tokens=False)
+    encoder = ByteEncoder(vocabulary, match_special_tokens=False)
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:
         ids, starts, ends = encoder.ids_and_offsets(texts)
@@ -172,26 +173,55 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-class _Encoder:
-    """One task's tokenizer, and the ids of the words that it has met."""
+class WordEncoder(ABC):
+    """Encodes texts word by word, and remembers the ids of the words that its task has met."""
 
-    def __init__(self, vocabulary: Vocabulary, match_special_tokens: bool):
-        self._definition = vocabulary.definition
-        self._match_special_tokens = match_special_tokens
-        self._token_sizes = pc.binary_length(vocabulary.token_bytes).to_numpy()
-        self._tokenizer: Tokenizer | None = None
+    def __init__(self):
         self._places: dict[bytes, int] = {}
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
+    @abstractmethod
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Mark offsets, the end included, at which cutting the bytes changes none of their ids."""
+
+    @abstractmethod
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+
     def ids(self, texts: pa.Array) -> pa.ListArray:
         data, text_bounds = utf8_bytes(texts)
-        is_cut = _safe_cuts(data)
+        is_cut = self.cuts(data)
         is_cut[text_bounds] = True
         word_bounds = np.flatnonzero(is_cut)
         words = texts_from(data, word_bounds).dictionary_encode()
         ids, id_bounds = flattened(self._ids_of_words(words.dictionary).take(words.indices))
         return as_lists(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        keys = words.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
+        is_new = places < 0
+        places[is_new] = len(self._word_ids) + np.arange(is_new.sum())
+        word_ids = pa.concat_arrays([self._word_ids, self.encode_words(words.filter(is_new))])
+        if len(word_ids.values) <= REMEMBERED_IDS:
+            self._places.update(zip(keys[is_new], places[is_new].tolist()))
+            self._word_ids = word_ids
+        return word_ids.take(places)
+
+
+class ByteEncoder(WordEncoder):
+    """One task's byte-level tokenizer."""
+
+    def __init__(self, vocabulary: Vocabulary, match_special_tokens: bool):
+        super().__init__()
+        self._definition = vocabulary.definition
+        self._match_special_tokens = match_special_tokens
+        self._token_sizes = pc.binary_length(vocabulary.token_bytes).to_numpy()
+        self._tokenizer: Tokenizer | None = None
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        return _safe_cuts(data)
+
     def ids_and_offsets(self, texts: pa.Array) -> list[pa.ListArray]:
         lists = self.ids(texts)
         ids, id_bounds = flattened(lists)
@@ -204,18 +234,7 @@ class _Encoder:
         ends = begun[token_bounds[1:]] - before_text
         return [lists, as_lists(starts, id_bounds), as_lists(ends, id_bounds)]
 
-    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        keys = words.view(pa.large_binary()).to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int64, len(keys))
-        is_new = places < 0
-        places[is_new] = len(self._word_ids) + np.arange(is_new.sum())
-        word_ids = pa.concat_arrays([self._word_ids, self._merge(words.filter(is_new))])
-        if len(word_ids.values) <= REMEMBERED_IDS:
-            self._places.update(zip(keys[is_new], places[is_new].tolist()))
-            self._word_ids = word_ids
-        return word_ids.take(places)
-
-    def _merge(self, words: pa.Array) -> pa.ListArray:
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words as one string; the tokens' sizes tell where each word's ids end."""
         if self._tokenizer is None:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import bpe, neighbours, stages
+from depotline.llm import alignment, bpe, neighbours, stages
 from depotline.llm.corpus import held_out, read_table
 from depotline.llm.fingerprints import edit_sensitivity
 from depotline.llm.html_text import extract_main_text, fit_extraction_model
@@ -19,7 +19,9 @@ from depotline.llm.licenses import LicenseIndex, scan_licenses
 from depotline.llm.min_max_hash import Similarity
 from depotline.llm.near_duplicates import near_duplicates
 from depotline.llm.quality import score_quality
+from depotline.llm.repeats import remove_repeats
 from depotline.llm.toxicity import fit_toxicity_model, score_toxicity
+from depotline.sources.scratch import materialize
 
 LOG = logging.getLogger(__name__)
 
@@ -109,6 +111,39 @@ def declared_licenses(spark: SparkSession, source: str) -> DataFrame:
     return scan_licenses(read_table(spark, source, "documents"), LicenseIndex())
 
 
+def token_alignments(
+    spark: SparkSession,
+    source: str,
+    tokenizer_a: str = "byte_bpe_50k.json",
+    tokenizer_b: str = "piece_bpe_32k.model",
+    tokenizer_folder: str | None = None,
+) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are."""
+    tokenizers = alignment.TokenizerPair(
+        bpe.load_vocabulary(tokenizer_a, tokenizer_folder),
+        alignment.load_piece_vocabulary(tokenizer_b, tokenizer_folder),
+    )
+    aligned = alignment.align_tokens(read_table(spark, source, "documents"), tokenizers)
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(aligned.select(*sizes, "links", digest.alias("groups_sha256")))
+    counts = alignment.count_links(aligned, tokenizers)
+    weighed = alignment.weigh_links(aligned, counts, tokenizers)
+    return weighed.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_passages(spark: SparkSession, source: str, min_length: int = 400) -> DataFrame:
+    """How much of every document goes with the strings that occur twice in the corpus."""
+    size = F.zeroifnull(F.octet_length("text")).cast("long")
+    return remove_repeats(read_table(spark, source, "documents"), min_length).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
