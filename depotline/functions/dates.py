@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from depotline.functions.sql_text import quoted
 from depotline.sources.schemas import TIMESTAMP
 
 # The business day that reports count back from unless they are given another.
@@ -48,12 +49,23 @@ def nth_name(names: Sequence[str], number: Column | str) -> Column:
     return F.element_at(F.lit(list(names)), position)
 
 
+def session_language(spark: SparkSession) -> str:
+    return spark.conf.get(LANGUAGE_SETTING, "en")
+
+
+def month_names(language: str) -> Sequence[str]:
+    if language not in MONTH_NAMES:
+        raise ValueError(f"the language must be one of {list(MONTH_NAMES)}, not {language!r}")
+    return MONTH_NAMES[language]
+
+
 def month_name(spark: SparkSession, month: Column | str = "month") -> Column:
     """The name of a month in the session's language, which is English unless it is set."""
-    language = spark.conf.get(LANGUAGE_SETTING, "en")
-    if language not in MONTH_NAMES:
-        raise ValueError(f"{LANGUAGE_SETTING} must be one of {list(MONTH_NAMES)}, not {language!r}")
-    return nth_name(MONTH_NAMES[language], month).alias("month_name")
+    return nth_name(month_names(session_language(spark)), month).alias("month_name")
+
+
+def month_name_sql(language: str, month: str = "month") -> str:
+    return f"elt({month}, {', '.join(map(quoted, month_names(language)))})"
 
 
 def year_month(column: str) -> list[Column]:

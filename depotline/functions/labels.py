@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from depotline.functions.sql_text import quoted
+
 # Display labels of document statuses, in life-cycle order, and of movement types.
 SALES_STATUS = {
     "DRAFT": "Taslak",
@@ -54,21 +56,27 @@ PRODUCTION_REGISTER_STATUS = PRODUCTION_STATUS | {
 OUT_OF_STOCK, CRITICAL, LOW, NORMAL = "Stok Yok", "Kritik", "Düşük", "Normal"
 
 
+def label_sql(column: str, labels: Mapping[str, str]) -> str:
+    """SQL for the label of a code; a code without one stays as it is."""
+    cases = " ".join(f"WHEN {quoted(code)} THEN {quoted(text)}" for code, text in labels.items())
+    return f"CASE {column} {cases} ELSE {column} END"
+
+
 def label(column: str, labels: Mapping[str, str]) -> Column:
-    """The label of a code; a code without one stays as it is."""
-    table = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
-    return F.coalesce(F.try_element_at(table, F.col(column)), column)
+    return F.expr(label_sql(column, labels))
 
 
-def stock_band(low_label: str = LOW) -> Column:
+def stock_band_sql(low_label: str = LOW) -> str:
     """Grade ``on_hand_qty`` against ``min_stock_level``; a comparison with null never applies."""
-    on_hand, minimum = F.col("on_hand_qty"), F.col("min_stock_level")
-    return (
-        F.when(on_hand <= 0, OUT_OF_STOCK)
-        .when(on_hand <= minimum, CRITICAL)
-        .when(on_hand * 2 <= minimum * 3, low_label)
-        .otherwise(NORMAL)
-    )
+    return f"""
+        CASE WHEN on_hand_qty <= 0 THEN '{OUT_OF_STOCK}'
+             WHEN on_hand_qty <= min_stock_level THEN '{CRITICAL}'
+             WHEN on_hand_qty * 2 <= min_stock_level * 3 THEN '{low_label}'
+             ELSE '{NORMAL}' END"""
+
+
+def stock_band(low_label: str = LOW) -> Column:
+    return F.expr(stock_band_sql(low_label))
 
 
 def segment_sql(at_risk_label: str = "Kayıp Risk") -> str:

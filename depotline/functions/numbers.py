@@ -58,22 +58,32 @@ def ratio(numerator: str, denominator: str, places: int) -> Column:
     return F.expr(ratio_sql(numerator, denominator, places))
 
 
+def percent_sql(part: str, whole: str, places: int = 1) -> str:
+    return ratio_sql(f"100 * ({part})", whole, places)
+
+
 def percent(part: str, whole: str, places: int = 1) -> Column:
-    return ratio(f"100 * ({part})", whole, places)
+    return F.expr(percent_sql(part, whole, places))
 
 
-def exact_mean(value: str, places: int) -> Column:
+def exact_mean_sql(value: str, places: int) -> str:
     """Aggregate: the mean of the non-null values, rounded once; null if there are none."""
-    return ratio(f"sum({value})", f"count({value})", places)
+    return ratio_sql(f"sum({value})", f"count({value})", places)
 
 
-def progress_pct(done: str, planned: str) -> Column:
+def exact_mean(value: str, places: int) -> Column:
+    return F.expr(exact_mean_sql(value, places))
+
+
+def progress_pct_sql(done: str, planned: str) -> str:
     """How much of a plan is done, in percent; 0 where nothing is planned.
 
     Most plans are untouched or complete, and those are spared the slow decimal division.
     """
-    return (
-        F.when((or_zero(planned) <= 0) | (F.col(done) == 0), 0)
-        .when(F.col(done) == F.col(planned), 100)
-        .otherwise(percent(done, planned))
-    )
+    return f"""
+        CASE WHEN nvl({planned}, 0) <= 0 OR {done} = 0 THEN 0 WHEN {done} = {planned} THEN 100
+             ELSE {percent_sql(done, planned)} END"""
+
+
+def progress_pct(done: str, planned: str) -> Column:
+    return F.expr(progress_pct_sql(done, planned))

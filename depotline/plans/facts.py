@@ -42,10 +42,6 @@ def trade_orders(tables: Tables) -> DataFrame:
     return tables["order_headers"].where(F.col("order_type").isin("SO", "PO"))
 
 
-def shipments(tables: Tables) -> DataFrame:
-    return tables["deliveries"].where(F.col("delivery_type") == "SH")
-
-
 def receipts(tables: Tables) -> DataFrame:
     return tables["deliveries"].where(F.col("delivery_type") == "GR")
 

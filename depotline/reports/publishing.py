@@ -1,49 +1,61 @@
 """Publishing the reporting views and snapshots, so that later sessions can query them by name.
 
-A published location needs no server. It holds::
+A published location needs no server, and its readers do not need this library. It holds::
 
-    editions/<n>.json              which views there are, over which tables, in which language
-    <snapshot>/edition=<n>/        a snapshot's Parquet files, for any reader
+    catalog.sql      one Spark SQL script that defines all seventeen objects
+    <snapshot>/      the current Parquet files of each snapshot, and nothing else
+    editions/        drafts, and what earlier publications left
 
-An edition's definitions are written last, and readers take the newest. So a job that stops halfway
-leaves the edition before it whole.
+Any Spark session opens it by running the script::
+
+    spark.sql(spark.read.text(f"{location}/catalog.sql", wholetext=True).first().value)
+    spark.sql("SELECT * FROM kpi_summary").show()
+
+The objects become the views and tables of a database, which is made the session's current one. The
+operational tables that the views read are defined in a second database.
 """
 
-import json
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.functions.dates import LANGUAGE_SETTING, timestamp, utc_now
+from depotline.functions.sql_text import quoted
 from depotline.marts import company, production, purchasing, sales, stock
-from depotline.session import map_concurrently
+from depotline.plans.statements import self_contained
+from depotline.session import map_concurrently, sibling_session
 from depotline.snapshots.refresh import SNAPSHOTS
+from depotline.sources.editions import Edition
 from depotline.sources.folders import Folder
+from depotline.sources.schemas import ddl_of
 from depotline.sources.scratch import new_scratch_path
-from depotline.sources.tables import Tables, commit_name
-
-VIEWS = {
-    view.__name__: view
-    for view in (
-        sales.sales_line_detail,
-        purchasing.purchase_line_detail,
-        production.production_order_detail,
-        sales.shipment_line_detail,
-        stock.stock_status,
-        stock.stock_movement_detail,
-        company.kpi_summary,
-        purchasing.supplier_performance,
-        sales.customer_analysis,
-        company.branch_summary,
-        sales.product_sales_analysis,
-        company.monthly_cash_flow,
-        stock.critical_stock,
-    )
-}
+from depotline.sources.sql_access import attach_tables_sql, external_table_sql, script
+from depotline.sources.tables import Tables
+
+CATALOG_SCRIPT = "catalog.sql"
 TABLES = {f"snapshot_{name}": summary for name, summary in SNAPSHOTS.items()}
 
 
+def view_statements(language: str = "en") -> dict[str, str]:
+    """The Spark SQL of each published view; it is the text that the library itself runs."""
+    return {
+        "sales_line_detail": sales.sales_line_detail_sql(language),
+        "purchase_line_detail": purchasing.PURCHASE_LINE_DETAIL,
+        "production_order_detail": production.PRODUCTION_ORDER_DETAIL,
+        "shipment_line_detail": sales.SHIPMENT_LINE_DETAIL,
+        "stock_status": stock.STOCK_STATUS,
+        "stock_movement_detail": stock.STOCK_MOVEMENT_DETAIL,
+        "kpi_summary": company.KPI_SUMMARY,
+        "supplier_performance": purchasing.SUPPLIER_PERFORMANCE,
+        "customer_analysis": sales.customer_analysis_sql(),
+        "branch_summary": company.BRANCH_SUMMARY,
+        "product_sales_analysis": sales.PRODUCT_SALES_ANALYSIS,
+        "monthly_cash_flow": company.monthly_cash_flow_sql(language),
+        "critical_stock": stock.critical_stock_sql(),
+    }
+
+
 def publish_reporting_catalog(
     spark: SparkSession, source: str, target: str | None = None, *, language: str = "en"
 ) -> DataFrame:
@@ -53,27 +65,8 @@ def publish_reporting_catalog(
     until the next publication. ``language`` is that of the month names, ``en`` or ``tr``. Returns
     each object's kind and row count, as a new session finds them with :func:`open_catalog`.
     """
-    location = Folder(spark, target or new_scratch_path(spark, "catalog")).path
-    writer = _new_session(spark)
-    writer.conf.set(LANGUAGE_SETTING, language)
-    tables, edition = Tables(writer, source), _unused_edition(spark, location)
-    loaded_at = timestamp(utc_now())
-
-    def write(name: str) -> None:
-        snapshot = TABLES[name](tables).withColumn("loaded_at", loaded_at)
-        snapshot.write.parquet(f"{location}/{name}/edition={edition}")
-
-    map_concurrently(writer, write, list(TABLES))
-    definitions = {
-        "source": tables.location,
-        "language": language,
-        "views": list(VIEWS),
-        "tables": {name: f"{name}/edition={edition}" for name in TABLES},
-    }
-    editions = Folder(spark, f"{location}/editions")
-    editions.publish_text(commit_name(edition), json.dumps(definitions, indent=1))
-
-    reader = _new_session(spark)
+    location = publish(spark, source, target, language)
+    reader = sibling_session(spark)
     kinds = open_catalog(reader, location)
     counts = map_concurrently(reader, lambda name: reader.table(name).count(), list(kinds))
     listing = F.arrays_zip(F.lit(list(kinds)), F.lit(list(kinds.values())), F.lit(counts))
@@ -81,47 +74,67 @@ def publish_reporting_catalog(
     return listed.withColumn("row_count", F.col("row_count").cast("bigint"))
 
 
+def publish(spark: SparkSession, source: str, target: str | None, language: str = "en") -> str:
+    """Write the snapshots and the script, swap them in once all are whole, and return the place."""
+    location = Folder(spark, target or new_scratch_path(spark, "catalog")).path
+    writer = sibling_session(spark)
+    writer.conf.set(LANGUAGE_SETTING, language)
+    tables, loaded_at = Tables(writer, source), timestamp(utc_now())
+    snapshots = {name: of(tables).withColumn("loaded_at", loaded_at) for name, of in TABLES.items()}
+    definitions = _catalog_script(tables, location, snapshots, language)
+
+    edition = Edition(writer, location)
+    map_concurrently(writer, lambda name: edition.draft_table(name, snapshots[name]), list(TABLES))
+    edition.draft_text(CATALOG_SCRIPT, definitions)
+    edition.release()
+    return location
+
+
 def open_catalog(spark: SparkSession, location: str) -> dict[str, str]:
-    """Make what was last published at ``location`` queryable by name in SQL.
+    """Run the script at ``location``, dropping any temporary views that would hide its objects.
 
-    The snapshots become the tables of a database, which is made the session's current one, and the
-    session takes on the publication's language. Returns what the catalog then lists, each name with
-    its kind, ``VIEW`` or ``TABLE``.
+    Returns what the catalog then lists in that database, each name with ``VIEW`` or ``TABLE``.
     """
-    location = Folder(spark, location).path
-    editions = Folder(spark, f"{location}/editions")
-    published = [name for name in editions.names() if name.endswith(".json")]
-    if not published:
-        raise FileNotFoundError(f"nothing is published at {location}")
-    definitions = json.loads(editions.read_text(published[-1]))
-
-    database = f"reporting_{zlib.crc32(location.encode()):08x}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{place}}", place=location)
-    spark.catalog.setCurrentDatabase(database)
-    for name, folder in definitions["tables"].items():
-        place = f"{location}/{folder}"
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION {{place}}", place=place)
-        else:
-            spark.catalog.createTable(f"{database}.{name}", place, "parquet")
-    spark.conf.set(LANGUAGE_SETTING, definitions["language"])
-    for name in definitions["views"]:
-        VIEWS[name](spark, definitions["source"])
-    listed = spark.catalog.listTables()
-    return {entry.name: "VIEW" if entry.isTemporary else "TABLE" for entry in listed}
-
-
-def _unused_edition(spark: SparkSession, location: str) -> int:
-    """The next number, beyond those of editions that were begun and never published."""
-    begun = [name for table in TABLES for name in Folder(spark, f"{location}/{table}").names()]
-    numbers = [int(name.removeprefix("edition=")) for name in begun if name.startswith("edition=")]
-    return max(numbers, default=0) + 1
-
-
-def _new_session(spark: SparkSession) -> SparkSession:
-    """A session without views of its own, and with the SQL settings of this one."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
+    run_script(spark, location, CATALOG_SCRIPT)
+    listed = [row.tableName for row in spark.sql("SHOW TABLES").collect() if not row.isTemporary]
+    for name in listed:
+        spark.catalog.dropTempView(name)
+    views = {row.viewName for row in spark.sql("SHOW VIEWS").collect()}
+    return {name: "VIEW" if name in views else "TABLE" for name in listed}
+
+
+def run_script(spark: SparkSession, location: str, name: str) -> None:
+    folder = Folder(spark, location)
+    if not folder.holds(name):
+        raise FileNotFoundError(f"nothing is published at {folder.path}/{name}")
+    spark.sql(folder.read_text(name))
+
+
+def database_name(spark: SparkSession, location: str) -> str:
+    """Each location has a database of its own, so that one session can open several."""
+    return f"reporting_{zlib.crc32(Folder(spark, location).path.encode()):08x}"
+
+
+def _catalog_script(
+    tables: Tables, location: str, snapshots: dict[str, DataFrame], language: str
+) -> str:
+    reports = database_name(tables.spark, location)
+    operations, read = f"{reports}_tables", set()
+
+    def locate(table: str) -> str:
+        read.add(table)
+        return f"{operations}.{table}"
+
+    views = [
+        f"CREATE OR REPLACE VIEW {reports}.{name} AS\n{self_contained(statement, locate)}"
+        for name, statement in view_statements(language).items()
+    ]
+    statements = [
+        f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(location)}"
+        for database in (reports, operations)
+    ]
+    statements.append(attach_tables_sql(tables, sorted(read), operations))
+    for name, rows in snapshots.items():
+        place = quoted(f"{location}/{name}")
+        statements += external_table_sql(f"{reports}.{name}", ddl_of(rows), place)
+    return script("The reporting views and snapshots.", [*statements, *views, f"USE {reports}"])

@@ -50,6 +50,15 @@ def local_session(app_name: str, cores: str = "*") -> SparkSession:
     return build_session(app_name, settings)
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session without views or variables of its own, and with the SQL settings of this one."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def apply_runtime_settings(spark: SparkSession) -> None:
     """Turn on the settings the jobs count on, except those that the user has chosen already."""
     for name, value in RUNTIME_SETTINGS.items():

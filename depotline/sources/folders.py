@@ -31,6 +31,13 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, into: "Folder") -> None:
+        """Move a file or subfolder into another folder, in which that name must be free."""
+        self._files.mkdirs(into._path)
+        here, there = (self._new_path(folder._path, name) for folder in (self, into))
+        if into.holds(name) or not self._files.rename(here, there):
+            raise OSError(f"{self.path}/{name} could not be moved to {into.path}")
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear complete or not at all; an existing file is never replaced."""
         draft = self._new_path(self._path, f".draft-{uuid.uuid4().hex}")

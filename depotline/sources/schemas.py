@@ -270,6 +270,11 @@ SCHEMAS["linked_requests"] = replace(
 INBOX_TABLES = ("posting_requests", "linked_requests", "master_feed")
 
 
+def ddl_of(rows: DataFrame) -> str:
+    """The names and types of the columns, as a table declares them."""
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def as_table(rows: DataFrame, table: str, *keep: Column, **values: Column | str) -> DataFrame:
     """Shape ``rows`` like ``table``, followed by the columns to ``keep``.
 

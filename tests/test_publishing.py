@@ -1,54 +1,127 @@
 """What is published can be listed and queried by a session that knows only the location."""
 
+import json
+import subprocess
+import sys
+
+import pyarrow.parquet as pq
 import pytest
 
 from depotline.catalog import QUERIES
 from depotline.plans.plain_sql import plain_sql
-from depotline.reports.publishing import TABLES, VIEWS, open_catalog, publish_reporting_catalog
+from depotline.reports.publishing import (
+    TABLES,
+    open_catalog,
+    publish,
+    publish_reporting_catalog,
+    view_statements,
+)
 from depotline.sources.folders import Folder
-from depotline.sources.store import Replace, Store
-from tests.support import assert_declared_types, assert_matches_sql, pick, run_sql
+from depotline.sources.store import Append, Replace, Store, Upsert
+from tests.support import (
+    assert_declared_types,
+    assert_matches_sql,
+    assert_same_rows,
+    pick,
+    read_tables,
+    run_sql,
+    write_rows,
+    write_tables,
+)
+
+KINDS = dict.fromkeys(view_statements(), "VIEW") | dict.fromkeys(TABLES, "TABLE")
+
+# A reader that has nothing but Spark: it copies every listed object into a folder.
+PLAIN_READER = """
+import json, sys
+from concurrent.futures import ThreadPoolExecutor
+from importlib.util import find_spec
+from pyspark.sql import SparkSession
+
+location, copies = sys.argv[1:]
+assert find_spec("depotline") is None
+settings = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2"}
+spark = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+spark.sql(spark.read.text(f"{location}/catalog.sql", wholetext=True).first().value)
+kinds = {entry.name: entry.tableType for entry in spark.catalog.listTables()}
+with ThreadPoolExecutor(4) as pool:
+    list(pool.map(lambda name: spark.table(name).write.parquet(f"{copies}/{name}"), kinds))
+print(json.dumps(kinds))
+"""
+
+
+def expected_rows(source: str, name: str) -> list[dict]:
+    return run_sql(source, plain_sql(QUERIES[name])).to_pylist()
+
+
+def opened(spark, location: str):
+    reader = spark.newSession()
+    assert open_catalog(reader, location) == KINDS
+    return reader
+
+
+def stop(*_arguments):
+    raise ConnectionError("stopped for the test")
 
 
 def test_a_new_session_finds_every_object_with_the_rows_of_its_query(spark, rough, target):
     listed = publish_reporting_catalog(spark, rough, target)
     assert_declared_types(publish_reporting_catalog, listed)
-    kinds = dict.fromkeys(VIEWS, "VIEW") | dict.fromkeys(TABLES, "TABLE")
-    statements = {name: plain_sql(QUERIES[name]) for name in kinds}
-    assert pick(listed, *listed.columns) == [
-        (name, kinds[name], len(run_sql(rough, statements[name]))) for name in sorted(kinds)
+    assert len(KINDS) == 17 and pick(listed, *listed.columns) == [
+        (name, KINDS[name], len(expected_rows(rough, name))) for name in sorted(KINDS)
     ]
 
-    reader = spark.newSession()
-    assert open_catalog(reader, target) == kinds and len(kinds) == 17
-    for name in ("stock_status", "snapshot_monthly_sales"):
+    reader = opened(spark, target)
+    for name in KINDS:
         rows = reader.sql(f"SELECT * FROM {name}")
         assert ("loaded_at" in rows.columns) == (name in TABLES)
-        assert_matches_sql(rows.drop("loaded_at"), rough, statements[name])
-    assert spark.read.parquet(f"{target}/snapshot_monthly_sales").count() == rows.count()
+        assert_declared_types(QUERIES[name], rows.drop("loaded_at"))
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_process_without_the_library_reads_a_store_as_it_then_is(spark, rough, tmp_path):
+    store = Store(spark, rough, str(tmp_path / "it's live, really"))
+    store.commit()
+    location = publish(spark, store.location, str(tmp_path / "the branch's reports"))
+
+    # After the publication the ledger comes to lie in two folders, and the lines in id ranges.
+    tables = read_tables(rough)
+    more = [row | {"movement_id": row["movement_id"] + 10**6} for row in tables["stock_movements"]]
+    lines = [row | {"fulfilled_quantity": 1} for row in tables["order_lines"]]
+    arrived = Store(spark, write_tables(tmp_path / "new", stock_movements=more, order_lines=lines))
+    store.commit(
+        Append("stock_movements", arrived["stock_movements"]),
+        Upsert("order_lines", arrived["order_lines"]),
+    )
+    changes = {"stock_movements": tables["stock_movements"] + more, "order_lines": lines}
+    changed = write_tables(tmp_path / "changed", **tables | changes)
+
+    command = [sys.executable, "-I", "-c", PLAIN_READER, location, str(tmp_path / "copies")]
+    done = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr
+    listed = json.loads(done.stdout.splitlines()[-1])
+    assert listed == {name: kind.replace("TABLE", "EXTERNAL") for name, kind in KINDS.items()}
+    for name, kind in KINDS.items():
+        copied = pq.read_table(tmp_path / "copies" / name)
+        rows = copied.drop_columns(["loaded_at"] if kind == "TABLE" else []).to_pylist()
+        assert_same_rows(rows, expected_rows(changed if kind == "VIEW" else rough, name))
+
+
 def test_views_follow_the_tables_and_snapshots_wait_for_a_whole_publication(
     spark, monkeypatch, rough, tmp_path, target
 ):
     def month_names(name: str) -> set[str]:
-        reader = spark.newSession()
-        open_catalog(reader, target)
-        return {month for (month,) in pick(reader.table(name), "month_name")}
-
-    def stop(*_arguments):
-        raise ConnectionError("stopped for the test")
+        return {month for (month,) in pick(opened(spark, target).table(name), "month_name")}
 
     store = Store(spark, rough, str(tmp_path / "live"))
     store.commit()
-    publish_reporting_catalog(spark, store.location, target, language="tr")
+    publish(spark, store.location, target, language="tr")
     assert "Ocak" in month_names("monthly_cash_flow")
 
     store.commit(Replace("order_headers", store["order_headers"].limit(0)))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Folder, "publish_text", stop)
-        publish_reporting_catalog(spark, store.location, target)
+        publish(spark, store.location, target)
     assert month_names("monthly_cash_flow") == set()
     assert "Ocak" in month_names("snapshot_monthly_sales")
 
@@ -56,6 +129,47 @@ def test_views_follow_the_tables_and_snapshots_wait_for_a_whole_publication(
     assert month_names("snapshot_monthly_sales") == set()
 
 
+def test_each_place_holds_its_rows_once_whatever_was_run_or_stopped(
+    spark, monkeypatch, rough, target
+):
+    def assert_rows_once() -> None:
+        for name in TABLES:
+            rows = spark.read.parquet(f"{target}/{name}").drop("loaded_at")
+            assert_matches_sql(rows, rough, plain_sql(QUERIES[name]))
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        stop()
+
+    move = Folder.move
+    publish(spark, rough, target)
+    publish(spark, rough, target)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "publish_text", stop)
+        publish(spark, rough, target)
+    assert_rows_once()
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move", move_and_stop)
+        publish(spark, rough, target)
+    publish(spark, rough, target)
+    assert_rows_once()
+
+
+def test_a_view_follows_plain_files_whatever_the_session_has_named(spark, tmp_path, target):
+    source = write_tables(tmp_path / "source", order_headers=[{"order_type": "SO"}])
+    publish(spark, source, target)
+    reader = opened(spark, target)
+    assert reader.table("kpi_summary").first().sales_orders == 1
+
+    orders = [{"order_type": "SO"}] * 3
+    write_rows(tmp_path / "source" / "order_headers.parquet", "order_headers", orders)
+    for name in ("order_headers", "kpi_summary"):
+        reader.range(1).createOrReplaceTempView(name)
+    assert open_catalog(reader, target) == KINDS
+    assert reader.table("kpi_summary").first().sales_orders == 3
+
+
 def test_a_location_without_a_publication_is_an_error(spark, target):
     with pytest.raises(FileNotFoundError, match="nothing is published"):
         open_catalog(spark, target)
