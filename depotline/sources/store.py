@@ -7,24 +7,33 @@ leaves the previous state whole and can simply be run again.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.operators.grouping import overlay
+from depotline.operators.grouping import overlay, sorted_distinct
 from depotline.session import map_concurrently
 from depotline.sources.files import write_files
 from depotline.sources.folders import Folder
-from depotline.sources.schemas import INBOX_TABLES, SCHEMAS
+from depotline.sources.schemas import INBOX_TABLES, SCHEMAS, ddl_of
 from depotline.sources.scratch import materialize_measured, new_scratch_path
 from depotline.sources.sizes import input_bytes
-from depotline.sources.tables import SOURCE_LABEL, TableFiles, Tables, commit_name
-
-# A table that is updated by key is partitioned into ranges of so many ids. Ranges that lie a whole
-# turn apart share a partition, so scattered ids cannot make more partitions than that.
+from depotline.sources.tables import (
+    BUCKET_KEY,
+    SOURCE_LABEL,
+    TableFiles,
+    Tables,
+    catalog_name,
+    commit_name,
+)
+
+# A table that is updated by key is partitioned into id ranges of about so many bytes, or of so many
+# ids while it is too small to tell. Ranges that lie a whole turn apart share a partition, so
+# scattered ids cannot make more partitions than that.
+BYTES_PER_RANGE = 32 * 1024 * 1024
 IDS_PER_RANGE = 1_000_000
 RANGES_PER_TURN = 4096
 RANGE_LABEL = "ids-"
@@ -44,7 +53,39 @@ class Replace:
     def write(self, current: TableFiles | None, folder: str) -> TableFiles:
         write_files(self.rows, folder, self.format)
         label = folder.rpartition("/")[2]
-        return TableFiles(_ddl(self.rows), {label: folder}, self.format)
+        return TableFiles(ddl_of(self.rows), {label: folder}, self.format)
+
+
+@dataclass(frozen=True)
+class ReplaceInRanges:
+    """Make the distinct ``rows`` the content of a table, in the id ranges that updates rewrite."""
+
+    table: str
+    rows: DataFrame
+    range_bytes: int = BYTES_PER_RANGE
+
+    def write(self, current: TableFiles | None, folder: str) -> TableFiles:
+        key = SCHEMAS[self.table].key[::-1]
+        width = _range_width(self.rows, key[0], self.range_bytes)
+        rows = sorted_distinct(self.rows, key).withColumn("part", id_range(key[0], width))
+        written = _write_parts(rows.sortWithinPartitions("part", *key), folder) or {"empty": folder}
+        return TableFiles(ddl_of(self.rows), written, range_width=width)
+
+
+@dataclass(frozen=True)
+class ReplaceInBuckets:
+    """Make ``rows`` the whole content of a table, in one sorted file per bucket."""
+
+    table: str
+    rows: DataFrame
+    buckets: int
+
+    def write(self, current: TableFiles | None, folder: str) -> TableFiles:
+        writer = self.rows.repartition(self.buckets, BUCKET_KEY).write.format("parquet")
+        writer = writer.bucketBy(self.buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
+        writer.saveAsTable(catalog_name(folder), path=folder)
+        label = folder.rpartition("/")[2]
+        return TableFiles(ddl_of(self.rows), {label: folder}, buckets=self.buckets)
 
 
 @dataclass(frozen=True)
@@ -62,13 +103,14 @@ class Append:
             return Replace(self.table, self.rows).write(None, folder)
         _check_columns(self.table, self.rows, current)
         spark, rows, kept = self.rows.sparkSession, self.rows, dict(current.folders)
-        if len(kept) >= MAX_FOLDERS:
-            own = [label for label in kept if label != SOURCE_LABEL]
+        appended = [label for label in kept if not label.startswith(RANGE_LABEL)]
+        if len(appended) >= MAX_FOLDERS:
+            own = [label for label in appended if label != SOURCE_LABEL]
             own.sort(key=lambda label: input_bytes(current.scan(spark, [kept[label]])))
             small = current.scan(spark, [kept.pop(label) for label in own[: MAX_FOLDERS // 2]])
             rows = rows.union(small).hint("rebalance")
         added = Replace(self.table, rows).write(None, folder)
-        return replace(current, folders=kept | added.folders)
+        return replace(current, folders=kept | added.folders, buckets=0)
 
 
 @dataclass(frozen=True)
@@ -76,16 +118,20 @@ class Upsert:
     """Replace the rows that have the keys of ``rows``, and add the others.
 
     Only the id ranges that hold such keys are rewritten, along with any rows that are not in a
-    range yet. ``key`` defaults to the table's declared key; its last column is the id.
+    range yet. ``key`` defaults to the table's declared key; its last column is the id. Rows that
+    meet ``deleted`` take the place of the stored ones and then go themselves.
     """
 
     table: str
     rows: DataFrame
     key: Sequence[str] = ()
+    deleted: Column | None = None
 
     def write(self, current: TableFiles | None, folder: str) -> TableFiles:
         key, rows = list(self.key or SCHEMAS[self.table].key), self.rows
-        kept, part = {}, id_range(key[-1])
+        width = IDS_PER_RANGE if current is None else current.range_width
+        width = width or _range_width(current.read(rows.sparkSession), key[-1], BYTES_PER_RANGE)
+        kept, part = {}, id_range(key[-1], width)
         if current is not None:
             _check_columns(self.table, rows, current)
             changes, touched = materialize_measured(rows, ranges=F.collect_set(part))
@@ -95,23 +141,30 @@ class Upsert:
             kept = {label: current.folders[label] for label in ranges - set(touched["ranges"])}
             stale = [path for label, path in current.folders.items() if label not in kept]
             rows = overlay(current.scan(rows.sparkSession, stale), changes, key)
+        if self.deleted is not None:
+            rows = rows.where(~self.deleted)
         written = _write_parts(rows.withColumn("part", part).hint("rebalance", "part"), folder)
-        return TableFiles(_ddl(self.rows), kept | written)
+        return TableFiles(ddl_of(self.rows), kept | written, range_width=width)
 
 
 @dataclass(frozen=True)
 class ReplacePartitions:
-    """Write one folder per value of a string column, in place of that value's earlier folder."""
+    """Write one folder per value of a string column, in place of that value's earlier folder.
+
+    The values in ``emptied`` lose their folder even if no row has them any more.
+    """
 
     table: str
     rows: DataFrame
     column: str
     keep_others: bool = True
+    emptied: Collection[str] = ()
 
     def write(self, current: TableFiles | None, folder: str) -> TableFiles:
         written = _write_parts(self.rows.withColumn("part", F.col(self.column)), folder)
-        kept = current.folders if current and self.keep_others else {}
-        return TableFiles(_ddl(self.rows), kept | written)
+        earlier = current.folders if current and self.keep_others else {}
+        kept = {value: path for value, path in earlier.items() if value not in self.emptied}
+        return TableFiles(ddl_of(self.rows), kept | written)
 
 
 Change = Replace | Append | Upsert | ReplacePartitions
@@ -154,6 +207,10 @@ class Store(Tables):
         self.commits.publish_text(commit_name(version), text)
         self.version, self.files, self.marks = version, files, all_marks
 
+    def forget(self, *tables: str) -> None:
+        """Treat these tables as absent; readers keep seeing them until the next commit."""
+        self.files = {name: files for name, files in self.files.items() if name not in tables}
+
     def unused_folders(self) -> list[str]:
         """Data folders that the newest commit no longer needs, for a retention job to expire."""
         paths = {path for files in self.files.values() for path in files.folders.values()}
@@ -167,12 +224,21 @@ class Store(Tables):
         return [folder for folder in folders if folder not in paths]
 
 
-def id_range(column: str) -> Column:
+def id_range(column: str, width: int = 0) -> Column:
     """The label of the partition into which :class:`Upsert` puts a row with this id."""
-    number = F.pmod(F.expr(f"{column} div {IDS_PER_RANGE}"), F.lit(RANGES_PER_TURN))
+    number = F.pmod(F.expr(f"{column} div {width or IDS_PER_RANGE}"), F.lit(RANGES_PER_TURN))
     return F.concat_ws("", F.lit(RANGE_LABEL), number)
 
 
+def _range_width(rows: DataFrame, column: str, range_bytes: int) -> int:
+    """How many ids hold about that many bytes; a few far-off ids do not count."""
+    ranges = min(input_bytes(rows) / range_bytes, RANGES_PER_TURN / 2)
+    if ranges <= 1:
+        return IDS_PER_RANGE
+    low, high = rows.agg(F.percentile_approx(column, [0.1, 0.9], 100)).first()[0] or (0, 0)
+    return max(round((high - low) / 0.8 / max(ranges, 3)), 1)
+
+
 def _write_parts(rows: DataFrame, folder: str) -> dict[str, str]:
     """Write a subfolder per value of ``part``, and return them by those values."""
     rows.write.partitionBy("part").parquet(folder)
@@ -183,10 +249,6 @@ def _write_parts(rows: DataFrame, folder: str) -> dict[str, str]:
     }
 
 
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-
-
 def _check_columns(table: str, rows: DataFrame, current: TableFiles) -> None:
-    if _ddl(rows) != current.schema:
-        raise ValueError(f"{table} holds ({current.schema}), but the new rows are ({_ddl(rows)})")
+    if ddl_of(rows) != current.schema:
+        raise ValueError(f"{table} holds ({current.schema}), but the new rows ({ddl_of(rows)})")

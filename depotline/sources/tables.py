@@ -6,12 +6,14 @@ never see half of a job's changes. :mod:`depotline.sources.store` is the writing
 """
 
 import json
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotline.functions.sql_text import quoted
 from depotline.session import apply_runtime_settings
 from depotline.sources.files import read_files
 from depotline.sources.folders import Folder
@@ -20,21 +22,44 @@ from depotline.sources.schemas import SCHEMAS
 # The label of a table's files in the source folder, which a store only points to.
 SOURCE_LABEL = "source"
 
+# Tables in buckets are laid out by this column.
+BUCKET_KEY = "order_id"
+
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's ``folders``, labelled by partition or else by the commit that added them."""
+    """A table's ``folders``, labelled by partition or else by the commit that added them.
+
+    A table with ``buckets`` lies in one folder that Spark has written in that many buckets. One
+    with a ``range_width`` is partitioned into ranges of that many ids.
+    """
 
     schema: str
     folders: dict[str, str]
     format: str = "parquet"
+    buckets: int = 0
+    range_width: int = 0
 
     def scan(self, spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         """The rows in some of this table's folders."""
         return read_files(spark, paths, self.schema, self.format)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.scan(spark, self.folders.values())
+        if not self.buckets:
+            return self.scan(spark, self.folders.values())
+        # Spark knows about buckets only through its catalog.
+        (folder,) = self.folders.values()
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {catalog_name(folder)} ({self.schema}) USING parquet "
+            f"CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) INTO {self.buckets} BUCKETS "
+            f"LOCATION {quoted(folder)}"
+        )
+        return spark.table(catalog_name(folder))
+
+
+def catalog_name(folder: str) -> str:
+    """The name under which Spark's catalog knows a folder of buckets."""
+    return f"default.buckets_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
 
 
 def commit_name(version: int) -> str:
@@ -76,6 +101,17 @@ class Tables:
         parent, _, name = self.files[table].folders.get(SOURCE_LABEL, "").rpartition("/")
         return not name or Folder(self.spark, parent).holds(name)
 
+    def has_written(self, table: str) -> bool:
+        """Whether this store holds the table in folders of its own, and not its source's."""
+        folders = self.files[table].folders.values() if table in self else []
+        return bool(folders) and all(path.startswith(f"{self.location}/tables/") for path in folders)
+
+    def folders_since(self, earlier: "Tables | None", table: str) -> tuple[list[str], list[str]]:
+        """The table's folders that have gone since an earlier version, and those that have come."""
+        before = set(earlier.files[table].folders.values()) if earlier else set()
+        now = set(self.files[table].folders.values())
+        return sorted(before - now), sorted(now - before)
+
     def get(self, table: str, schema: str) -> DataFrame:
         """The table, or no rows of that schema if it has not been written yet."""
         return self.files.get(table, TableFiles(schema, {})).read(self.spark)
