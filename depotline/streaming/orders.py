@@ -54,7 +54,9 @@ def stream_document_numbers(
         ]
 
     columns = ["order_id", "order_type", "branch_id", "order_date", "created_at"]
-    run_stream(store, "document_numbers", source, "order_headers", feed, number, columns)
+    run_stream(
+        store, "document_numbers", source, "order_headers", feed, number, columns, is_final=True
+    )
     return store.get(NUMBERED, NUMBERED_SCHEMA)
 
 
@@ -65,6 +67,8 @@ def stream_snapshot_refresh(
 
     Each batch replaces only the months that it touches, and reads no earlier lines: the snapshot
     keeps its unrounded sums, and a side table remembers which orders each product has counted.
+    If a store's lines are purged, the snapshot is made anew. To follow cancelled orders as well,
+    and deletions month by month, use :func:`depotline.streaming.summaries.stream_summary_changes`.
     """
     store = Store(spark, source, target)
 
@@ -92,7 +96,10 @@ def stream_snapshot_refresh(
         ]
 
     columns = ["order_line_id", *COUNTED_KEY, "quantity", "total_price"]
-    run_stream(store, "snapshot_refresh", source, "order_lines", feed, refresh, columns)
+    state = [SNAPSHOT, COUNTED]
+    run_stream(
+        store, "snapshot_refresh", source, "order_lines", feed, refresh, columns, rebuilt=state
+    )
     return store.get(SNAPSHOT, SNAPSHOT_SCHEMA).drop("period", "exact_quantity", "exact_revenue")
 
 

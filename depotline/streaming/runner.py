@@ -12,8 +12,9 @@ which a batch opens just the ranges that its own ids lie in.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from depotline.operators.grouping import named_by
 from depotline.sources.schemas import SCHEMAS
@@ -39,6 +40,10 @@ class Feed:
 BACKLOG = Feed()
 
 
+class WithdrawnRowsError(RuntimeError):
+    """Rows on which a stream has based its decisions were changed or deleted afterwards."""
+
+
 def run_stream(
     store: Store,
     name: str,
@@ -47,45 +52,101 @@ def run_stream(
     feed: Feed,
     changes_for: Callable[[DataFrame], Sequence[Change]],
     columns: Sequence[str],
+    *,
+    rebuilt: Sequence[str] = (),
+    is_final: bool = False,
 ) -> None:
-    """Stream these ``columns`` of ``table``, and commit what ``changes_for`` makes of new rows."""
+    """Stream these ``columns`` of ``table``, and commit what ``changes_for`` makes of new rows.
+
+    A store may also change or delete rows that the stream has taken. The tables in ``rebuilt`` are
+    then made anew from all rows, in the same commit. A stream whose results stand regardless says
+    that it ``is_final``. Any other stops with :class:`WithdrawnRowsError`.
+    """
     spark, origin = store.spark, Tables(store.spark, source)
     (key,), seen = SCHEMAS[table].key, f"{name}_seen_ids"
     if feed.folder is None and not origin.has_files(table):
         raise FileNotFoundError(f"{source} has no table {table!r}")
 
-    def commit(batch: DataFrame, marks: dict[str, int]) -> None:
-        with own_scratch(spark):
-            rows = _unseen(store, seen, batch.select(*columns), key)
-            store.commit(Upsert(seen, rows.select(key), [key]), *changes_for(rows), marks=marks)
+    def take_rows(batch: DataFrame) -> list[Change]:
+        rows = _unseen(store, seen, batch.select(*columns), key)
+        return [Upsert(seen, rows.select(key), [key]), *changes_for(rows)]
 
-    def take_files(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.marks.get(name, -1):
-            commit(batch, {name: batch_id})
-
-    def take_commits(_commit_files: DataFrame, _batch_id: int) -> None:
-        mark, newest = f"{name} of {origin.location}", Tables(spark, source)
-        folders = set(newest.files[table].folders.values())
-        if mark in store.marks:
-            folders -= set(Tables(spark, source, store.marks[mark]).files[table].folders.values())
-        if folders:
-            commit(newest.files[table].scan(spark, sorted(folders)), {mark: newest.version})
+    def take_version(earlier: Tables | None, newest: Tables) -> list[Change]:
+        gone, come = newest.folders_since(earlier, table)
+        old, new = (newest.files[table].scan(spark, paths)[list(columns)] for paths in (gone, come))
+        if is_final or not gone or old.subtract(new).isEmpty():
+            return take_rows(new) if come else []
+        if not rebuilt:
+            raise WithdrawnRowsError(f"{table} has lost rows that {name} took; use a new target")
+        store.forget(seen, *rebuilt)
+        return take_rows(newest[table])
 
     if feed.folder is None and origin.version:
-        arrivals, take = spark.readStream.text(origin.commits.path, wholetext=True), take_commits
+        follow_commits(store, name, source, feed, take_version)
     else:
-        reader = spark.readStream.schema(SCHEMAS[table].ddl)
-        if feed.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        arrivals, take = reader.parquet(feed.folder or f"{source}/{{{table}}}.parquet"), take_files
+        folder = feed.folder or f"{source}/{{{table}}}.parquet"
+        follow_files(store, name, folder, SCHEMAS[table].ddl, feed, take_rows)
+
+
+def follow_files(
+    store: Store,
+    name: str,
+    folder: str,
+    schema: str,
+    feed: Feed,
+    changes_for: Callable[[DataFrame], Sequence[Change]],
+) -> None:
+    """Commit what ``changes_for`` makes of each batch of the files that arrive in a folder."""
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > store.marks.get(name, -1):
+            with own_scratch(store.spark):
+                store.commit(*changes_for(batch), marks={name: batch_id})
+
+    arrivals = arriving_files(store.spark, folder, schema, feed)
+    run_query(arrivals.writeStream.foreachBatch(take), f"{store.location}/streams/{name}", feed)
+
+
+def follow_commits(
+    store: Store,
+    name: str,
+    source: str,
+    feed: Feed,
+    changes_for: Callable[[Tables | None, Tables], Sequence[Change]],
+) -> None:
+    """Commit what ``changes_for`` makes of the version taken last, if any, and of the newest.
+
+    A plain folder has just one version.
+    """
+    spark, origin = store.spark, Tables(store.spark, source)
+    mark = f"{name} of {origin.location}"
+
+    def take(*_commit_files: object) -> None:
+        taken, newest = store.marks.get(mark), Tables(spark, source)
+        earlier = None if taken is None else Tables(spark, source, taken)
+        with own_scratch(spark):
+            if changes := changes_for(earlier, newest):
+                store.commit(*changes, marks={mark: newest.version})
+
+    if origin.version:
+        commits = spark.readStream.text(origin.commits.path, wholetext=True)
+        run_query(commits.writeStream.foreachBatch(take), f"{store.location}/streams/{name}", feed)
+    else:
+        take()
+
+
+def arriving_files(spark: SparkSession, folder: str, schema: str, feed: Feed) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if feed.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
+    return reader.parquet(folder)
+
+
+def run_query(sink: DataStreamWriter, checkpoint: str, feed: Feed) -> None:
+    """Run a stream for as long as the feed says, going on from its checkpoint."""
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    query = (
-        arrivals.writeStream.foreachBatch(take)
-        .option("checkpointLocation", f"{store.location}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    query = sink.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -1,4 +1,8 @@
-"""Streams over the stock ledger. Each starts from no stock and counts every movement once."""
+"""Streams over the stock ledger. Each starts from no stock and counts every movement once.
+
+A refusal or an alert cannot be taken back. So the guard and the alerts stop with an error if a
+store's ledger is purged or rebuilt under them, and must then be started on a new target.
+"""
 
 from collections.abc import Callable
 
@@ -46,7 +50,8 @@ def stream_stock_balances(
 ) -> DataFrame:
     """Keep stock per warehouse and product current in ``streamed_balances``.
 
-    No movement is refused or too late, and the order of arrival does not matter.
+    No movement is refused or too late, and the order of arrival does not matter. If a store's
+    ledger is purged or rebuilt, the stock is added up anew.
     """
     store = Store(spark, source, target)
 
@@ -70,7 +75,7 @@ def stream_stock_balances(
         )
         return [Upsert(TOTALS, totals, PAIR)]
 
-    run_stream(store, "stock_balances", source, LEDGER, feed, add_up, _NARROW)
+    run_stream(store, "stock_balances", source, LEDGER, feed, add_up, _NARROW, rebuilt=[TOTALS])
     return store.get(TOTALS, TOTALS_SCHEMA)
 
 
