@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotline.sources.scratch import materialize_counted
 from depotline.sources.sizes import input_bytes
 
 SLICE = "_slice"
@@ -33,3 +34,15 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str], count: int) -> Dat
 
 def one_task_per_slice(sliced: DataFrame, count: int) -> DataFrame:
     return sliced.repartitionById(count, SLICE)
+
+
+def consecutive_runs(rows: DataFrame, column: str, size: int) -> list[DataFrame]:
+    """Cut the rows into at least one run of consecutive ids, of about ``size`` rows each."""
+    rows, total = materialize_counted(rows)
+    count = math.ceil(total / size)
+    if count <= 1:
+        return [rows]
+    shares = [number / count for number in range(1, count)]
+    ends = rows.agg(F.percentile_approx(column, shares)).first()[0]
+    rests = [rows, *(rows.where(F.col(column) >= end) for end in ends)]
+    return [*(rest.where(F.col(column) < end) for rest, end in zip(rests, ends)), rests[-1]]

@@ -8,10 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from depotline.maintenance.ledger_history import rebuild_ledger_history
+from depotline.maintenance.purges import purge_test_documents
 from depotline.plans.plain_sql import plain_sql
+from depotline.sources.schemas import SCHEMAS
 from depotline.sources.scratch import shared_folder
 from depotline.sources.store import Append, Store, Upsert
 from depotline.sources.tables import Tables
+from depotline.streaming.keyed_guard import guarded_stock, stream_movement_verdicts
 from depotline.streaming.orders import SNAPSHOT, stream_document_numbers, stream_snapshot_refresh
 from depotline.streaming.runner import Feed
 from depotline.streaming.stock import (
@@ -178,3 +182,69 @@ def test_batches_leave_no_intermediate_results_behind(spark, tmp_path, target):
     result = stream_stock_balances(spark, str(tmp_path), target, feed=feed)
     assert as_dicts(result)[0]["on_hand_qty"] == len(files)
     assert set(shared.glob(own_results)) == before
+
+
+def test_streams_notice_that_a_store_was_purged_and_rebuilt(spark, rough, tmp_path, check_each):
+    origin = Store(spark, rough, str(tmp_path / "origin"))
+    origin.commit()
+    jobs, first = [*STREAMED_TABLES, stream_negative_stock_guard], {}
+    check_each(jobs, lambda job, target: first.update({job: job(spark, origin.location, target)}))
+    purge_test_documents(spark, rough, origin.location)
+    rebuild_ledger_history(spark, rough, origin.location, years=[2024])
+    tables = {name: stored(spark, origin.location, name) for name in SCHEMAS}
+    changed = write_tables(tmp_path / "changed", **tables)
+
+    def check(job, target):
+        if job in (stream_negative_stock_guard, stream_critical_stock_alerts):
+            with pytest.raises(StreamingQueryException, match="has lost rows"):
+                job(spark, origin.location, target)
+        elif job is stream_document_numbers:
+            assert_same_rows(as_dicts(job(spark, origin.location, target)), as_dicts(first[job]))
+        else:
+            assert_matches_sql(job(spark, origin.location, target), changed, plain_sql(job))
+
+    check_each(jobs, check)
+
+
+def assert_judged_one_by_one(spark, result, source: str, target: str) -> None:
+    movements = {row["movement_id"]: row for row in read_tables(source)["stock_movements"]}
+    pairs, verdicts = {}, []
+    for key, movement in sorted(movements.items()):
+        pair = movement["warehouse_id"], movement["product_id"]
+        before = pairs.get(pair, {}).get("on_hand_qty", 0)
+        after = before + (movement["qty_in"] or 0) - (movement["qty_out"] or 0)
+        verdict = {"accepted": after >= 0, "on_hand_qty": after if after >= 0 else before}
+        pairs[pair] = movement | verdict | {"last_movement_id": key}
+        verdicts.append(pairs[pair])
+    assert_declared_types(stream_movement_verdicts, result)
+    assert_same_rows(as_dicts(result), verdicts)
+    assert_same_rows(as_dicts(guarded_stock(spark, target)), list(pairs.values()))
+
+
+def test_keyed_state_outlasts_a_restart_and_a_batch_writes_only_its_keys(spark, rough, tmp_path):
+    first, second, third = arrivals(rough, "stock_movements")
+    late = [first[0] | {"movement_id": 10**9}, *first[1:20]]
+    target = str(tmp_path / "guard")
+    for files in ([first, second], [third, late]):
+        feed = arrive(tmp_path / "feed", "stock_movements", *files)
+        result = stream_movement_verdicts(spark, rough, target, feed=feed)
+        # Without the record of its last batch, the restarted stream has to replay that batch.
+        if third not in files:
+            for record in Path(target, "streams/movement_verdicts/commits").glob("*1*"):
+                record.unlink()
+    ledger = write_tables(tmp_path / "all", stock_movements=[*first, *second, *third, *late])
+    assert_judged_one_by_one(spark, result, ledger, target)
+    written = spark.read.format("statestore").options(readChangeFeed=True, changeStartBatchId=3)
+    assert written.load(f"{target}/streams/movement_verdicts").count() == 1
+
+
+def test_a_backlog_is_fed_to_the_keyed_guard_in_bounded_batches(spark, rough, tmp_path, target):
+    first, *_ = arrivals(rough, "stock_movements")
+    stream_movement_verdicts(spark, write_tables(tmp_path, stock_movements=first), target)
+    result = stream_movement_verdicts(spark, rough, target, batch_size=len(first))
+    assert_judged_one_by_one(spark, result, rough, target)
+    assert len(list(Path(target, "streams/movement_verdicts/commits").glob("[0-9]"))) == 3
+
+
+def test_the_keyed_guard_judges_nothing_on_an_empty_ledger(spark, empty):
+    assert stream_movement_verdicts(spark, empty).count() == 0
