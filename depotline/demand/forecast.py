@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.demand import evaluation
-from depotline.demand.boosting import DEFAULT_BOOSTING, Boosting, DemandModel
+from depotline.demand import evaluation, training
+from depotline.demand.boosting import DEFAULT_BOOSTING
 from depotline.demand.dataset import (
     FIRST_YEAR,
     HISTORY_MONTHS,
@@ -21,6 +21,8 @@ from depotline.demand.dataset import (
 )
 from depotline.demand.features import feature_columns, featured_history, product_series
 from depotline.demand.metrics import error_measures
+from depotline.demand.model import DemandModel
+from depotline.demand.trees import Boosting
 from depotline.plans.run_reports import log_report
 from depotline.sources.scratch import materialize
 from depotline.sources.store import Replace, Store
@@ -56,12 +58,12 @@ def demand_forecast(
     demand_files = demand_files or write_demand_files(Tables(spark, source), store, first_year)
     series = materialize(product_series(read_demand_files(spark, demand_files), first_year))
     history = materialize(featured_history(series, first_year))
-    model = evaluation.fit_on_training_years(history, settings, model_folder)
+    model = training.fit_on_training_years(history, settings, model_folder)
     totals = _next_year(series, model, first_year)
     forecast = _split_over_branches(totals, branch_weights)
-    held_out = evaluation.held_out_predictions(model, history)
+    held_out = training.held_out_predictions(model, history)
     summaries = _summaries(totals, forecast) | {
-        evaluation.HOLDOUT_METRICS: held_out.agg(*error_measures().values()),
+        training.HOLDOUT_METRICS: held_out.agg(*error_measures().values()),
         "forecast_features": evaluation.leading_features(spark, model, evaluation.LEADING_FEATURES),
     }
     store.commit(
