@@ -56,17 +56,22 @@ def baseline_forecast_metrics(
     spark: SparkSession, source: str, *, first_year: int = FIRST_YEAR
 ) -> DataFrame:
     """Score "as last month" and "as last year" on the last year, as the learned model is scored."""
+    return baseline_errors(_series(spark, source, first_year))
+
+
+def baseline_errors(series: DataFrame) -> DataFrame:
+    """The error measures of each baseline over the last twelve months of every ``history``."""
     guesses = F.array(
         *(
             F.struct(F.lit(name).alias("baseline"), months_earlier(lag).alias("predicted"))
             for name, lag in BASELINE_LAGS.items()
         )
     )
-    last_year = for_months(_series(spark, source, first_year), HISTORY_MONTHS - 11, HISTORY_MONTHS)
+    last_year = for_months(series, HISTORY_MONTHS - 11, HISTORY_MONTHS)
     scored = last_year.select(months_earlier(0).alias("actual"), F.inline(guesses))
     measures = error_measures()
     return (
-        stack([scored, one_row_each(spark, list(BASELINE_LAGS), "baseline")])
+        stack([scored, one_row_each(series.sparkSession, list(BASELINE_LAGS), "baseline")])
         .groupBy("baseline")
         .agg(*(measures[name] for name in ("scored_rows", "mae", "rmse", "r2", "mape", "accuracy")))
     )
