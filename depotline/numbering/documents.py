@@ -24,6 +24,7 @@ from depotline.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 COUNTERS = "document_counters"
+COUNTED_TYPES = ("SO", "PO", "PRO")
 NUMBERS = "document_numbers"
 NUMBER_COLUMNS = ["doc_type", "doc_id", "old_number", "sequence_no", "new_number"]
 
@@ -49,7 +50,7 @@ def backfill_document_numbers(
     issued = materialize(issue_numbers(documents, ["dated_at", "doc_id"]).drop("dated_at"))
     sales = issued.where(F.col("doc_type") == "SO")
     reports = {
-        COUNTERS: counters_after(issued.where(F.col("doc_type").isin("SO", "PO", "PRO"))),
+        COUNTERS: counters_after(issued.where(F.col("doc_type").isin(*COUNTED_TYPES))),
         "renumbered_documents": issued.groupBy("doc_type").agg(F.count("*").alias("documents")),
         "first_sales_numbers": sales.select("new_number").orderBy("new_number").limit(5),
     }
@@ -107,6 +108,20 @@ def next_document_numbers(spark: SparkSession, source: str) -> DataFrame:
     return counters.withColumn("next_number", document_number(F.col("last_sequence_no") + 1))
 
 
+def series_sizes(tables: Tables, as_of: date) -> DataFrame:
+    """How many ``documents`` there are per type, branch id and year, whatever the branch."""
+    documents = stack([_orders(tables, unstarted=timestamp(as_of)), _deliveries(tables)])
+    series = documents.groupBy("doc_type", "branch_id", F.year("dated_at").alias("year"))
+    return series.agg(F.count("*").alias("documents"))
+
+
+def counted_series(tables: Tables, sizes: DataFrame) -> DataFrame:
+    """Counters that stand at the sizes of their series."""
+    counted = sizes.where(F.col("doc_type").isin(*COUNTED_TYPES))
+    located = counted.join(dimensions.branches(tables), "branch_id")
+    return located.select(*SERIES, F.col("documents").alias("last_sequence_no"))
+
+
 def _counted(documents: DataFrame) -> DataFrame:
     return documents.groupBy(*SERIES).agg(F.count("*").alias("last_sequence_no"))
 
@@ -128,7 +143,7 @@ def _deliveries(tables: Tables) -> DataFrame:
     return (
         tables["deliveries"]
         .where(F.col("delivery_type").isin("SH", "GR"))
-        .join(tables["order_headers"].select("order_id", "branch_id"), "order_id")
+        .join(tables["order_headers"].select("order_id", "branch_id"), "order_id", "left")
         .select("delivery_type", "delivery_id", "delivery_number", "branch_id", "delivery_date")
         .toDF("doc_type", "doc_id", "old_number", "branch_id", "dated_at")
     )

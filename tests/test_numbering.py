@@ -1,7 +1,11 @@
 """Numbers reach the document tables, and counters neither skip nor repeat."""
 
+import re
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from depotline.numbering.documents import (
     COUNTERS,
     NUMBERED_TABLES,
@@ -9,10 +13,11 @@ from depotline.numbering.documents import (
     backfill_document_numbers,
     number_new_orders,
 )
+from depotline.numbering.lookup import document_number_lookup, register_number_lookup
 from depotline.plans.plain_sql import plain_sql
 from depotline.sources.store import Append, Replace, Store
 from depotline.sources.tables import Tables
-from tests.support import assert_matches_sql, pick, read_tables, stored, write_tables
+from tests.support import assert_matches_sql, pick, plan_of, read_tables, stored, write_tables
 
 
 def enter(spark, folder, target: str, orders: list[dict]) -> None:
@@ -54,3 +59,41 @@ def test_a_stored_counter_is_continued_beyond_five_digits(spark, tmp_path, targe
     number_new_orders(spark, source, target)
     assert pick(stored(spark, target, "order_headers"), "order_number") == [("SO-B-2024-100000",)]
     assert pick(stored(spark, target, COUNTERS), "last_sequence_no") == [(100_000,)]
+
+
+def test_sql_asks_the_counters_as_they_are_at_each_call(spark, tmp_path, target):
+    def ask(arguments: str) -> str:
+        return session.sql(f"SELECT last_document_number({arguments})").first()[0]
+
+    order = {"order_type": "SO", "branch_id": 1, "created_at": datetime(2024, 1, 1)}
+    branch = {"kind": "BRANCH", "code": "B-1"}
+    source = write_tables(tmp_path / "source", lookups=[branch], order_headers=[order] * 2)
+    session = spark.newSession()
+    backfill_document_numbers(spark, source, target)
+    assert pick(document_number_lookup(session, target), "doc_number") == [("SO-B-1-2024-00002",)]
+    assert ask("'SO', 1, 2024") == ask("'SO', 1, 2024") == "SO-B-1-2024-00002"
+    incomplete = ["'SH', 1, 2024", "'SO', 9, 2024", "'SO', NULL, 2024", "NULL, 1, NULL"]
+    assert list(map(ask, incomplete)) == ["SH-B-1-2024-", "SO--2024-", "SO--2024-", "-B-1--"]
+
+    entered = order | {"order_id": 3, "created_at": datetime(2024, 8, 1)}
+    enter(spark, tmp_path / "new", target, [entered])
+    number_new_orders(spark, source, target)
+    assert ask("'SO', 1, 2024") == "SO-B-1-2024-00003"
+
+    # Files that a stopped job has written, but never committed, do not count.
+    store = Store(spark, source, target)
+    long_series = store[COUNTERS].withColumn("last_sequence_no", F.lit(123456).cast("long"))
+    long_series.write.parquet(f"{target}/tables/{COUNTERS}/9999999999-stopped")
+    assert ask("'SO', 1, 2024") == "SO-B-1-2024-00003"
+    store.commit(Replace(COUNTERS, long_series))
+    assert ask("'SO', 1, 2024") == "SO-B-1-2024-123456"
+
+
+def test_a_lookup_per_row_is_planned_as_joins(spark, rough, target, as_if_large):
+    document_number_lookup(spark, rough, target)
+    lookup = "last_document_number(order_type, branch_id, year(order_date))"
+    numbers = Tables(spark, rough)["order_headers"].selectExpr(lookup)
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(numbers))
+    assert numbers.dropna().count() == len(read_tables(rough)["order_headers"])
+    with pytest.raises(FileNotFoundError, match=COUNTERS):
+        register_number_lookup(spark, rough)
