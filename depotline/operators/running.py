@@ -53,15 +53,21 @@ def highest_id(table: DataFrame) -> Column:
 
 
 def with_new_ids(
-    rows: DataFrame, order: Order, name: str, table: DataFrame, where: Column | None = None
+    rows: DataFrame,
+    order: Order,
+    name: str,
+    table: DataFrame,
+    where: Column | None = None,
+    reserved: int = 0,
 ) -> DataFrame:
-    """Give rows consecutive ids in ``order``, above all the ids of ``table``.
+    """Give rows consecutive ids in ``order``, above all those of ``table`` and the ``reserved``.
 
     Rows that do not meet ``where`` get null and use no id up.
     """
     wanted = F.lit(True) if where is None else where
     counted = running_sums(rows, [], order, **{name: F.when(wanted, 1).otherwise(0)})
-    return counted.withColumn(name, F.when(wanted, F.col(name) + highest_id(table)))
+    last_used = F.greatest(highest_id(table), F.lit(reserved))
+    return counted.withColumn(name, F.when(wanted, F.col(name) + last_used))
 
 
 def _scan(

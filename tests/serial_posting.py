@@ -89,6 +89,17 @@ class SerialPosting:
         queue = [row for row in queue if row["request_type"] in request_types and wanted(row)]
         return [self.take(request) for request in queue]
 
+    def reserve_mentioned_ids(self) -> None:
+        """Draw new ids above all that a request or a movement mentions."""
+        referred = dict.fromkeys(("Shipment", "GoodsReceipt"), "deliveries")
+        referred["ProductionOrder"] = "production_orders"
+        requests = self.rows("posting_requests") + self.rows("linked_requests")
+        for table in LINKED_TABLES.values():
+            ids = [key_of(table, request) for request in requests]
+            ledger = self.rows("stock_movements")
+            ids += [row["ref_id"] for row in ledger if referred.get(row["ref_type"]) == table]
+            self.last_ids[table] = max(self.last_ids[table], *(key or 0 for key in [None, *ids]))
+
     def rows(self, table: str) -> Rows:
         return list(self.tables[table].values())
 

@@ -113,19 +113,33 @@ def test_independent_groups_are_decided_in_separate_tasks(spark):
         assert len(set(pick(refused, "task"))) == 8
 
 
-@pytest.mark.parametrize("serial_claims, refused", [(100, [2, 12]), (3, [2, 12, 13])])
-def test_only_a_group_too_large_for_a_task_relies_on_presumptions(
-    spark, monkeypatch, serial_claims, refused
+@pytest.mark.parametrize("serial_claims, presumed", [(1000, True), (90, True), (90, False)])
+def test_joint_claims_equal_a_loop_whatever_the_task_size_and_the_guess(
+    spark, monkeypatch, as_if_large, serial_claims, presumed
 ):
     monkeypatch.setattr("depotline.operators.contention.SERIAL_CLAIMS", serial_claims)
-    rows = [(1, 1), (2, 1), (3, 2), (11, 5), (12, 5), (12, 6), (13, 6)]
-    one, zero, yes = F.lit(1), F.lit(0), F.lit(True)
+    dice, balances, rows, expected = random.Random(4), dict.fromkeys(range(12), (20, 5)), [], []
+    for request in range(200):
+        after, is_granted = {}, True
+        for product in dice.sample(range(12), dice.randint(1, 3)):
+            take, hold = dice.sample([0, dice.randint(-4, 6)], 2)
+            (on_hand, reserved), binding = balances[product], dice.random() < 0.9
+            fits = take <= max(on_hand, 0) and hold <= max(on_hand - reserved, 0)
+            after[product] = on_hand - take, max(reserved + hold, 0)
+            is_granted &= fits and binding
+            rows.append((request, product, take, hold, binding))
+            expected.append((request, product, fits))
+        if is_granted:
+            balances |= after
     decided = joint_fit(
-        frame(spark, rows, "request_id long, product long"), ["product"],
-        on_hand=one, reserved=zero, take=one, hold=zero, binding=yes, presumed=yes,
+        frame(spark, rows, "request_id long, product long, take long, hold long, binding boolean"),
+        ["product"],
+        on_hand=F.lit(20),
+        reserved=F.lit(5),
+        presumed=F.lit(presumed),
+        **{name: F.col(name) for name in ("take", "hold", "binding")},
     )
-    assert decided.count() == len(rows)
-    assert pick(decided.where("NOT fits"), "request_id") == list(zip(refused))
+    assert pick(decided, "request_id", "product", "fits") == sorted(expected)
 
 
 def grant(spark, needs: dict[int, dict[int, int]], stock: int, **options) -> list[int]:
