@@ -2,10 +2,21 @@
 
 from pyspark.sql import SparkSession
 
-from depotline.demand import baselines, branch_forecast, dataset, evaluation, features, forecast
+from depotline import nightly
+from depotline.demand import (
+    baselines,
+    branch_forecast,
+    dataset,
+    evaluation,
+    features,
+    forecast,
+    training,
+    trend_season,
+)
 from depotline.inventory import balances, ledger, recipes
 from depotline.maintenance import (
     audits,
+    bucketing,
     date_dimension,
     imports,
     ledger_history,
@@ -15,9 +26,9 @@ from depotline.maintenance import (
     purges,
     repair,
 )
-from depotline.marts import company, production, purchasing, sales, stock
-from depotline.masterdata import addresses, full_load, partners, products
-from depotline.numbering import documents
+from depotline.marts import company, fulfilment, production, purchasing, sales, stock
+from depotline.masterdata import addresses, full_load, matching, partners, products
+from depotline.numbering import documents, lookup
 from depotline.posting import cycles, deliveries, orders, reservations
 from depotline.posting import production as production_posting
 from depotline.reports import (
@@ -27,9 +38,11 @@ from depotline.reports import (
     parametric,
     publishing,
     registers,
+    row_security,
 )
 from depotline.snapshots import refresh
 from depotline.sources.tables import Tables
+from depotline.streaming import keyed_guard, summaries
 from depotline.streaming import orders as order_streams
 from depotline.streaming import stock as stock_streams
 
@@ -49,6 +62,7 @@ VIEWS = (
     company.operations_kpi,
     company.branch_summary,
     company.monthly_cash_flow,
+    fulfilment.order_progress,
     registers.order_register,
     registers.order_line_register,
     registers.delivery_register,
@@ -84,6 +98,7 @@ ANALYSES = (
     recipes.production_material_variance,
     recipes.material_shortages,
     documents.next_document_numbers,
+    matching.match_feed_keys,
     audits.integrity_audit,
     audits.fulfilment_reconciliation,
     load_checks.table_row_counts,
@@ -100,6 +115,7 @@ ANALYSES = (
 
 # Jobs that write to a target store.
 JOBS = (
+    nightly.nightly_close,
     refresh.refresh_all_snapshots,
     refresh.snapshot_monthly_sales,
     refresh.snapshot_monthly_purchasing,
@@ -107,11 +123,13 @@ JOBS = (
     refresh.snapshot_product_performance,
     branch_extracts.branch_scoped_extracts,
     publishing.publish_reporting_catalog,
+    row_security.branch_row_security,
     recipes.bom_explosion,
     balances.apply_stock_movements,
     balances.complete_inventory_grid,
     documents.backfill_document_numbers,
     documents.number_new_orders,
+    lookup.document_number_lookup,
     orders.create_sales_orders,
     orders.create_purchase_orders,
     orders.add_sales_order_lines,
@@ -140,6 +158,7 @@ JOBS = (
     products.load_products,
     products.load_bom_lines,
     imports.import_source_tables,
+    bucketing.bucket_order_tables,
     order_history.load_order_history,
     order_totals.recalculate_order_totals,
     date_dimension.build_date_dimension,
@@ -148,6 +167,8 @@ JOBS = (
     repair.repair_data_gaps,
     ledger_history.rebuild_ledger_history,
     dataset.export_demand_dataset,
+    trend_season.trend_season_forecast,
+    training.train_demand_model,
     forecast.demand_forecast,
     evaluation.demand_holdout_evaluation,
     evaluation.demand_cross_validation,
@@ -156,6 +177,8 @@ JOBS = (
     stock_streams.stream_critical_stock_alerts,
     order_streams.stream_document_numbers,
     order_streams.stream_snapshot_refresh,
+    summaries.stream_summary_changes,
+    keyed_guard.stream_movement_verdicts,
 )
 
 QUERIES = {query.__name__: query for query in (*VIEWS, *ANALYSES, *JOBS)}
