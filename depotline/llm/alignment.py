@@ -34,8 +34,11 @@ from depotline.sources.scratch import materialize
 
 ALIGNMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
 
-# Whole texts are aligned together up to about so many bytes.
-SLAB_BYTES = 1 << 18
+# Whole texts are encoded and aligned together up to about so many bytes.
+SLAB_BYTES = 1 << 19
+
+# A task holds two tokenizers, so each remembers fewer words than one that works alone.
+REMEMBERED_IDS = 500_000
 
 # How SentencePiece spells a blank.
 _BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -153,7 +156,7 @@ class _PieceEncoder(WordEncoder):
     """Encodes texts that begin with the blank which the model would put there."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
+        super().__init__(REMEMBERED_IDS)
         self._processor = SentencePieceProcessor(model_proto=vocabulary.definition)
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
@@ -173,18 +176,19 @@ class _Aligner:
 
     def __init__(self, tokenizers: TokenizerPair):
         self._tokenizers = tokenizers
-        self._a = ByteEncoder(tokenizers.a, match_special_tokens=False)
+        self._a = ByteEncoder(tokenizers.a, match_special_tokens=False, memory=REMEMBERED_IDS)
         self._b = _PieceEncoder(tokenizers.b)
         ids = range(max(len(tokenizers.a.token_bytes), tokenizers.b_size))
         self._spellings = pa.array([f"{number}{mark}" for number in ids for mark in _MARKS])
 
     def align(self, texts: pa.Array) -> list[pa.Array]:
+        # The results of the batch before were several times its size.
+        pa.default_memory_pool().release_unused()
         texts = pc.if_else(pc.not_equal(texts, ""), texts, None)
         spaced = pc.utf8_replace_slice(texts, 0, 0, " ").cast(pa.large_binary())
-        a_ids, b_ids = self._a.ids(spaced), self._b.ids(spaced)
         parts = []
         for slab in slabs(utf8_bytes(spaced)[1], SLAB_BYTES):
-            a, b = a_ids[slab], b_ids[slab]
+            a, b = self._a.ids(spaced[slab]), self._b.ids(spaced[slab])
             is_whole = pc.and_(
                 pc.equal(self._tokenizers.a.bytes_of(a), spaced[slab]),
                 pc.equal(self._tokenizers.b.bytes_of(b), spaced[slab]),

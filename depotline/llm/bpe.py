@@ -82,7 +82,8 @@ def encode(
     Offsets count code points, the end being exclusive; a token that holds part of a character
     spans all of it. The spelling of a special token is ordinary text unless
     ``match_special_tokens`` is set. Null and empty texts get empty lists. Every row stays, repeated
-    or not, with its other columns; those named like the new ones are replaced.
+    or not, with its other columns; those named like the new ones are replaced, and an empty table
+    stays empty. A text needs some 40 times its size in memory, and one endless word 200 times.
     """
     encoder = ByteEncoder(vocabulary, match_special_tokens)
     schema = "ids array<int>, starts array<int>, ends array<int>"
@@ -174,9 +175,10 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder(ABC):
-    """Encodes texts word by word, and remembers the ids of the words that its task has met."""
+    """Encodes texts word by word, and remembers up to ``memory`` ids of the words it has met."""
 
-    def __init__(self):
+    def __init__(self, memory: int):
+        self._memory = memory
         self._places: dict[bytes, int] = {}
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -203,7 +205,7 @@ class WordEncoder(ABC):
         is_new = places < 0
         places[is_new] = len(self._word_ids) + np.arange(is_new.sum())
         word_ids = pa.concat_arrays([self._word_ids, self.encode_words(words.filter(is_new))])
-        if len(word_ids.values) <= REMEMBERED_IDS:
+        if len(word_ids.values) <= self._memory:
             self._places.update(zip(keys[is_new], places[is_new].tolist()))
             self._word_ids = word_ids
         return word_ids.take(places)
@@ -212,8 +214,10 @@ class WordEncoder(ABC):
 class ByteEncoder(WordEncoder):
     """One task's byte-level tokenizer."""
 
-    def __init__(self, vocabulary: Vocabulary, match_special_tokens: bool):
-        super().__init__()
+    def __init__(
+        self, vocabulary: Vocabulary, match_special_tokens: bool, memory: int = REMEMBERED_IDS
+    ):
+        super().__init__(memory)
         self._definition = vocabulary.definition
         self._match_special_tokens = match_special_tokens
         self._token_sizes = pc.binary_length(vocabulary.token_bytes).to_numpy()
