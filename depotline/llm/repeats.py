@@ -40,7 +40,7 @@ def remove_repeats(
     min_length: int = 400,
     text: str = "text",
     key: str = "doc_id",
-    max_anchor_bytes: int = 1 << 20,
+    max_anchor_bytes: int = BLOCK_BYTES // 2,
 ) -> DataFrame:
     """Remove each byte under a string of ``min_length`` bytes that also starts anywhere else.
 
