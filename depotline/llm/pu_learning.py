@@ -6,15 +6,13 @@ calling the positives so. A model can push this estimate below zero by memorisin
 whenever that happens, the step climbs back instead (Kiryo et al., 2017).
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotline.llm.batches import lists_as_matrix, matrix_as_lists, with_batch_columns
 from depotline.llm.corpus import rows_of_sample, sample_keys
 
 STEPS = 300
@@ -22,14 +20,34 @@ LEARNING_RATE = 0.1
 WEIGHT_DECAY = 1e-5
 PRIOR_ESTIMATES = 5
 
+# Single terms are many and rare, so their weights move more slowly and are held back more.
+TERM_LEARNING_RATE = 0.03
+TERM_WEIGHT_DECAY = 1e-3
+
+
+class Terms(NamedTuple):
+    """The entries of a sparse matrix with a row per example, and ``width`` columns."""
+
+    rows: np.ndarray = np.zeros(0, int)
+    columns: np.ndarray = np.zeros(0, int)
+    values: np.ndarray = np.zeros(0)
+    width: int = 0
+
 
 @dataclass(frozen=True)
 class Examples:
-    """A row of ``features`` per example, and two masks that say what each one stands for."""
+    """Dense ``features`` and sparse ``terms`` per example, and masks of what each stands for."""
 
     features: np.ndarray
     positive: np.ndarray
     unlabelled: np.ndarray
+    terms: Terms = Terms()
+
+    def standardised(self, least_scale: float) -> tuple["Examples", np.ndarray, np.ndarray]:
+        """The examples with their features shifted and scaled alike, and that centre and scale."""
+        seen = self.features if len(self.features) else np.zeros((1, self.features.shape[1]))
+        centre, scale = seen.mean(axis=0), np.maximum(seen.std(axis=0), least_scale)
+        return replace(self, features=(self.features - centre) / scale), centre, scale
 
 
 @dataclass(frozen=True)
@@ -37,11 +55,14 @@ class Classifier:
     """Weights of a linear model, and the share of positives that it was trained for."""
 
     weights: np.ndarray
+    term_weights: np.ndarray
     bias: float
     prior: float
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid((features * self.weights).sum(axis=1) + self.bias)
+    def scores(self, features: np.ndarray, terms: Terms = Terms()) -> np.ndarray:
+        weighed = terms.values * self.term_weights[terms.columns]
+        sums = np.einsum("ij,j", features, self.weights)
+        return sigmoid(sums + np.bincount(terms.rows, weighed, len(sums)) + self.bias)
 
 
 def training_examples(documents: DataFrame, positives: DataFrame, sample_size: int) -> DataFrame:
@@ -58,34 +79,28 @@ def training_examples(documents: DataFrame, positives: DataFrame, sample_size: i
     return rows_of_sample(documents.select("doc_id", "text"), keys)
 
 
-def describe(examples: DataFrame, features_of: Callable[[pa.Array], np.ndarray]) -> Examples:
-    """Compute the features of the examples' texts on the executors, and fetch just those."""
-    width = features_of(pa.array([""])).shape[1]
-    described = with_batch_columns(
-        examples, "text", lambda texts: [matrix_as_lists(features_of(texts))], "row array<double>"
-    )
-    rows = described.drop("text").toArrow().sort_by("doc_id")
-    features = lists_as_matrix(rows["row"], width, float)
-    return Examples(features, rows["positive"].to_numpy(), rows["unlabelled"].to_numpy())
-
-
-def fit(examples: Examples, prior: float | None = None) -> Classifier:
+def fit(
+    examples: Examples,
+    prior: float | None = None,
+    decay: float = WEIGHT_DECAY,
+    least_weight: float = -np.inf,
+) -> Classifier:
     """Train for a ``prior``; without one, training and estimating it take turns, from one half on.
 
-    If there is no positive or no unlabelled example, every score is that first prior.
+    ``decay`` and ``least_weight`` restrain the weights of the dense features. If there is no
+    positive or no unlabelled example, every score is that first prior.
     """
     first_prior = 0.5 if prior is None else prior
     if not examples.positive.any() or not examples.unlabelled.any():
-        share = np.clip(first_prior, 1e-9, 1 - 1e-9)
-        no_weights = np.zeros(examples.features.shape[1])
-        return Classifier(no_weights, float(np.log(share / (1 - share))), first_prior)
-    classifier = _minimise_risk(examples, first_prior)
+        no_weights = map(np.zeros, (examples.features.shape[1], examples.terms.width))
+        return Classifier(*no_weights, logit(first_prior), first_prior)
+    classifier = _minimise_risk(examples, first_prior, decay, least_weight)
     for _ in range(PRIOR_ESTIMATES if prior is None else 0):
-        scores = classifier.scores(examples.features)
+        scores = classifier.scores(examples.features, examples.terms)
         estimate = estimate_prior(scores[examples.positive], scores[examples.unlabelled])
         if abs(estimate - classifier.prior) < 0.001:
             break
-        classifier = _minimise_risk(examples, estimate)
+        classifier = _minimise_risk(examples, estimate, decay, least_weight)
     return classifier
 
 
@@ -118,21 +133,33 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     return float(min(above_unlabelled[best] / above_positive[best], 1))
 
 
-def _minimise_risk(examples: Examples, prior: float) -> Classifier:
-    """Full-batch gradient descent with Adam's step sizes; the last parameter is the bias."""
-    inputs = np.column_stack([examples.features, np.ones(len(examples.features))])
-    parameters, drift, spread = np.zeros((3, inputs.shape[1]))
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
+def logit(share: float) -> float:
+    share = min(max(share, 1e-9), 1 - 1e-9)
+    return float(np.log(share / (1 - share)))
+
+
+def _minimise_risk(
+    examples: Examples, prior: float, decay: float, least_weight: float
+) -> Classifier:
+    """Full-batch gradient descent with Adam's step sizes, on weights, term weights and bias."""
+    features, terms = examples.features, examples.terms
+    sizes = [features.shape[1], terms.width, 1]
+    rates = np.repeat([LEARNING_RATE, TERM_LEARNING_RATE, LEARNING_RATE], sizes)
+    decays = np.repeat([decay, TERM_WEIGHT_DECAY, 0], sizes)
+    parameters, drift, spread = np.zeros((3, sum(sizes)))
+    weights, term_weights = np.split(parameters[:-1], sizes[:1])
     for step in range(1, STEPS + 1):
-        scores = _sigmoid(inputs @ parameters)
-        _, score_weights = non_negative_risk(scores, examples, prior)
-        gradient = (score_weights * scores * (1 - scores)) @ inputs
-        gradient[:-1] += WEIGHT_DECAY * parameters[:-1]
+        scores = Classifier(weights, term_weights, parameters[-1], prior).scores(features, terms)
+        pulls = non_negative_risk(scores, examples, prior)[1] * scores * (1 - scores)
+        on_terms = np.bincount(terms.columns, pulls[terms.rows] * terms.values, terms.width)
+        gradient = np.r_[pulls @ features, on_terms, pulls.sum()] + decays * parameters
         drift += 0.1 * (gradient - drift)
         spread += 0.01 * (gradient**2 - spread)
         pace = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-10)
-        parameters -= LEARNING_RATE * pace
-    return Classifier(parameters[:-1], float(parameters[-1]), prior)
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+        parameters -= rates * pace
+        np.maximum(weights, least_weight, out=weights)
+    return Classifier(weights, term_weights, float(parameters[-1]), prior)

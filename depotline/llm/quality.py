@@ -1,12 +1,15 @@
 """A quality classifier, learned from trusted documents and unlabelled web text.
 
 No bad examples are needed: the share of good text in the corpus is estimated, and the classifier
-minimises the non-negative unbiased risk for that prior. Texts are described by statistics of their
-characters, words and repetitions, which mean the same in every language and on every topic.
+minimises the non-negative unbiased risk for that prior. A text is described by how likely its
+hashed words, character n-grams and word order are among the trusted texts, and by statistics of its
+characters and repetitions. Spoilt copies of some unlabelled texts join the unlabelled ones, so that
+gibberish is recognised even if the sample happens to hold none.
 """
 
+import random
 import string
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +17,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from depotline.llm import pu_learning
-from depotline.llm.batches import owners_of, with_batch_columns
-from depotline.llm.words import shingle_hashes, split_words, utf8_bytes
+from depotline.llm.batches import (
+    lists_as_matrix,
+    map_batches,
+    matrix_as_lists,
+    owners_of,
+    slabs,
+    with_batch_columns,
+)
+from depotline.llm.familiarity import Familiarity, learn_familiarity
+from depotline.llm.words import Words, shingle_hashes, split_words, utf8_bytes
+from depotline.sources.scratch import materialize
+
+# So large a share of the unlabelled texts also comes as a spoilt copy.
+SPOILT_SHARE = 0.3
+
+# Texts are described together up to about so many bytes.
+SLAB_BYTES = 1 << 21
 
 _SENTENCE_MARKS = ".,;:'\"()-"
 _CHARACTER_CLASSES = [
@@ -34,20 +52,29 @@ _BYTE_IN_CLASS = np.array(
 _WORD_SHAPES = [r"^\PL+$", r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$", r"[^\pL\pN]{2}$", r"^.{25}"]
 _REPEATED_PHRASE_WORDS = 3
 
+# Fewer words may read just as well in another order.
+_LEAST_SHUFFLED_WORDS = 30
+
 # A statistic that hardly varies in the sample must not be blown up into a verdict.
 _LEAST_SCALE = 0.05
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A classifier over text statistics that are shifted by ``centre`` and divided by ``scale``."""
+    """A classifier over features that are shifted by ``centre`` and divided by ``scale``.
+
+    ``prior`` is the share of good documents in the corpus, without the spoilt copies.
+    """
 
+    familiarity: Familiarity
     centre: np.ndarray
     scale: np.ndarray
     classifier: pu_learning.Classifier
+    prior: float
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
-        scores = self.classifier.scores((text_statistics(texts) - self.centre) / self.scale)
+        features = _features(self.familiarity, texts, np.zeros(len(texts), bool))
+        scores = self.classifier.scores((features - self.centre) / self.scale)
         has_word = pc.match_substring_regex(texts, "[^[:space:]]").fill_null(False)
         return [scores * has_word.to_numpy(zero_copy_only=False)]
 
@@ -61,12 +88,12 @@ def fit_quality_model(
     rows without an id teach nothing. The share of good documents is estimated unless ``prior``
     gives it. Without any trusted document, every text scores that prior, or else one half.
     """
-    texts = pu_learning.training_examples(documents, trusted, sample_size)
-    examples = pu_learning.describe(texts, text_statistics)
-    seen = examples.features if len(examples.features) else text_statistics(pa.array([""]))
-    centre, scale = seen.mean(axis=0), np.maximum(seen.std(axis=0), _LEAST_SCALE)
-    standardised = replace(examples, features=(examples.features - centre) / scale)
-    return QualityModel(centre, scale, pu_learning.fit(standardised, prior))
+    texts = materialize(pu_learning.training_examples(documents, trusted, sample_size))
+    familiarity = learn_familiarity(texts.where("positive"))
+    examples, genuine = _examples(texts, familiarity)
+    examples, centre, scale = examples.standardised(_LEAST_SCALE)
+    classifier = pu_learning.fit(examples, prior and prior * genuine)
+    return QualityModel(familiarity, centre, scale, classifier, min(classifier.prior / genuine, 1))
 
 
 def score_quality(
@@ -75,18 +102,62 @@ def score_quality(
     """Add a ``score`` from 0 to 1 for each whole text; higher means more like the trusted ones.
 
     A null, empty or blank text scores 0, and equal texts score alike. Every row stays, with its
-    other columns; one named like the new one is replaced.
+    other columns; one named like the new one is replaced, and an empty table stays empty. A text
+    needs about 30 times its size in memory.
     """
     return with_batch_columns(documents, text, model.predict, f"{score} double")
 
 
-def text_statistics(texts: pa.Array) -> np.ndarray:
-    """Per text, the shares of some kinds of characters and words, and of repetitions.
+def spoilt(text: str, dice: random.Random) -> str:
+    """The text with its words shuffled or its letters replaced, or else a scrap of it."""
+    words, kind = text.split(), dice.randrange(3)
+    if kind == 0 and len(words) >= _LEAST_SHUFFLED_WORDS:
+        return " ".join(dice.sample(words, len(words)))
+    if kind == 1:
+        return " ".join(words[: dice.randint(1, 3)]).lower().rstrip(string.punctuation)
+    letters = dice.choices(string.ascii_lowercase, k=len(text))
+    return "".join(new if old.islower() else old for old, new in zip(text, letters))
+
+
+def _examples(texts: DataFrame, familiarity: Familiarity) -> tuple[pu_learning.Examples, float]:
+    """The features of the texts and their copies, and the genuine share of the unlabelled."""
+
+    def describe(*columns: pa.Array) -> list:
+        rows = [(*row, False) for row in zip(*(column.to_pylist() for column in columns))]
+        for key, text, _, is_unlabelled, _ in list(rows):
+            dice = random.Random(key)
+            if is_unlabelled and text and dice.random() < SPOILT_SHARE:
+                rows.append((key, spoilt(text, dice), False, True, True))
+        keys, texts, *roles = zip(*rows)
+        features = _features(familiarity, pa.array(texts, pa.string()), np.array(roles[0]))
+        return [keys, *roles, matrix_as_lists(features)]
+
+    given = texts.selectExpr("string(doc_id) AS key", "text", "positive", "unlabelled")
+    schema = "key string, positive boolean, unlabelled boolean, copy boolean, row array<double>"
+    found = map_batches(given, describe, schema).toArrow()
+    found = found.sort_by([("key", "ascending"), ("copy", "ascending")])
+    positive, unlabelled, is_copy = (role.to_numpy() for role in found.columns[1:4])
+    width = _features(familiarity, pa.array([""]), np.zeros(1, bool)).shape[1]
+    features = lists_as_matrix(found["row"], width, float)
+    copies = is_copy.sum() / unlabelled.sum() if positive.any() and is_copy.any() else 0
+    return pu_learning.Examples(features, positive, unlabelled), 1 - copies
+
+
+def _features(familiarity: Familiarity, texts: pa.Array, is_trusted: np.ndarray) -> np.ndarray:
+    parts = []
+    for slab in slabs(utf8_bytes(texts)[1], SLAB_BYTES):
+        words = split_words(texts[slab])
+        likelihoods = familiarity.likelihoods(words, is_trusted[slab])
+        parts.append(np.hstack([_statistics(texts[slab], words), likelihoods]))
+    return np.vstack(parts)
+
+
+def _statistics(texts: pa.Array, words: Words) -> np.ndarray:
+    """Per text, the shares of kinds of characters and words, of repetitions, and of an open end.
 
     The divisors are raised a little, so that one odd word does not condemn a very short text.
     """
     data, byte_bounds = utf8_bytes(texts)
-    words = split_words(texts)
     owners, codes = owners_of(words.bounds), words.codes
     phrases = shingle_hashes(codes.astype(np.uint64), _REPEATED_PHRASE_WORDS)
 
@@ -103,7 +174,10 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     shapes = [pc.match_substring_regex(words.distinct, shape) for shape in _WORD_SHAPES]
     word_counts = [count_words(shape.to_numpy(zero_copy_only=False)[codes]) for shape in shapes]
     is_echo = (np.diff(codes, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
-    word_counts += [count_words(is_echo), repeated_phrases]
+    is_last = np.diff(owners, append=-1) != 0
+    ends_open = pc.match_substring_regex(words.distinct.take(codes[is_last]), r"[\pL\pN]$")
+    is_last[is_last] = ends_open.to_numpy(zero_copy_only=False)
+    word_counts += [count_words(is_echo), repeated_phrases, count_words(is_last)]
     return np.hstack(
         [
             byte_counts @ _BYTE_IN_CLASS / (np.diff(byte_bounds)[:, None] + 20),

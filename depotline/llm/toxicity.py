@@ -1,67 +1,48 @@
 """A toxicity classifier, learned from confirmed toxic documents and unlabelled text.
 
-No word list and no confirmed harmless examples are needed. Spark finds the cues: the words and word
-beginnings that are far more common in the toxic examples than in the corpus. They are graded by how
-much more, and a linear model over each grade's density minimises the non-negative risk for the
-corpus's share of toxic text. Cues of one grade share their weights, so rare ones cannot overfit.
+No word list and no confirmed harmless examples are needed. The model is linear in the densities of
+hashed words and character n-grams, and minimises the non-negative risk for the corpus's share of
+toxic text. A term's weight is the sum of one of its own and of some that it shares with all terms
+that lean as clearly towards the toxic examples. So a handful of examples already ranks texts, and
+the model sharpens with each further one. How clearly a term leans is judged for every training
+text without that text's own votes, which keeps accidents from looking like evidence.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.llm import pu_learning
-from depotline.llm.batches import map_batches, owners_of, with_batch_columns
-from depotline.llm.words import hash_strings, positions_in, split_words, without_punctuation
-from depotline.sources.scratch import materialize_measured
+from depotline.llm.batches import as_lists, flattened, map_batches, owners_of, with_batch_columns
+from depotline.llm.ngrams import count_votes, hashed_terms, is_short
+from depotline.llm.words import without_punctuation
+from depotline.sources.scratch import materialize, materialize_measured
 
-# A word's beginning also stands for its inflections and compounds.
-STEM_LENGTHS = (4, 5, 6)
-
-# A text has a vote for each of its distinct words with a term, up to this many.
+# A text has a vote for each of its different words with a term, up to this many.
 MAX_VOTES = 3
 
-# The least G statistic of a cue; chance alone reaches it for one word in 250,000.
-MIN_EVIDENCE = 20.0
-
-# A cue has the n-th grade if toxic texts hold it at least so many times as often as all texts.
-GRADE_LIFTS = (2, 3, 4, 5, 6, 8, 12, 24)
-
-# Cues are counted per so many words, which tells a slip in a long text from a tirade.
-DENSITY_WORDS = (1000, 300, 100, 30)
-
-
-@dataclass(frozen=True)
-class Cues:
-    """Term hashes, and their grades from 1 up."""
-
-    terms: np.ndarray
-    grades: np.ndarray
-
-    def densities(self, texts: pa.Array) -> np.ndarray:
-        """Per text and grade, how dense and how many the words of at least that grade are."""
-        words = split_words(without_punctuation(texts))
-        terms, codes = _terms(words.distinct)
-        term_grades = np.append(self.grades, 0)[positions_in(self.terms, terms)]
-        word_grades, bounds = term_grades[codes].max(axis=0)[words.codes], words.bounds
-        width = len(GRADE_LIFTS) + 1
-        counts = np.bincount(owners_of(bounds) * width + word_grades, minlength=len(texts) * width)
-        at_least = counts.reshape(-1, width)[:, :0:-1].cumsum(axis=1)
-        per_word = at_least / np.maximum(np.diff(bounds), 1)[:, None]
-        return np.minimum(np.hstack([*(per_word * n for n in DENSITY_WORDS), at_least / 3]), 1)
+# Terms share a weight from each of these G statistics on, if they also reach each of these lifts:
+# how many times as common they are in the toxic examples as in the other texts.
+EVIDENCE_STEPS = (4, 7, 10, 15, 25, 50)
+LIFT_STEPS = (2, 4, 8)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    cues: Cues
-    classifier: pu_learning.Classifier
+    """The ``weights`` of the sorted ``buckets``; all others weigh nothing."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+    bias: float
+    prior: float
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
-        return [self.classifier.scores(self.cues.densities(texts))]
+        terms = hashed_terms(without_punctuation(texts), self.buckets)
+        weighed = terms.densities * self.weights[np.searchsorted(self.buckets, terms.buckets)]
+        return [pu_learning.sigmoid(np.bincount(terms.rows, weighed, len(texts)) + self.bias)]
 
 
 def fit_toxicity_model(
@@ -69,22 +50,26 @@ def fit_toxicity_model(
     confirmed: DataFrame,
     prior: float | None = None,
     sample_size: int = 10_000,
-    max_cues: int = 20_000,
 ) -> ToxicityModel:
     """Learn what sets the texts of the ``confirmed`` ids apart from the rest of ``documents``.
 
     ``prior`` is the share of toxic documents in the corpus; it is estimated if it is not given. At
     most ``sample_size`` confirmed and as many unlabelled documents are used, each ``doc_id`` once;
-    rows without an id teach nothing. If they are too few to show a cue, nothing is toxic.
+    rows without an id teach nothing. If no term at all leans towards the confirmed texts, as when
+    there are none or nothing else, every text scores the given prior, or else 0.
     """
-    examples, totals = materialize_measured(
-        pu_learning.training_examples(documents, confirmed, sample_size),
-        positives=F.count_if("positive"),
-        unlabelled=F.count_if("unlabelled"),
-    )
-    cues = _find_cues(examples, totals["positives"], totals["unlabelled"], max_cues)
-    described = pu_learning.describe(examples, cues.densities)
-    return ToxicityModel(cues, pu_learning.fit(described, prior if len(cues.terms) else 0.0))
+    texts = pu_learning.training_examples(documents, confirmed, sample_size)
+    texts = with_batch_columns(texts, "text", lambda raw: [without_punctuation(raw)], "text string")
+    texts = materialize(texts)
+    buckets, votes, totals = _leaning_terms(texts)
+    if not len(buckets):
+        return ToxicityModel(buckets, np.zeros(0), pu_learning.logit(prior or 0), prior or 0)
+
+    examples, centre, scale = _examples(texts, buckets, votes, totals).standardised(least_scale=1)
+    classifier = pu_learning.fit(examples, prior, decay=1e-4, least_weight=0)
+    shared = classifier.weights / scale
+    weights = _shares(_grades(buckets, votes, totals)) @ shared + classifier.term_weights
+    return ToxicityModel(buckets, weights, classifier.bias - centre @ shared, classifier.prior)
 
 
 def score_toxicity(
@@ -92,59 +77,71 @@ def score_toxicity(
 ) -> DataFrame:
     """Add a ``score`` from 0 to 1 for each whole text; from one half on, toxic is the likelier.
 
-    Case and punctuation do not matter. A null or empty text scores like any text without a cue, and
-    equal texts score alike. Every row stays, with its other columns; one named like the new one is
-    replaced.
+    Case and punctuation do not matter. A null or empty text scores like any text without a weighted
+    term, and equal texts score alike. Every row stays, with its other columns; one named like the
+    new one is replaced, and an empty table stays empty. A text needs about 30 times its size.
     """
     return with_batch_columns(documents, text, model.predict, f"{score} double")
 
 
-def _terms(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct term hashes, and codes into them: a row for the words, then one per stem length."""
-    stems = [pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS]
-    terms = pa.concat_arrays([words, *stems]).dictionary_encode()
-    codes = terms.indices.to_numpy().reshape(len(stems) + 1, len(words))
-    return hash_strings(terms.dictionary).view(np.int64), codes
+def _grades(buckets: np.ndarray, votes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Rows for how many steps of evidence, of lift and of shortness each term reaches."""
+    expected = np.maximum(votes.sum(axis=0), 1) * totals[:, None] / totals.sum()
+    evidence = 2 * (votes * np.log(np.maximum(votes, 1) / expected)).sum(axis=0)
+    lift = votes[0] / totals[0] * totals[1] / (votes[1] + 1)
+    steps = [np.digitize(evidence, EVIDENCE_STEPS), np.digitize(lift, LIFT_STEPS)]
+    return np.stack([*steps, 1 + is_short(buckets)])
+
+
+_GRADE_COUNTS = (len(EVIDENCE_STEPS), len(LIFT_STEPS), 2)
+
 
+def _shares(grades: np.ndarray) -> np.ndarray:
+    """For each term, whether it takes part in each of the shared weights."""
+    needed = np.indices(_GRADE_COUNTS).reshape(len(grades), 1, -1)
+    return (grades[:, :, None] > needed).all(axis=0)
 
-def _votes(texts: pa.Array, *roles: pa.Array) -> list[np.ndarray]:
-    """Each term of a batch, and the votes that it gets from the texts of each role."""
-    words = split_words(without_punctuation(texts))
-    terms, codes = _terms(words.distinct)
-    owners, used, _ = _distinct_pairs(owners_of(words.bounds), words.codes)
 
-    # A short word is its own stem, and counts once.
-    is_new = codes != codes[0]
-    is_new[0] = True
-    kinds, places = np.nonzero(is_new[:, used])
-    rows, columns, forms = _distinct_pairs(owners[places], codes[kinds, used[places]])
+def _leaning_terms(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted buckets that reach the first steps, their votes by side, and all votes by side."""
+    sides = {side: F.greatest(F.sum(side), F.lit(1)) for side in ("positive", "others")}
+    counted, sums = materialize_measured(count_votes(texts, MAX_VOTES), **sides)
+    totals = np.array([sums[side] for side in sides])
 
-    votes = np.minimum(forms, MAX_VOTES)
-    in_role = [role.to_numpy(zero_copy_only=False)[rows] for role in roles]
-    totals = [np.bincount(columns, votes * mask, len(terms)) for mask in in_role]
-    return [terms, *(total.astype(np.int64) for total in totals)]
+    def leaning(*columns: pa.Array) -> np.ndarray:
+        table = np.array(columns, np.int32)
+        return table[:, _grades(table[0], table[1:], totals).all(axis=0)]
 
+    found = map_batches(counted, leaning, "bucket int, positive int, others int").toArrow()
+    buckets, *votes = (column.to_numpy() for column in found.sort_by("bucket").columns)
+    return buckets, np.array(votes), totals
 
-def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of 32-bit numbers, and how often each occurs."""
-    pairs, counts = np.unique(rows << 32 | columns, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
+def _examples(
+    texts: DataFrame, buckets: np.ndarray, votes: np.ndarray, totals: np.ndarray
+) -> pu_learning.Examples:
+    """Each text's density in every leaning term, and summed for each of the shared weights."""
 
-def _find_cues(examples: DataFrame, positives: int, unlabelled: int, limit: int) -> Cues:
-    """The terms with the strongest evidence of being more common in toxic texts."""
-    texts = examples.select("text", "positive", "unlabelled")
-    counts = map_batches(texts, _votes, "term long, toxic long, any long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("any").alias("any"))
-    pooled_rate = (F.col("toxic") + F.col("any")) / (positives + unlabelled)
+    def entries(plain: pa.Array) -> list[pa.Array]:
+        terms = hashed_terms(plain, buckets)
+        bounds = np.searchsorted(terms.rows, np.arange(len(plain) + 1))
+        columns = np.searchsorted(buckets, terms.buckets)
+        fields = [columns, np.minimum(terms.forms, MAX_VOTES), terms.densities]
+        return [as_lists(field, bounds) for field in fields]
 
-    def deviance(count: Column, total: int) -> Column:
-        return F.when(count > 0, 2 * count * F.log(count / (total * pooled_rate))).otherwise(0)
+    schema = "columns array<int>, votes array<byte>, densities array<float>"
+    fetched = with_batch_columns(texts, "text", entries, schema).drop("text").toArrow()
+    fetched = fetched.sort_by("doc_id")
+    positive, unlabelled = (fetched[role].to_numpy() for role in ("positive", "unlabelled"))
+    columns, own, densities = (flattened(field)[0].to_numpy() for field in fetched.columns[-3:])
+    rows = owners_of(flattened(fetched["columns"])[1])
 
-    evidence = deviance(F.col("toxic"), positives) + deviance(F.col("any"), unlabelled)
-    lift = F.col("toxic") / max(positives, 1) * unlabelled / (F.col("any") + 1)
-    cues = counts.select("term", evidence.alias("evidence"), lift.alias("lift"))
-    cues = cues.where((F.col("lift") >= GRADE_LIFTS[0]) & (F.col("evidence") >= MIN_EVIDENCE))
-    strongest = cues.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
-    grades = np.searchsorted(GRADE_LIFTS, strongest["lift"].to_numpy(), "right")
-    return Cues(strongest["term"].to_numpy(), grades)
+    of_others = votes[:, columns] - own * np.stack([positive, ~positive])[:, rows]
+    grades = _grades(buckets[columns], of_others, totals)
+    leans = grades.all(axis=0)
+    by_grade = np.zeros((len(fetched), *_GRADE_COUNTS))
+    np.add.at(by_grade, (rows[leans], *grades[:, leans] - 1), densities[leans])
+    all_grades = np.indices(_GRADE_COUNTS).reshape(len(grades), -1) + 1
+    features = by_grade.reshape(len(fetched), -1) @ _shares(all_grades)
+    terms = pu_learning.Terms(rows[leans], columns[leans], densities[leans], len(buckets))
+    return pu_learning.Examples(features, positive, unlabelled, terms)

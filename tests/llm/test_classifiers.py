@@ -1,9 +1,14 @@
 """Positive-unlabelled learning, and the toxicity and quality classifiers that use it."""
 
+import random
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from depotline.llm import pu_learning
+from depotline.llm import ngrams, pu_learning, stages
+from depotline.llm.corpus import read_table
 from depotline.llm.quality import fit_quality_model, score_quality
 from depotline.llm.queries import quality_scores, toxicity_scores
 from depotline.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -58,8 +63,62 @@ def test_hidden_classes_and_their_prior_are_recovered(prior):
     assert np.mean((classifier.scores(features) >= 0.5) == truth) > 0.97
 
 
+def test_training_reaches_the_least_risk_that_trying_all_weights_finds():
+    def risk(weights: tuple[float, float], bias: float) -> float:
+        scores = 1 / (1 + np.exp(-features @ weights - bias))
+        on_negatives = scores[~is_labelled].mean() - 0.3 * scores[is_labelled].mean()
+        penalty = 0.01 / 2 * np.dot(weights, weights)
+        return 0.3 * (1 - scores[is_labelled]).mean() + max(on_negatives, 0) + penalty
+
+    dice, is_labelled = np.random.default_rng(2), np.arange(400) < 100
+    truth = is_labelled | (dice.random(400) < 0.3)
+    features = dice.normal(size=(400, 2)) + np.outer(truth - 0.3, [2.5, -1])
+    fitted = pu_learning.fit(pu_learning.Examples(features, is_labelled, ~is_labelled), 0.3, 0.01)
+    least = min(risk(point[:2], point[2]) for point in product(np.linspace(-4, 4, 33), repeat=3))
+    assert risk(fitted.weights, fitted.bias) <= least + 1e-3
+
+
+def test_hashed_terms_are_those_that_a_plain_loop_lists():
+    texts, expected = [prose(1, 300), None, "ab ab abcdefghi abcde", prose(2, 7, "east")], []
+    for row, words in enumerate((text or "").split() for text in texts):
+        densities = {}
+        for word in set(words):
+            for term in {word, *(word[:length] for length in (4, 5, 6, 7)), f" {word[-3:]}"}:
+                densities.setdefault(term, []).append(min(100 * words.count(word) / len(words), 1))
+        expected += [(row, len(t) <= 4, len(of), round(sum(of), 6)) for t, of in densities.items()]
+    found = ngrams.hashed_terms(pa.array(texts))
+    columns = found.rows, ngrams.is_short(found.buckets), found.forms, found.densities.round(6)
+    assert sorted(zip(*columns)) == sorted(expected)
+
+
+def test_a_handful_of_confirmed_texts_already_ranks_the_others(spark, sample):
+    toxic = {row["doc_id"]: row["toxic"] for row in read_rows(sample, "labels")}
+    corpus, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
+    few = "doc_id < 250"
+    model = fit_toxicity_model(corpus.where(few), labels.where(f"{few} AND toxic = 1"), 0.12)
+    rows = score_toxicity(corpus.where(f"NOT {few}"), model).collect()
+    clean, abusive = ([row.score for row in rows if toxic.get(row.doc_id) == n] for n in (0, 1))
+    # A third of the abuse is in languages of which so few examples show next to nothing.
+    assert np.greater.outer(abusive, clean).mean() > 0.7
+
+
+def test_gibberish_scores_low_although_the_corpus_holds_none(spark, sample):
+    good = {row["doc_id"] for row in read_rows(sample, "labels") if row["quality"]}
+    texts = [row["text"].split() for row in read_rows(sample, "documents") if row["doc_id"] in good]
+    dice, texts = random.Random(1), [words for words in texts if len(words) >= 100][:100]
+    # These texts are spoilt on purpose.
+    shuffled = [" ".join(dice.sample(words, len(words))) for words in texts]
+    consonants = [
+        " ".join("".join(dice.choices("bcdfghjklmnpqrstvwxz", k=len(word))) for word in words)
+        for words in texts
+    ]
+    model = stages.quality_model(spark, read_table(spark, sample, "documents"), sample)
+    scored = score_quality(documents(spark, ["x", *shuffled, *consonants]), model)
+    assert scored.where("score >= 0.3").collect() == []
+
+
 def test_unseen_abuse_is_found_and_clean_text_left_alone(spark, toxicity_model):
-    assert toxicity_model.classifier.prior == pytest.approx(1 / 8, abs=0.02)
+    assert toxicity_model.prior == pytest.approx(1 / 8, abs=0.02)
     texts = [abusive(n) if n % 2 else prose(n) for n in range(1000, 1100)]
     rows = score_toxicity(documents(spark, texts), toxicity_model).collect()
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in rows)
@@ -78,7 +137,7 @@ def test_new_forms_of_a_short_abusive_stem_are_found(spark):
 
 
 def test_unseen_junk_is_found_and_clean_text_left_alone(spark, quality_model):
-    assert quality_model.classifier.prior == pytest.approx(3 / 4, abs=0.02)
+    assert quality_model.prior == pytest.approx(3 / 4, abs=0.02)
     texts = [prose(n) if n % 2 else junk(n) for n in range(1000, 1100)]
     rows = score_quality(documents(spark, texts), quality_model).collect()
     assert all((row.score >= 0.3) == row.doc_id % 2 for row in rows)
