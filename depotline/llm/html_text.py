@@ -1,13 +1,14 @@
 """The main text of web pages, as the maximum-scoring subsequence of their tokens.
 
-A word scores the probability that its kind lies in the main text, and a tag the logarithm of that,
-so words are positive and tags negative. One scan finds the stretch with the highest sum (Pasternack
-and Roth, 2009). The probabilities are counted on labelled pages.
+A word scores the probability that one of its zone and kind lies in the main text, and a tag the
+logarithm of that, so words are positive and tags negative. One scan finds the stretch with the
+highest sum (Pasternack and Roth, 2009). The probabilities start from a guess, and are counted on
+labelled pages. Within the stretch, words that score next to nothing are insets and are left out.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -17,41 +18,58 @@ from pyspark.sql import functions as F
 
 from depotline.llm.batches import map_batches, with_batch_columns
 from depotline.llm.corpus import rows_of_sample, sample_keys
-from depotline.llm.html_tokens import BLOCK_TAGS, BODY, Token, tokenize
-
-# Where a token lies: in or beside what the page marks as its article, or on a page that marks none.
-INSIDE, BESIDE, UNMARKED = "inside", "beside", "unmarked"
+from depotline.llm.html_features import (
+    ARTICLE,
+    BESIDE,
+    FURNITURE_TAGS,
+    LANDMARKS,
+    LINKS,
+    UNMARKED,
+    Feature,
+    features,
+)
+from depotline.llm.html_tokens import Page, Token
 
 TAG_SCALE = 2.5
-LEAST_TAG_PROBABILITY = 0.05
-MAX_KINDS = 2_000
+LEAST_TAG_PROBABILITY = 0.1
+
+# Kinds alone never rule a word out, however one-sided the labelled pages are.
+LEAST_UNMARKED_WEIGHT = 0.25
+
+# A word that scores less is an inset. Tags within a hinted zone cost little, so that the scan can
+# reach across an advert in the middle of a story.
+INSET_WEIGHT = 0.05
+INSET_TAG_SHARE = 0.002
 
-# Before any page is seen, a kind counts as met this often, with the probability guessed for it.
+# Before any page is seen, a feature counts as met this often, with the probability guessed for it.
 PRIOR_STRENGTH = 20
-_PROSE_TAGS = frozenset("blockquote br h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 inline li ol p pre ul".split())
 
 
 @dataclass(frozen=True)
 class ExtractionModel:
     """For each zone and kind of token, how many lay in the main text, and how many there were."""
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
 
     def weight(self, zone: str, kind: str) -> float:
         within, seen = self.counts.get((zone, kind), (0, 0))
         probability = (within + PRIOR_STRENGTH * _guess(zone, kind)) / (seen + PRIOR_STRENGTH)
         if kind.endswith("word"):
-            return probability
-        return TAG_SCALE * math.log(max(probability, LEAST_TAG_PROBABILITY))
+            return max(probability, LEAST_UNMARKED_WEIGHT * (zone == UNMARKED))
+        share = 1 if zone in (ARTICLE, BESIDE, UNMARKED) else INSET_TAG_SHARE
+        return share * TAG_SCALE * math.log(max(probability, LEAST_TAG_PROBABILITY))
 
     def main_texts(self, pages: pa.Array) -> list[list[str]]:
         weights, texts = {}, []
         for html in pages.to_pylist():
-            tokens = tokenize(html or "")
-            keys = list(zip(_zones(tokens), (token.kind for token in tokens)))
+            page = Page(html or "")
+            keys = token_features(page)
             weights |= {key: self.weight(*key) for key in set(keys) if key not in weights}
-            region = best_subsequence(weights[key] * token.size for key, token in zip(keys, tokens))
-            texts.append("\n".join(text for text, _ in _blocks(tokens[region])))
+            weighed = [(weights[key], token) for key, token in zip(keys, page.tokens)]
+            region = weighed[best_subsequence(weight * token.size for weight, token in weighed)]
+            kept = [token for weight, token in region if token.is_tag or weight >= INSET_WEIGHT]
+            texts.append("\n".join(text for text, _ in _blocks(kept)))
         return [texts]
 
 
@@ -61,17 +79,17 @@ def fit_extraction_model(
     """Count the tokens of at most ``sample_size`` pages, chosen by ``page_id``.
 
     The column ``label`` holds a page's true main text, one block per line. Where there is none, a
-    page that marks an ``article`` or ``main`` element labels itself, and other pages teach nothing.
-    Every page is also counted with those marks hidden, for the sake of the pages that lack them.
+    page that marks its ``article`` or ``main`` part labels itself, and is then counted as if it
+    lacked those marks; other pages teach nothing. Every page is counted once more without any
+    landmark or class name, for the sake of the pages that have none.
     """
     truth = F.col(label) if label else F.lit(None).cast("string")
     labelled = pages.select("page_id", "html", truth.alias("truth"))
     sample = rows_of_sample(labelled, sample_keys(labelled, "page_id", sample_size))
     schema = "zone string, kind string, within long, seen long"
     counts = map_batches(sample.select("html", "truth"), _count_tokens, schema)
-    totals = counts.groupBy("zone", "kind").agg(F.sum("within"), F.sum("seen").alias("seen"))
-    commonest = totals.orderBy(F.desc("seen"), "zone", "kind").limit(MAX_KINDS).collect()
-    return ExtractionModel({(zone, kind): tuple(count) for zone, kind, *count in commonest})
+    totals = counts.groupBy("zone", "kind").sum("within", "seen").collect()
+    return ExtractionModel({(zone, kind): tuple(count) for zone, kind, *count in totals})
 
 
 def extract_main_text(pages: DataFrame, model: ExtractionModel, html: str = "html") -> DataFrame:
@@ -79,11 +97,18 @@ def extract_main_text(pages: DataFrame, model: ExtractionModel, html: str = "htm
 
     Character references are decoded, and white space within a block becomes one blank. A page that
     is null, empty or all furniture gives an empty text. Of equally good regions the first wins.
-    Every row stays, with its other columns; one named ``text`` is replaced.
+    Every row stays, with its other columns; one named ``text`` is replaced, and an empty table
+    stays empty. A page needs about a kilobyte of memory per element, and some 15 times its text.
     """
     return with_batch_columns(pages, html, model.main_texts, "text string")
 
 
+def token_features(page: Page, **blindness: object) -> list[Feature]:
+    """Each token's zone and kind, as :func:`depotline.llm.html_features.features` finds them."""
+    of_elements = features(page.elements, **blindness)
+    return [of_elements[token.element][token.is_tag] for token in page.tokens]
+
+
 def best_subsequence(scores: Iterable[float]) -> slice:
     """The first of the contiguous stretches with the highest sum; empty if no score is positive."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
@@ -98,20 +123,12 @@ def best_subsequence(scores: Iterable[float]) -> slice:
 
 def _guess(zone: str, kind: str) -> float:
     if zone != UNMARKED:
-        return 0.98 if zone == INSIDE else 0.02
-    name = kind.strip("</>")
-    is_layout = name in BLOCK_TAGS and name not in _PROSE_TAGS
-    return 0.3 if is_layout or kind in ("link word", "<furniture>") else 0.9
+        return 0.98 if zone == ARTICLE else 0.002
+    name, *others = kind.split()
+    return 0.9 if LINKS not in others and (name in _PROSE_TAGS or "word" in others) else 0.3
 
 
-def _zones(tokens: Sequence[Token]) -> list[str]:
-    marked = max((token.level for token in tokens if token.text and token.size), default=BODY)
-    if marked == BODY:
-        return [UNMARKED] * len(tokens)
-    return [INSIDE if token.level >= marked else BESIDE for token in tokens]
-
-
-def _blocks(tokens: Sequence[Token]) -> Iterable[tuple[str, list[int]]]:
+def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[str, list[int]]]:
     """Each block that has words: its text, and the positions of the tokens that hold them."""
     for is_break, run in groupby(enumerate(tokens), lambda item: item[1].text is None):
         if not is_break:
@@ -120,19 +137,36 @@ def _blocks(tokens: Sequence[Token]) -> Iterable[tuple[str, list[int]]]:
                 yield " ".join(words), list(parts)
 
 
+def _labels(page: Page, truth: str | None) -> list[bool]:
+    """Whether each token is main text, or is a tag within it or of one of its blocks."""
+    if truth is None:
+        keys = enumerate(zip(token_features(page), page.tokens))
+        main = {n for n, ((zone, _), token) in keys if zone == ARTICLE and token.text}
+    else:
+        lines = set(truth.split("\n"))
+        main = {n for text, positions in _blocks(page.tokens) if text in lines for n in positions}
+    main = {position for position in main if page.tokens[position].size}
+    span = range(min(main, default=0), max(main, default=0))
+    blocks = [page.elements[token.element].block for token in page.tokens]
+    own = {blocks[position] for position in main}
+    return [
+        position in main or token.is_tag and (position in span or block in own)
+        for position, (token, block) in enumerate(zip(page.tokens, blocks))
+    ]
+
+
 def _count_tokens(pages: pa.Array, truths: pa.Array) -> list[list]:
     within, seen = Counter(), Counter()
     for html, truth in zip(pages.to_pylist(), truths.to_pylist()):
-        tokens = tokenize(html or "")
-        zones, lines = _zones(tokens), set((truth or "").split("\n"))
-        main = [
-            positions
-            for text, positions in _blocks(tokens)
-            if (zones[positions[0]] == INSIDE if truth is None else text in lines)
-        ]
-        for position, (zone, token) in enumerate(zip(zones, tokens) if main else []):
-            for key in {(zone, token.kind), (UNMARKED, token.kind)}:
+        page = Page(html or "")
+        labels = _labels(page, truth)
+        if not any(labels):
+            continue
+        fair = token_features(page, blind_to=LANDMARKS if truth is None else ())
+        bare = token_features(page, blind_to=LANDMARKS | FURNITURE_TAGS, reads_names=False)
+        for token, is_main, *keys in zip(page.tokens, labels, fair, bare):
+            for key in set(keys):
                 seen[key] += token.size
-                within[key] += token.size * (main[0][0] <= position <= main[-1][-1])
+                within[key] += token.size * is_main
     zones, kinds = ([key[part] for key in seen] for part in (0, 1))
     return [zones, kinds, [within[key] for key in seen], list(seen.values())]

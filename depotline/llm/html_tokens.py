@@ -1,12 +1,12 @@
-"""A page as a flat list of tags and runs of words, each with a kind that a model can weigh.
+"""A page as a flat list of tags and runs of words, each with the element that it belongs to.
 
 Broken markup is taken as it comes: stray end tags are passed over, and open elements end with
-their parent. Scripts, styles and comments make no token. Furniture, such as a menu or an advert
-that is marked as one, makes just the two tags around it.
+their parent. Scripts, styles and comments make no token; every other word does.
 """
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -21,9 +21,6 @@ _MARKUP = re.compile(
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display:\s*none""", re.IGNORECASE)
 
 # Elements of HTML, by how they take part in the flow of text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -34,111 +31,77 @@ BLOCK_TAGS = frozenset(
 )
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
-# Tags, and parts of class names, ids and roles, that mark furniture. The first kind may hold other
-# articles; the second is often left open or wraps the page, so an article inside it still counts.
-_ASIDE_TAGS = frozenset("aside dialog footer".split())
-_ASIDE_NAMES = frozenset(
-    "comment comments complementary contentinfo discussion disqus footer popular recommended "
-    "related replies reply respond teaser teasers trending".split()
-)
-_FRAME_TAGS = frozenset("button form header iframe menu nav object select svg".split())
-_FRAME_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs consent "
-    "cookie cookies copyright gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo rail share sharing sidebar signup skip social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# A name with one of these parts describes the page, as in "has-sidebar" or "comments-open".
-_MODIFIERS = frozenset("category closed has layout no open tag with without".split())
 
-ASIDE, FRAME, BODY, MAIN, ARTICLE = range(-2, 3)
+@dataclass
+class Element:
+    """``parent`` and ``block`` are numbers of elements; the block is the one its own words join.
+
+    ``prose`` counts its own words outside links, and ``linked`` the others.
+    """
+
+    name: str
+    attributes: str
+    parent: int
+    block: int
+    prose: int = 0
+    linked: int = 0
 
 
 class Token(NamedTuple):
-    """A tag, or ``size`` words. ``text`` is None where a block ends; ``level`` is where it lies."""
+    """A tag of an ``element``, or some of its own words. ``text`` is None where a block ends."""
 
-    kind: str
+    element: int
+    is_tag: bool
     size: int
     text: str | None
-    level: int
 
 
-def tokenize(html: str) -> list[Token]:
-    """Kinds are ``word``, ``link word``, ``<furniture>``, and tags such as ``<p>`` or ``</p>``."""
-    page, position = _Page(), 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            page.add_text(html[position : markup.start()])
-        position = markup.end()
-        if markup["end"]:
-            page.end(markup["name"].lower())
-        elif markup["name"]:
-            page.begin(markup["name"].lower(), markup["attributes"])
-    page.add_text(html[position:])
-    return page.tokens
+class Page:
+    """The ``tokens`` in order, and the ``elements`` in order of their beginnings, from the root."""
 
-
-class _Page:
-    """The tokens so far, and the elements that are open, each with the level of its content."""
-
-    def __init__(self):
+    def __init__(self, html: str):
         self.tokens: list[Token] = []
-        self._open = [("", BODY)]
-        self._open_names = Counter()
-
-    def add_text(self, raw: str) -> None:
-        level = self._open[-1][1]
-        if level >= BODY:
-            text, kind = unescape(raw), "link word" if self._open_names["a"] else "word"
-            self.tokens.append(Token(kind, len(text.split()), text, level))
-
-    def begin(self, name: str, attributes: str) -> None:
-        if name in BLOCK_TAGS and name != "br":
-            self.end("p")
-        if name in _ENDED_BY_SIBLING and self._open[-1][0] == name:
-            self.end(name)
-        outer = self._open[-1][1]
-        if name in VOID_TAGS or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
-            self._add_tag(name, f"<{name}>", outer, outer)
-            return
-        inner = _level_inside(name, attributes, outer)
-        self._add_tag(name, f"<{name}>", outer, inner)
-        self._open.append((name, inner))
-        self._open_names[name] += 1
-
-    def end(self, name: str) -> None:
+        self.elements = [Element("body", "", 0, 0)]
+        self._open, self._open_names, position = [0], Counter(), 0
+        for markup in _MARKUP.finditer(html):
+            if markup.start() > position:
+                self._add_text(html[position : markup.start()])
+            position = markup.end()
+            if markup["end"]:
+                self._end(markup["name"].lower())
+            elif markup["name"]:
+                self._begin(markup["name"].lower(), markup["attributes"])
+        self._add_text(html[position:])
+
+    def _add_text(self, raw: str) -> None:
+        text, element = unescape(raw), self.elements[self._open[-1]]
+        size = len(text.split())
+        if self._open_names["a"]:
+            element.linked += size
+        else:
+            element.prose += size
+        self.tokens.append(Token(self._open[-1], False, size, text))
+
+    def _begin(self, name: str, attributes: str) -> None:
+        is_block = name in BLOCK_TAGS and name != "br"
+        if is_block:
+            self._end("p")
+        if name in _ENDED_BY_SIBLING and self.elements[self._open[-1]].name == name:
+            self._end(name)
+        number, parent = len(self.elements), self._open[-1]
+        block = number if is_block else self.elements[parent].block
+        self.elements.append(Element(name, attributes, parent, block))
+        self._add_tag(number, name)
+        if not (name in VOID_TAGS or attributes.endswith((" /", '"/', "'/")) or attributes == "/"):
+            self._open.append(number)
+            self._open_names[name] += 1
+
+    def _end(self, name: str) -> None:
         closed = None
         while self._open_names[name] and closed != name:
-            closed, inner = self._open.pop()
+            closed = self.elements[self._open[-1]].name
             self._open_names[closed] -= 1
-            self._add_tag(closed, f"</{closed}>", self._open[-1][1], inner)
-
-    def _add_tag(self, name: str, kind: str, outer: int, inner: int) -> None:
-        if max(outer, inner) >= BODY:
-            kind = kind if inner >= BODY else "<furniture>"
-            self.tokens.append(Token(kind, 1, None if name in BLOCK_TAGS else "", max(outer, BODY)))
-
-
-def _level_inside(name: str, attributes: str, outer: int) -> int:
-    """Whether an element's content is furniture, ordinary, or marked as main part or article."""
-    names = _name_parts(attributes) if attributes else set()
-    if name == "main" or 'role="main"' in attributes:
-        return max(outer, MAIN)
-    if name in ("html", "body"):
-        return BODY
-    if outer == ASIDE or name in _ASIDE_TAGS or names & _ASIDE_NAMES or _HIDDEN.search(attributes):
-        return ASIDE
-    if name == "article":
-        return ARTICLE
-    own = {"header"} if outer == ARTICLE else set()
-    is_frame = name in _FRAME_TAGS and name not in own or names & _FRAME_NAMES - own
-    return FRAME if is_frame else outer
-
-
-def _name_parts(attributes: str) -> set[str]:
-    parts = set()
-    for name in " ".join(_NAMING.findall(attributes)).split():
-        own = {part.lower() for part in _NAME_PART.findall(name)}
-        if not own & _MODIFIERS:
-            parts |= own
-    return parts
+            self._add_tag(self._open.pop(), closed)
+
+    def _add_tag(self, element: int, name: str) -> None:
+        self.tokens.append(Token(element, True, 1, None if name in BLOCK_TAGS else ""))

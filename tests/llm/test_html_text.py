@@ -1,7 +1,10 @@
 """Main text extraction. All pages here are made up."""
 
+import random
 import re
 from html import unescape
+from itertools import combinations
+from statistics import mean
 
 import pyarrow as pa
 import pytest
@@ -13,7 +16,9 @@ from depotline.llm.html_text import (
     best_subsequence,
     extract_main_text,
     fit_extraction_model,
+    token_features,
 )
+from depotline.llm.html_tokens import Page
 from depotline.llm.queries import page_texts
 from tests.llm.support import by_id, frame, prose, read_rows
 
@@ -32,6 +37,17 @@ LAYOUTS = {
     "<div>Printed in 2020</div></div>",
     "a table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table>",
     "a form around all": f"<form><div class=menu>{MENU}<article>{STORY}</article></form>",
+    "a layout wrapper": f"<div class='content-sidebar-wrap'><div>{STORY}</div>"
+    f"<div class=sidebar><p>{SECOND}</div></div>",
+    "a blog widget": f"<div class='widget Blog'><article>{STORY}</article></div>",
+    "page builder widgets": f"<article><h1>A title</h1><div class='builder-widget-container'><p>"
+    f"{FIRST}</div>{{inset}}<div class='builder-widget-container'><p>{SECOND}<p>End.</article>",
+    "a popular post": f"<nav>{MENU}</nav><article class='post popular'>{STORY}</article>",
+    "a section of discussion": f"<article><h1>A title</h1><p>{FIRST}</p>{{inset}}"
+    f"<section id='discussion'><p>{SECOND}</section><p>End.</article>",
+    "a teaser after it": f"<div>{STORY}</div><article><h2>Next</h2><p>{CHATTER}</article>",
+    "a teaser before it": f"<article><p>{prose(5, 12)}</article><article>{STORY}</article>",
+    "a comment as an article": f"<article>{STORY}</article><article><p>{CHATTER * 9}</article>",
     "cut off": f"<nav>{MENU}</nav><article>{STORY}</artic",
 }
 INSETS = [
@@ -53,6 +69,12 @@ def main_text(model: ExtractionModel, html: str) -> str:
     return model.main_texts(pa.array([html]))[0][0]
 
 
+def article_of(html: str) -> str:
+    article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+    blocks = (unescape(block).split() for block in re.split("<[^>]*>", article))
+    return "\n".join(" ".join(words) for words in blocks if words)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(-5, 5), max_size=25))
 def test_the_scan_finds_the_best_of_all_stretches(scores):
@@ -86,6 +108,41 @@ def test_labelled_pages_teach_which_tags_lie_outside(spark):
     assert all((model.weight(*key) > 0) == key[1].endswith("word") for key in model.counts)
 
 
+def test_labelled_pages_overrule_what_a_class_word_suggests(spark):
+    def page(seed: int) -> str:
+        return f"<div>{prose(-seed, 45)}</div><div class=comment><p>{prose(seed)}</p></div>"
+
+    labelled = frame(spark, f"{PAGES}, main string", [(n, page(n), prose(n)) for n in range(50)])
+    assert main_text(ExtractionModel(), page(99)) == prose(-99, 45)
+    assert main_text(fit_extraction_model(labelled, label="main"), page(99)) == prose(99)
+
+
+def test_the_text_is_that_of_the_best_of_all_stretches_of_a_page(model):
+    dice, tags = random.Random(1), ["<p>", "<div>", "</div>", "<li>", "<td>", "<h2>", "<br>"]
+    for _ in range(60):
+        parts = (dice.choice(tags) + prose(dice.random(), dice.randrange(14)) for _ in range(12))
+        page = Page(html := "".join(parts))
+        keyed = zip(token_features(page), page.tokens)
+        scores = [model.weight(*key) * token.size for key, token in keyed]
+        stretches = [slice(*ends) for ends in combinations(range(len(scores) + 1), 2)]
+        best = page.tokens[max(stretches, key=lambda stretch: sum(scores[stretch]))]
+        expected = "".join(" " if token.text is None else token.text for token in best)
+        assert main_text(model, html).split() == expected.split()
+
+
+def test_fitting_is_what_finds_the_story_in_unseen_pages_without_any_hint(spark, sample):
+    taught = spark.read.parquet(f"{sample}/pages.parquet").where("page_id % 2 = 0")
+    model = fit_extraction_model(taught)
+    assert not {"article", "beside"} & {zone for zone, _ in model.counts}
+    pages = [page["html"] for page in read_rows(sample, "pages") if page["page_id"] % 2]
+    bare = [re.sub(r"<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", html) for html in pages]
+    fitted, unfitted = (
+        mean(main_text(each, html) == article_of(page) for html, page in zip(bare, pages))
+        for each in (model, ExtractionModel())
+    )
+    assert fitted > 0.97 and unfitted < 0.5
+
+
 def test_odd_rows(spark):
     long = prose(4, 100_000)
     cases = {
@@ -108,8 +165,6 @@ def test_odd_rows(spark):
 def test_the_articles_of_the_sample(spark, sample):
     rows = by_id(page_texts(spark, sample))
     for page in read_rows(sample, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (unescape(block).split() for block in re.split("<[^>]*>", article))
-        text = "\n".join(" ".join(words) for words in blocks if words)
+        text = article_of(page["html"])
         assert rows.pop(page["page_id"])[1:] == (page["url"], text, len(text))
     assert not rows
