@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.llm.batches import bounds_of, with_batch_columns
-from depotline.llm.license_notices import NOTICES
+from depotline.llm.license_notices import NAMES, NOTICES, SPDX_TAG
 from depotline.llm.words import (
     mix,
     odd_multipliers,
@@ -34,12 +34,14 @@ LONGEST_PIECE = 16
 ROWS_PER_BAND = 2
 WINDOWS_PER_STEP = 256
 
-_MATCH = "license string, containment double, start long, end long"
+_MATCH = "license string, containment double, start long, end long, kind string"
 
 
 class _Template(NamedTuple):
     license: str
+    kind: str
     shingles: frozenset[int]
+    required: list[bytes]
     length: int
 
 
@@ -51,18 +53,21 @@ class _Match(NamedTuple):
     license: str
     first: int
     last: int
+    kind: str
 
 
 class LicenseIndex:
-    """The band keys of all pieces of the ``notices``, which map a licence to its templates.
+    """The band keys of each licence's ``notices``, of its ``names``, and of its SPDX tag.
 
-    A template matches where ``containment`` of its shingles occur, regardless of case and
-    punctuation. The bands miss such a place with at most ``miss_probability``.
+    A notice matches where ``containment`` of its shingles occur, and its words between asterisks in
+    a row. Names and tags must be whole. Case and punctuation do not matter. The bands miss a match
+    with at most ``miss_probability``.
     """
 
     def __init__(
         self,
         notices: Mapping[str, Sequence[str]] = NOTICES,
+        names: Mapping[str, Sequence[str]] = NAMES,
         containment: float = 0.85,
         miss_probability: float = 1e-6,
     ):
@@ -71,16 +76,19 @@ class LicenseIndex:
         self._multipliers = odd_multipliers(self.bands * ROWS_PER_BAND).astype(np.uint32)
         self._templates: list[_Template] = []
         self._buckets: dict[int, dict[int, set[int]]] = defaultdict(dict)
-        for name, templates in notices.items():
-            for template in templates:
-                self._add(name, template)
+        for spdx_id in {**notices, **names}:
+            self._add(spdx_id, "tag", f"*{SPDX_TAG.format(license=spdx_id)}*")
+            for notice in notices.get(spdx_id, ()):
+                self._add(spdx_id, "notice", notice)
+            for name in names.get(spdx_id, ()):
+                self._add(spdx_id, "name", f"*{name}*")
         self._shingles = np.array(
             sorted({shingle for template in self._templates for shingle in template.shingles}),
             np.uint64,
         )
 
     def scan(self, texts: pa.Array) -> list[list]:
-        """For each text, its matches as (license, containment, start, end)."""
+        """For each text, its matches as (license, containment, start, end, kind)."""
         plain = without_punctuation(texts)
         words = split_words(plain)
         shingles = shingle_hashes(words.hashes(), SHINGLE_WORDS)
@@ -92,13 +100,13 @@ class LicenseIndex:
             if found := self._matches(shingles[own], is_known[own]):
                 spans = [word.span() for word in re.finditer("[^ ]+", plain[row].as_py())]
                 matches[row] = [
-                    (name, share, spans[first][0], spans[last + SHINGLE_WORDS - 1][1])
-                    for _, share, name, first, last in found
+                    (name, share, spans[first][0], spans[last + SHINGLE_WORDS - 1][1], kind)
+                    for _, share, name, first, last, kind in found
                 ]
         return [matches]
 
-    def _add(self, name: str, template: str) -> None:
-        words = split_words(without_punctuation(pa.array([template])))
+    def _add(self, name: str, kind: str, template: str) -> None:
+        words = split_words(without_punctuation(pa.array(template.split("*"))))
         shingles = shingle_hashes(words.hashes(), SHINGLE_WORDS)
         if not len(shingles):
             raise ValueError(f"a template of {name} has fewer than {SHINGLE_WORDS} words")
@@ -106,7 +114,9 @@ class LicenseIndex:
         starts = np.minimum(np.arange(0, len(shingles), piece), len(shingles) - piece)
         for key in self._band_keys(shingles, starts, piece).ravel().tolist():
             self._buckets[piece].setdefault(key, set()).add(len(self._templates))
-        self._templates.append(_Template(name, frozenset(shingles.tolist()), len(shingles)))
+        own, marked = frozenset(shingles.tolist()), zip(words.bounds[1::2], words.bounds[2::2])
+        required = [shingles[first : end - SHINGLE_WORDS + 1].tobytes() for first, end in marked]
+        self._templates.append(_Template(name, kind, own, required, len(shingles)))
 
     def _band_keys(self, shingles: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
         """A row of band keys for each window; one that overhangs the text just ends with it."""
@@ -135,9 +145,12 @@ class LicenseIndex:
         """The tightest stretch around a window that holds the most of the template's shingles."""
         template = self._templates[number]
         begin = max(middle - 2 * template.length, 0)
-        nearby = shingles[begin : middle + 2 * template.length].tolist()
-        found = len(template.shingles.intersection(nearby))
-        if found < self.containment * len(template.shingles):
+        around = shingles[begin : middle + 2 * template.length]
+        if not all(run in around.tobytes() for run in template.required):
+            return None
+        nearby = around.tolist()
+        found, size = len(template.shingles.intersection(nearby)), len(template.shingles)
+        if found < self.containment * size:
             return None
         latest, stretches = {}, []
         for position, shingle in enumerate(nearby, begin):
@@ -146,7 +159,7 @@ class LicenseIndex:
                 if len(latest) == found:
                     stretches.append((min(latest.values()), position))
         first, last = min(stretches, key=lambda ends: ends[1] - ends[0])
-        return _Match(found, found / len(template.shingles), template.license, first, last)
+        return _Match(found, found / size, template.license, first, last, template.kind)
 
     def _matches(self, shingles: np.ndarray, is_known: np.ndarray) -> list[_Match]:
         """Each licence's best match. A passage goes to the template that explains most of it."""
@@ -179,9 +192,11 @@ def scan_licenses(
     """A row with the ``key`` of each document for every ``license`` that its whole text declares.
 
     ``containment`` is the share of the best template that was found, from code point ``start`` up
-    to ``end``; of equal matches the first counts. Texts without a notice, null and empty ones
-    included, give no row. A repeated row is reported again, a null key stays null, and other
-    columns are ignored.
+    to ``end``; of equal matches the first counts. Its ``kind`` is ``notice``, ``tag``, or ``name``
+    where the licence is only named, as one licence's text may name others. Texts without a match,
+    null and empty ones included, give no row, and an empty table stays empty. A repeated row is
+    reported again, a null key stays null, and other columns are ignored. A text needs about 30
+    times its size in memory.
     """
     texts = documents.select(key, text).toDF("key", "text")
     scanned = with_batch_columns(texts, "text", index.scan, f"matches array<struct<{_MATCH}>>")

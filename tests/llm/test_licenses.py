@@ -1,9 +1,12 @@
 """Licence notices are found wherever they lie, and told from their relatives."""
 
+import random
+import re
+
 import pyarrow as pa
 import pytest
 
-from depotline.llm.license_notices import NOTICES
+from depotline.llm.license_notices import NAMES, NOTICES
 from depotline.llm.licenses import LicenseIndex, band_count, scan_licenses
 from depotline.llm.queries import declared_licenses
 from tests.llm.support import documents, frame, odd_documents, prose, read_rows
@@ -19,7 +22,7 @@ def licenses_in(index: LicenseIndex, texts: list[str]) -> list[set[str]]:
 
 
 def test_every_notice_is_found_at_every_alignment_and_no_other(index):
-    for name, templates in NOTICES.items():
+    for name, templates in [*NOTICES.items(), *NAMES.items()]:
         texts = [
             f"{prose(1, before)}\n# {template.upper()}\n{prose(2, before % 3 * 20)}"
             for template in templates
@@ -39,6 +42,53 @@ def test_damaged_notices_match_exactly_when_enough_of_them_is_left():
         assert [match[1] for match in matches] == ([share] if share >= 0.85 else [])
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("// SPDX-License-Identifier: MIT", {"MIT": "tag"}),
+        ("# SPDX-License-Identifier: Apache-2.0", {"Apache-2.0": "tag"}),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */", {"GPL-2.0": "tag"}),
+        ("Photo: CC BY-SA 2.0", {"CC-BY-SA-2.0": "name"}),
+        (NOTICES["GPL-2.0"][1].replace("version 2", "version 7"), {}),
+        (NOTICES["GPL-2.0"][1].replace("GNU", "GNU Library"), {"LGPL-2.0": "notice"}),
+        (
+            f"{NOTICES['MPL-2.0'][0]} Unlike version 1.1, it may be combined with the GNU General "
+            "Public License, Version 2.0, or the GNU Affero General Public License, Version 3.0.",
+            {"MPL-2.0": "notice", "GPL-2.0": "name", "AGPL-3.0": "name"},
+        ),
+    ],
+)
+def test_tags_relatives_and_mere_names_are_told_apart(index, text, expected):
+    [[matches]] = index.scan(pa.array([text]))
+    assert {match[0]: match[-1] for match in matches} == expected
+
+
+def test_the_bands_find_what_trying_every_template_on_every_window_finds():
+    def shingles(text: str) -> list[tuple]:
+        words = re.findall(r"\w+", text.lower())
+        return list(zip(words, words[1:]))
+
+    def containment(notice: str, text: str) -> float:
+        wanted, seen = set(shingles(notice)), shingles(text)
+        windows = (seen[start : start + 2 * len(wanted)] for start in range(len(seen)))
+        return max(len(wanted.intersection(window)) for window in windows) / len(wanted)
+
+    def damaged(notice: str) -> str:
+        return " ".join(word for word in notice.split() if dice.random() > 0.06)
+
+    # Made-up licences of many lengths, and texts that hold two of them with words left out.
+    dice = random.Random(1)
+    notices = {f"L{n}": " ".join(f"l{n}w{word}" for word in range(n)) for n in range(3, 70, 6)}
+    texts = [
+        prose(n, 40).join(f" {damaged(part)} " for part in dice.sample(list(notices.values()), 2))
+        for n in range(150)
+    ]
+    index = LicenseIndex({name: [notice] for name, notice in notices.items()}, names={})
+    for text, matches in zip(texts, *index.scan(pa.array(texts))):
+        shares = {name: containment(notice, text) for name, notice in notices.items()}
+        assert dict(m[:2] for m in matches) == {n: s for n, s in shares.items() if s >= 0.85}
+
+
 def test_scattered_words_and_neighbouring_rows_make_no_match(index):
     texts = [f"all rights {prose(1)} rights reserved", "that is all", "rights reserved", "the MIT"]
     assert licenses_in(index, texts) == [set()] * 4
