@@ -8,10 +8,18 @@ from dataclasses import dataclass
 import numpy as np
 
 SPLIT_STEPS = 8
+POLISHING_STEPS = 2
 GRAPH_DEGREE = 24
 SEARCH_BEAM = 16
 POINTS_PER_PRODUCT = 512
 
+# So many of the nearest lists are always opened. The others are measured against the last of them,
+# since the very nearest may be near by luck, or because the query itself lies in it.
+FIRST_LISTS = 4
+
+# Keeps ratios of distances finite, and above the rounding of single precision.
+LEAST_DISTANCE = 1e-6
+
 
 @dataclass(frozen=True)
 class CentroidGraph:
@@ -20,27 +28,33 @@ class CentroidGraph:
     centroids: np.ndarray
     links: np.ndarray
 
-    def assign(self, points: np.ndarray, replicas: int, ratio: float) -> np.ndarray:
+    def assign(self, points: np.ndarray, replicas: int, ratio: float | np.ndarray) -> np.ndarray:
         """The lists of each point, its home first, with -1 in the unused of ``replicas`` places.
 
         A point near a boundary also joins the lists that are at most ``ratio`` times as far as its
         home, unless it has already joined one that lies closer to that list than it does itself.
+        Several ratios give one such table each.
         """
         replicas = min(replicas, len(self.centroids))
         lists, distances = _nearest(points, self.centroids, replicas)
-        joins = distances <= ratio * distances[:, :1]
+        joins = distances <= np.multiply.outer(ratio, distances[:, :1])
         for later in range(1, replicas):
             for earlier in range(later):
                 products = self.centroids[lists[:, later]] * self.centroids[lists[:, earlier]]
                 is_covered = 2 - 2 * products.sum(axis=1) < distances[:, later]
-                joins[:, later] &= ~(joins[:, earlier] & is_covered)
+                joins[..., later] &= ~(joins[..., earlier] & is_covered)
         return np.where(joins, lists, -1)
 
+    def ratios(self, points: np.ndarray) -> np.ndarray:
+        """For each point and list, how many times as far that lies as the point's first lists."""
+        distances = np.maximum(2 - 2 * points @ self.centroids.T, LEAST_DISTANCE)
+        return distances / np.sort(distances)[:, :FIRST_LISTS][:, -1:]
+
     def search(self, point: np.ndarray, ratio: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Walk the graph towards a point; return the lists met and their distances, nearest first.
 
         The walk goes on from the ``beam`` nearest lists met so far, and from all that are at most
-        ``ratio`` times as far as the nearest.
+        ``ratio`` times as far as the first.
         """
         is_met, is_expanded = np.zeros((2, len(self.centroids)), bool)
         met, distances = np.zeros(0, int), np.zeros(0)
@@ -48,11 +62,14 @@ class CentroidGraph:
         while True:
             is_met[new] = True
             met = np.append(met, new)
-            distances = np.append(distances, np.maximum(2 - 2 * self.centroids[new] @ point, 0))
+            to_new = np.maximum(2 - 2 * self.centroids[new] @ point, LEAST_DISTANCE)
+            distances = np.append(distances, to_new)
             order = np.argsort(distances, kind="stable")
             met, distances = met[order], distances[order]
-            near = met[: max(beam, np.searchsorted(distances, ratio * distances[0], "right"))]
-            frontier = near[~is_expanded[near]][:beam]
+            near = met[: max(beam, within_ratio(distances, ratio))]
+            frontier = near[~is_expanded[near]]
+            if not is_expanded[met[:beam]].all():
+                frontier = frontier[:beam]
             if not len(frontier):
                 return met, distances
             is_expanded[frontier] = True
@@ -60,11 +77,22 @@ class CentroidGraph:
             new = linked[~is_met[linked]]
 
 
+def within_ratio(distances: np.ndarray, ratio: float) -> int:
+    """How many lists to open, of those at these sorted distances."""
+    reach = ratio * distances[:FIRST_LISTS][-1]
+    return max(np.searchsorted(distances, reach, "right"), FIRST_LISTS)
+
+
 def fit_centroid_graph(points: np.ndarray, count: int) -> CentroidGraph:
     """Cut distinct points into ``count`` clusters of equal size, and link each to its nearest."""
     points = np.unique(points, axis=0)
     clusters = balanced_clusters(points, max(min(count, len(points)), 1))
     centroids = np.array([_direction(cluster) for cluster in clusters], np.float32)
+    # A split cannot be undone further down, so the points on its wrong side are moved afterwards.
+    for _ in range(POLISHING_STEPS):
+        sums = centroids * np.float32(1e-6)
+        np.add.at(sums, _nearest(points, centroids, 1)[0][:, 0], points)
+        centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
     nearest, _ = _nearest(centroids, centroids, min(GRAPH_DEGREE + 1, len(centroids)))
     # A ring through all lists keeps the graph connected, however far apart its regions lie.
     ring = [np.roll(np.arange(len(centroids)), step) for step in (-1, 1)]
@@ -97,7 +125,9 @@ def _nearest(
     lists, distances = np.zeros((len(points), count), np.int32), np.zeros((len(points), count))
     for first in range(0, len(points), POINTS_PER_PRODUCT):
         part = slice(first, first + POINTS_PER_PRODUCT)
-        to_all = np.maximum(2 - 2 * points[part] @ centroids.T, 0)
-        lists[part] = np.argpartition(to_all, range(count), axis=1)[:, :count]
-        distances[part] = np.take_along_axis(to_all, lists[part], axis=1)
-    return lists, distances
+        products = points[part] @ centroids.T
+        for place in range(count):
+            best = np.arange(len(products)), products.argmax(axis=1)
+            lists[part, place], distances[part, place] = best[1], 2 - 2 * products[best]
+            products[best] = -np.inf
+    return lists, np.maximum(distances, 0)

@@ -2,7 +2,8 @@
 
 Every vector is stored in the list of its nearest centroid, and those near a boundary in a few more.
 A query walks an in-memory graph of the centroids, and opens the lists whose distance is within a
-ratio of the nearest one's (Chen et al., 2021). Spark brings queries and lists together in blocks.
+ratio of the nearest ones' (Chen et al., 2021). Lists are small, so that few vectors are scored in
+vain. Neighbouring lists are stored in blocks, and a query travels once to each block that it needs.
 
 One extra coordinate makes all vectors equally long, which turns the largest inner product into the
 least distance. That serves only to find lists; scores come from the original vectors.
@@ -21,43 +22,54 @@ from depotline.llm.batches import (
     bounds_of,
     lists_as_matrix,
     map_batches,
+    slabs,
     with_batch_columns,
 )
-from depotline.llm.centroids import SEARCH_BEAM, CentroidGraph, fit_centroid_graph
-from depotline.llm.corpus import rows_of_sample, sample_keys
+from depotline.llm.centroids import SEARCH_BEAM, CentroidGraph, fit_centroid_graph, within_ratio
+from depotline.llm.corpus import sample_keys
 from depotline.sources.scratch import materialize, materialize_measured
 
 VECTORS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 1024
 
-# These nearest lists are always opened, and first: what they yield spares the others most output.
-FIRST_LISTS = 4
+VECTORS_PER_LIST = 16
+RECALL = 0.95
 
-# A boundary vector joins up to so many lists, at up to this ratio of squared distances.
+# A boundary vector joins up to so many lists, at up to one of these ratios of squared distances.
+# Replicas spare a search lists but lengthen the others, so each ratio is tried on a sample.
 REPLICAS = 4
-REPLICA_RATIO = 1.2
+REPLICA_RATIOS = np.array([1.02, 1.05, 1.1, 1.2, 1.5])
+TRIAL_QUERIES, TRIAL_NEIGHBOURS = 128, 10
 
 _MATCHES = "query_id long, vec_id long, score double"
 
+# Some queries, each with the lists in which each of its true neighbours lies.
+_Truth = list[tuple[np.ndarray, list[list[int]]]]
+
 
 @dataclass(frozen=True)
 class Router:
-    """Chooses lists for a query. ``home_sizes`` counts the vectors that each list is nearest to."""
+    """Chooses lists for a query. Each has so many vectors, and is the nearest of so many."""
 
     graph: CentroidGraph
+    sizes: np.ndarray
     home_sizes: np.ndarray
 
-    def lists_for(self, query: np.ndarray, k: int, ratio: float) -> tuple[np.ndarray, int]:
-        """The lists to open, nearest first, and how many of them surely hold ``k`` candidates."""
-        point, beam = np.append(query / np.linalg.norm(query), 0).astype(np.float32), SEARCH_BEAM
+    @property
+    def block_starts(self) -> np.ndarray:
+        """The first list of each block."""
+        return np.array([part.start for part in slabs(bounds_of(self.sizes), VECTORS_PER_BLOCK)])
+
+    def lists_for(self, query: np.ndarray, k: int, ratio: float) -> np.ndarray:
+        """The lists to open, nearest first; they hold ``k`` candidates if the index does."""
+        point, beam = _as_points(query[None])[0], SEARCH_BEAM
         while True:
             lists, distances = self.graph.search(point, ratio, beam)
             held = np.cumsum(self.home_sizes[lists])
             if held[-1] > k or len(lists) == len(self.home_sizes):
                 break
             beam *= 2
-        first = max(np.searchsorted(held, k, "right") + 1, FIRST_LISTS)
-        return lists[: max(first, np.searchsorted(distances, ratio * distances[0], "right"))], first
+        return lists[: max(np.searchsorted(held, k, "right") + 1, within_ratio(distances, ratio))]
 
 
 @dataclass(frozen=True)
@@ -80,11 +92,11 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return rows.where(is_usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def build_index(rows: DataFrame, sample_size: int = 65_536, max_lists: int = 4_096) -> VectorIndex:
+def build_index(rows: DataFrame, sample_size: int = 65_536, max_lists: int = 8_192) -> VectorIndex:
     """Index all :func:`usable_vectors`; shorter ones count as filled up with zeros.
 
-    The centroids, as many as the root of the row count up to ``max_lists``, are fitted on at most
-    ``sample_size`` vectors.
+    The centroids, one for every few vectors up to ``max_lists``, and the reach of the replicas are
+    fitted on at most ``sample_size`` vectors. An empty table gives an index that finds nothing.
     """
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     vectors, seen = materialize_measured(
@@ -102,10 +114,11 @@ def build_index(rows: DataFrame, sample_size: int = 65_536, max_lists: int = 4_0
 
     sample = vectors.join(F.broadcast(sample_keys(vectors, "vec_id", sample_size)), "vec_id")
     points = on_sphere(sample.select("embedding").toArrow()["embedding"])
-    graph = fit_centroid_graph(points, min(math.isqrt(seen["count"]), max_lists))
+    graph = fit_centroid_graph(points, min(seen["count"] // VECTORS_PER_LIST, max_lists))
+    replica_ratio = _cheapest_replica_ratio(graph, np.unique(points, axis=0))
 
     def assign(embeddings: pa.Array) -> list[pa.Array]:
-        lists = graph.assign(on_sphere(embeddings), REPLICAS, REPLICA_RATIO)
+        lists = graph.assign(on_sphere(embeddings), REPLICAS, replica_ratio)
         return [as_lists(lists[lists >= 0], bounds_of((lists >= 0).sum(axis=1)))]
 
     assigned = with_batch_columns(vectors, "embedding", assign, "lists array<int>")
@@ -113,10 +126,10 @@ def build_index(rows: DataFrame, sample_size: int = 65_536, max_lists: int = 4_0
     is_home = (F.col("replica") == 0).alias("is_home")
     postings = materialize(entries.select("list_id", is_home, "vec_id", "embedding"))
 
-    homes = postings.where("is_home").groupBy("list_id").count().toArrow()
-    sizes = np.zeros(len(graph.centroids), np.int64)
-    sizes[homes["list_id"].to_numpy()] = homes["count"].to_numpy()
-    return VectorIndex(dimensions, Router(graph, sizes), postings)
+    counted = postings.groupBy("list_id").agg(F.count("*"), F.count_if("is_home")).toArrow()
+    sizes = np.zeros((2, len(graph.centroids)), np.int64)
+    sizes[:, counted["list_id"].to_numpy()] = [column.to_numpy() for column in counted.columns[1:]]
+    return VectorIndex(dimensions, Router(graph, *sizes), postings)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> DataFrame:
@@ -126,37 +139,80 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
     product in double precision, and ties go to the smaller id. A query gets fewer rows only if the
     index holds no more. ``ratio`` trades time for recall; :func:`calibrate` finds one.
     """
-    router, dimensions = index.router, index.dimensions
+    router, dimensions, starts = index.router, index.dimensions, index.router.block_starts
+
+    def probes_of(query: np.ndarray) -> list[tuple[int, bytes]]:
+        """The blocks, that of the nearest list first, each with a bit for every list to open."""
+        lists = router.lists_for(query, k, ratio)
+        by_block = np.split(np.bincount(lists, minlength=len(router.sizes)), starts[1:])
+        blocks = dict.fromkeys((np.searchsorted(starts, lists, "right") - 1).tolist())
+        return [(starts[block], np.packbits(by_block[block]).tobytes()) for block in blocks]
 
     def route(embeddings: pa.Array) -> list:
-        asked = lists_as_matrix(embeddings, dimensions, float)
-        return list(zip(*(router.lists_for(query, k, ratio) for query in asked)))
+        return [list(map(probes_of, lists_as_matrix(embeddings, dimensions, float)))]
 
-    routed = with_batch_columns(
-        _usable_queries(index, queries), "embedding", route, "lists array<int>, first int"
-    )
+    schema = "probes array<struct<block: int, opened: binary>>"
+    routed = with_batch_columns(_usable_queries(index, queries), "embedding", route, schema)
     routed = materialize(routed.withColumnRenamed("vec_id", "query_id"))
-    postings = materialize(_leading_copies(index.postings, k))
+    earlier_starts = F.filter(F.lit(starts.tolist()), lambda start: start <= F.col("list_id"))
+    postings = _leading_copies(index.postings, k).withColumn("block", F.array_max(earlier_starts))
+    postings = materialize(postings)
 
-    def probes(rows: DataFrame, lists: str) -> DataFrame:
-        return rows.select(F.expr(f"explode({lists}) AS list_id"), "query_id", "embedding", "floor")
+    def scan(rows: DataFrame, probes: str) -> DataFrame:
+        asked = rows.selectExpr(f"inline({probes})", "query_id", "embedding", "floor")
+        return _scan(postings, asked.fillna(-math.inf, "floor"), dimensions, k)
 
-    nearest = probes(routed.withColumn("floor", F.lit(-math.inf)), "slice(lists, 1, first)")
-    found = materialize(_best(_scan(postings, nearest, dimensions, k), k))
+    # What a query finds in its nearest block spares the others most of their output.
+    nearest = scan(routed.withColumn("floor", F.lit(-math.inf)), "slice(probes, 1, 1)")
+    found = materialize(_best(nearest, k))
     floors = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    further = probes(routed.join(floors, "query_id"), "slice(lists, first + 1, size(lists))")
-    return _best(found.drop("rank").union(_scan(postings, further, dimensions, k)), k)
+    further = scan(routed.join(floors, "query_id", "left"), "slice(probes, 2, size(probes))")
+    return _best(found.drop("rank").union(further), k)
 
 
 def calibrate(
-    index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, sample_size: int = 256
-) -> tuple[float, float]:
-    """A small ratio at which a sample of the queries reaches ``recall``, and the recall measured.
+    index: VectorIndex, examples: DataFrame, k: int, recall: float = RECALL, sample_size: int = 256
+) -> float:
+    """A small ratio at which at most ``sample_size`` example queries reach ``recall``.
 
-    The true neighbours of at most ``sample_size`` queries come from comparing them with all rows.
+    Without any example that has a neighbour, it is the ratio that opens all lists.
     """
+    truth = _true_places(index, examples, k, sample_size)
+    needed = [
+        ratios[lists].min()
+        for query, places in truth
+        for ratios in index.router.graph.ratios(_as_points(query[None]))
+        for lists in places
+    ]
+    # The walk through the graph may miss a near list, which a wider ratio makes up for.
+    for share in np.linspace(recall, 1, 11) if needed else []:
+        ratio = float(np.quantile(needed, share, method="higher")) * (1 + 1e-5)
+        if _measured(index.router, truth, k, ratio)[0] >= recall:
+            return ratio
+    return math.inf
+
+
+def measure(
+    index: VectorIndex, queries: DataFrame, k: int, ratio: float, sample_size: int = 256
+) -> tuple[float, float]:
+    """On a sample of queries: the recall, and the scored vectors as a share of the indexed ones."""
+    return _measured(index.router, _true_places(index, queries, k, sample_size), k, ratio)
+
+
+def _measured(router: Router, truth: _Truth, k: int, ratio: float) -> tuple[float, float]:
+    found, scored = [], []
+    for query, places in truth:
+        opened = router.lists_for(query, k, ratio)
+        is_open = np.bincount(opened, minlength=len(router.sizes))
+        found += [is_open[lists].any() for lists in places]
+        scored.append(router.sizes[opened].sum() / router.home_sizes.sum())
+    return (float(np.mean(found)), float(np.mean(scored))) if found else (1.0, 0.0)
+
+
+def _true_places(index: VectorIndex, queries: DataFrame, k: int, sample_size: int) -> _Truth:
+    """Compare a sample of the queries with all rows."""
     queries, dimensions = _usable_queries(index, queries), index.dimensions
-    sample = rows_of_sample(queries, sample_keys(queries, "vec_id", sample_size))
+    sample = queries.orderBy(F.xxhash64("vec_id")).limit(sample_size)
     sample = sample.select(F.col("vec_id").alias("query_id"), "embedding", F.lit(-math.inf))
     asked = sample.toArrow().rename_columns(["query_id", "embedding", "floor"])
 
@@ -166,23 +222,36 @@ def calibrate(
     all_rows = index.postings.where("is_home").select("vec_id", "embedding")
     truth = _best(map_batches(all_rows, compare, _MATCHES), k)
     places = index.postings.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
-    places = places.agg(F.collect_list("list_id").alias("lists")).collect()
+    places = places.agg(F.collect_list("list_id").alias("lists")).groupBy("query_id")
+    places = dict(places.agg(F.collect_list("lists")).collect())
     vectors = lists_as_matrix(asked["embedding"], dimensions, float)
+    ids = asked["query_id"].to_pylist()
+    return [(vector, places[key]) for key, vector in zip(ids, vectors) if key in places]
+
+
+def _as_points(queries: np.ndarray) -> np.ndarray:
+    """Queries on the sphere of the index, where their extra coordinate is 0."""
+    lengths = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), np.finfo(float).tiny)
+    return np.pad(queries / lengths, [(0, 0), (0, 1)]).astype(np.float32)
 
-    def recall_at(ratio: float) -> float:
-        opened = {
-            query_id: set(index.router.lists_for(vector, k, ratio)[0].tolist())
-            for query_id, vector in zip(asked["query_id"].to_pylist(), vectors)
-        }
-        found = [not opened[row.query_id].isdisjoint(row.lists) for row in places]
-        return sum(found) / len(found) if found else 1.0
 
-    # The ratio is 1 + 2^x, and x is found by bisection.
-    low, high = -16.0, 16.0
-    while high - low > 0.1:
-        middle = (low + high) / 2
-        low, high = (low, middle) if recall_at(1 + 2**middle) >= recall else (middle, high)
-    return 1 + 2**high, recall_at(1 + 2**high)
+def _cheapest_replica_ratio(graph: CentroidGraph, points: np.ndarray) -> float:
+    """The ratio with which searching the sample for some of its own points is the least work."""
+    if len(points) <= TRIAL_NEIGHBOURS + 1:
+        return REPLICA_RATIOS[0]
+    tried = np.unique(np.linspace(0, len(points) - 1, TRIAL_QUERIES).astype(int))
+    queries = _as_points(points[tried, :-1].astype(float))
+    products, ratios = queries @ points.T, graph.ratios(queries)
+    products[np.arange(len(tried)), tried] = -np.inf
+    truth = np.array([np.argsort(-row)[:TRIAL_NEIGHBOURS].tolist() for row in products])
+
+    def work(lists: np.ndarray) -> float:
+        reached = ratios[np.arange(len(tried))[:, None, None], lists[truth]]
+        ratio = np.quantile(np.where(lists[truth] < 0, np.inf, reached).min(axis=2), RECALL)
+        return (ratios <= ratio).sum(axis=0)[lists[lists >= 0]].sum()
+
+    costs = [work(lists) for lists in graph.assign(points, REPLICAS, REPLICA_RATIOS)]
+    return REPLICA_RATIOS[np.argmin(costs)]
 
 
 def _usable_queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -198,20 +267,20 @@ def _leading_copies(postings: DataFrame, k: int) -> DataFrame:
 
 
 def _scan(postings: DataFrame, probes: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """Match the probes of each list with its vectors; long sides are cut into a grid of blocks."""
+    """Match the probes of each block with its vectors; long sides are cut into a grid."""
 
-    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("list_id").agg(F.ceil(F.count("*") / size).alias(name))
+    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("block").agg(F.ceil(F.count("*") / size).alias(name))
 
-    grid = blocks(postings, VECTORS_PER_BLOCK, "rows")
-    grid = materialize(grid.join(blocks(probes, QUERIES_PER_BLOCK, "columns"), "list_id"))
+    grid = parts(postings, 2 * VECTORS_PER_BLOCK, "rows")
+    grid = materialize(grid.join(parts(probes, QUERIES_PER_BLOCK, "columns"), "block"))
 
     def in_grid(rows: DataFrame, key: str, own: str, other: str):
         """A row lies in one block of its own side, and meets every block of the other."""
-        rows = rows.join(F.broadcast(grid), "list_id")
+        rows = rows.join(F.broadcast(grid), "block")
         rows = rows.withColumn(own, F.pmod(F.xxhash64(key), own))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return rows.groupBy("list_id", "rows", "columns")
+        return rows.groupBy("block", "rows", "columns")
 
     def match(stored: pa.Table, asked: pa.Table) -> pa.Table:
         return pa.table(_matches(stored, asked, dimensions, k), ["query_id", "vec_id", "score"])
@@ -230,7 +299,10 @@ def _matches(stored: pa.Table, asked: pa.Table, dimensions: int, k: int) -> list
     query_ids, vec_ids = asked["query_id"].to_numpy(), stored["vec_id"].to_numpy()
     queries = lists_as_matrix(asked["embedding"], dimensions, float)
     vectors = lists_as_matrix(stored["embedding"], dimensions, float)
-    rough = queries @ vectors.T
+    if "opened" in asked.column_names:
+        rough = _opened_products(queries, vectors, asked["opened"], stored)
+    else:
+        rough = queries @ vectors.T
     rough[query_ids[:, None] == vec_ids] = -np.inf
     floors = asked["floor"].to_numpy()
     if len(vectors) > k:
@@ -246,6 +318,21 @@ def _matches(stored: pa.Table, asked: pa.Table, dimensions: int, k: int) -> list
     return [query_ids[rows[best]], vec_ids[columns[best]], scores[best]]
 
 
+def _opened_products(
+    queries: np.ndarray, vectors: np.ndarray, opened: pa.ChunkedArray, stored: pa.Table
+) -> np.ndarray:
+    """Each query's products with the vectors of the lists that it opens; else minus infinity."""
+    products = np.full((len(vectors), len(queries)), -np.inf)
+    if products.size:
+        masks = np.frombuffer(b"".join(opened.to_pylist()), np.uint8).reshape(len(queries), -1)
+        is_open = np.unpackbits(masks.T, axis=0)
+        places = stored["list_id"].to_numpy() - stored["block"].to_numpy()
+        for place in np.unique(places):
+            members, askers = np.flatnonzero(places == place), np.flatnonzero(is_open[place])
+            products[members[:, None], askers] = vectors[members] @ queries[askers].T
+    return np.ascontiguousarray(products.T)
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best distinct matches; every task passes on no more than that."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

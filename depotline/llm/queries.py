@@ -92,12 +92,16 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def nearest_neighbours(
     spark: SparkSession, source: str, k: int = 20, query_step: int = 20
 ) -> DataFrame:
-    """The ``k`` nearest of all vectors, for each one whose id is divisible by ``query_step``."""
+    """The ``k`` nearest of all vectors, for each one whose id is divisible by ``query_step``.
+
+    The search is tuned on the other vectors, and its recall is then measured on the queries.
+    """
     embeddings = read_table(spark, source, "embeddings")
-    queries = embeddings.where(F.col("vec_id") % query_step == 0)
-    index = neighbours.build_index(embeddings)
-    ratio, recall = neighbours.calibrate(index, queries, k)
-    LOG.info("distance ratio %.3f has a recall of %.3f against brute force", ratio, recall)
+    is_query = F.col("vec_id") % query_step == 0
+    index, queries = neighbours.build_index(embeddings), embeddings.where(is_query)
+    ratio = neighbours.calibrate(index, embeddings.where(~is_query), k)
+    measured = neighbours.measure(index, queries, k, ratio)
+    LOG.info("recall %.3f against brute force, scoring %.3f of the vectors", *measured)
     return neighbours.search(index, queries, k, ratio)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from depotline.llm import neighbours
 from depotline.llm.centroids import balanced_clusters, fit_centroid_graph
-from depotline.llm.neighbours import build_index, calibrate, search
+from depotline.llm.neighbours import build_index, calibrate, measure, search
 from depotline.llm.queries import nearest_neighbours
 from tests.llm.support import frame, read_rows
 
@@ -63,9 +63,10 @@ def test_recall_with_unequal_lengths_a_hot_vector_and_small_blocks(spark, monkey
     vectors[::3] = vectors[-1]
     rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
     index, queries = build_index(rows, sample_size=1000), rows.where("vec_id % 20 = 0")
-    assert index.postings.where("is_home").count() == 3000
+    assert index.postings.where("is_home").count() == 3000 < index.postings.count()
 
-    ratio, measured = calibrate(index, queries, k=10)
+    ratio = calibrate(index, queries, k=10)
+    measured, _ = measure(index, queries, 10, ratio)
     found = ranked_ids(search(index, queries, 10, ratio))
     assert len(found) == 150 and {len(ids) for ids in found.values()} == {10}
     assert recall(found, vectors, 10) == pytest.approx(measured) and measured >= 0.95
@@ -75,11 +76,12 @@ def test_recall_with_unequal_lengths_a_hot_vector_and_small_blocks(spark, monkey
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [-1.0, 0.5])]
+    usable.append((3, [7.0, 7.0]))
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = frame(spark, VECTORS, [*usable, *enumerate(unusable, 4), (None, [9.0, 9.0])])
     rows = rows.selectExpr("*", "'mine' AS list_id", "'mine' AS score")
     index, queries = build_index(rows), rows.where("vec_id = 0 OR vec_id > 3")
-    result = search(index, queries, 20, calibrate(index, queries, 20)[0])
+    result = search(index, queries, 20, calibrate(index, queries, 20))
     assert sorted(result.collect()) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
 
 
@@ -87,7 +89,7 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_an_index_without_candidates_finds_nothing(spark, vectors):
     rows = frame(spark, VECTORS, enumerate(vectors))
     index = build_index(rows)
-    assert search(index, rows, 5, calibrate(index, rows, 5)[0]).collect() == []
+    assert search(index, rows, 5, calibrate(index, rows, 5)).collect() == []
 
 
 def test_recall_and_scores_on_the_sample(spark, sample):
@@ -99,3 +101,15 @@ def test_recall_and_scores_on_the_sample(spark, sample):
     assert recall(found, vectors, 20) >= 0.9
     for row in result.collect():
         assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], abs=1e-14)
+
+
+@pytest.mark.parametrize("clusters, most_scored", [(0, 0.7), (60, 0.05)])
+def test_queries_that_took_no_part_in_tuning_score_few_vectors(spark, clusters, most_scored):
+    vectors = unit_points(6000, 64)
+    if clusters:
+        vectors = vectors / 2 + vectors[np.random.default_rng(2).integers(clusters, size=6000)]
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    index, queries = build_index(rows), rows.where("vec_id % 20 = 0")
+    ratio = calibrate(index, rows.where("vec_id % 20 > 0"), k=20)
+    assert recall(ranked_ids(search(index, queries, 20, ratio)), vectors, 20) >= 0.92
+    assert measure(index, queries, 20, ratio)[1] < most_scored
