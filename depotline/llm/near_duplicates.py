@@ -7,12 +7,15 @@
    cell's texts exactly, and emits one link per text instead of pairs.
 4. A circle of several cells may still hold strays, which are not connected with its leader. It is
    regrouped by the shingles that the leader lacks, in a way that parts no two alike texts.
-5. In each new circle, those outside its largest component meet all members, cell by cell.
+5. In each new circle, those outside its largest component meet all members, cell by cell. Where
+   they are many, the circle goes back to step 3 with its new leader, as long as that halves them.
 
 So no link between candidates is lost. A large group of near copies costs time in proportion to its
 size, and so do documents that only share a passage.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +35,9 @@ from depotline.sources.scratch import (
 
 CELL_DOCUMENTS = 256
 
+# Strays that fill more cells than these are too many to meet all members of their circle.
+MEETING_CELLS = 2
+
 # A long document takes one place in a cell for every so many shingles.
 SHINGLES_PER_PLACE = 2048
 
@@ -44,7 +50,8 @@ def near_duplicates(
     The component is named after the smallest id that is reachable through alike texts, and that
     document is kept. A null or blank text has no shingles and is linked with nothing. Rows that
     share an id are one document, which is linked through each of its texts and has the size of the
-    largest. Rows without an id get no result, and other columns are ignored.
+    largest. Rows without an id get no result, other columns are ignored, and an empty table stays
+    empty. A text needs about 30 times its size in memory.
     """
     texts = documents.select("doc_id", "text").where(F.isnotnull("doc_id"))
     schema = "n_shingles long, digest binary, buckets array<long>"
@@ -59,8 +66,7 @@ def near_duplicates(
 
     entries = representatives.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     circles = _circles(entries, is_open=F.count("*") > 1)
-    links = [copy_links, *_confirmed_links(circles, texts, similarity, cell_size)]
-    components = connected_components(stack(frame.select("doc_id", "root") for frame in links))
+    components = _components([copy_links, *_confirmed_links(circles, texts, similarity, cell_size)])
 
     sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return sizes.join(components.toDF("doc_id", "smallest"), "doc_id", "left").select(
@@ -113,25 +119,51 @@ def _confirmed_links(
     candidates = circles.select("doc_id").hint("shuffle_hash")
     texts = materialize(texts.join(candidates, "doc_id", "left_semi").distinct())
 
-    members = materialize(_in_parts(circles, cell_size))
-    is_stray = (F.col("parts") > 1) & (F.col("root") != F.col("leader"))
-    links, measured = materialize_measured(
-        _compare_within_cells(_in_cells(members), texts, similarity), strays=F.count_if(is_stray)
-    )
-    if not measured["strays"]:
-        return [links]
-
-    components = connected_components(links.select("doc_id", "root"))
+    links, regrouped = [], math.inf
+    while True:
+        members = materialize(_in_parts(circles, cell_size))
+        is_stray = (F.col("parts") > 1) & (F.col("root") != F.col("leader"))
+        found = _compare_within_cells(_in_cells(members), texts, similarity)
+        found, measured = materialize_measured(found, strays=F.count_if(is_stray))
+        links.append(found)
+        narrowed = _narrowed(members, links, texts, similarity) if measured["strays"] else None
+        if narrowed is None:
+            return links
+
+        is_crowded = F.col("strays") > MEETING_CELLS * cell_size
+        narrowed, measured = materialize_measured(narrowed, crowded=F.count_if(is_crowded))
+        is_last = not 0 < measured["crowded"] <= regrouped / 2
+        meetings = _meetings(narrowed if is_last else narrowed.where(~is_crowded), cell_size)
+        links.append(materialize(_compare_within_cells(meetings, texts, similarity)))
+        if is_last:
+            return links
+        circles, regrouped = narrowed.where(is_crowded)[circles.columns], measured["crowded"]
+
+
+def _narrowed(
+    members: DataFrame, links: list[DataFrame], texts: DataFrame, similarity: Similarity
+) -> DataFrame | None:
+    """New circles for the large ones that still hold strays; None if there are no such.
+
+    Each member has its ``component``, its circle's ``main`` one, and the number of its ``strays``.
+    """
+    components = _components(links)
     large = _with_component(members.where(F.col("parts") > 1), components, "doc_id", "component")
     large = _with_component(large, components, "leader", "main")
     unsettled, count = materialize_counted(named_by(large, large.where(_is_stray()), ["leader"]))
     if not count:
-        return [links]
-
+        return None
     is_divided = F.min("component") < F.max("component")
-    narrowed = _circles(_prefix_entries(unsettled, texts, similarity), is_open=is_divided)
-    meetings = _meetings(_with_component(narrowed, components, "doc_id", "component"), cell_size)
-    return [links, _compare_within_cells(meetings, texts, similarity)]
+    circles = _circles(_prefix_entries(unsettled, texts, similarity), is_open=is_divided)
+    circles = _with_component(circles, components, "doc_id", "component")
+    sizes = circles.groupBy("leader", "component").count()
+    main = F.max_by("component", F.struct("count", "component"))
+    strays = F.sum("count") - F.max("count")
+    return circles.join(per_key(sizes, ["leader"], main=main, strays=strays), "leader")
+
+
+def _components(links: list[DataFrame]) -> DataFrame:
+    return connected_components(stack(frame.select("doc_id", "root") for frame in links))
 
 
 def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
@@ -174,9 +206,7 @@ def _prefix_entries(members: DataFrame, texts: DataFrame, similarity: Similarity
 
 def _meetings(circles: DataFrame, cell_size: int) -> DataFrame:
     """Cells in which all members of a circle meet those outside its largest component."""
-    sizes = circles.groupBy("leader", "component").count()
-    mains = per_key(sizes, ["leader"], main=F.max_by("component", F.struct("count", "component")))
-    strays = circles.join(mains, "leader").where(_is_stray())
+    strays = circles.where(_is_stray())
     members, strays = materialize_all(_in_parts(circles, cell_size), _in_parts(strays, cell_size))
 
     def facing(side: DataFrame, others: DataFrame, order: list[str]) -> DataFrame:
@@ -211,14 +241,20 @@ def _below(count: str) -> Column:
 def _compare_within_cells(placed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add the ``root`` that each text reaches in its cell: the leader, or else the smallest id.
 
-    All columns but ``doc_id`` name the cell.
+    All columns but ``doc_id`` name the cell. Cells that differ only in the last of them are dealt
+    to the tasks in turn, because hashing would pile several of a large circle's full cells on one.
     """
 
     def link(cell: pa.Table) -> pa.Table:
         ids = cell["doc_id"].to_numpy()
         cell = cell.take(np.lexsort([ids, ids != cell["leader"].to_numpy()]))
         firsts = similarity.components(cell["text"].combine_chunks())
-        return cell.drop_columns("text").append_column("root", cell["doc_id"].take(firsts))
-
-    cells = placed.join(texts, "doc_id").groupBy(*placed.drop("doc_id").columns)
+        roots = cell["doc_id"].take(firsts)
+        return cell.drop_columns(["text", "task"]).append_column("root", roots)
+
+    *circle, turn = placed.drop("doc_id").columns
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash(*circle) + F.col(turn).cast("long"), F.lit(tasks)).cast("int")
+    dealt = placed.join(texts, "doc_id").withColumn("task", task).repartitionById(tasks, "task")
+    cells = dealt.groupBy("task", *circle, turn)
     return cells.applyInArrow(link, placed.withColumn("root", F.col("doc_id")).schema.toNullable())

@@ -11,7 +11,7 @@ from depotline.llm import near_duplicates as operator
 from depotline.llm.min_max_hash import Similarity, signatures
 from depotline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from depotline.llm.queries import duplicate_groups
-from tests.llm.support import by_id, documents, odd_documents, prose, read_rows
+from tests.llm.support import by_id, documents, frame, odd_documents, prose, read_rows
 from tests.support import smallest_reachable
 
 
@@ -75,14 +75,37 @@ def test_prefixes_part_no_alike_texts(percent):
             assert prefixes[a] & prefixes[b] or (sizes[a] <= reach[b] and sizes[b] <= reach[a])
 
 
-def test_texts_that_only_share_a_passage_do_not_all_meet(spark, monkeypatch):
-    compare, placed_rows = operator._compare_within_cells, []
+@pytest.fixture
+def placed_rows(monkeypatch) -> list[int]:
+    """How many texts each round of comparisons puts into cells."""
+    compare, counts = operator._compare_within_cells, []
 
     def counting(placed, *arguments):
-        placed_rows.append(placed.count())
+        counts.append(placed.count())
         return compare(placed, *arguments)
 
     monkeypatch.setattr(operator, "_compare_within_cells", counting)
+    return counts
+
+
+def assert_one_circle_equals_brute_force(spark, texts: list[str], cell_size: int) -> None:
+    given = documents(spark, texts)
+    circle = given.selectExpr("0L AS leader", "doc_id", "100L AS n_shingles")
+    found = operator._confirmed_links(circle, given, Similarity(), cell_size)
+    links = [row for frame in found for row in frame.select("doc_id", "root").collect()]
+    roots = smallest_reachable(range(len(texts)), links)
+    expected = brute_force(dict(enumerate(texts)), 80)
+    assert [roots[n] for n in expected] == [row[2] for row in expected.values()]
+
+
+def test_a_second_passage_that_the_leader_lacks_costs_linear_work(spark, placed_rows):
+    texts = [f"{prose(0, 60)} {prose(-1, 60)} {prose(n, 40)}" for n in range(1, 401)]
+    texts += [f"{text} again" for text in texts[:10]]
+    assert_one_circle_equals_brute_force(spark, [prose(0, 160), *texts], cell_size=16)
+    assert sum(placed_rows) < 3 * len(texts)
+
+
+def test_texts_that_only_share_a_passage_do_not_all_meet(spark, placed_rows):
     texts = [f"{prose(0, 100)} {prose(n, 30)}" for n in range(1, 601)]
     texts += [f"{text} again" for text in texts[:20]]
     result = near_duplicates(documents(spark, texts), cell_size=16)
@@ -96,13 +119,16 @@ def test_links_across_the_cells_of_a_single_circle_are_found(spark):
     texts += [f"{passage} {prose(n, n % 40)}" for n in range(3, 60)]
     texts += [f"{passage} {prose(n // 2, 50)} end{n}" for n in range(200, 240)]
     texts += [with_typos(base, 1 + n % 5, n) for n in range(40)]
-    given = documents(spark, texts)
-    circle = given.selectExpr("0L AS leader", "doc_id", "100L AS n_shingles")
-    found = operator._confirmed_links(circle, given, Similarity(), cell_size=4)
-    links = [row for frame in found for row in frame.select("doc_id", "root").collect()]
-    roots = smallest_reachable(range(len(texts)), links)
-    expected = brute_force(dict(enumerate(texts)), 80)
-    assert [roots[n] for n in expected] == [row[2] for row in expected.values()]
+    assert_one_circle_equals_brute_force(spark, texts, cell_size=4)
+
+
+def test_an_id_with_two_texts_is_linked_through_both(spark):
+    short, long = sorted([prose(1, 50), prose(2, 80)], key=len)
+    given = frame(spark, "doc_id long, text string", [(1, short), (1, long), (2, short), (3, long)])
+    assert by_id(near_duplicates(given)) == {
+        1: (1, 76, 1, True), 2: (2, 46, 1, False), 3: (3, 76, 1, False),
+    }
+    assert drop_near_duplicates(given).collect() == [(1, max(short, long))]
 
 
 def test_the_threshold_itself_links(spark):
