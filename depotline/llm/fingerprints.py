@@ -6,18 +6,21 @@ agree on a sample with the probability of their generalised Jaccard similarity:
 lesser weights over the sum of the greater.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotline.operators.grouping import named_by
 from depotline.operators.running import preceding_max
-from depotline.sources.scratch import materialize
+from depotline.sources.scratch import materialize, materialize_measured
 
 SAMPLES = 64
 
 # The least rank is exponential, with the text's total weight as its rate. It lies above this many
-# times its mean less often than two samples agree by accident, so higher ranks are passed over.
+# times its mean for two samples in a million. So higher ranks are passed over at first, and the few
+# texts that are left without a winner are sampled again in full.
 _RANK_HORIZON = 13.0
 
 
@@ -28,40 +31,12 @@ def fingerprint(
 
     Equal texts have equal signatures, and all null, empty and blank texts share one. A null key is
     a key like any other. Rows with the same key make one signature, in which each word has its
-    greatest weight, so a repeated row changes nothing. Other columns are ignored.
+    greatest weight, so a repeated row changes nothing. Other columns are ignored, and an empty
+    table stays empty. A text needs some 20 times its size on the heap.
     """
     names = [f"key_{place}" for place in range(len(keys))]
-    terms = _weighted_terms(rows.select(*keys, text).toDF(*names, "text"))
-    draws = terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
-
-    # Of five uniform numbers, two make r and two make c, both Gamma(2, 1), and one is the phase.
-    seed = F.col("term").bitwiseXOR(F.col("sample"))
-    first, second = F.xxhash64(seed), F.xxhash64(F.bitwise_not(seed))
-    draws = draws.withColumns(
-        {
-            "exp_minus_r": _uniform(first, 0, 32) * _uniform(first, 32, 32),
-            "exp_minus_c": _uniform(second, 0, 24) * _uniform(second, 24, 24),
-            "phase": _uniform(second, 48, 16),
-        }
-    )
-    # The rank is at least c e^-r / weight, and c = -ln v is at least 2 (1 - v) / (1 + v). That
-    # spares most words the logarithms.
-    u, v, phase = F.col("exp_minus_r"), F.col("exp_minus_c"), F.col("phase")
-    total = F.col("total_weight")
-    contenders = draws.where(2 * (1 - v) * u * total <= (1 + v) * F.col("weight") * _RANK_HORIZON)
-
-    r, c = -F.log(u), -F.log(v)
-    level = F.floor(F.col("log_weight") / r + phase)
-    # Coming out of a generator, the rank is computed once instead of again for the filter.
-    ranked = contenders.withColumn("rank", F.explode(F.array(c * F.exp(-r * (level - phase + 1)))))
-    ranked = ranked.where(F.col("rank") * total <= _RANK_HORIZON)
-    winners = ranked.groupBy(*names, "sample").agg(F.min("rank").alias("rank"))
-
-    # A rank is a function of the word and its level, so its hash identifies the two.
-    mark = F.shiftright(F.xxhash64("rank"), 48).cast("short")
-    marks = [F.max(F.when(F.col("sample") == sample, mark)) for sample in range(samples)]
-    signature = F.array(*(F.coalesce(value, F.lit(0).cast("short")) for value in marks))
-    return winners.groupBy(*names).agg(signature).toDF(*keys, "signature")
+    texts = rows.select(*keys, text).toDF(*names, "text")
+    return _signatures(texts, lambda _: texts, samples).toDF(*keys, "signature")
 
 
 def likeness(signature: Column | str, other: Column | str) -> Column:
@@ -84,21 +59,17 @@ def edit_sensitivity(documents: DataFrame, samples: int = SAMPLES) -> DataFrame:
     the likeness to those two. A null text counts as empty, and a row without id takes no part. Of
     rows that share an id, the longest text counts, and the greatest of those.
     """
-    text = F.coalesce("text", F.lit(""))
-    by_id = documents.where(F.isnotnull("doc_id")).groupBy("doc_id")
-    texts = by_id.agg(F.max(F.struct(F.length(text), text.alias("text")))["text"].alias("text"))
-    order = materialize(_next_documents(by_id.agg(F.max(F.length(text)).alias("n_chars"))))
+    documents = documents.select("doc_id", "text").where(F.isnotnull("doc_id"))
+    size = F.zeroifnull(F.max(F.length("text"))).alias("n_chars")
+    order = materialize(_next_documents(documents.groupBy("doc_id").agg(size)))
 
-    quarter = F.expr("n_chars div 4")
-    endings = order.join(texts.toDF("next_id", "text"), "next_id").select(
-        "doc_id", "n_chars", F.left("text", quarter).alias("ending")
-    )
-    edited = F.concat(F.left("text", F.col("n_chars") - quarter), "ending")
-    pairs = texts.join(endings, "doc_id").select("doc_id", "text", edited.alias("edited"))
+    def fetch(keys: DataFrame) -> DataFrame:
+        few = materialize(named_by(order, keys, ["doc_id"]))
+        needed = few.select(F.explode(F.array("doc_id", "next_id")).alias("doc_id"))
+        return _versions(_with_edits(named_by(documents, needed, ["doc_id"]), few))
 
-    both = F.posexplode(F.array("text", "edited"))
-    versions = pairs.select("doc_id", both.alias("edits", "text"))
-    signatures = fingerprint(versions, ["doc_id", "edits"], samples=samples).groupBy("doc_id")
+    pairs = _with_edits(documents, order)
+    signatures = _signatures(_versions(pairs), fetch, samples).groupBy("doc_id")
     signatures = signatures.agg(
         F.min_by("signature", "edits").alias("original"),
         F.max_by("signature", "edits").alias("edited"),
@@ -118,6 +89,76 @@ def edit_sensitivity(documents: DataFrame, samples: int = SAMPLES) -> DataFrame:
     )
 
 
+def _with_edits(documents: DataFrame, order: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``edited`` of the documents in ``order``."""
+    text, quarter = F.coalesce("text", F.lit("")), F.expr("n_chars div 4")
+    longest = F.max(F.struct(F.length(text), text.alias("text")))["text"]
+    texts = documents.groupBy("doc_id").agg(longest.alias("text"))
+    endings = order.join(texts.toDF("next_id", "text"), "next_id").select(
+        "doc_id", "n_chars", F.left("text", quarter).alias("ending")
+    )
+    edited = F.concat(F.left("text", F.col("n_chars") - quarter), "ending")
+    return texts.join(endings, "doc_id").select("doc_id", "text", edited.alias("edited"))
+
+
+def _versions(pairs: DataFrame) -> DataFrame:
+    return pairs.select("doc_id", F.posexplode(F.array("text", "edited")).alias("edits", "text"))
+
+
+def _signatures(
+    texts: DataFrame, fetch: Callable[[DataFrame], DataFrame], samples: int
+) -> DataFrame:
+    """Each key's exact ``signature``; ``fetch`` gives at least the texts of some keys again."""
+    key, is_open = F.struct(*texts.drop("text").columns), F.exists("signature", F.isnull)
+    signed, measured = materialize_measured(
+        _sampled(texts, samples, _RANK_HORIZON), open=F.count_if(is_open)
+    )
+    if not measured["open"]:
+        return signed
+    unsettled = materialize(signed.where(is_open).withColumn("key", key))
+    again = materialize(named_by(fetch(unsettled).withColumn("key", key), unsettled, ["key"]))
+    return signed.where(~is_open).union(_sampled(again.drop("key"), samples, math.inf))
+
+
+def _sampled(texts: DataFrame, samples: int, horizon: float) -> DataFrame:
+    """Each key's ``signature``, with a null for a sample that has no rank within the horizon.
+
+    A text's first draw always goes on, so that its key gets a row in any case.
+    """
+    names, terms = texts.drop("text").columns, _weighted_terms(texts)
+    draws = terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
+
+    # Of five uniform numbers, two make r and two make c, both Gamma(2, 1), and one is the phase.
+    seed = F.col("term").bitwiseXOR(F.col("sample"))
+    first, second = F.xxhash64(seed), F.xxhash64(F.bitwise_not(seed))
+    draws = draws.withColumns(
+        {
+            "exp_minus_r": _uniform(first, 0, 32) * _uniform(first, 32, 32),
+            "exp_minus_c": _uniform(second, 0, 24) * _uniform(second, 24, 24),
+            "phase": _uniform(second, 48, 16),
+        }
+    )
+    # The rank is at least c e^-r / weight, and c = -ln v is at least 2 (1 - v) / (1 + v). That
+    # spares most words the logarithms.
+    u, v, phase = F.col("exp_minus_r"), F.col("exp_minus_c"), F.col("phase")
+    total, is_first = F.col("total_weight"), (F.col("sample") == 0) & (F.col("start") == 0)
+    may_win = 2 * (1 - v) * u * total <= (1 + v) * F.col("weight") * horizon
+    contenders = draws.where(may_win | is_first)
+
+    r, c = -F.log(u), -F.log(v)
+    level = F.floor(F.col("log_weight") / r + phase)
+    # Coming out of a generator, the rank is computed once instead of again for the filter.
+    ranked = contenders.withColumn("rank", F.explode(F.array(c * F.exp(-r * (level - phase + 1)))))
+    is_near = F.col("rank") * total <= horizon
+    winners = ranked.where(is_near | is_first).groupBy(*names, "sample")
+    winners = winners.agg(F.min(F.when(is_near, F.col("rank"))).alias("rank"))
+
+    # A rank is a function of the word and its level, so its hash identifies the two.
+    mark = F.when(F.isnotnull("rank"), F.shiftright(F.xxhash64("rank"), 48).cast("short"))
+    marks = [F.max(F.when(F.col("sample") == sample, mark)) for sample in range(samples)]
+    return winners.groupBy(*names).agg(F.array(*marks).alias("signature"))
+
+
 def _weighted_terms(texts: DataFrame) -> DataFrame:
     """A row per distinct word of each text. Words are counted inside the row, without a shuffle."""
     plain = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[\t-\r]", " ")
