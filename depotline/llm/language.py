@@ -94,7 +94,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     Whole texts count, in any case of letters. A text that is null or has no letter, and any text if
     the model knows no language, is ``und`` with score 0. A tie goes to the language that sorts
-    first. Every row stays, with its other columns; those named like the new ones are replaced.
+    first. Every row stays, with its other columns; those named like the new ones are replaced, and
+    an empty table stays empty. A text needs up to ten times its size in memory.
     """
     return with_batch_columns(documents, text, model.predict, "lang_pred string, score double")
 

@@ -65,7 +65,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Sequences are numbered from 0 and filled without gaps, up to ``capacity`` in ``length``. Every
     row is placed once, also a repeated one, and keeps its other columns. A row whose length is null
-    or not within 1..``capacity`` gets nulls.
+    or not within 1..``capacity`` gets nulls. An empty table stays empty.
     """
     row = F.struct("*")
     rows = materialize(pieces.drop("sequence_id", "offset").select("length", row.alias("row")))
@@ -87,8 +87,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, ids: str = "packed_ids") -> DataFrame:
-    """One row per ``sequence_id``: its ids, and the ``offsets`` at which its pieces begin."""
-    return packed.groupBy("sequence_id").agg(
+    """One row per ``sequence_id``: its ids, and the ``offsets`` at which its pieces begin.
+
+    Pieces that have no place are left out.
+    """
+    return packed.where(F.isnotnull("sequence_id")).groupBy("sequence_id").agg(
         F.expr(f"listagg(`{ids}`) WITHIN GROUP (ORDER BY `offset`)").alias(ids),
         F.sort_array(F.collect_list("offset")).alias("offsets"),
     )

@@ -72,6 +72,17 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary):
     assert bpe.decode(bpe.encode(given.limit(0), vocabulary), vocabulary).collect() == []
 
 
+def test_odd_rows_survive_the_round_trip_in_one_step(spark, vocabulary, plain_encoder):
+    given = odd_documents(spark, "packed_ids", "starts", "note")
+    rows = bpe.round_trip(given, vocabulary).collect()
+    assert len(rows) == given.count()
+    for row in rows:
+        ids = plain_encoder.encode_ordinary(row.text or "")
+        assert (row.packed_ids, len(row.starts)) == (struct.pack(f"<{len(ids)}I", *ids), len(ids))
+        assert (row.decoded_bytes.decode(), row.note) == (row.text or "", "mine")
+    assert bpe.round_trip(given.limit(0), vocabulary).collect() == []
+
+
 def test_split_characters_and_unknown_ids(spark, vocabulary, plain_encoder):
     smile = plain_encoder.encode_ordinary("🙂")
     lists = [smile, smile[:1], smile[1:], [64, -1, None, 99_999], None]

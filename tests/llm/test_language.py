@@ -45,6 +45,25 @@ def test_unseen_texts_of_rare_and_common_languages_are_recognised(spark, model):
         assert row.lang_pred == row.lang and 0.5 < row.score <= 1
 
 
+def test_with_every_example_as_a_landmark_it_is_exact_kernel_ridge_regression(spark):
+    def kernels(texts: list[str]) -> np.ndarray:
+        one, other = (np.array(list(map(spectrum, part)), float) for part in (texts, examples))
+        return one @ other.T / np.sqrt(np.outer(one.sum(axis=1), other.sum(axis=1)))
+
+    names = sorted(SYLLABLES)
+    examples = [prose(n, 30, names[n % 3]) for n in range(30)]
+    mixed = [f"{prose(n, n, names[n % 3])} {prose(-n, 6, names[n % 2])}" for n in range(1, 20)]
+    targets = np.tile(np.eye(3), (10, 1))
+    votes = kernels(mixed) @ np.linalg.solve(kernels(examples) + 0.1 * np.eye(30), targets)
+
+    labelled = frame(spark, LABELLED, [(n, text, names[n % 3]) for n, text in enumerate(examples)])
+    model = fit_language_model(labelled, landmarks=30, ridge=0.1)
+    rows = sorted(identify_languages(documents(spark, mixed), model).collect())
+    assert [row.lang_pred for row in rows] == [names[best] for best in votes.argmax(axis=1)]
+    shares = votes.max(axis=1) / votes.clip(0).sum(axis=1)
+    assert [row.score for row in rows] == pytest.approx(shares, abs=1e-3)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = "0 " * 300_000 + prose(1, language="south")
     assert identify_languages(documents(spark, [text]), model).first().lang_pred == "south"

@@ -79,7 +79,9 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
 def test_repeated_rows_and_impossible_lengths(spark):
     lengths = [3] * 900 + [4] * 450 + [None, 0, 11]
     pieces = frame(spark, "length int, offset string", [(n, "mine") for n in lengths])
-    rows = packing.pack(pieces, capacity=10).collect()
+    packed = packing.pack(pieces, capacity=10)
+    rows = packed.collect()
+    assert packing.assemble_sequences(packed.selectExpr("*", "X'00' AS packed_ids")).count() == 450
     assert Counter(row.length for row in rows if row.sequence_id is None) == Counter([None, 0, 11])
     assert assert_gapless([row for row in rows if row.sequence_id is not None], 10) == 450
     assert packing.pack(pieces.limit(0)).collect() == []
