@@ -21,6 +21,9 @@ from depotline.plans import dimensions, facts
 from depotline.sources.schemas import MONEY, MONEY_SUM, QUANTITY_SUM
 from depotline.sources.tables import Tables
 
+# The session setting that makes the branch and category filters lenient, such as "tr_CI_RTRIM".
+COLLATION_SETTING = "spark.depotline.collation"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -52,9 +55,10 @@ class Report:
         return tables.spark.sql(call, args=list(arguments)).drop(*self.sort_only)
 
     def _define(self, spark: SparkSession, name: str, statement: str) -> None:
+        collation = spark.conf.get(COLLATION_SETTING, "UTF8_BINARY")
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({self.parameters}) "
-            f"RETURNS TABLE RETURN {statement}"
+            f"RETURNS TABLE RETURN {statement.format(collation=collation)}"
         )
 
 
@@ -73,8 +77,8 @@ def _between_days(column: str) -> str:
     )
 
 
-_OF_BRANCH = "(branch IS NULL OR branch_code = branch)"
-_OF_CATEGORY = "(category IS NULL OR category_name = category)"
+_OF_BRANCH = "(branch IS NULL OR branch_code = branch COLLATE {collation})"
+_OF_CATEGORY = "(category IS NULL OR category_name = category COLLATE {collation})"
 
 
 def _sales_lines(tables: Tables) -> DataFrame:

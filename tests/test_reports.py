@@ -110,6 +110,14 @@ def test_month_names_follow_the_language_of_the_session(spark, sample):
         parametric.period_comparison(spark, sample)
 
 
+def test_filters_compare_by_the_collation_of_the_session(spark, rough):
+    exact = as_dicts(parametric.sales_report(spark, rough, category="Twin"))
+    sloppy = {"branch": "vel-001 ", "category": "TWİN"}
+    assert exact and parametric.sales_report(spark, rough, **sloppy).isEmpty()
+    with session_settings(spark, {parametric.COLLATION_SETTING: "tr_CI_RTRIM"}):
+        assert_same_rows(as_dicts(parametric.sales_report(spark, rough, **sloppy)), exact)
+
+
 def test_the_cutoff_of_the_latest_movements_reaches_the_file_scan(spark, sample):
     plan = plan_of(latest_stock_movements(spark, sample))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(movement_date", plan)
