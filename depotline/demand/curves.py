@@ -60,7 +60,7 @@ def forecast_year(histories: np.ndarray, curves: Curves) -> Year:
 
 def _weighted_fits(histories: np.ndarray, curves: Curves) -> Year:
     months, levels = histories.shape[1], histories.mean(axis=1, keepdims=True)
-    priors, scales = zip(*_penalties(months, curves))
+    priors, scales = zip(*penalties(months, curves))
     fits = [_fit(histories - levels, *terms(months, curves, *scale)) for scale in scales]
     evidence, trends, seasons, variances = map(np.array, zip(*fits))
     weights = np.reshape(priors, (-1, 1, 1)) * np.exp(evidence - evidence.max(axis=0))
@@ -71,7 +71,7 @@ def _weighted_fits(histories: np.ndarray, curves: Curves) -> Year:
     return Year(levels + trend, seasonal, normal_quantile * np.sqrt(variance))
 
 
-def _penalties(months: int, curves: Curves) -> Iterator[tuple[float, tuple]]:
+def penalties(months: int, curves: Curves) -> Iterator[tuple[float, tuple]]:
     """Each combination of scales with its prior weight: bends all along, or a single sharp one."""
     knots = _knots(months, curves)
     sharp = np.eye(len(knots))[knots <= SHARP_BEND_RANGE * months / 12]

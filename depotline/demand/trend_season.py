@@ -68,7 +68,8 @@ def forecast_series(series: DataFrame, first_year: int, curves: Curves) -> DataF
     def fitted(histories: pa.Array) -> pa.Array:
         matrix = histories.flatten().to_numpy().reshape(-1, HISTORY_MONTHS)
         years = [forecast_year(matrix[:, :months], curves) for months in FITTED_MONTHS]
-        parts = pa.StructArray.from_arrays([np.hstack(p).ravel() for p in zip(*years)], Year._fields)
+        columns = [np.hstack(part).ravel() for part in zip(*years)]
+        parts = pa.StructArray.from_arrays(columns, Year._fields)
         return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * 12 * len(years), parts)
 
     fits = series.withColumn("fits", fitted(F.col("history").cast("array<double>")))

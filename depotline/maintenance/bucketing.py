@@ -12,7 +12,7 @@ from depotline.sources.tables import BUCKET_KEY
 ORDER_TABLES = ("order_headers", "order_lines", "deliveries")
 BYTES_PER_BUCKET = 256 * 1024 * 1024
 
-# Spark cannot split a bucket as it splits a skewed shuffle, so none may be this much above the mean.
+# Spark cannot split a bucket as it does a skewed shuffle, so none may be more times the mean.
 MAX_SKEW = 4
 
 

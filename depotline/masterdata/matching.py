@@ -71,11 +71,11 @@ def lenient_key(column: str) -> Column:
 
 def _fed_texts(tables: Tables) -> DataFrame:
     fields = [
-        F.struct(F.lit(name).alias("field"), F.lit(domain).alias("domain"), F.col(name).alias("text"))
+        F.expr(f"struct('{name}' AS field, '{domain}' AS domain, {name} AS feed_value)")
         for name, domain in FIELD_DOMAINS.items()
     ]
     texts = tables["master_feed"].select("feed_id", F.inline(F.array(*fields)))
-    return texts.where(~is_blank("text")).withColumnRenamed("text", "feed_value")
+    return texts.where(~is_blank("feed_value"))
 
 
 def _stored_texts(tables: Tables) -> DataFrame:

@@ -104,7 +104,7 @@ class Tables:
     def has_written(self, table: str) -> bool:
         """Whether this store holds the table in folders of its own, and not its source's."""
         folders = self.files[table].folders.values() if table in self else []
-        return bool(folders) and all(path.startswith(f"{self.location}/tables/") for path in folders)
+        return {path.startswith(f"{self.location}/tables/") for path in folders} == {True}
 
     def folders_since(self, earlier: "Tables | None", table: str) -> tuple[list[str], list[str]]:
         """The table's folders that have gone since an earlier version, and those that have come."""

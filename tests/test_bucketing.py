@@ -27,7 +27,7 @@ def test_orders_meet_their_lines_and_deliveries_without_an_exchange(
         assert_matches_sql(view(spark, target), rough, plain_sql(view))
 
 
-def test_a_changed_table_is_plain_again_and_the_others_stay_bucketed(spark, rough, tmp_path, target):
+def test_only_a_changed_table_is_plain_again(spark, rough, tmp_path, target):
     tables = read_tables(rough)
     early, late = tables["order_lines"][::2], tables["order_lines"][1::2]
     begun = write_tables(tmp_path / "begun", **tables | {"order_lines": early})
