@@ -25,10 +25,14 @@ FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter pager pagination popup promo replies "
     "respond share sharing signup skip sponsor sponsored subscribe toolbar topbar".split()
 )
-# These also name wrappers around a story, and sections within one.
-AMBIGUOUS_WORDS = frozenset(
-    "banner discussion header notice popular rail recommended related reply sidebar social teaser "
-    "teasers trending widget".split()
+# These also name wrappers around a story and long sections of one, and the first any part of one.
+_PART_WORDS = frozenset({"discussion", "header", "widget"})
+AMBIGUOUS_WORDS = _PART_WORDS | frozenset(
+    "banner notice popular rail recommended related reply sidebar social teaser trending".split()
+)
+# The articles within these are other people's. Any other hint may just have been left open.
+_HOLDERS_OF_OTHERS = frozenset(
+    f"aside comment comments complementary dialog disqus footer {HIDDEN} replies".split()
 )
 # A name with one of these parts describes the page, as in "has-sidebar" or "comments-open".
 _MODIFIERS = frozenset("category closed has layout no open tag with without".split())
@@ -59,7 +63,7 @@ def features(
         for name, element in zip(names, elements)
     ]
     titles = _with_descendants(elements, [name == "h1" for name in names])
-    _excuse_wrappers(elements, hints, titles)
+    _excuse_wrappers(elements, names, hints, titles)
     lead = _lead(elements, names, hints, titles)
     prose = _with_descendants(elements, [element.prose for element in elements])
     linked = _with_descendants(elements, [element.linked for element in elements])
@@ -69,7 +73,8 @@ def features(
         block, outer = element.block, found[element.parent][0][0] if number else outermost
         content = LINKS if linked[block] > prose[block] else PROSE if prose[block] else EMPTY
         if outer == ARTICLE and hint in AMBIGUOUS_WORDS and prose[number] >= linked[number]:
-            hint = None
+            is_part = hint in _PART_WORDS or name == "section" and prose[number] >= STORY_WORDS
+            hint = None if is_part else hint
         if name == "article" and not hint:
             hint = OTHER_ARTICLE
         zone, kind = ARTICLE if lead and number == lead else hint or outer, names[block]
@@ -115,20 +120,29 @@ def _nearest_hinted(elements: Sequence[Element], hints: Sequence[str | None]) ->
 
 
 def _excuse_wrappers(
-    elements: Sequence[Element], hints: list[str | None], titles: Sequence[int]
+    elements: Sequence[Element],
+    names: Sequence[str],
+    hints: list[str | None],
+    titles: Sequence[int],
 ) -> None:
     """Take back the hints around the bulk of the prose, where that must be the story.
 
-    It is if the title lies there too, or if no story is left outside and the hint is a weak one.
+    It is if the title or a landmark lies there too, or if the hint is weak and little is outside.
     """
-    prose = Counter()
-    for element, holder in zip(elements, _nearest_hinted(elements, hints)):
+    prose, holders = Counter(), _nearest_hinted(elements, hints)
+    for element, holder in zip(elements, holders):
         prose[holder] += element.prose
-    [(holder, size)] = prose.most_common(1)
-    is_weak = hints[holder] in AMBIGUOUS_WORDS or hints[holder] == "form"
-    is_titled = titles[holder] and size >= STORY_WORDS
-    while holder and (is_titled or is_weak and prose[0] < STORY_WORDS):
-        hints[holder], holder = None, elements[holder].parent
+    has_free_title = ("h1", 0) in zip(names, holders)
+    if has_free_title and prose[0] >= STORY_WORDS:
+        return
+    marked = {holder for name, holder in zip(names, holders) if name in LANDMARKS}
+    for holder, size in prose.most_common():
+        is_marked = titles[holder] or holder in marked and hints[holder] not in _HOLDERS_OF_OTHERS
+        is_weak = hints[holder] in AMBIGUOUS_WORDS or hints[holder] == "form"
+        if not holder or is_marked and size >= STORY_WORDS or is_weak and size > 3 * prose[0]:
+            while holder:
+                hints[holder], holder = None, elements[holder].parent
+            return
 
 
 def _lead(
