@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from depotline.functions.sql_text import files_at, quoted
 from depotline.operators.grouping import one_row_each, stack
 from depotline.reports.publishing import database_name, open_catalog, publish, run_script
-from depotline.session import sibling_session
+from depotline.session import map_concurrently, sibling_session
 from depotline.sources.editions import Edition
 from depotline.sources.files import read_files
 from depotline.sources.folders import Folder
@@ -111,12 +111,11 @@ def audit_access(spark: SparkSession, location: str, users: Sequence[str]) -> Da
     All users' queries of one object run as one job, in which they share its large shuffles.
     """
     reader = sibling_session(spark)
-    seen = {name: [] for name in open_scoped_catalog(reader, location)}
+    statements, by_user = list(map(_visible_sql, open_scoped_catalog(reader, location))), []
     for user in dict.fromkeys(users):
         sign_in(reader, user)
-        for name, frames in seen.items():
-            frames.append(reader.sql(_visible_sql(name)))
-    counted = materialize_all(*map(stack, seen.values())) if users else []
+        by_user.append(map_concurrently(reader, reader.sql, statements))
+    counted = materialize_all(*map(stack, zip(*by_user))) if users else []
     files = [file for rows in counted for file in rows.inputFiles()]
     return read_files(spark, files, AUDIT_SCHEMA, "parquet")
 
