@@ -6,6 +6,7 @@ leaves the previous state whole and can simply be run again.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -30,9 +31,9 @@ from depotline.sources.tables import (
     commit_name,
 )
 
-# A table that is updated by key is partitioned into id ranges of about so many bytes, or of so many
-# ids while it is too small to tell. Ranges that lie a whole turn apart share a partition, so
-# scattered ids cannot make more partitions than that.
+# A table that is updated by key is partitioned into id ranges of about so many bytes, once it has
+# more; one that starts from nothing gets ranges of so many ids. Ranges that lie a whole turn apart
+# share a partition, so scattered ids cannot make more partitions than that.
 BYTES_PER_RANGE = 32 * 1024 * 1024
 IDS_PER_RANGE = 1_000_000
 RANGES_PER_TURN = 4096
@@ -67,9 +68,11 @@ class ReplaceInRanges:
     def write(self, current: TableFiles | None, folder: str) -> TableFiles:
         key = SCHEMAS[self.table].key[::-1]
         width = _range_width(self.rows, key[0], self.range_bytes)
-        rows = sorted_distinct(self.rows, key).withColumn("part", id_range(key[0], width))
-        written = _write_parts(rows.sortWithinPartitions("part", *key), folder) or {"empty": folder}
-        return TableFiles(ddl_of(self.rows), written, range_width=width)
+        rows = sorted_distinct(self.rows, key)
+        if not width:
+            return Replace(self.table, rows).write(None, folder)
+        rows = rows.withColumn("part", id_range(key[0], width)).sortWithinPartitions("part", *key)
+        return TableFiles(ddl_of(self.rows), _write_parts(rows, folder), range_width=width)
 
 
 @dataclass(frozen=True)
@@ -129,22 +132,27 @@ class Upsert:
 
     def write(self, current: TableFiles | None, folder: str) -> TableFiles:
         key, rows = list(self.key or SCHEMAS[self.table].key), self.rows
-        width = IDS_PER_RANGE if current is None else current.range_width
-        width = width or _range_width(current.read(rows.sparkSession), key[-1], BYTES_PER_RANGE)
-        kept, part = {}, id_range(key[-1], width)
+        spark, kept, width = rows.sparkSession, {}, IDS_PER_RANGE
         if current is not None:
             _check_columns(self.table, rows, current)
-            changes, touched = materialize_measured(rows, ranges=F.collect_set(part))
+            ranges = {label for label in current.folders if label.startswith(RANGE_LABEL)}
+            if ranges or current.range_width:
+                width = current.range_width or width
+            else:
+                width = _range_width(current.read(spark), key[-1], BYTES_PER_RANGE)
+            touches = F.collect_set(id_range(key[-1], width))
+            changes, touched = materialize_measured(rows, ranges=touches)
             if not touched["ranges"]:
                 return current
-            ranges = {label for label in current.folders if label.startswith(RANGE_LABEL)}
             kept = {label: current.folders[label] for label in ranges - set(touched["ranges"])}
             stale = [path for label, path in current.folders.items() if label not in kept]
-            rows = overlay(current.scan(rows.sparkSession, stale), changes, key)
+            rows = overlay(current.scan(spark, stale), changes, key)
         if self.deleted is not None:
             rows = rows.where(~self.deleted)
-        written = _write_parts(rows.withColumn("part", part).hint("rebalance", "part"), folder)
-        return TableFiles(ddl_of(self.rows), kept | written, range_width=width)
+        if not width:
+            return Replace(self.table, rows).write(None, folder)
+        rows = rows.withColumn("part", id_range(key[-1], width)).hint("rebalance", "part")
+        return TableFiles(ddl_of(self.rows), kept | _write_parts(rows, folder), range_width=width)
 
 
 @dataclass(frozen=True)
@@ -231,12 +239,12 @@ def id_range(column: str, width: int = 0) -> Column:
 
 
 def _range_width(rows: DataFrame, column: str, range_bytes: int) -> int:
-    """How many ids hold about that many bytes; a few far-off ids do not count."""
+    """How many ids hold about that many bytes, far-off ones aside; 0 if there are no more bytes."""
     ranges = min(input_bytes(rows) / range_bytes, RANGES_PER_TURN / 2)
     if ranges <= 1:
-        return IDS_PER_RANGE
+        return 0
     low, high = rows.agg(F.percentile_approx(column, [0.1, 0.9], 100)).first()[0] or (0, 0)
-    return max(round((high - low) / 0.8 / max(ranges, 3)), 1)
+    return math.ceil((high - low) / 0.8 / ranges)
 
 
 def _write_parts(rows: DataFrame, folder: str) -> dict[str, str]:

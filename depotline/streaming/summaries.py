@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotline.functions.conditions import holds
 from depotline.functions.dates import timestamp, utc_now, year_month
 from depotline.functions.numbers import or_zero, ratio, two_places
 from depotline.operators.grouping import named_by, per_key, stack
@@ -215,9 +216,7 @@ def _purchasing(
 
 def _production(state: Tables, master_data: Tables, runs: DataFrame) -> list[Change]:
     values = {name: F.col(name) for name in ("planned_quantity", "produced_quantity")}
-    sums = [
-        F.when(F.col(f"known_{name}") > 0, two_places(name)).alias(name) for name in values
-    ]
+    sums = [F.when(F.col(f"known_{name}") > 0, two_places(name)).alias(name) for name in values]
     values["completion_pct"] = completion_pct()
     counts = {
         "order_count": F.lit(1),
@@ -240,10 +239,10 @@ def _stock(state: Tables, ledger: Replica) -> list[Change]:
         "on_hand_qty": net_quantity(),
         "movement_count": F.lit(1),
     }
-    dates = {"last_movement_date": F.col("sign") > 0, "last_taken_back": F.col("sign") < 0}
+    came, went = (F.max(F.when(F.col("sign") == sign, date)) for sign in (1, -1))
+    dates = {"last_movement_date": came, "last_taken_back": F.when(~holds(came >= went), went)}
     delta = signed.groupBy(*PAIR).agg(
-        *signed_sums(signed, terms),
-        *(F.max(F.when(side, date)).alias(name) for name, side in dates.items()),
+        *signed_sums(signed, terms), *(latest.alias(name) for name, latest in dates.items())
     )
     stored = state.get(STOCK, TOTALS_SCHEMA)
     both = stack([named_by(stored, delta, PAIR), delta])
