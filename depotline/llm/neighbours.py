@@ -57,7 +57,7 @@ class Router:
 
     @property
     def block_starts(self) -> np.ndarray:
-        """The first list of each block."""
+        """The first list of each block, after which the block is named."""
         return np.array([part.start for part in slabs(bounds_of(self.sizes), VECTORS_PER_BLOCK)])
 
     def lists_for(self, query: np.ndarray, k: int, ratio: float) -> np.ndarray:
@@ -140,13 +140,15 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
     index holds no more. ``ratio`` trades time for recall; :func:`calibrate` finds one.
     """
     router, dimensions, starts = index.router, index.dimensions, index.router.block_starts
+    ends = dict(zip(starts.tolist(), [*starts[1:], len(router.sizes)]))
+    block_of = np.repeat(starts, list(ends.values()) - starts)
 
     def probes_of(query: np.ndarray) -> list[tuple[int, bytes]]:
         """The blocks, that of the nearest list first, each with a bit for every list to open."""
         lists = router.lists_for(query, k, ratio)
-        by_block = np.split(np.bincount(lists, minlength=len(router.sizes)), starts[1:])
-        blocks = dict.fromkeys((np.searchsorted(starts, lists, "right") - 1).tolist())
-        return [(starts[block], np.packbits(by_block[block]).tobytes()) for block in blocks]
+        is_open = np.bincount(lists, minlength=len(block_of))
+        blocks = dict.fromkeys(block_of[lists].tolist())
+        return [(block, np.packbits(is_open[block : ends[block]]).tobytes()) for block in blocks]
 
     def route(embeddings: pa.Array) -> list:
         return [list(map(probes_of, lists_as_matrix(embeddings, dimensions, float)))]
@@ -154,9 +156,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
     schema = "probes array<struct<block: int, opened: binary>>"
     routed = with_batch_columns(_usable_queries(index, queries), "embedding", route, schema)
     routed = materialize(routed.withColumnRenamed("vec_id", "query_id"))
-    earlier_starts = F.filter(F.lit(starts.tolist()), lambda start: start <= F.col("list_id"))
-    postings = _leading_copies(index.postings, k).withColumn("block", F.array_max(earlier_starts))
-    postings = materialize(postings)
+    own_block = F.expr(f"array({', '.join(map(str, block_of))})[list_id]")
+    postings = materialize(_leading_copies(index.postings, k).withColumn("block", own_block))
 
     def scan(rows: DataFrame, probes: str) -> DataFrame:
         asked = rows.selectExpr(f"inline({probes})", "query_id", "embedding", "floor")
