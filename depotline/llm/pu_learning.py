@@ -95,12 +95,15 @@ def fit(
         no_weights = map(np.zeros, (examples.features.shape[1], examples.terms.width))
         return Classifier(*no_weights, logit(first_prior), first_prior)
     classifier = _minimise_risk(examples, first_prior, decay, least_weight)
-    for _ in range(PRIOR_ESTIMATES if prior is None else 0):
-        scores = classifier.scores(examples.features, examples.terms)
-        estimate = estimate_prior(scores[examples.positive], scores[examples.unlabelled])
-        if abs(estimate - classifier.prior) < 0.001:
-            break
-        classifier = _minimise_risk(examples, estimate, decay, least_weight)
+    # The order of the high scores brings a wrong prior down, but a little too far, as it favours
+    # the positives that were trained on. So the last estimates ask only who is above one half.
+    for ceiling in (1, 0.5) if prior is None else ():
+        for _ in range(PRIOR_ESTIMATES):
+            scores = classifier.scores(examples.features, examples.terms).clip(max=ceiling)
+            estimate = estimate_prior(scores[examples.positive], scores[examples.unlabelled])
+            if abs(estimate - classifier.prior) < 0.001:
+                break
+            classifier = _minimise_risk(examples, estimate, decay, least_weight)
     return classifier
 
 

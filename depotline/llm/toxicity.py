@@ -66,7 +66,7 @@ def fit_toxicity_model(
         return ToxicityModel(buckets, np.zeros(0), pu_learning.logit(prior or 0), prior or 0)
 
     examples, centre, scale = _examples(texts, buckets, votes, totals).standardised(least_scale=1)
-    classifier = pu_learning.fit(examples, prior, decay=1e-4, least_weight=0)
+    classifier = pu_learning.fit(examples, prior, decay=1e-3, least_weight=0)
     shared = classifier.weights / scale
     weights = _shares(_grades(buckets, votes, totals)) @ shared + classifier.term_weights
     return ToxicityModel(buckets, weights, classifier.bias - centre @ shared, classifier.prior)

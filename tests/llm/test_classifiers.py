@@ -102,6 +102,14 @@ def test_a_handful_of_confirmed_texts_already_ranks_the_others(spark, sample):
     assert np.greater.outer(abusive, clean).mean() > 0.7
 
 
+def test_a_few_trusted_texts_condemn_hardly_any_clean_one(spark, sample):
+    corpus, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
+    good = labels.where("quality = 1")
+    model = fit_quality_model(corpus.where("doc_id < 200"), good.where("doc_id < 200"))
+    scores = score_quality(corpus.join(good, "doc_id"), model).select("score").collect()
+    assert np.mean(np.array(scores) >= 0.3) > 0.98
+
+
 def test_gibberish_scores_low_although_the_corpus_holds_none(spark, sample):
     good = {row["doc_id"] for row in read_rows(sample, "labels") if row["quality"]}
     texts = [row["text"].split() for row in read_rows(sample, "documents") if row["doc_id"] in good]
