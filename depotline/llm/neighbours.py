@@ -163,12 +163,20 @@ def search(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -> Data
         asked = rows.selectExpr(f"inline({probes})", "query_id", "embedding", "floor")
         return _scan(postings, asked.fillna(-math.inf, "floor"), dimensions, k)
 
-    # What a query finds in its nearest block spares the others most of their output.
+    def with_other_blocks(found: DataFrame, rows: DataFrame) -> DataFrame:
+        return _best(found.drop("rank").union(scan(rows, "slice(probes, 2, size(probes))")), k)
+
     nearest = scan(routed.withColumn("floor", F.lit(-math.inf)), "slice(probes, 1, 1)")
     found = materialize(_best(nearest, k))
-    floors = found.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    further = scan(routed.join(floors, "query_id", "left"), "slice(probes, 2, size(probes))")
-    return _best(found.drop("rank").union(further), k)
+    # The other blocks report only what beats one of the better finds in the nearest, so their
+    # output does not grow with their number. A query whose floor proves too high asks again.
+    bold_rank = F.least(F.ceil(k / 4 + 2 * k / F.size("probes")), F.lit(k)).cast("int")
+    floors = found.select("query_id", "rank", F.col("score").alias("floor"))
+    asked = routed.withColumn("rank", bold_rank).join(floors, ["query_id", "rank"], "left")
+    found = materialize(with_other_blocks(found, asked))
+    reached = asked.join(found.where(F.col("rank") == k)["query_id", "score"], "query_id", "left")
+    too_bold = reached.where(F.nvl("score", F.lit(-math.inf)) < F.col("floor"))
+    return with_other_blocks(found, materialize(too_bold.withColumn("floor", F.col("score"))))
 
 
 def calibrate(
@@ -237,7 +245,10 @@ def _as_points(queries: np.ndarray) -> np.ndarray:
 
 
 def _cheapest_replica_ratio(graph: CentroidGraph, points: np.ndarray) -> float:
-    """The ratio with which searching the sample for some of its own points is the least work."""
+    """The ratio with which searching the sample for some of its own points is the least work.
+
+    Replicas must also be stored and shuffled, so four times the postings have to halve the scoring.
+    """
     if len(points) <= TRIAL_NEIGHBOURS + 1:
         return REPLICA_RATIOS[0]
     tried = np.unique(np.linspace(0, len(points) - 1, TRIAL_QUERIES).astype(int))
@@ -249,7 +260,8 @@ def _cheapest_replica_ratio(graph: CentroidGraph, points: np.ndarray) -> float:
     def work(lists: np.ndarray) -> float:
         reached = ratios[np.arange(len(tried))[:, None, None], lists[truth]]
         ratio = np.quantile(np.where(lists[truth] < 0, np.inf, reached).min(axis=2), RECALL)
-        return (ratios <= ratio).sum(axis=0)[lists[lists >= 0]].sum()
+        postings = lists[lists >= 0]
+        return (ratios <= ratio).sum(axis=0)[postings].sum() * math.sqrt(len(postings))
 
     costs = [work(lists) for lists in graph.assign(points, REPLICAS, REPLICA_RATIOS)]
     return REPLICA_RATIOS[np.argmin(costs)]
