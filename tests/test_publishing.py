@@ -79,7 +79,10 @@ def test_a_new_session_finds_every_object_with_the_rows_of_its_query(spark, roug
     assert spark.catalog.currentDatabase() == "default"
 
 
-def test_a_process_without_the_library_reads_a_store_as_it_then_is(spark, rough, tmp_path):
+def test_a_process_without_the_library_reads_a_store_as_it_then_is(
+    spark, monkeypatch, rough, tmp_path
+):
+    monkeypatch.setattr("depotline.sources.store.BYTES_PER_RANGE", 4000)
     store = Store(spark, rough, str(tmp_path / "it's live, really"))
     store.commit()
     location = publish(spark, store.location, str(tmp_path / "the branch's reports"))
