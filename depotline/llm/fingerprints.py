@@ -36,7 +36,8 @@ def fingerprint(
     """
     names = [f"key_{place}" for place in range(len(keys))]
     texts = rows.select(*keys, text).toDF(*names, "text")
-    return _signatures(texts, lambda _: texts, samples).toDF(*keys, "signature")
+    sampled = _sampled(texts, samples, _RANK_HORIZON)
+    return _settled(sampled, names, lambda _: texts, samples).toDF(*keys, "signature")
 
 
 def likeness(signature: Column | str, other: Column | str) -> Column:
@@ -68,14 +69,17 @@ def edit_sensitivity(documents: DataFrame, samples: int = SAMPLES) -> DataFrame:
         needed = few.select(F.explode(F.array("doc_id", "next_id")).alias("doc_id"))
         return _versions(_with_edits(named_by(documents, needed, ["doc_id"]), few))
 
+    # Digests and samples come from one job, so that they share its shuffle of the texts.
     pairs = _with_edits(documents, order)
-    signatures = _signatures(_versions(pairs), fetch, samples).groupBy("doc_id")
-    signatures = signatures.agg(
-        F.min_by("signature", "edits").alias("original"),
-        F.max_by("signature", "edits").alias("edited"),
-    )
     digests = pairs.select("doc_id", F.sha2("edited", 256).alias("edited_sha256"))
-    signed = materialize(signatures.join(digests, "doc_id"))
+    sampled = _sampled(_versions(pairs), samples, _RANK_HORIZON).join(digests, "doc_id")
+    versions = _settled(sampled, ["doc_id", "edits"], fetch, samples).groupBy(*digests.columns)
+    signed = materialize(
+        versions.agg(
+            F.min_by("signature", "edits").alias("original"),
+            F.max_by("signature", "edits").alias("edited"),
+        )
+    )
 
     following = signed.select(F.col("doc_id").alias("next_id"), F.col("original").alias("next"))
     return signed.join(order.join(following, "next_id"), "doc_id").select(
@@ -105,19 +109,18 @@ def _versions(pairs: DataFrame) -> DataFrame:
     return pairs.select("doc_id", F.posexplode(F.array("text", "edited")).alias("edits", "text"))
 
 
-def _signatures(
-    texts: DataFrame, fetch: Callable[[DataFrame], DataFrame], samples: int
+def _settled(
+    sampled: DataFrame, keys: Sequence[str], fetch: Callable[[DataFrame], DataFrame], samples: int
 ) -> DataFrame:
-    """Each key's exact ``signature``; ``fetch`` gives at least the texts of some keys again."""
-    key, is_open = F.struct(*texts.drop("text").columns), F.exists("signature", F.isnull)
-    signed, measured = materialize_measured(
-        _sampled(texts, samples, _RANK_HORIZON), open=F.count_if(is_open)
-    )
+    """The rows with every ``signature`` whole; ``fetch`` gives at least the texts of some keys."""
+    key, is_open = F.struct(*keys).alias("key"), F.exists("signature", F.isnull)
+    signed, measured = materialize_measured(sampled, open=F.count_if(is_open))
     if not measured["open"]:
         return signed
-    unsettled = materialize(signed.where(is_open).withColumn("key", key))
-    again = materialize(named_by(fetch(unsettled).withColumn("key", key), unsettled, ["key"]))
-    return signed.where(~is_open).union(_sampled(again.drop("key"), samples, math.inf))
+    unsettled = materialize(signed.where(is_open).drop("signature").select("*", key))
+    again = materialize(named_by(fetch(unsettled).select("*", key), unsettled, ["key"]))
+    exact = _sampled(again.drop("key"), samples, math.inf).select(key, "signature")
+    return signed.where(~is_open).union(unsettled.join(exact, "key").select(*signed.columns))
 
 
 def _sampled(texts: DataFrame, samples: int, horizon: float) -> DataFrame:
