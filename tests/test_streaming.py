@@ -29,6 +29,7 @@ from tests.support import (
     assert_declared_types,
     assert_matches_sql,
     assert_same_rows,
+    pick,
     read_tables,
     stored,
     write_rows,
@@ -246,5 +247,22 @@ def test_a_backlog_is_fed_to_the_keyed_guard_in_bounded_batches(spark, rough, tm
     assert len(list(Path(target, "streams/movement_verdicts/commits").glob("[0-9]"))) == 3
 
 
+def test_pairs_share_a_bounded_number_of_state_entries(spark, monkeypatch, rough, target):
+    monkeypatch.setattr("depotline.streaming.keyed_guard.SHARDS", 3)
+    first, *_ = arrivals(rough, "stock_movements")
+    result = stream_movement_verdicts(spark, rough, target, batch_size=len(first))
+    assert_judged_one_by_one(spark, result, rough, target)
+    entries = spark.read.format("statestore").load(f"{target}/streams/movement_verdicts")
+    assert entries.count() == 3 < guarded_stock(spark, target).count()
+
+
+def test_null_zero_and_huge_ids_in_one_shard_keep_their_own_stock(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("depotline.streaming.keyed_guard.SHARDS", 1)
+    products = [None, 0, 2**60, 2**60 + 1]
+    ledger = [{"product_id": product, "qty_in": 1} for product in products * 2]
+    result = stream_movement_verdicts(spark, write_tables(tmp_path, stock_movements=ledger))
+    assert pick(result, "product_id", "on_hand_qty") == [(p, n) for p in products for n in (1, 2)]
+
+
 def test_the_keyed_guard_judges_nothing_on_an_empty_ledger(spark, empty):
     assert stream_movement_verdicts(spark, empty).count() == 0
