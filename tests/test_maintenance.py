@@ -14,6 +14,8 @@ from depotline.maintenance.order_history import load_order_history
 from depotline.maintenance.order_totals import recalculate_order_totals
 from depotline.maintenance.purges import purge_order_years, purge_test_documents
 from depotline.maintenance.repair import repair_data_gaps
+from depotline.sources.sizes import input_bytes
+from depotline.sources.store import ReplaceInRanges, Store
 from tests.support import assert_same_rows, pick, read_tables, stored, write_tables
 
 
@@ -26,6 +28,18 @@ def test_the_import_keeps_every_value_and_drops_only_repeats(spark, rough, targe
         assert_same_rows(stored(spark, target, name), distinct)
 
 
+def test_a_large_table_is_imported_in_as_many_tasks_as_its_size_needs(
+    spark, monkeypatch, tmp_path, target
+):
+    ledger = [{"movement_id": number // 2} for number in range(8000)]
+    store = Store(spark, write_tables(tmp_path, stock_movements=ledger), target)
+    rows, tasks = store["stock_movements"], 2 * spark.sparkContext.defaultParallelism + 8
+    monkeypatch.setattr("depotline.sources.sizes.STORED_BYTES_PER_TASK", input_bytes(rows) // tasks)
+    store.commit(ReplaceInRanges("stock_movements", rows))
+    assert len(store["stock_movements"].inputFiles()) >= tasks
+    assert pick(store["stock_movements"], "movement_id") == list(zip(range(4000)))
+
+
 @pytest.mark.parametrize(
     "damage, message",
     [
