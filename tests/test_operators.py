@@ -142,6 +142,30 @@ def test_joint_claims_equal_a_loop_whatever_the_task_size_and_the_guess(
     assert pick(decided, "request_id", "product", "fits") == sorted(expected)
 
 
+def fit_to_one_in_stock(spark, rows: list[tuple], **options):
+    return joint_fit(
+        frame(spark, rows, "request_id long, site long, product long, take long, binding boolean"),
+        ["site", "product"],
+        on_hand=F.lit(1),
+        reserved=F.lit(0),
+        take=F.col("take"),
+        hold=F.lit(0),
+        binding=F.col("binding"),
+        presumed=F.lit(True),
+        **options,
+    )
+
+
+def test_sites_of_any_size_are_decided_without_a_search_for_groups(spark, monkeypatch):
+    monkeypatch.setattr("depotline.operators.contention.SERIAL_CLAIMS", 30)
+    monkeypatch.delattr("depotline.operators.contention.connected_components")
+    sites = [None] * 6 + [0] * 6 + [1] * 10 + [2] * 24
+    rows = [(n, site, n + step, 1, True) for n, site in enumerate(sites) for step in (0, 1)]
+    decided = fit_to_one_in_stock(spark, rows, site="site")
+    expected = [(n, product, n % 2 == 0 or product > n) for n, _, product, _, _ in rows]
+    assert pick(decided, "request_id", "product", "fits") == expected
+
+
 def grant(spark, needs: dict[int, dict[int, int]], stock: int, **options) -> list[int]:
     rows = [(request, *claim) for request, claims in needs.items() for claim in claims.items()]
     claims = frame(spark, rows, "request_id long, product long, amount long")
