@@ -166,6 +166,13 @@ def test_sites_of_any_size_are_decided_without_a_search_for_groups(spark, monkey
     assert pick(decided, "request_id", "product", "fits") == expected
 
 
+def test_nothing_is_taken_in_turn_where_nothing_can_run_short(spark):
+    rows = [(n, 1, 1, *claim) for n, claim in enumerate([(-1, True), (-1, False), (1, False)] * 5)]
+    decided = fit_to_one_in_stock(spark, rows)
+    assert pick(decided, "request_id", "fits") == [(n, True) for n in range(15)]
+    assert "MapInArrow" not in plan_of(decided)
+
+
 def grant(spark, needs: dict[int, dict[int, int]], stock: int, **options) -> list[int]:
     rows = [(request, *claim) for request, claims in needs.items() for claim in claims.items()]
     claims = frame(spark, rows, "request_id long, product long, amount long")
