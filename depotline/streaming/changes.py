@@ -5,13 +5,16 @@ its table: the new row or, for a deletion, the last one. Of two changes to a row
 higher number is the later.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from depotline.functions.conditions import first_that_applies
 from depotline.operators.grouping import stack
+from depotline.operators.id_sets import among, id_bit, id_set
 from depotline.sources.files import read_files
 from depotline.sources.schemas import SCHEMAS
+from depotline.sources.scratch import materialize
 from depotline.sources.tables import Tables
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
@@ -29,6 +32,9 @@ CHANGE_SCHEMA = "change_no bigint, operation string, " + ", ".join(
     f"{table} struct<{SCHEMAS[table].ddl}>" for table in ROW_KEYS
 )
 
+# Two versions of a table are first compared by one checksum for so many neighbouring ids.
+IDS_PER_CHECKSUM = 8
+
 
 def changes_between(earlier: Tables | None, later: Tables) -> DataFrame:
     """The changes from one version of a store to another, numbered as the later version is.
@@ -47,6 +53,41 @@ def changes_between(earlier: Tables | None, later: Tables) -> DataFrame:
 
 
 def _compared(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """The operation and row of each key that differs, with few rows shuffled.
+
+    Runs of ids whose 64-bit checksums agree are left out. Where no id of a run occurs twice in both
+    versions together, its old rows are deleted and its new ones inserted. Only the rest is paired.
+    """
+    row_id = f"nvl({key[0]}, 0)"
+    run = f"{row_id} div {IDS_PER_CHECKSUM}"
+    both = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
+    digest = F.xxhash64(*(_spelled_out(F.col(field.name), field.dataType) for field in old.schema))
+    marks = both.select(F.expr(run), id_bit(row_id), digest, "sign")
+    # Summed in halves, the digests do not overflow.
+    runs = marks.toDF("run", "bit", "digest", "sign").groupBy("run").agg(
+        F.expr("sum(sign * shiftright(digest, 32))").alias("high"),
+        F.expr("sum(sign * (digest & 4294967295))").alias("low"),
+        (F.count("*") == F.bit_count(F.bit_or("bit"))).alias("is_single"),
+    )
+    differing = materialize(id_set(runs.where("high <> 0 OR low <> 0"), "run", "is_single"))
+    singles = among(both, run, differing.where("is_single")).select(
+        F.when(F.col("sign") > 0, INSERT).otherwise(DELETE), F.struct(*old.columns)
+    )
+    rests = (among(rows, run, differing.where("NOT is_single")) for rows in (old, new))
+    return singles.union(_paired(*rests, key))
+
+
+def _spelled_out(value: Column, kind: DataType) -> Column:
+    """The value with marks for its nulls and lengths, which a hash would pass over."""
+    parts = [value]
+    if isinstance(kind, StructType):
+        parts = [_spelled_out(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        parts = [F.size(value), F.transform(value, lambda one: _spelled_out(one, kind.elementType))]
+    return F.struct(F.isnull(value), *parts)
+
+
+def _paired(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """The operation and row of each key that differs; grouping, unlike a join, survives copies."""
     sides = {"old": old, "new": new}
     both = stack(rows.select(*key, F.struct("*").alias(side)) for side, rows in sides.items())

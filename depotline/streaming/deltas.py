@@ -6,64 +6,95 @@ Sums and counts follow from adding both to the stored totals, so nothing else is
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotline.functions.conditions import holds
-from depotline.operators.grouping import named_by, overlay, stack
-from depotline.sources.schemas import ddl_of
+from depotline.operators.grouping import stack
+from depotline.operators.id_sets import IDS_PER_PAGE, among, id_set, outside
 from depotline.sources.scratch import materialize, materialize_measured
-from depotline.sources.store import Change, ReplacePartitions, Upsert, id_range
+from depotline.sources.store import Change, ReplacePartitions, ReplaceRanges, id_range
 from depotline.sources.tables import Tables
 from depotline.streaming.changes import DELETE, ROW_KEYS
 
+# The changes to a range of ids are dealt out to so many tasks at most, in runs of so many ids.
+TASKS_PER_RANGE, IDS_PER_RUN = 16, 4096
+
+# Ranges that have come to lie in more files than this are gathered when they are written again.
+FILES_PER_RANGE = 48
+
 
 class Replica:
     """A stream's own copy of some ``columns`` of a table, and what a batch changes in it.
 
     Each row remembers the number of its last change, and a deleted one stays as a tombstone. So a
-    change that is repeated, or that arrives after a later one, is not ``fresh`` and has no effect.
-    The copy is partitioned by ranges of the key's last column, of which ``ranges`` are touched.
+    change that is repeated, or that arrives after a later one, has no effect. The key's last column
+    names the document. The copy is partitioned by its ranges, of which ``ranges`` are touched.
+
+    The changes meet the stored rows of their documents in one shuffle; other rows are just copied.
     """
 
     def __init__(self, state: Tables, table: str, columns: Sequence[str], batch: DataFrame):
         self._state, self._name, self._key = state, f"tracked_{table}", ROW_KEYS[table]
-        is_deleted = (F.col("operation") == DELETE).alias("is_deleted")
+        self._document, is_deleted = self._key[-1], F.col("operation") == DELETE
         own = batch.where(F.isnotnull(f"{table}.{self._key[0]}"))
-        own = own.select("change_no", is_deleted, f"{table}.*").groupBy(*self._key)
-        latest = own.agg(F.max(F.struct("change_no", "is_deleted", *columns)).alias("row"))
-        self.fresh, touched = materialize_measured(
-            latest.select(*self._key, "row.*"), ranges=F.collect_set(id_range(self._key[-1]))
-        )
-        self.ranges = set(touched["ranges"])
-        if self.ranges and self._name in state:
-            known = named_by(self._stored(self.ranges), self.fresh, self._key)
-            known = known.select(*self._key, F.col("change_no").alias("known_no"))
-            is_stale = holds(F.col("change_no") <= F.col("known_no"))
-            newer = self.fresh.join(known, self._key, "left").where(~is_stale)
-            self.fresh = materialize(newer.drop("known_no"))
+        own = own.select("change_no", is_deleted.alias("is_deleted"), f"{table}.*")
+        self._arrived = own.select(*self._key, "change_no", "is_deleted", *columns)
+        # A range consists of whole pages.
+        ranges = F.collect_set(id_range(f"(page * {IDS_PER_PAGE})"))
+        self._touched, measured = materialize_measured(id_set(own, self._document), ranges=ranges)
+        self.ranges = set(measured["ranges"])
+        versions = self._versions_of(self._stored(self.ranges), ["is_deleted", *columns])
+        self._versions = materialize(versions) if self.ranges else versions.limit(0)
 
     def signed_rows(self, *related: "Replica") -> DataFrame:
         """The rows of all documents that this or a ``related`` table changes, before and after."""
-        document, changed = self._key[-1:], [part for part in (self, *related) if part.ranges]
-        touched = stack(part.fresh.select(*document) for part in changed)
-        ranges = set().union(*(part.ranges for part in changed))
-        before = named_by(self._stored(ranges), touched, document)
-        states = {-1: before, 1: overlay(before, self.fresh, self._key)}
-        signed = stack(rows.withColumn("sign", F.lit(sign)) for sign, rows in states.items())
-        return signed.where(~F.col("is_deleted")).drop("change_no", "is_deleted")
+        rows = self._versions
+        if changed := [part for part in related if part.ranges]:
+            stored = self._untouched(set().union(*(part.ranges for part in changed)))
+            steady = among(stored, self._document, stack(part._touched for part in changed))
+            flags = {"is_stored": F.lit(True), "is_current": F.lit(True)}
+            rows = stack([rows, steady.withColumns(flags)])
+        signed = rows.where(~F.col("is_deleted")).withColumn("sign", F.explode(F.lit([-1, 1])))
+        signed = signed.where("if(sign < 0, is_stored, is_current)")
+        return signed.drop("change_no", "is_deleted", "is_stored", "is_current")
 
     def all_rows(self) -> DataFrame:
         """The whole table after the batch."""
-        stored = self._state.get(self._name, ddl_of(self.fresh))
-        return overlay(stored, self.fresh, self._key).where(~F.col("is_deleted"))
+        ranges = self._state.files[self._name].folders if self._name in self._state else ()
+        return self._rows_after(ranges).where(~F.col("is_deleted"))
 
     def changes(self) -> list[Change]:
-        return [Upsert(self._name, self.fresh, self._key)] if self.ranges else []
+        if not self.ranges:
+            return []
+        rows = self._rows_after(self.ranges)
+        if len(self._stored(self.ranges).inputFiles()) > FILES_PER_RANGE * len(self.ranges):
+            labelled = rows.withColumn("part", id_range(self._document))
+            rows = labelled.hint("rebalance", "part").drop("part")
+        return [ReplaceRanges(self._name, rows, self._document)]
+
+    def _versions_of(self, stored: DataFrame, values: Sequence[str]) -> DataFrame:
+        """The rows of the touched documents; each ``is_stored``, ``is_current`` or both."""
+        sides = {True: among(stored, self._document, self._touched), False: self._arrived}
+        both = stack(rows.withColumn("is_stored", F.lit(side)) for side, rows in sides.items())
+        lane = F.expr(f"pmod({self._key[0]} div {IDS_PER_RUN}, {TASKS_PER_RANGE})")
+        dealt = both.withColumn("lot", F.hash(id_range(self._document), lane)).repartition("lot")
+        latest_first = Window.partitionBy("lot", *self._key[::-1]).orderBy(
+            *map(F.desc, ["change_no", "is_stored", *values])
+        )
+        ranked = dealt.withColumn("is_current", F.row_number().over(latest_first) == 1)
+        return ranked.where("is_stored OR is_current").drop("lot")
+
+    def _rows_after(self, ranges: Collection[str]) -> DataFrame:
+        current = self._versions.where("is_current").select(*self._arrived.columns)
+        return current.unionByName(self._untouched(ranges))
+
+    def _untouched(self, ranges: Collection[str]) -> DataFrame:
+        stored = self._stored(ranges)
+        return outside(stored, self._document, self._touched) if self.ranges else stored
 
     def _stored(self, ranges: Collection[str]) -> DataFrame:
         is_stored = self._name in self._state
-        return self._state.partitions(self._name, ranges) if is_stored else self.fresh.limit(0)
+        return self._state.partitions(self._name, ranges) if is_stored else self._arrived.limit(0)
 
 
 class Tally:
