@@ -13,6 +13,7 @@ from depotline.functions.conditions import holds
 from depotline.functions.dates import in_years
 from depotline.operators.grouping import count_each, stack
 from depotline.plans.facts import ledger_references
+from depotline.sources.scratch import materialize
 from depotline.sources.store import Replace, Store
 from depotline.sources.tables import Tables
 
@@ -49,7 +50,8 @@ def purge_test_documents(spark: SparkSession, source: str, target: str | None =
 
     def cascade(name: str, parents: DataFrame, key: list[str]) -> None:
         deleted[name] = _matching(store[name], parents, key, "left_semi")
-        kept[name] = _matching(store[name], parents, key, "left_anti")
+        # Once Spark knows how few the keys are, it does not shuffle the table to meet them.
+        kept[name] = _matching(store[name], materialize(parents.select(*key)), key, "left_anti")
 
     cascade("order_lines", deleted["order_headers"], ["order_id"])
     cascade("deliveries", deleted["order_headers"], ["order_id"])

@@ -4,6 +4,7 @@ A changed document is counted once more as it was, with the ``sign`` -1, and the
 Sums and counts follow from adding both to the stored totals, so nothing else is read again.
 """
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from depotline.operators.grouping import stack
 from depotline.operators.id_sets import IDS_PER_PAGE, among, id_set, outside
 from depotline.sources.scratch import materialize, materialize_measured
+from depotline.sources.sizes import input_bytes
 from depotline.sources.store import Change, ReplacePartitions, ReplaceRanges, id_range
 from depotline.sources.tables import Tables
 from depotline.streaming.changes import DELETE, ROW_KEYS
@@ -22,6 +24,9 @@ TASKS_PER_RANGE, IDS_PER_RUN = 16, 4096
 # Ranges that have come to lie in more files than this are gathered when they are written again.
 FILES_PER_RANGE = 48
 
+# Each task writes a file per period, so it takes this many stored bytes at least.
+BYTES_PER_WRITER, MAX_WRITERS = 2 * 1024 * 1024, 4096
+
 
 class Replica:
     """A stream's own copy of some ``columns`` of a table, and what a batch changes in it.
@@ -154,6 +159,11 @@ def plain_sums(rows: DataFrame, names: Collection[str]) -> list[Column]:
 
 
 def replace_periods(table: str, rows: DataFrame, periods: Collection[str]) -> list[Change]:
-    """Write ``rows`` in place of these periods, also of those that no longer have any."""
-    spread = rows.hint("rebalance", "period")
-    return [ReplacePartitions(table, spread, "period", emptied=periods)] if periods else []
+    """Write ``rows`` in place of these periods, also of those that no longer have any.
+
+    The rows are not shuffled for it. A period is replaced whole, so its files do not pile up.
+    """
+    if not periods:
+        return []
+    writers = min(math.ceil(input_bytes(rows) / BYTES_PER_WRITER), MAX_WRITERS) or 1
+    return [ReplacePartitions(table, rows.coalesce(writers), "period", emptied=periods)]

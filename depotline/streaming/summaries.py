@@ -18,11 +18,11 @@ from depotline.functions.numbers import or_zero, ratio, two_places
 from depotline.operators.grouping import named_by, per_key, stack
 from depotline.plans import dimensions
 from depotline.plans.facts import PAIR, has_status, net_quantity, not_cancelled
-from depotline.session import map_concurrently
+from depotline.session import compact_session, map_concurrently
 from depotline.snapshots.summaries import GRAIN, completion_pct, described
 from depotline.sources.files import read_files
 from depotline.sources.schemas import QUANTITY_SUM
-from depotline.sources.scratch import materialize_all, materialize_measured
+from depotline.sources.scratch import materialize, materialize_all, materialize_measured
 from depotline.sources.store import Change, Store, Upsert
 from depotline.sources.tables import Tables
 from depotline.streaming.changes import CHANGE_SCHEMA, changes_between
@@ -72,21 +72,24 @@ def stream_summary_changes(
     one, the changes are those between the commits of ``source``, and a plain folder's rows are
     inserted once. Names of products and branches are those at ``source`` when a month is written.
     Returns the main figures of every stored row, marked with the name of its ``summary``.
+
+    The stream runs in a session of its own, which writes compact files.
     """
-    store = Store(spark, source, target)
+    store = Store(compact_session(spark), source, target)
 
     def take(changes: DataFrame) -> list[Change]:
-        return summary_changes(store, Tables(spark, source), changes)
+        return summary_changes(store, Tables(store.spark, source), changes)
 
     if feed.folder:
         follow_files(store, STREAM, feed.folder, CHANGE_SCHEMA, feed, take)
     else:
         follow_commits(store, STREAM, source, feed, lambda *both: take(changes_between(*both)))
     nothing = read_files(spark, [], OVERVIEW_SCHEMA, "parquet")
+    kept = Tables(spark, store.location)
     shown = [
-        store[table].withColumnsRenamed(names).withColumn("summary", F.lit(summary))
+        kept[table].withColumnsRenamed(names).withColumn("summary", F.lit(summary))
         for summary, names in OVERVIEW_NAMES.items()
-        if (table := f"current_{summary}") in store
+        if (table := f"current_{summary}") in kept
     ]
     return stack([nothing, *shown]).select(*nothing.columns)
 
@@ -244,7 +247,7 @@ def _stock(state: Tables, ledger: Replica) -> list[Change]:
     delta = signed.groupBy(*PAIR).agg(
         *signed_sums(signed, terms), *(latest.alias(name) for name, latest in dates.items())
     )
-    stored = state.get(STOCK, TOTALS_SCHEMA)
+    delta, stored = materialize(delta), state.get(STOCK, TOTALS_SCHEMA)
     both = stack([named_by(stored, delta, PAIR), delta])
     is_left = F.col("movement_count") > 0
     is_undated = is_left & (F.col("last_taken_back") >= F.col("last_movement_date"))
